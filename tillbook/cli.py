@@ -1,0 +1,223 @@
+"""Run a Tillbook job. Locations may be on any file system that Spark can reach."""
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.credit.feature_job import run_feature_job
+from tillbook.credit.loading import publish_delivery
+from tillbook.credit.profile_job import run_profile_job
+from tillbook.plans import applications, features, profile, sales, streams, warehouse
+from tillbook.sales.job import publish_monthly_reports, run_sales_job
+from tillbook.session import get_session
+from tillbook.sources import application_csv
+from tillbook.sources.tables import SCHEMAS, read_table, stream_table
+from tillbook.sources.versions import VersionedFolder
+from tillbook.streaming.applications import append_features
+from tillbook.streaming.sales import ingest_sales, update_dimension
+from tillbook.warehouse import maintenance, sample_data
+from tillbook.warehouse.dimensions import DimensionUpdater
+from tillbook.warehouse.partitions import checked_month
+from tillbook.warehouse.staging import SalesIntake
+from tillbook.warehouse.tables import Warehouse
+
+SHOWN_ROWS = 60
+CHANGE_LOGS = {"customers": "customer_updates", "products": "product_updates"}
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (sales, warehouse, applications, profile, features, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _sales_job(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the warehouse from source tables and publish the monthly reports."""
+    _show(run_sales_job(spark, args.source, args.warehouse, args.database))
+
+
+def _reset(spark: SparkSession, args: Namespace) -> None:
+    """Drop the four warehouse tables and create them empty."""
+    stored = _warehouse(spark, args)
+    stored.reset()
+    _show(stored.describe())
+
+
+def _populate(spark: SparkSession, args: Namespace) -> None:
+    """Fill an empty warehouse with random sample data."""
+    sample_data.populate(_warehouse(spark, args), args.customers, args.products, args.sales, args.seed)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Publish the monthly reports from the warehouse as it is."""
+    _show(publish_monthly_reports(_warehouse(spark, args)))
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query on the warehouse tables."""
+    _warehouse(spark, args).use()
+    _show(spark.sql(args.statement))
+
+
+def _append_sales(spark: SparkSession, args: Namespace) -> None:
+    """Append the staged sales that the fact table does not have yet."""
+    stored = _warehouse(spark, args)
+    dimensions = (stored.customers.read(), stored.products.read()) if args.check_keys else ()
+    outcomes = SalesIntake(stored.sales).append(read_table(spark, args.source, "sales_staging"), *dimensions)
+    _show(outcomes.groupBy("outcome").count())
+
+
+def _stream_sales(spark: SparkSession, args: Namespace) -> None:
+    """Append staged sales as their files arrive."""
+    intake = SalesIntake(_warehouse(spark, args).sales)
+    staged = stream_table(spark, args.source, "sales_staging")
+    ingest_sales(staged, intake, args.checkpoint, args.every).awaitTermination()
+
+
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Merge a change log into its dimension."""
+    updater = DimensionUpdater(getattr(_warehouse(spark, args), args.dimension))
+    updater.merge(read_table(spark, args.source, CHANGE_LOGS[args.dimension]))
+    _show(updater.read().groupBy("merge_action").count())
+
+
+def _stream_updates(spark: SparkSession, args: Namespace) -> None:
+    """Merge changes into their dimension as their files arrive."""
+    updater = DimensionUpdater(getattr(_warehouse(spark, args), args.dimension))
+    updates = stream_table(spark, args.source, CHANGE_LOGS[args.dimension])
+    update_dimension(updates, updater, args.checkpoint, args.every).awaitTermination()
+
+
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    """Drop old months, add new ones or compact both facts, and list the folders no longer in use."""
+    for fact in _warehouse(spark, args).facts:
+        if args.drop_before:
+            maintenance.drop_months_before(fact, args.drop_before)
+        if args.extend_through:
+            maintenance.extend_months(fact, args.extend_through)
+        if args.compact:
+            maintenance.compact(fact)
+        for folder in maintenance.retired_folders(fact):
+            print(folder)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files of applications into a typed table."""
+    publish_delivery(_lines(spark, args), args.output, args.header)
+
+
+def _features(spark: SparkSession, args: Namespace) -> None:
+    """Export CSV files of applications again with the three credit features."""
+    print(run_feature_job(_lines(spark, args), args.output, args.as_of, args.header))
+
+
+def _stream_features(spark: SparkSession, args: Namespace) -> None:
+    """Add the credit features to applications as their CSV files arrive."""
+    lines = application_csv.stream_lines(spark, args.input)
+    append_features(lines, args.output, args.as_of, args.every).awaitTermination()
+
+
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Publish all profile tables of a delivery of applications."""
+    if args.input.rstrip("/").endswith(".parquet"):
+        raw = spark.read.schema(SCHEMAS["applications"]).parquet(args.input)
+    else:
+        lines = application_csv.split_lines(_lines(spark, args), args.header)
+        raw = lines.where(F.col("outcome") == application_csv.LOADED).select("line_no", *application_csv.HEADER)
+    run_profile_job(raw, args.output).show(vertical=True, truncate=False)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of input tables."""
+    result = named_queries()[args.name](spark, args.source)
+    _show(VersionedFolder(spark, args.output).replace(result) if args.output else result)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database)
+
+
+def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.multiline:
+        return application_csv.read_multiline_records(spark, args.input, args.header)
+    return application_csv.read_lines(spark, args.input)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=40)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _parser() -> ArgumentParser:
+    common, source, stored, delivery, layout, dated, stream = (ArgumentParser(add_help=False) for _ in range(7))
+    common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    source.add_argument("source", help="folder of input tables, each named <table>.parquet")
+    stored.add_argument("warehouse", help="folder of the warehouse")
+    stored.add_argument("--database", help="its name in the catalog (default: derived from the folder)")
+    delivery.add_argument("input", help="CSV file or folder of CSV files")
+    delivery.add_argument("output", help="folder to publish in")
+    layout.add_argument("--header", type=lambda text: text.split(","), default=application_csv.HEADER, help="CSV header")
+    layout.add_argument("--multiline", action="store_true", help="allow line breaks in fields; one task per file")
+    dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd (default: today)")
+    stream.add_argument("--every", help="keep running, such as '1 minute' (default: stop when caught up)")
+
+    parser = ArgumentParser(prog="tillbook", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable[[SparkSession, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[*shared, common])
+        added.set_defaults(run=run)
+        return added
+
+    command("sales-job", _sales_job, source, stored)
+    command("reset", _reset, stored)
+    populate = command("populate", _populate, stored)
+    for name, parameter in list(inspect.signature(sample_data.populate).parameters.items())[1:]:
+        populate.add_argument(f"--{name}", type=int, default=parameter.default, help="default: %(default)s")
+    command("report", _report, stored)
+    command("sql", _sql, stored).add_argument("statement")
+
+    append = command("append-sales", _append_sales, source, stored)
+    append.add_argument("--check-keys", action="store_true", help="hold back sales of unknown customers or products")
+    stream_sales = command("stream-sales", _stream_sales, source, stored, stream)
+    update = command("update", _update, source, stored)
+    stream_updates = command("stream-updates", _stream_updates, source, stored, stream)
+    for merging in (update, stream_updates):
+        merging.add_argument("dimension", choices=CHANGE_LOGS)
+    for streaming in (stream_sales, stream_updates):
+        streaming.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
+
+    maintain = command("maintain", _maintain, stored)
+    maintain.add_argument("--drop-before", type=checked_month, metavar="YYYY-MM")
+    maintain.add_argument("--extend-through", type=checked_month, metavar="YYYY-MM")
+    maintain.add_argument("--compact", action="store_true")
+
+    command("load", _load, delivery, layout)
+    command("features", _features, delivery, layout, dated)
+    command("stream-features", _stream_features, delivery, dated, stream)
+    command("profile", _profile, delivery, layout)
+
+    query = command("query", _query, source)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--output", help="folder to publish the whole result in, as Parquet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    args.run(get_session(settings=dict(args.conf)), args)

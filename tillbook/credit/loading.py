@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.credit.parsing import BAD, bad_cells, parse_with_status
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import is_broadcastable
 from tillbook.operators.ordering import cut_into_slices, with_running_total
 from tillbook.operators.reshape import aggregate_to_rows
 from tillbook.session import run_together
@@ -60,7 +60,8 @@ def load_delivery(lines: DataFrame, header: Sequence[str] = HEADER) -> Delivery:
     blocks = loaded.groupBy("block").agg(F.count("*").alias("records"), F.max("position").alias("last_position"))
     blocks = with_running_total(cut_into_slices(blocks, ["block"]), "reached", "records", ["block"])
     shifts = materialize(blocks.selectExpr("block", "reached - 1 - last_position AS shift"))
-    numbered = lookup_join(loaded, shifts, "block").withColumn("row_idx", F.expr("position + shift"))
+    shifted = loaded.join(F.broadcast(shifts) if is_broadcastable(shifts) else shifts, "block")
+    numbered = shifted.withColumn("row_idx", F.expr("position + shift"))
     return Delivery(
         applications=numbered.select("row_idx", "file_name", *header),
         rejected_lines=records.where(F.col("outcome") == REJECTED).select("file_name", "line_text", "reason"),

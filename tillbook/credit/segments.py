@@ -1,8 +1,8 @@
 """Segments of applications with similar credit histories: k-means on the standardised logarithms of the features."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +31,17 @@ def run_segment_job(scoring_rows: DataFrame, model_dir: str, segments: int = 5)
     with VersionedFolder(rows.sparkSession, model_dir).publish() as draft:
         scaling = materialize(_scaling(rows), draft.path("scaling"))
         points = rows.withColumn("point", _standardised(scaling))
-        assigned = _fit(points, segments).transform(points.withColumn("features", array_to_vector("point")))
+        distances = F.array(*(_distance_to(F.lit(centre)) for centre in _find_centres(points, segments)))
+        assigned = points.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
         means = assigned.groupBy("segment").agg(_mean_point(F.lit(1)).alias("centre"), F.count("*").alias("members"))
         one_row_per_segment = materialize(means, draft.path("centres"))
 
-    squares = F.zip_with("point", "centre", lambda a, b: F.pow(a - b, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
     with_centres = assigned.join(F.broadcast(one_row_per_segment), "segment")
-    return with_centres.select(*rows.columns, "segment", distance.alias("distance"))
+    return with_centres.select(*rows.columns, "segment", _distance_to(F.col("centre")).alias("distance"))
+
+
+def _distance_to(centre: Column) -> Column:
+    return reduce(F.hypot, (F.get("point", axis) - F.get(centre, axis) for axis in range(len(FEATURES))))
 
 
 def _logarithm(feature: str) -> Column:
@@ -67,10 +70,13 @@ def _mean_point(weight: Column) -> Column:
     return F.array(*(F.sum(F.get("point", axis) * weight) / F.sum(weight) for axis in range(len(FEATURES))))
 
 
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
+def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
     """The best of several k-means runs. They iterate over weighted distinct points, not over the applications."""
     weighted = checkpoint(points.groupBy("point").agg(F.count("*").alias("weight")))
-    if weighted.count() > _MOST_EXACT_POINTS:
+    distinct_points = weighted.count()
+    if distinct_points <= segments:
+        return sorted(row.point for row in weighted.collect())
+    if distinct_points > _MOST_EXACT_POINTS:
         cell = F.transform("point", lambda coordinate: F.floor(coordinate * _CELLS_PER_DEVIATION))
         weighted = checkpoint(
             weighted.groupBy(cell).agg(_mean_point(F.col("weight")).alias("point"), F.sum("weight").alias("weight"))
@@ -81,4 +87,5 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
         for seed in range(RESTARTS)
     ]
     models = run_together(points.sparkSession, *(partial(run.fit, examples) for run in runs))
-    return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -14,6 +14,11 @@ _HOT_SHARE = 0.001
 _SALT = "_salt"
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """True if ``rows`` are small enough to copy to every executor."""
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The values of ``key``, null included, that hold a thousandth of the rows or more: a thousand at most."""
     row_count, items = rows.agg(F.count("*"), frequent_items(key, int(1 / _HOT_SHARE))).first()
@@ -31,7 +36,7 @@ def lookup_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup join is 'left' or 'inner', not {how!r}")
-    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    if is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
     hot = hot_keys(rows if keys_from is None else keys_from, key)

@@ -1,6 +1,6 @@
 """Keeping the latest row per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +19,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str],
 
 
 def merge_latest(
-    stored: DataFrame,
-    changes: DataFrame,
-    key: str,
-    recency: Sequence[str],
-    on_update: Mapping[str, Column] | None = None,
+    stored: DataFrame, changes: DataFrame, key: str, recency: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """``stored`` with new keys inserted and existing rows replaced where the change is strictly more recent.
 
-    Both sides have the same columns and one row per key. ``on_update`` sets columns of the rows that replace a
-    stored one. Spark broadcasts the keys of a small batch, and only the stored rows they name are then shuffled.
+    Both sides have the same columns and one row per key. ``aggregates`` define columns that combine a stored row
+    and its change. Spark broadcasts the keys of a small batch, and only the stored rows they name are then shuffled.
     """
     changed_keys = changes.select(key)
     untouched = stored.join(changed_keys, key, "left_anti")
     challenged = stored.join(changed_keys, key, "left_semi").withColumn("_stored", F.lit(True))
     contest = challenged.unionByName(changes.withColumn("_stored", F.lit(False)))
-    winners = latest_per_key(contest, [key], [*recency, "_stored"], _existed=F.bool_or("_stored"))
-    updated = F.col("_existed") & ~F.col("_stored")
-    for name, value in (on_update or {}).items():
-        winners = winners.withColumn(name, F.when(updated, value).otherwise(F.col(name)))
-    return untouched.unionByName(winners.select(*stored.columns))
+    return untouched.unionByName(latest_per_key(contest, [key], [*recency, "_stored"], **aggregates).drop("_stored"))

@@ -4,29 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.credit import census, loading, parsing, quality, register
-from tillbook.functions.claims import CLAIM_FIELDS, ClaimFields, claim_fields
+from tillbook.functions.claims import claim_fields
 from tillbook.operators.sizing import spread
-from tillbook.sources.application_csv import lines_from_table
+from tillbook.plans.inputs import delivered_lines, parsed_applications, raw_applications
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
 from tillbook.sources.versions import VersionedFolder
 
 
-def raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unparsed applications, in enough tasks to parse them on all cores."""
-    return spread(read_table(spark, data_dir, "applications"), "line_no")
-
-
-def parsed_applications(spark: SparkSession, data_dir: str, fields: ClaimFields = CLAIM_FIELDS) -> DataFrame:
-    """The typed applications, whose claims have ``fields``."""
-    return parsing.parse_applications(raw_applications(spark, data_dir), fields)
-
-
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the delivered CSV files."""
-    return lines_from_table(read_table(spark, data_dir, "application_lines"))
-
-
 def csv_load_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records of the CSV delivery in file order, each with the size and latest date of its history."""
     loaded = loading.publish_delivery(delivered_lines(spark, data_dir), scratch_folder(spark, "delivery"))

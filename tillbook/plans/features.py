@@ -16,11 +16,10 @@ from tillbook.functions import credit
 from tillbook.functions.claims import claim_fields
 from tillbook.operators.features import add_feature
 from tillbook.operators.reshape import arrival_batches
-from tillbook.plans.applications import delivered_lines, parsed_applications, raw_applications
+from tillbook.plans.inputs import AS_OF, delivered_lines, parsed_applications, raw_applications
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
 
-AS_OF = date(2024, 7, 1)
 # The first day of the twelve months up to AS_OF.
 SNAPSHOT_DATES = [date(2023, month, 1) for month in range(8, 13)] + [date(2024, month, 1) for month in range(1, 8)]
 TEST_FROM = date(2024, 5, 1)

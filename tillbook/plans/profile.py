@@ -8,7 +8,7 @@ from tillbook.credit.parsing import flatten, parse_times
 from tillbook.credit.profile_job import run_profile_job
 from tillbook.functions.claims import claim_fields
 from tillbook.operators.distribution import histogram
-from tillbook.plans.applications import parsed_applications, raw_applications
+from tillbook.plans.inputs import parsed_applications, raw_applications
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.features import AS_OF
-from tillbook.plans.warehouse import new_warehouse, stored_copy
+from tillbook.plans.inputs import AS_OF, new_warehouse, stored_copy
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table, stream_table
 from tillbook.sources.versions import VersionedFolder

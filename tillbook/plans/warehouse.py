@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.reshape import arrival_batches, union_all
+from tillbook.plans.inputs import new_warehouse, stored_copy
 from tillbook.sales.job import run_sales_job
 from tillbook.session import run_together
 from tillbook.sources.scratch import checkpoint, scratch_folder
@@ -17,7 +18,7 @@ from tillbook.warehouse import buckets, constraints, load, maintenance, sample_d
 from tillbook.warehouse.dimensions import DimensionUpdater, version_history
 from tillbook.warehouse.partitions import PARTITION
 from tillbook.warehouse.staging import SalesIntake, staging_rules
-from tillbook.warehouse.tables import Dimension, Fact, Warehouse
+from tillbook.warehouse.tables import Fact, Warehouse
 
 REPORT_PERIOD = (date(2023, 11, 15), date(2024, 1, 15))
 RETENTION_CUTOFF = "2021-01"
@@ -178,18 +179,6 @@ def hash_bucketed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse in a new scratch folder. Its tables are not created yet."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def stored_copy[T: (Dimension, Fact)](table: T, data_dir: str) -> T:
-    """Create a warehouse table and fill it with all rows of the input table of its name, unchecked."""
-    table.create()
-    table.store(read_table(table.spark, data_dir, table.spec.name))
-    return table
-
-
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.reset()

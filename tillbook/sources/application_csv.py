@@ -22,6 +22,7 @@ LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0+)?\z"
 _LINE_NUMBERS_PER_BLOCK = 128
+_MISSHAPEN = "_misshapen_record"
 _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -32,12 +33,18 @@ _DIALECT = {
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or of the files in a folder. Each split of a file is a block, so nothing is shuffled."""
-    return spark.read.text(path).select(
-        _file_name(),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
+    return _in_file_order(spark.read.text(path), F.col("value"))
+
+
+def read_multiline_records(spark: SparkSession, path: str, header: Sequence[str] = HEADER) -> DataFrame:
+    """Like :func:`read_lines` for files whose quoted fields hold line breaks, giving each record as one line.
+
+    Such a file cannot be split, so one task reads it, and an unclosed quote takes the records after it along.
+    """
+    schema = _text_schema([*header, _MISSHAPEN])
+    records = spark.read.options(multiLine=True, columnNameOfCorruptRecord=_MISSHAPEN, **_DIALECT).csv(path, schema)
+    fields = F.struct(*(records[position] for position in range(len(header))))
+    return _in_file_order(records, F.coalesce(_MISSHAPEN, F.to_csv(fields, _DIALECT)))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -60,9 +67,8 @@ def split_lines(lines: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
     number rejects a line; ``5.0`` is one. Missing last fields are null, and all fields but the id stay text.
     """
     text = F.col("line_text")
-    schema = ", ".join("`{}` string".format(name.replace("`", "``")) for name in header)
     fits = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(header) - 1}}}\z")
-    split = with_computed_once(lines, "record", F.when(fits, F.from_csv(text, schema, _DIALECT)))
+    split = with_computed_once(lines, "record", F.when(fits, F.from_csv(text, _text_schema(header), _DIALECT)))
 
     record = F.col("record")
     whole_id = F.regexp_extract(record["id"], _WHOLE_NUMBER, 1).try_cast("bigint")
@@ -91,7 +97,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing on anything else."""
-    return spark.read.schema(schema).options(header=True, enforceSchema=False, mode="FAILFAST", **_DIALECT).csv(path)
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, mode="FAILFAST", **_DIALECT)
+    return reader.csv(path, schema)
+
+
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join("`{}` string".format(name.replace("`", "``")) for name in names)
+
+
+def _in_file_order(scan: DataFrame, line_text: Column) -> DataFrame:
+    return scan.select(
+        _file_name(),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        line_text.alias("line_text"),
+    )
 
 
 def _file_name() -> Column:

@@ -31,16 +31,17 @@ class DimensionUpdater:
         self.quarantine = MessageLog(dimension.folder, "rejected_updates", "update_id")
 
     def read(self) -> DataFrame:
-        """The dimension with each row's ``last_update_id`` and ``merge_action``: inserted, updated or kept."""
-        return self._stored().drop("changed_at").fillna({"merge_action": "kept"})
+        """The dimension with each row's ``last_update_id`` and what has happened to it since the table was loaded."""
+        action = F.when(F.isnull("last_update_id"), "kept").when(F.col("is_new"), "inserted").otherwise("updated")
+        return self._stored().withColumn("merge_action", action).drop("changed_at", "is_new")
 
     def merge(self, updates: DataFrame) -> None:
         """Update and insert rows, and quarantine the updates that do not fit."""
         spec, stored = self.dimension.spec, self._stored()
         valid, rejected = validate(updates, spec)
         winners = latest_per_key(valid.withColumnRenamed("update_id", "last_update_id"), [spec.key], RECENCY)
-        changes = winners.select(*spec.columns, *RECENCY, F.lit("inserted").alias("merge_action"))
-        merged = merge_latest(stored, checkpoint(changes), spec.key, RECENCY, {"merge_action": F.lit("updated")})
+        changes = checkpoint(winners.select(*spec.columns, *RECENCY, F.lit(True).alias("is_new")))
+        merged = merge_latest(stored, changes, spec.key, RECENCY, is_new=F.expr("every(is_new IS TRUE)"))
         with self.dimension.change() as draft:
             run_together(
                 self.dimension.spark,
@@ -50,7 +51,7 @@ class DimensionUpdater:
 
     def _stored(self) -> DataFrame:
         declared = ", ".join(f"{name} {kind}" for name, kind in self.dimension.read().dtypes)
-        columns = f"{declared}, changed_at timestamp_ntz, last_update_id bigint, merge_action string"
+        columns = f"{declared}, changed_at timestamp_ntz, last_update_id bigint, is_new boolean"
         return self.dimension.spark.read.schema(columns).parquet(self.dimension.folder.current().path())
 
 

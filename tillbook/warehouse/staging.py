@@ -70,16 +70,19 @@ class SalesIntake:
         judged = with_outcome(self.receipts.unseen(staged).distinct(), customers, products)
         passes = F.col("outcome") == APPENDED
         with sales.change() as draft:
-            highest = self._highest_id(*draft.note.get("serial", (None, 0)))
-            draft.note["serial"] = (highest, draft.number)
+            # The note remembers the highest id up to some load, so only loads made since then are searched.
+            highest, searched_through = draft.note.get("serial", (None, 0))
+            highest = _highest_id(sales.read_loads_after(searched_through), highest)
             numbered = with_row_number(judged, "transaction_id", ["staging_id"], start=(highest or 0) + 1, where=passes)
             accepted, refused = numbered.where(passes), numbered.where(~passes).drop("transaction_id")
-            run_together(
+            highest, *_ = run_together(
                 sales.spark,
+                lambda: _highest_id(accepted, highest),
                 lambda: sales.add_rows(draft, as_sales(accepted)),
                 lambda: self.receipts.add(draft, accepted.select("staging_id", "transaction_id")),
                 lambda: self.held_back.add(draft, self.held_back.unseen(refused)),
             )
+            draft.note["serial"] = (highest, draft.number)
         return numbered
 
     def appended(self) -> DataFrame:
@@ -89,7 +92,6 @@ class SalesIntake:
             receipts = stored.limit(0).select(F.col("transaction_id").alias("staging_id"), "transaction_id")
         return receipts.join(stored, "transaction_id")
 
-    def _highest_id(self, known: int | None, next_load: int) -> int | None:
-        """The highest id ever stored, given the highest before ``next_load``; only loads from there on are read."""
-        recent = self.sales.read_loads_from(next_load)
-        return recent.agg(F.greatest(F.max("transaction_id"), F.lit(known))).first()[0]
+
+def _highest_id(sales: DataFrame, known: int | None) -> int | None:
+    return sales.agg(F.greatest(F.max("transaction_id"), F.lit(known))).first()[0]

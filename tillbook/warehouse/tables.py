@@ -26,6 +26,8 @@ from tillbook.warehouse.partitions import DEFAULT_PARTITION, PARTITION, MonthRan
 LOAD = "load_no"
 
 _REJECTED = "rejected"
+# Spark reads a varchar column as a string, and keeps its declared type under this key of the field's metadata.
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 
 class Table(ABC):
@@ -59,7 +61,7 @@ class Table(ABC):
     def describe(self) -> DataFrame:
         """One row per column as the catalog declares it, with the table's row count."""
         rows = self.read()
-        types = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE TABLE {self.sql_name}").collect()}
+        types = {field.name: field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString()) for field in rows.schema}
         properties = self._properties()
         return aggregate_to_rows(
             rows,
@@ -181,9 +183,9 @@ class Fact(Table):
         """The table's current rows, with their ``partition_name``."""
         return super().read().drop(LOAD)
 
-    def read_loads_from(self, version_number: int) -> DataFrame:
-        """The current rows that this version or a later one wrote."""
-        return super().read().where(F.col(LOAD) >= version_number).drop(LOAD)
+    def read_loads_after(self, version_number: int) -> DataFrame:
+        """The current rows that later versions than this one wrote."""
+        return super().read().where(F.col(LOAD) > version_number).drop(LOAD)
 
     def read_period(self, start: date, end: date) -> DataFrame:
         """The rows dated from ``start`` through ``end``. Only partitions that can hold such rows are opened."""
@@ -273,6 +275,12 @@ class Warehouse:
         for table in self.tables:
             table.create()
 
+    def use(self) -> None:
+        """Bring the catalog up to date and make this the session's current database, for queries in SQL."""
+        for table in self.tables:
+            table.read()
+        self.spark.catalog.setCurrentDatabase(self.database)
+
     def describe(self) -> DataFrame:
         """The declared columns of all four tables, with their row counts."""
         return union_all(table.describe() for table in self.tables)
