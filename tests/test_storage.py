@@ -27,6 +27,15 @@ def test_readers_see_only_published_versions_and_nothing_is_removed(spark, tmp_p
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_run_discards_only_its_own_outdated_rows(spark, tmp_path):
+    VersionedFolder(spark, str(tmp_path)).replace(spark.range(1))
+    this_run = VersionedFolder(spark, str(tmp_path))
+    for _ in range(3):
+        this_run.replace(spark.range(1))
+        this_run.discard_own_outdated_rows(keep=2)
+    assert sorted(rows.parent.name for rows in tmp_path.glob("*/rows")) == ["v00000001", "v00000003", "v00000004"]
+
+
 def test_a_message_log_opens_only_the_parts_that_overlap(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     log = MessageLog(folder, "seen", "id")

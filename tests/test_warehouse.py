@@ -18,6 +18,7 @@ from tillbook.plans import warehouse as queries
 from tillbook.plans.inputs import stored_copy
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.warehouse import maintenance
+from tillbook.warehouse.buckets import BucketedCopy
 from tillbook.warehouse.dimensions import DimensionUpdater
 from tillbook.warehouse.partitions import PARTITION
 from tillbook.warehouse.staging import SalesIntake
@@ -273,10 +274,20 @@ def test_compaction_report(spark, awkward_dir):
     assert bag(report.where("files_before > 1").drop("files_before")) == bag(run_sql(awkward_dir, expected))
 
 
-def test_bucketed_facts_meet_without_a_shuffle(spark, sample_dir, as_if_large):
-    result = queries.hash_bucketed_write(spark, sample_dir)
-    assert "Exchange" not in physical_plan(result)
+def test_bucketed_facts_meet_without_a_shuffle_in_any_catalog(spark, warehouse, awkward_dir, as_if_large):
+    names = ["sales_transactions", "shipping_details"]
+    sold, shipped = read_tables(spark, awkward_dir, *names)
+    for name, rows in zip(names, (sold, shipped)):
+        BucketedCopy(warehouse, name).write(rows, buckets=3)
+
+    left, right = (BucketedCopy(Warehouse(spark, warehouse.location, "bucketed_elsewhere"), name).read() for name in names)
+
+    assert "Exchange" not in physical_plan(left.join(right, "transaction_id"))
+    assert bag(left.join(right, "transaction_id")) == bag(sold.join(shipped, "transaction_id"))
 
+
+def test_an_id_has_the_same_bucket_in_both_facts(spark, sample_dir):
+    result = queries.hash_bucketed_write(spark, sample_dir)
     facts = read_tables(spark, sample_dir, "sales_transactions", "shipping_details")
     sold, shipped = (bag(fact.select("transaction_id")) for fact in facts)
     rows = tuples(result.withColumn("expected", F.pmod(F.hash("transaction_id"), 16)))

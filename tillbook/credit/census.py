@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.claims import as_amount, as_date, claim_entries, value_type
 from tillbook.functions.strict_json import MARK, token_text, unmarked
+from tillbook.functions.text import has_content
 from tillbook.operators.reshape import with_computed_once
 from tillbook.sources.scratch import checkpoint
 
@@ -23,7 +24,7 @@ _READERS = {
     "double": as_amount,
     "date": as_date,
     "boolean": lambda token: F.when(token.isin("true", "false"), token == "true"),
-    "string": lambda token: F.when(value_type(token) != "null", token_text(token)),
+    "string": lambda token: F.when(has_content(token), token_text(token)),
 }
 
 
@@ -85,23 +86,22 @@ def infer_columns(raw: DataFrame, max_columns: int) -> dict[str, str]:
     Whole numbers mixed with text are taken for identifiers and stay text. A key is a measure, and its numeric text
     counts as numbers, only if some value under it has a fraction.
     """
-    token = F.col("value")
-    filled = F.count_if(value_type(token) != "null")
+    token, kind = F.col("value"), F.col("value_type")
+    is_whole = (kind == "integer") & token.try_cast("bigint").isNotNull()
+    is_number = kind.isin("integer", "float") | ((kind == "string") & as_amount(token).isNotNull())
 
-    def holds(column_type: str, share: float = DOMINANT_SHARE) -> Column:
-        return F.count(_READERS[column_type](token)) >= F.greatest(filled * share, F.lit(1))
+    def holds(fits: Column, share: float = DOMINANT_SHARE) -> Column:
+        return F.count_if(fits) >= F.greatest(F.count_if(kind != "null") * share, F.lit(1))
 
-    has_fraction = F.bool_or(token.contains(".") & as_amount(token).isNotNull())
     column_type = (
-        F.when(holds("bigint", share=1), "bigint")
-        .when(has_fraction & holds("double"), "double")
-        .when(holds("date"), "date")
-        .when(holds("boolean"), "boolean")
+        F.when(holds(is_whole, share=1), "bigint")
+        .when(holds(is_number) & F.bool_or(token.contains(".") & is_number), "double")
+        .when(holds(kind == "date"), "date")
+        .when(holds(kind == "boolean"), "boolean")
         .otherwise("string")
     )
-    keys = raw_claims(raw).select(F.inline("entries")).groupBy("key")
-    commonest = keys.agg(F.count("*").alias("claims"), column_type.alias("type")).orderBy(F.desc("claims"), "key")
-    return dict(commonest.select(unmarked(F.col("key")), "type").limit(max_columns).collect())
+    keys = _typed_entries(raw_claims(raw)).groupBy("claim_key").agg(F.count("*").alias("claims"), column_type.alias("type"))
+    return dict(keys.orderBy(F.desc("claims"), "claim_key").limit(max_columns).drop("claims").collect())
 
 
 def flatten_all_keys(raw: DataFrame, max_columns: int = 200) -> DataFrame:
@@ -118,10 +118,7 @@ def flatten_all_keys(raw: DataFrame, max_columns: int = 200) -> DataFrame:
     typed = raw_claims(raw).withColumn("tokens", F.map_from_entries("entries")).select("*", *values)
 
     placed = F.array(*(F.when(F.isnotnull(f"value_{i}"), MARK + key).otherwise("") for i, key in enumerate(types)))
-    left_over = F.filter(
-        "entries",
-        lambda entry: ~F.array_contains(F.col("placed"), entry["key"]) & (value_type(entry["value"]) != "null"),
-    )
+    left_over = F.filter("entries", lambda entry: ~F.array_contains("placed", entry["key"]) & has_content(entry["value"]))
     as_text = F.transform(left_over, lambda entry: F.struct(unmarked(entry["key"]), token_text(entry["value"])))
     return with_computed_once(typed, "placed", placed.cast("array<string>")).select(
         *_ROW_COLUMNS,

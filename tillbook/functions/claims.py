@@ -19,8 +19,10 @@ _DATE_TOKEN = rf"\A{MARK}(?:[0-2][0-9]|3[01])\.(?:0[1-9]|1[0-2])\.[0-9]{{4}}\z"
 _INTEGER_TOKEN = r"\A-?[0-9]++\z"
 # A JSON number, or plain decimal text short enough to be a finite double.
 _AMOUNT_TOKEN = rf"\A(?:-?[0-9]|{MARK}-?[0-9]{{1,308}}+(?:\.[0-9]++)?\z)"
-# Every way in which date-shaped text can miss the calendar: year 0, day 0, or a day past the month's end.
-_DOUBTFUL_DATE = r'\.(?:0000"|(?<="00\.|"29\.02\.|"30\.02\.|"31\.0[2469]\.|"31\.11\.))'
+_SURE_LEAP_YEAR = r"[0-9]{2}(?:0[48]|[2468][048]|[13579][26])"
+# Every way in which date-shaped text can miss the calendar: year 0, day 0, or a day past the month's end. The
+# pattern starts at a dot and looks back, because a cell has far fewer dots than quotes.
+_DOUBTFUL_DATE = rf'\.(?:0000"|(?<="00\.|"30\.02\.|"31\.0[2469]\.|"31\.11\.)|(?<="29\.02\.)(?!{_SURE_LEAP_YEAR}))'
 
 
 def as_text(token: Column) -> Column:

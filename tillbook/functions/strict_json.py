@@ -71,7 +71,7 @@ def _mark_strings(text: Column) -> Column:
     # With escaped backslashes and quotes respelled, every quote left opens or closes a string. The mark lands
     # inside the string after an opening quote and is plain white space after a closing one.
     respelled = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
-    return F.replace(F.when(text.contains("\\"), respelled).otherwise(text), F.lit('"'), F.lit('"' + MARK))
+    return F.replace(F.when(text.contains('\\"'), respelled).otherwise(text), F.lit('"'), F.lit('"' + MARK))
 
 
 def _objects(text: Column, object_type: DataType) -> Column:

@@ -1,6 +1,7 @@
 """The starting points that several named queries share."""
 
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from tillbook.warehouse.tables import Dimension, Fact, Warehouse
 # The day as of which the named queries count recent claims. It is fixed so that their results can be reproduced.
 AS_OF = date(2024, 7, 1)
 
+AnyTable = TypeVar("AnyTable", Dimension, Fact)
+
 
 def raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed applications, in enough tasks to parse them on all cores."""
@@ -36,7 +39,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def stored_copy[T: (Dimension, Fact)](table: T, data_dir: str) -> T:
+def stored_copy(table: AnyTable, data_dir: str) -> AnyTable:
     """Create a warehouse table and fill it with all rows of the input table of its name, unchecked."""
     table.create()
     table.store(read_table(table.spark, data_dir, table.spec.name))

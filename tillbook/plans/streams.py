@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.sizing import spread
 from tillbook.plans.inputs import AS_OF, new_warehouse, stored_copy
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table, stream_table
@@ -56,5 +57,7 @@ def stream_credit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_application_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly quality report after all applications have streamed in."""
     report_dir = scratch_folder(spark, "quality-report")
-    applications.report_quality(stream_table(spark, data_dir, "applications"), report_dir).awaitTermination()
+    raw = stream_table(spark, data_dir, "applications")
+    raw = spread(raw, "line_no", sized_like=read_table(spark, data_dir, "applications"))
+    applications.report_quality(raw, report_dir).awaitTermination()
     return VersionedFolder(spark, report_dir).read()

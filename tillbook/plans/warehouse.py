@@ -163,20 +163,15 @@ def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_bucketed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket in which each transaction's sales and shipments lie when both facts are bucketed by its id."""
-    warehouse, key = new_warehouse(spark), "transaction_id"
+    warehouse = new_warehouse(spark)
 
-    def placement(table: str, prefix: str) -> DataFrame:
-        stored = buckets.write_bucketed(warehouse, table, read_table(spark, data_dir, table), key)
-        return buckets.key_placement(stored, key).toDF(key, f"{prefix}_rows", f"{prefix}_bucket")
+    def bucketed(table: str) -> buckets.BucketedCopy:
+        copy = buckets.BucketedCopy(warehouse, table)
+        copy.write(read_table(spark, data_dir, table))
+        return copy
 
-    sales, shipments = run_together(
-        spark, lambda: placement("sales_transactions", "sale"), lambda: placement("shipping_details", "shipment")
-    )
-    return (
-        sales.join(shipments, key, "full")
-        .fillna({"sale_rows": 0, "shipment_rows": 0})
-        .select(key, "sale_rows", "shipment_rows", "sale_bucket", "shipment_bucket")
-    )
+    sales, shipping = run_together(spark, lambda: bucketed("sales_transactions"), lambda: bucketed("shipping_details"))
+    return buckets.placement(sale=sales, shipment=shipping)
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

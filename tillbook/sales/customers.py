@@ -1,13 +1,13 @@
 """Sales by customer. Each report first reduces a customer's sales, so a reseller weighs no more than anyone else."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import average, total
 from tillbook.functions.months import month_number, trailing_months
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordering import with_descending_rank
-from tillbook.sales.revenue import MONTH, MOVING_AVERAGE, product_totals, purchase_month
+from tillbook.sales.revenue import MONTH, MOVING_AVERAGE, priced_sales, purchase_month
 
 
 def attributable(sales: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def monthly_spend(sales: DataFrame, products: DataFrame, months: int = 3) -> Dat
     """Each customer's spend per month, with its average over calendar months in which no spend counts as zero."""
     trailing_spend = F.sum("total_sales").over(trailing_months(MONTH, months, "customer_id"))
     return (
-        product_totals(attributable(sales), products, "customer_id", purchase_month())
-        .groupBy("customer_id", MONTH)
-        .agg(F.sum("transactions").alias("total_transactions"), total("amount").alias("total_sales"))
+        priced_sales(attributable(sales), products)
+        .groupBy("customer_id", purchase_month())
+        .agg(F.count("*").alias("total_transactions"), total("line_amount").alias("total_sales"))
         .withColumn(MOVING_AVERAGE, average(F.zeroifnull(trailing_spend), F.lit(months)))
     )
 
@@ -70,22 +70,47 @@ def cohorts(sales: DataFrame) -> DataFrame:
 def cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Totals and distinct buyers for every subset of year, customer country and product category.
 
-    ``grouping_level`` adds 4 where the year is left out, 2 for the country and 1 for the category. The eightfold
-    expansion and the customer join both run on one row per customer, year and category, not on the sales.
+    ``grouping_level`` adds 4 where the year is left out, 2 for the country and 1 for the category.
+
+    A distinct count inside ``cube`` would shuffle every customer's rows eight times over. Instead one row of each
+    customer is marked per year, per category and overall, and buyers are sums of those marks. A customer has just
+    one country, so the sums also hold across countries.
     """
-    priced = lookup_join(sales, products.select("product_id", "price", "category"), "product_id", "inner")
-    per_customer = priced.groupBy("customer_id", F.year("purchase_date").alias("sales_year"), "category").agg(
-        F.count("*").alias("transactions"), total(F.expr("price * quantity_purchased")).alias("amount")
-    )
+
+    def once_per(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy("customer_id", *keys).orderBy("sales_year", "category")) == 1
+
     dimensions = ["sales_year", "country", "category"]
+    marks = {"in_all": once_per(), "in_year": once_per("sales_year"), "in_category": once_per("category")}
+    finest = (
+        priced_sales(sales, products)
+        .groupBy("customer_id", F.year("purchase_date").alias("sales_year"), "category")
+        .agg(F.count("*").alias("transactions"), total("line_amount").alias("amount"))
+        .repartition("customer_id")
+        .join(customers.select("customer_id", "country"), "customer_id", "left")
+        .withColumns(marks)
+        .groupBy(*dimensions)
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            total("amount").alias("amount"),
+            F.count("customer_id").alias("in_both"),
+            *(F.count_if(F.isnotnull("customer_id") & F.col(mark)).alias(mark) for mark in marks),
+        )
+    )
+    by_year, by_category = F.grouping("sales_year") == 0, F.grouping("category") == 0
+    buyers = (
+        F.when(by_year & by_category, F.sum("in_both"))
+        .when(by_year, F.sum("in_year"))
+        .when(by_category, F.sum("in_category"))
+        .otherwise(F.sum("in_all"))
+    )
     return (
-        per_customer.join(customers.select("customer_id", "country"), "customer_id", "left")
-        .cube(*dimensions)
+        finest.cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),
             F.sum("transactions").alias("total_transactions"),
             total("amount").alias("total_sales_amount"),
-            F.count_distinct("customer_id").alias("buyers"),
+            buyers.alias("buyers"),
         )
         .select("grouping_level", *dimensions, "total_transactions", "total_sales_amount", "buyers")
     )

@@ -9,6 +9,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
@@ -22,9 +23,25 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def make_folder(self, path: str) -> None:
+    def make_folder(self, path: str, temporary: bool = False) -> None:
+        """Create a folder that does not exist yet. A ``temporary`` one is removed when the application ends."""
+        if self.exists(path):
+            raise FileExistsError(path)
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
+        self._own_folders.add(path)
+        if temporary:
+            self._system.deleteOnExit(self._path(path))
+
+    def made(self, folder: str) -> bool:
+        """True if this object created ``folder``."""
+        return folder in self._own_folders
+
+    def remove_from_own_folder(self, folder: str, name: str) -> None:
+        """Remove an entry of a folder that this object created. Nothing else can be removed."""
+        if not self.made(folder):
+            raise PermissionError(f"{folder} was not made by this run")
+        self._system.delete(self._path(f"{folder}/{name}"), True)
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

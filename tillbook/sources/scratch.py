@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,8 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/tillbook-{label}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder. Whatever is written there is removed when the application ends."""
+    return f"{_folder_of_this_run(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,3 +43,10 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _folder_of_this_run(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/tillbook-{uuid.uuid4().hex}"
+    Files(spark, folder).make_folder(folder, temporary=True)
+    return folder

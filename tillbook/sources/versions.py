@@ -6,7 +6,7 @@ behind. So each run writes a new numbered subfolder and then publishes it by cre
     report/v00000001/rows/...        report/v00000001/_published.json
     report/v00000002/rows/...        (no note: the run was stopped, and readers ignore the folder)
 
-Earlier versions are never changed or deleted. One writer at a time may publish to a folder.
+What an earlier run wrote is never changed or deleted. One writer at a time may publish to a folder.
 """
 
 import json
@@ -46,6 +46,7 @@ class VersionedFolder:
         self.spark = spark
         self.files = Files(spark, location)
         self.location = self.files.absolute(location)
+        self._highest_seen = 0
 
     def path(self, number: int, table: str = ROWS) -> str:
         """Where a table of version ``number`` lies."""
@@ -53,7 +54,7 @@ class VersionedFolder:
 
     def published(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for number in reversed(self._numbers()):
+        for number in range(self._highest_number(), 0, -1):
             note = self.path(number, _NOTE)
             if self.files.exists(note):
                 yield Version(number, self._folder(number), json.loads(self.files.read_text(note)))
@@ -75,7 +76,7 @@ class VersionedFolder:
         Its note starts as a copy of the latest one.
         """
         latest = self.latest()
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest_number() + 1
         draft = Version(number, self._folder(number), latest.note if latest else {})
         self.files.make_folder(draft.folder)
         yield draft
@@ -94,11 +95,26 @@ class VersionedFolder:
         """A table that grows by one part per version: all published parts together."""
         return self.spark.read.parquet(*(version.path(table) for version in self.published()))
 
+    def discard_own_outdated_rows(self, keep: int = 10) -> None:
+        """Call after each version that replaces all rows, so that a long stream does not keep a copy per batch.
+
+        Removes the rows of the version ``keep`` steps back, if this object wrote it.
+        """
+        outdated = self._folder(self.current().number - max(keep, 1))
+        if self.files.made(outdated):
+            self.files.remove_from_own_folder(outdated, ROWS)
+
     def _folder(self, number: int) -> str:
         return f"{self.location}/v{number:08d}"
 
-    def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self.files.names_in(self.location) if re.fullmatch(r"v[0-9]{8}", name)]
+    def _highest_number(self) -> int:
+        """The last version begun. Numbers have no gaps, so only the first call has to list the folder."""
+        names = [] if self._highest_seen else self.files.names_in(self.location)
+        number = max([self._highest_seen, *(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{8}", name))])
+        while self.files.exists(self._folder(number + 1)):
+            number += 1
+        self._highest_seen = number
+        return number
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,12 @@ def update_dimension(
     updates: DataFrame, updater: DimensionUpdater, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of changes, which may come late or twice, into a stored dimension."""
-    return for_each_batch(updates, checkpoint_dir, lambda batch, _: updater.merge(batch), every)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        updater.merge(batch)
+        updater.dimension.folder.discard_own_outdated_rows()
+
+    return for_each_batch(updates, checkpoint_dir, merge, every)
 
 
 def report_monthly_sales(

@@ -31,6 +31,7 @@ def publish_aggregate(aggregate: DataFrame, output_dir: str, every: str | None =
 
     def replace_report(report: DataFrame, _batch_id: int) -> None:
         folder.replace(report.repartition(1))
+        folder.discard_own_outdated_rows()
 
     return for_each_batch(aggregate, f"{folder.location}/checkpoint", replace_report, every, "complete")
 

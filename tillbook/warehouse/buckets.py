@@ -3,31 +3,58 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.reshape import union_all
 from tillbook.sources.versions import VersionedFolder
-from tillbook.warehouse.catalog import identifier
+from tillbook.warehouse.catalog import identifier, literal
 from tillbook.warehouse.tables import Warehouse
 
 BUCKETS = 16
 
 
-def write_bucketed(warehouse: Warehouse, name: str, rows: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
-    """Store ``rows`` as the catalog table ``<name>_bucketed`` and return it.
-
-    Every scan task writes its own file per bucket. Shuffling to one task per bucket would make fewer files, but
-    would cap the write at ``buckets`` tasks and send a hot key through one of them.
-    """
-    spark, table = warehouse.spark, f"{name}_bucketed"
-    sql_name = identifier(warehouse.database, table)
-    with VersionedFolder(spark, f"{warehouse.location}/{table}").publish() as draft:
-        new_table = identifier(warehouse.database, f"{table}_{draft.number}")
-        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(new_table, "parquet", path=draft.path())
-    spark.sql(f"DROP TABLE IF EXISTS {sql_name}")
-    spark.sql(f"ALTER TABLE {new_table} RENAME TO {sql_name}")
-    return spark.table(sql_name)
-
-
-def key_placement(bucketed: DataFrame, key: str) -> DataFrame:
-    """Per key of a bucketed table, its number of ``rows`` and the ``bucket`` whose files hold them."""
-    bucket = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c[0-9]+\.", 1).cast("int")
-    placed = bucketed.select(key, bucket.alias("bucket"))
-    return placed.groupBy(key).agg(F.count("*").alias("rows"), F.max("bucket").alias("bucket"))
+class BucketedCopy:
+    """The catalog table ``<name>_bucketed``, spread over buckets by ``transaction_id``."""
+
+    KEY = "transaction_id"
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._spark = warehouse.spark
+        self._sql_name = identifier(warehouse.database, f"{name}_bucketed")
+        self._folder = VersionedFolder(warehouse.spark, f"{warehouse.location}/{name}_bucketed")
+
+    def write(self, rows: DataFrame, buckets: int = BUCKETS) -> None:
+        """Replace the table by ``rows``.
+
+        Every scan task writes its own file per bucket. Shuffling to one task per bucket would make fewer files, but
+        would cap the write at ``buckets`` tasks and send a hot key through one of them.
+        """
+        with self._folder.publish() as draft:
+            draft.note.update(columns=rows.schema.toDDL(), buckets=buckets)
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
+            writer = rows.write.bucketBy(buckets, self.KEY).sortBy(self.KEY)
+            writer.saveAsTable(self._sql_name, "parquet", path=draft.path())
+
+    def read(self) -> DataFrame:
+        """The table with its bucketing known to Spark, which then reads it with one task per bucket."""
+        version = self._folder.current()
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({version.note['columns']}) USING parquet"
+            f" CLUSTERED BY ({self.KEY}) SORTED BY ({self.KEY}) INTO {version.note['buckets']} BUCKETS"
+            f" LOCATION {literal(version.path())}"
+        )
+        return self._spark.table(self._sql_name)
+
+    def keys_and_buckets(self) -> DataFrame:
+        """Each row's key and the ``bucket`` in its file's name, read in ordinary splits however large a bucket is."""
+        files = self._spark.read.schema(f"{self.KEY} bigint").parquet(self._folder.current().path())
+        bucket = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c[0-9]+\.", 1).cast("int")
+        return files.select(self.KEY, bucket.alias("bucket"))
+
+
+def placement(**tables: BucketedCopy) -> DataFrame:
+    """Per key, ``<name>_rows`` and ``<name>_bucket`` of each named table; 0 and null where a table lacks the key."""
+    keys = union_all(table.keys_and_buckets().withColumn("side", F.lit(name)) for name, table in tables.items())
+    buckets = {name: F.when(F.col("side") == name, F.col("bucket")) for name in tables}
+    return keys.groupBy(BucketedCopy.KEY).agg(
+        *(F.count(bucket).alias(f"{name}_rows") for name, bucket in buckets.items()),
+        *(F.max(bucket).alias(f"{name}_bucket") for name, bucket in buckets.items()),
+    )

@@ -41,9 +41,10 @@ def extend_months(fact: Fact, through: str) -> None:
 
 
 def partition_files(fact: Fact) -> DataFrame:
-    """The number of data ``files`` in each partition and their ``bytes``."""
-    files = fact.read().select(PARTITION, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(PARTITION).agg(F.count("*").cast("int").alias("files"), F.sum("file_size").alias("bytes"))
+    """The number of data ``files`` in each partition and their ``bytes``. Files are listed but not opened."""
+    listing = fact.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(fact.partition_folders())
+    partition = F.regexp_extract("path", f"/{PARTITION}=([^/]+)/[^/]+$", 1).alias(PARTITION)
+    return listing.groupBy(partition).agg(F.count("*").cast("int").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(fact: Fact, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
@@ -59,10 +60,10 @@ def compact(fact: Fact, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     def per_partition(numbers: list[int]) -> Column:
         return F.map_from_arrays(F.lit(list(needed)), F.lit(numbers))[F.col(PARTITION)]
 
-    # Each task writes exactly one file. A row's place in its old file picks the task, which separates identical
-    # rows and is the same on a retry.
+    # Each task writes exactly one file. The rows of an old file are dealt out to its partition's tasks in turn,
+    # which separates identical rows and is the same on a retry.
     *first_tasks, task_count = accumulate(needed.values(), initial=0)
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    place = F.col("_metadata.row_index") + F.col("_metadata.file_size")
     task = per_partition(first_tasks) + F.pmod(place, per_partition(list(needed.values()))).cast("int")
     rewritten = (
         fact.read()
@@ -86,7 +87,7 @@ def retired_folders(fact: Fact) -> list[str]:
     whoever operates the storage.
     """
     folder, current = fact.folder, fact.folder.current()
-    in_use = {f"{folder.path(load)}/{PARTITION}={name}" for name, load in current.note["partitions"]}
+    in_use = set(fact.partition_folders())
     written = (
         f"{folder.path(number)}/{name}"
         for number in range(1, current.number)

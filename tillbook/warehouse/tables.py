@@ -225,6 +225,13 @@ class Fact(Table):
         """The partitions that hold rows."""
         return sorted({name for name, _ in self.folder.current().note["partitions"]})
 
+    def partition_folders(self) -> list[str]:
+        """The folders that hold the table's rows: one per partition and load."""
+        return [self._partition_folder(name, load) for name, load in self.folder.current().note["partitions"]]
+
+    def _partition_folder(self, name: str, load: int) -> str:
+        return f"{self.folder.path(load)}/{PARTITION}={name}"
+
     def _declare(self) -> None:
         layout = {"partitioned_by_month_of": self.spec.date_column, "default_partition": DEFAULT_PARTITION}
         self._create_table({PARTITION: "string", LOAD: "int"}, layout)
@@ -238,7 +245,7 @@ class Fact(Table):
             return f"PARTITION ({PARTITION} = {literal(name)}, {LOAD} = {load})"
 
         def located(name: str, load: int) -> str:
-            return f"{spec(name, load)} LOCATION {literal(f'{self.folder.path(load)}/{PARTITION}={name}')}"
+            return f"{spec(name, load)} LOCATION {literal(self._partition_folder(name, load))}"
 
         if shown - wanted:
             self._alter("DROP IF EXISTS " + ", ".join(spec(*partition) for partition in sorted(shown - wanted)))
