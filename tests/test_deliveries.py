@@ -62,6 +62,15 @@ def test_problems_and_column_types_are_published_with_the_table(spark, tmp_path)
     assert tuples(published.read("column_types").drop("ordinal")) == [(*column, 2) for column in loaded.dtypes]
 
 
+def test_loaded_column_types(spark, awkward_dir):
+    claim = "claim_id:string,claim_date:date,contract_date:date,bank:string,summa:double,loan_summa:double"
+    types = ["bigint", "string", "bigint", "timestamp_ntz", f"array<struct<{claim}>>"]
+    row_count = run_sql(awkward_dir, sql.statement("csv_load_applications")).num_rows
+    assert sorted(tuples(applications.loaded_column_types(spark, awkward_dir))) == [
+        (n, *column, row_count) for n, column in enumerate(zip(["row_idx", "file_name", *HEADER], types), 1)
+    ]
+
+
 def test_further_columns_and_line_breaks_reach_the_export(spark, tmp_path):
     header = ["branch", *HEADER]
     (tmp_path / "in.csv").write_text(

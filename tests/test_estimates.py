@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, run_sql, tuples
 from tillbook.credit import risk, segments
 from tillbook.credit.features import FEATURES, scoring_rows
+from tillbook.operators import kmeans
 from tillbook.plans import features, profile, sales, sql
 from tillbook.plans.inputs import parsed_applications
 from tillbook.sales import forecast, sketches
@@ -96,6 +97,14 @@ def test_forecast_beats_the_baseline_on_the_held_out_year(spark, sample_dir):
     assert forecast_error < 0.9 * baseline_error
 
 
+@pytest.mark.parametrize("product", ["product_id", "101L"], ids=["store-wide", "one product"])
+def test_one_bulk_day_does_not_spoil_the_forecast(spark, sample_dir, product):
+    sold, products = read_tables(spark, sample_dir, "sales_transactions", "products")
+    with_bulk = sold["product_id", "purchase_date"].union(sold.selectExpr(product, "date'2022-08-04'"))
+    forecast_error, baseline_error = forecast.forecast_errors(forecast.forecast_year(with_bulk, products, 2023)).first()
+    assert forecast_error < 0.9 * baseline_error
+
+
 def test_forecast_covers_every_product_and_month(spark, data_dir):
     counted = """
         SELECT product_id, make_date(2023, m, 1),
@@ -169,9 +178,9 @@ def least_cost_found(points, restarts=150):
     return min(costs)
 
 
-@pytest.mark.parametrize("most_exact_points", [10**5, 10], ids=["exact", "grid"])
-def test_segments_are_close_to_the_best(spark, sample_dir, monkeypatch, most_exact_points):
-    monkeypatch.setattr(segments, "_MOST_EXACT_POINTS", most_exact_points)
+@pytest.mark.parametrize("most_points", [10**5, 300], ids=["exact", "grid"])
+def test_segments_are_close_to_the_best(spark, sample_dir, monkeypatch, most_points):
+    monkeypatch.setattr(kmeans, "MOST_WEIGHTED_POINTS", most_points)
     known = run_sql(sample_dir, sql.statement("point_in_time_features")).to_pandas().dropna()
     rows = known.merge(features.applicant_segments(spark, sample_dir).toPandas(), "outer", validate="1:1")
     logarithms = np.log1p(rows[list(FEATURES)].clip(lower=0))
@@ -180,7 +189,7 @@ def test_segments_are_close_to_the_best(spark, sample_dir, monkeypatch, most_exa
     assert len(rows) == len(known) and set(rows.segment) == set(range(5))
     from_the_mean = np.linalg.norm(points - points.groupby(rows.segment).transform("mean"), axis=1)
     assert list(rows.distance) == pytest.approx(from_the_mean, abs=1e-9)
-    assert (rows.distance**2).sum() <= 1.1 * least_cost_found(points.to_numpy())
+    assert (rows.distance**2).sum() <= 1.02 * least_cost_found(points.to_numpy())
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])

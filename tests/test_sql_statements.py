@@ -2,40 +2,31 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-import pytest
-
 from tests.support import assert_same_table, run_sql
-from tillbook.plans import applications, features, profile, sales, sql, streams, warehouse
+from tillbook.cli import named_queries
+from tillbook.plans import sql
 
-MODULES = [sales, warehouse, applications, profile, features, streams]
 
-each_module = pytest.mark.parametrize("module", MODULES, ids=lambda module: module.__name__.rpartition(".")[2])
+def check_queries(spark, data_dir, subtests):
+    """Small queries spend their time on planning, so several run side by side."""
+    queries = named_queries()
 
+    def check(name):
+        assert_same_table(queries[name](spark, data_dir).toArrow(), run_sql(data_dir, sql.statement(name)))
 
-def check_queries(spark, module, data_dir, subtests):
-    """Small queries spend their time on planning, so a few run side by side."""
-    with ThreadPoolExecutor(4) as pool:
-        names = [name for name in sql.names() if hasattr(module, name)]
-        results = [pool.submit(lambda name=name: getattr(module, name)(spark, data_dir).toArrow()) for name in names]
-        for name, result in zip(names, results):
+    with ThreadPoolExecutor(8) as pool:
+        for name, outcome in [(name, pool.submit(check, name)) for name in sql.names()]:
             with subtests.test(name):
-                assert_same_table(result.result(), run_sql(data_dir, sql.statement(name)))
-
-
-def test_every_statement_belongs_to_one_query():
-    assert all(sum(hasattr(module, name) for module in MODULES) == 1 for name in sql.names())
+                outcome.result()
 
 
-@each_module
-def test_on_sample_tables(spark, module, sample_dir, subtests):
-    check_queries(spark, module, sample_dir, subtests)
+def test_on_sample_tables(spark, sample_dir, subtests):
+    check_queries(spark, sample_dir, subtests)
 
 
-@each_module
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, module, awkward_dir, as_if_large, subtests):
-    check_queries(spark, module, awkward_dir, subtests)
+def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, as_if_large, subtests):
+    check_queries(spark, awkward_dir, subtests)
 
 
-@each_module
-def test_on_empty_tables(spark, module, empty_dir, subtests):
-    check_queries(spark, module, empty_dir, subtests)
+def test_on_empty_tables(spark, empty_dir, subtests):
+    check_queries(spark, empty_dir, subtests)

@@ -21,6 +21,7 @@ from tillbook.warehouse import maintenance
 from tillbook.warehouse.buckets import BucketedCopy
 from tillbook.warehouse.dimensions import DimensionUpdater
 from tillbook.warehouse.partitions import PARTITION
+from tillbook.warehouse.serial import insert_with_new_ids
 from tillbook.warehouse.staging import SalesIntake
 from tillbook.warehouse.tables import Fact, Warehouse
 
@@ -145,6 +146,20 @@ def test_serial_ids_pass_later_loads_and_are_never_given_twice(spark, sales):
     assert next_id(3) == 102
 
 
+def test_rows_without_a_key_share_the_serial_with_staged_sales(spark, sales):
+    columns = "customer_id int, product_id int, purchase_date string, quantity_purchased int"
+    insert_with_new_ids(sales, frame(spark, [(1, 1, "2021-03-04", 1)] * 3, columns))
+    SalesIntake(sales).append(staged(spark, (1, 1, 1.0)))
+    assert placement(sales)[6:] == [(7, "2021-03"), (8, "2021-03"), (9, "2021-03"), (10, "2023-05")]
+
+
+def test_renumbered_sales_keep_their_rows(spark, awkward_dir):
+    source = read_table(spark, awkward_dir, "sales_transactions")
+    renumbered = queries.serial_key_assign(spark, awkward_dir)
+    assert bag(renumbered.drop("transaction_id", PARTITION)) == bag(source.drop("transaction_id"))
+    assert bag(renumbered.select("transaction_id")) == bag(spark.range(1, source.count() + 1))
+
+
 def test_a_held_back_sale_is_appended_once_its_customer_exists(spark, sales):
     intake, message = SalesIntake(sales), staged(spark, (1, 2, 1.0))
 

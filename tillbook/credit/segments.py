@@ -1,23 +1,15 @@
 """Segments of applications with similar credit histories: k-means on the standardised logarithms of the features."""
 
-from functools import partial, reduce
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.credit.features import FEATURES
+from tillbook.operators.kmeans import distance_to, find_centres, mean_point, nearest_centre
 from tillbook.operators.reshape import aggregate_to_rows
-from tillbook.session import run_together
 from tillbook.sources.scratch import checkpoint, materialize
 from tillbook.sources.versions import VersionedFolder
 
-RESTARTS = 8
-
-# Beyond this many distinct points the fit runs on the cells of a grid, with so many cells per standard deviation.
-_MOST_EXACT_POINTS = 100_000
-_CELLS_PER_DEVIATION = 32
+_DIMENSIONS = len(FEATURES)
 
 
 def run_segment_job(scoring_rows: DataFrame, model_dir: str, segments: int = 5) -> DataFrame:
@@ -31,17 +23,14 @@ def run_segment_job(scoring_rows: DataFrame, model_dir: str, segments: int = 5)
     with VersionedFolder(rows.sparkSession, model_dir).publish() as draft:
         scaling = materialize(_scaling(rows), draft.path("scaling"))
         points = rows.withColumn("point", _standardised(scaling))
-        distances = F.array(*(_distance_to(F.lit(centre)) for centre in _find_centres(points, segments)))
-        assigned = points.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
-        means = assigned.groupBy("segment").agg(_mean_point(F.lit(1)).alias("centre"), F.count("*").alias("members"))
+        assigned = points.withColumn("segment", nearest_centre(find_centres(points, _DIMENSIONS, segments)))
+        means = assigned.groupBy("segment").agg(
+            mean_point(F.lit(1), _DIMENSIONS).alias("centre"), F.count("*").alias("members")
+        )
         one_row_per_segment = materialize(means, draft.path("centres"))
 
     with_centres = assigned.join(F.broadcast(one_row_per_segment), "segment")
-    return with_centres.select(*rows.columns, "segment", _distance_to(F.col("centre")).alias("distance"))
-
-
-def _distance_to(centre: Column) -> Column:
-    return reduce(F.hypot, (F.get("point", axis) - F.get(centre, axis) for axis in range(len(FEATURES))))
+    return with_centres.select(*rows.columns, "segment", distance_to(F.col("centre"), _DIMENSIONS).alias("distance"))
 
 
 def _logarithm(feature: str) -> Column:
@@ -64,28 +53,3 @@ def _standardised(scaling: DataFrame) -> Column:
         for name, mean, deviation in scaling.collect()
     }
     return F.array(*(coordinates[name] for name in FEATURES))
-
-
-def _mean_point(weight: Column) -> Column:
-    return F.array(*(F.sum(F.get("point", axis) * weight) / F.sum(weight) for axis in range(len(FEATURES))))
-
-
-def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The best of several k-means runs. They iterate over weighted distinct points, not over the applications."""
-    weighted = checkpoint(points.groupBy("point").agg(F.count("*").alias("weight")))
-    distinct_points = weighted.count()
-    if distinct_points <= segments:
-        return sorted(row.point for row in weighted.collect())
-    if distinct_points > _MOST_EXACT_POINTS:
-        cell = F.transform("point", lambda coordinate: F.floor(coordinate * _CELLS_PER_DEVIATION))
-        weighted = checkpoint(
-            weighted.groupBy(cell).agg(_mean_point(F.col("weight")).alias("point"), F.sum("weight").alias("weight"))
-        )
-    examples = weighted.select(array_to_vector("point").alias("features"), "weight")
-    runs = [
-        KMeans(k=segments, seed=seed, initSteps=segments, weightCol="weight", predictionCol="segment", tol=0.01)
-        for seed in range(RESTARTS)
-    ]
-    models = run_together(points.sparkSession, *(partial(run.fit, examples) for run in runs))
-    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
-    return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -52,16 +52,13 @@ def with_next(sliced: DataFrame, name: str, value: Column, order: Sequence[str],
 def with_row_number(
     rows: DataFrame, name: str, order: Sequence[str], start: int = 1, where: Column | None = None
 ) -> DataFrame:
-    """Number the rows from ``start`` in ``order``, without gaps, in one shuffle.
+    """Number the rows from ``start`` without gaps: in ``order`` with one shuffle, or if that is empty, as they lie.
 
     Rows for which the non-null condition ``where`` is false are kept, but get null and use up no number.
     """
     counted = F.lit(True) if where is None else where
-    placed = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(counted, *order)
-        .withColumns({SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
-    )
+    in_order = (rows.repartitionByRange(*order) if order else rows).sortWithinPartitions(counted, *order)
+    placed = checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
     earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.zeroifnull(F.sum(F.count("*")).over(earlier_slices))
     # One row per shuffle partition, whatever the size of the data.

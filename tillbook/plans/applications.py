@@ -20,6 +20,13 @@ def csv_load_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("contracts")
 
 
+def loaded_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row count and the column types that a load of the CSV delivery reports."""
+    output_dir = scratch_folder(spark, "delivery")
+    loading.publish_delivery(delivered_lines(spark, data_dir), output_dir)
+    return VersionedFolder(spark, output_dir).read("column_types")
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each delivered file load, are skipped or are rejected."""
     return loading.line_accounts(spread(read_table(spark, data_dir, "application_lines"), "line_no"))

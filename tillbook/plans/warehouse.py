@@ -17,6 +17,7 @@ from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse import buckets, constraints, load, maintenance, sample_data, schema
 from tillbook.warehouse.dimensions import DimensionUpdater, version_history
 from tillbook.warehouse.partitions import PARTITION
+from tillbook.warehouse.serial import insert_with_new_ids
 from tillbook.warehouse.staging import SalesIntake, staging_rules
 from tillbook.warehouse.tables import Fact, Warehouse
 
@@ -86,6 +87,14 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items())
 
 
+def serial_key_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new fact table in which every sale has a serial id of its own, which repairs repeated and reused ids."""
+    sales = new_warehouse(spark).sales
+    sales.create()
+    insert_with_new_ids(sales, read_table(spark, data_dir, "sales_transactions").drop("transaction_id"))
+    return sales.read()
+
+
 def sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged sales as appended to the fact table, with their new serial ids."""
     intake = SalesIntake(stored_copy(new_warehouse(spark).sales, data_dir))

@@ -4,7 +4,8 @@ Most products sell too little for a season of their own, so the model is pooled:
 
     expected = store-wide linear trend x store-wide season x the product's share of recent sales
 
-A month in which nothing at all was sold is taken for an outage and does not shape the trend or the season.
+A month in which nothing at all was sold is taken for an outage, and a product's single month far above all its others
+for a bulk order. Neither shapes the forecast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from tillbook.sources.scratch import checkpoint
 # A product's share is measured with weights that halve every so many months into the past.
 SHARE_HALF_LIFE_MONTHS = 24
 
+_ONE_OFF_FACTOR = 2
 _REFITS = 3
 _MONTHS_NEEDED_FOR_A_TREND = 13
 
@@ -32,12 +34,12 @@ def forecast_year(sales: DataFrame, products: DataFrame, year: int, training_yea
         .agg(F.count("*").alias("sold"))
         .join(products, "product_id", "left_semi")
     )
-    training = counts.where(step < 0)
+    training = checkpoint(counts.where(step < 0).withColumn("usual", _without_one_off_peak()))
     per_product = training.groupBy("product_id").agg(
         _recency_weighted_sales().alias("weighted_sales"),
         (F.sum(F.when(step >= -3, F.col("sold"))) / 3).alias("baseline"),
     )
-    outlook = _store_outlook(training.groupBy("step").agg(F.sum("sold").alias("sold"))).scalar()
+    outlook = _store_outlook(training.groupBy("step").agg(F.sum("usual").alias("usual"))).scalar()
 
     expected = F.zeroifnull(F.col("weighted_sales") * F.col("factor"))
     return (
@@ -63,8 +65,16 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _without_one_off_peak() -> Column:
+    """A month's count, or the product's median month in place of one that dwarfs all its other months."""
+    product = Window.partitionBy("product_id")
+    best_first = product.orderBy(F.desc("sold")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_one_off = F.col("sold") > _ONE_OFF_FACTOR * (F.nth_value("sold", 2).over(best_first) + 1)
+    return F.when(is_one_off, F.median("sold").over(product)).otherwise(F.col("sold"))
+
+
 def _recency_weighted_sales() -> Column:
-    return F.sum(F.col("sold") * F.pow(2.0, F.col("step") / SHARE_HALF_LIFE_MONTHS))
+    return F.sum(F.col("usual") * F.pow(2.0, F.col("step") / SHARE_HALF_LIFE_MONTHS))
 
 
 def _store_outlook(monthly: DataFrame) -> DataFrame:
@@ -72,7 +82,7 @@ def _store_outlook(monthly: DataFrame) -> DataFrame:
 
     ``monthly`` has a row per training month. The trend and the season are fitted in turn, each given the other.
     """
-    step, sold = F.col("step"), F.col("sold")
+    step, sold = F.col("step"), F.col("usual")
     month_of_year = F.pmod(step, 12)
     all_months, same_month = Window.partitionBy(), Window.partitionBy(month_of_year)
     level = sold / F.col("season")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import fit_quantity
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.ordering import with_row_number
 from tillbook.session import run_together
 from tillbook.sources.versions import MessageLog
 from tillbook.warehouse.constraints import Rule
+from tillbook.warehouse.serial import with_next_ids
 from tillbook.warehouse.tables import Fact
 
 APPENDED = "appended"
@@ -70,19 +70,14 @@ class SalesIntake:
         judged = with_outcome(self.receipts.unseen(staged).distinct(), customers, products)
         passes = F.col("outcome") == APPENDED
         with sales.change() as draft:
-            # The note remembers the highest id up to some load, so only loads made since then are searched.
-            highest, searched_through = draft.note.get("serial", (None, 0))
-            highest = _highest_id(sales.read_loads_after(searched_through), highest)
-            numbered = with_row_number(judged, "transaction_id", ["staging_id"], start=(highest or 0) + 1, where=passes)
+            numbered = with_next_ids(sales, draft, judged, order=["staging_id"], where=passes)
             accepted, refused = numbered.where(passes), numbered.where(~passes).drop("transaction_id")
-            highest, *_ = run_together(
+            run_together(
                 sales.spark,
-                lambda: _highest_id(accepted, highest),
                 lambda: sales.add_rows(draft, as_sales(accepted)),
                 lambda: self.receipts.add(draft, accepted.select("staging_id", "transaction_id")),
                 lambda: self.held_back.add(draft, self.held_back.unseen(refused)),
             )
-            draft.note["serial"] = (highest, draft.number)
         return numbered
 
     def appended(self) -> DataFrame:
@@ -91,7 +86,3 @@ class SalesIntake:
         if receipts is None:
             receipts = stored.limit(0).select(F.col("transaction_id").alias("staging_id"), "transaction_id")
         return receipts.join(stored, "transaction_id")
-
-
-def _highest_id(sales: DataFrame, known: int | None) -> int | None:
-    return sales.agg(F.greatest(F.max("transaction_id"), F.lit(known))).first()[0]

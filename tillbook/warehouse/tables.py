@@ -193,17 +193,21 @@ class Fact(Table):
 
     def load(self, rows: DataFrame) -> None:
         """Append those of ``rows`` that fit the table's columns, and quarantine the others."""
-        accepted, rejected = validate(rows, self.spec)
         with self.change() as draft:
-            run_together(self.spark, lambda: self.add_rows(draft, accepted), lambda: self._quarantine(draft, rejected))
+            self.add_checked_rows(draft, rows)
 
     def store(self, rows: DataFrame) -> None:
         """Append ``rows`` without checking them."""
         with self.change() as draft:
             self.add_rows(draft, rows)
 
+    def add_checked_rows(self, draft: Version, rows: DataFrame) -> None:
+        """:meth:`load` as part of an open change."""
+        accepted, rejected = validate(rows, self.spec)
+        run_together(self.spark, lambda: self.add_rows(draft, accepted), lambda: self._quarantine(draft, rejected))
+
     def add_rows(self, draft: Version, rows: DataFrame) -> None:
-        """Write the rows that an open change adds."""
+        """:meth:`store` as part of an open change."""
         rows = rows.select(*self.spec.converted_columns())
         write_by_month(rows, draft.path(), self.spec.date_column, self.spec.key, MonthRange(*draft.note["months"]))
         self.add_written_partitions(draft)
