@@ -25,9 +25,8 @@ def test_a_sample_warehouse_answers_sql(spark, tillbook, tmp_path):
     tillbook("reset", tmp_path)
     tillbook("populate", tmp_path, "--sales", 7, "--seed", 3)
     tillbook("report", tmp_path)
-    printed = tillbook("sql", tmp_path, "SELECT count(*) AS sold FROM sales_transactions JOIN products USING (product_id)")
 
-    assert "|   7|" in printed
+    assert "|   7|" in tillbook("sql", tmp_path, "SELECT count(*) sold FROM sales_transactions NATURAL JOIN products")
     report = VersionedFolder(spark, str(tmp_path / "reports")).read("moving_average")
     assert sum(row.total_transactions for row in report.collect()) == 7
 
@@ -75,7 +74,8 @@ def test_the_commands_on_a_csv_delivery(spark, tillbook, tmp_path):
 
 def test_a_named_query_can_be_published(spark, tillbook, awkward_dir, tmp_path):
     tillbook("query", awkward_dir, "monthly_sales", "--output", tmp_path)
-    assert bag(VersionedFolder(spark, str(tmp_path)).read()) == bag(run_sql(awkward_dir, sql.statement("monthly_sales")))
+    published = VersionedFolder(spark, str(tmp_path)).read()
+    assert bag(published) == bag(run_sql(awkward_dir, sql.statement("monthly_sales")))
 
 
 def test_every_named_query_says_what_it_returns():

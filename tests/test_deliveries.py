@@ -24,7 +24,7 @@ from tillbook.sources.versions import VersionedFolder
 def csv_dir(awkward_dir, tmp_path_factory):
     """The files that the awkward ``application_lines`` table holds."""
     files = defaultdict(list)
-    for name, text in tuples(run_sql(awkward_dir, "SELECT file_name, line_text FROM application_lines ORDER BY line_no")):
+    for _, name, text in tuples(run_sql(awkward_dir, "FROM application_lines ORDER BY line_no")):
         files[name].append(text)
     folder = tmp_path_factory.mktemp("delivery")
     for (name, lines), line_break in zip(files.items(), ["\n", "\r\n", "\n"], strict=True):

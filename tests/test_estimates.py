@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, run_sql, tuples
 from tillbook.credit import risk, segments
 from tillbook.credit.features import FEATURES, scoring_rows
+from tillbook.functions.claims import CLAIM_FIELDS
 from tillbook.operators import kmeans
 from tillbook.plans import features, profile, sales, sql
 from tillbook.plans.inputs import parsed_applications
@@ -17,8 +18,6 @@ from tillbook.sales import forecast, sketches
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.sources.versions import VersionedFolder
 
-SCORING_SCHEMA = "line_no bigint, id bigint, application_date timestamp_ntz, {} int, {} double, {} int".format(*FEATURES)
-
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -30,7 +29,11 @@ def about(count):
 
 
 def scoring_frame(spark, points):
-    return frame(spark, [(n, n, datetime(2024, 1, 1), *point) for n, point in enumerate(points)], SCORING_SCHEMA)
+    return frame(spark, points, "{} int, {} double, {} int".format(*FEATURES))
+
+
+def model_inputs(spark, data_dir):
+    return scoring_rows(parsed_applications(spark, data_dir)), read_table(spark, data_dir, "loan_outcomes")
 
 
 def area_under_curve(scores, labels):
@@ -40,7 +43,8 @@ def area_under_curve(scores, labels):
 
 def test_estimated_column_profile(spark, data_dir):
     rows, claims = (run_sql(data_dir, sql.statement(name)) for name in ("application_rows", "flatten_claims"))
-    columns = {name: rows[name] for name in ("id", "application_date")} | {n: claims[n] for n in claims.column_names[3:]}
+    columns = {name: rows[name] for name in ("id", "application_date")}
+    columns |= {name: claims[name] for name in CLAIM_FIELDS}
     assert tuples(profile.approx_column_profile(spark, data_dir)) == [
         (name, len(values), len(values.drop_null()), about(len(set(values.drop_null().to_pylist()))))
         for name, values in columns.items()
@@ -137,7 +141,7 @@ def test_forecast_follows_trend_and_season_across_an_outage(spark):
 
 
 def test_risk_is_calibrated_and_ranks_later_applications(spark, sample_dir, tmp_path):
-    rows, outcomes = scoring_rows(parsed_applications(spark, sample_dir)), read_table(spark, sample_dir, "loan_outcomes")
+    rows, outcomes = model_inputs(spark, sample_dir)
     scored = risk.run_risk_job(rows, outcomes, str(tmp_path), features.TEST_FROM).toPandas()
     train, test = (scored[scored.data_split == split] for split in ("train", "test"))
     areas = {name: area_under_curve(test[name], test.defaulted) for name in ("risk", FEATURES[0])}
@@ -151,13 +155,14 @@ def test_risk_is_calibrated_and_ranks_later_applications(spark, sample_dir, tmp_
 
 
 def test_later_applications_do_not_shape_the_risk_model(spark, awkward_dir, tmp_path):
-    rows, outcomes = scoring_rows(parsed_applications(spark, awkward_dir)), read_table(spark, awkward_dir, "loan_outcomes")
+    rows, outcomes = model_inputs(spark, awkward_dir)
     is_early = F.to_date("application_date") < features.TEST_FROM
-    with_all, without_later = (
-        dict(tuples(risk.run_risk_job(part, outcomes, str(tmp_path), features.TEST_FROM).where(is_early)["line_no", "risk"]))
-        for part in (rows, rows.where(is_early))
-    )
-    assert with_all == pytest.approx(without_later)
+
+    def early_risks(known):
+        scored = risk.run_risk_job(known, outcomes, str(tmp_path), features.TEST_FROM)
+        return dict(tuples(scored.where(is_early)["line_no", "risk"]))
+
+    assert early_risks(rows) == pytest.approx(early_risks(rows.where(is_early)))
 
 
 @pytest.mark.parametrize("query", [features.default_risk_model, features.applicant_segments])

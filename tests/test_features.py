@@ -63,7 +63,7 @@ def test_an_undated_first_row_leaves_only_the_codes(spark):
 
 
 def test_point_in_time_features_see_nothing_later(spark):
-    histories = [[loan(claim_date="13.02.2024")], [loan(contract_date="13.02.2024")], [loan(contract_date="12.02.2024")]]
+    histories = [loan(claim_date="13.02.2024"), loan(contract_date="13.02.2024"), loan(contract_date="12.02.2024")]
     result = features.with_point_in_time_features(applications(spark, histories))
     assert tuples(result.orderBy("line_no").select(*features.FEATURES)) == [(-3, -3, -3), (1, -1, -1), (1, 100, 0)]
 

@@ -82,7 +82,8 @@ def test_every_sale_gets_one_shipment(spark, awkward_dir):
     shipments = queries.generate_shipping(spark, awkward_dir)
     sales = read_table(spark, awkward_dir, "sales_transactions")
     timely = "datediff(shipping_date, purchase_date) BETWEEN 0 AND 10 OR coalesce(purchase_date, shipping_date) IS NULL"
-    assert bag(shipments.where(timely)["transaction_id", "purchase_date"]) == bag(sales["transaction_id", "purchase_date"])
+    sale = ["transaction_id", "purchase_date"]
+    assert bag(shipments.where(timely)[sale]) == bag(sales[sale])
 
 
 def test_a_filled_warehouse_is_not_populated_again(spark, tmp_path):

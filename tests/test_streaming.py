@@ -60,13 +60,15 @@ def test_sales_ingest(spark, awkward_dir, inbox, tmp_path):
     intake.sales.create()
 
     def start():
-        return sales.ingest_sales(stream_table(spark, str(inbox), "sales_staging"), intake, str(tmp_path / "progress"))
+        staged = stream_table(spark, str(inbox), "sales_staging")
+        return sales.ingest_sales(staged, intake, str(tmp_path / "progress"), compact_after=3)
 
     run_with_stops(thirds(inbox, "sales_staging"), start)
 
     assert_all_staged_sales(intake.appended(), awkward_dir)
     messages = len({row[0] for row in TABLES["sales_staging"]})
     assert intake.sales.read().count() + intake.held_back.read().count() == messages
+    assert len(intake.sales.partition_folders()) == len(intake.sales.partition_names())
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])

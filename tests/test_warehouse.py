@@ -82,6 +82,11 @@ def test_a_catalog_that_has_never_seen_the_warehouse_finds_it(spark, warehouse,
     assert placement(elsewhere) == placement(sales)
 
 
+def test_a_database_of_something_else_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, str(tmp_path), database="default")
+
+
 def test_a_load_converts_types_and_quarantines_what_does_not_fit(spark, warehouse):
     rows = [("1", "a", "1.005", "b"), (None, "a" * 256, "1", "b"), ("3", "a", "100000000", "b")]
     warehouse.products.create()
@@ -268,16 +273,21 @@ def test_compaction_keeps_every_row_in_fewer_files(sales, when):
     assert maintenance.compact(sales) == []
 
 
-def test_compaction_spreads_a_large_partition_of_copies_evenly(spark, warehouse):
+def test_compaction_spreads_copies_evenly_and_leaves_large_files_alone(spark, warehouse):
     sales = warehouse.sales
     sales.create()
-    for _ in range(4):
-        sales.store(frame(spark, [(1, 1, 1, None, 1)] * 600, "sales_transactions"))
+    for _ in range(6):
+        sales.store(frame(spark, [(1, 1, 1, None, 1)] * 400, "sales_transactions"))
+    small_bytes = maintenance.folder_sizes(sales).first().bytes
+    sales.store(frame(spark, [(n * n, 1, 1, None, 1) for n in range(5000)], "sales_transactions"))
+    large_file = max(data_files(sales))
 
-    maintenance.compact(sales, target_bytes=maintenance.partition_files(sales).first().bytes // 3 + 1)
+    maintenance.compact(sales, target_bytes=small_bytes * 5 // 2)
 
-    assert [pq.read_metadata(file).num_rows for file in data_files(sales)] == pytest.approx([800] * 3, abs=100)
-    assert sales.read().count() == 2400
+    assert large_file in data_files(sales)
+    row_counts = sorted(pq.read_metadata(file).num_rows for file in data_files(sales))
+    assert row_counts == pytest.approx([800, 800, 800, 5000], abs=6)
+    assert sales.read().count() == 7400
 
 
 def test_compaction_report(spark, awkward_dir):
@@ -295,7 +305,8 @@ def test_bucketed_facts_meet_without_a_shuffle_in_any_catalog(spark, warehouse,
     for name, rows in zip(names, (sold, shipped)):
         BucketedCopy(warehouse, name).write(rows, buckets=3)
 
-    left, right = (BucketedCopy(Warehouse(spark, warehouse.location, "bucketed_elsewhere"), name).read() for name in names)
+    elsewhere = Warehouse(spark, warehouse.location, "bucketed_elsewhere")
+    left, right = (BucketedCopy(elsewhere, name).read() for name in names)
 
     assert "Exchange" not in physical_plan(left.join(right, "transaction_id"))
     assert bag(left.join(right, "transaction_id")) == bag(sold.join(shipped, "transaction_id"))

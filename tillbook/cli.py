@@ -156,6 +156,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)
 
 
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -169,7 +173,7 @@ def _parser() -> ArgumentParser:
     stored.add_argument("--database", help="its name in the catalog (default: derived from the folder)")
     delivery.add_argument("input", help="CSV file or folder of CSV files")
     delivery.add_argument("output", help="folder to publish in")
-    layout.add_argument("--header", type=lambda text: text.split(","), default=application_csv.HEADER, help="CSV header")
+    layout.add_argument("--header", type=_names, default=",".join(application_csv.HEADER), help="default: %(default)s")
     layout.add_argument("--multiline", action="store_true", help="allow line breaks in fields; one task per file")
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd (default: today)")
     stream.add_argument("--every", help="keep running, such as '1 minute' (default: stop when caught up)")

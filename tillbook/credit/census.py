@@ -100,8 +100,14 @@ def infer_columns(raw: DataFrame, max_columns: int) -> dict[str, str]:
         .when(holds(kind == "boolean"), "boolean")
         .otherwise("string")
     )
-    keys = _typed_entries(raw_claims(raw)).groupBy("claim_key").agg(F.count("*").alias("claims"), column_type.alias("type"))
-    return dict(keys.orderBy(F.desc("claims"), "claim_key").limit(max_columns).drop("claims").collect())
+    commonest = (
+        _typed_entries(raw_claims(raw))
+        .groupBy("claim_key")
+        .agg(F.count("*").alias("claims"), column_type.alias("type"))
+        .orderBy(F.desc("claims"), "claim_key")
+        .limit(max_columns)
+    )
+    return dict(commonest.drop("claims").collect())
 
 
 def flatten_all_keys(raw: DataFrame, max_columns: int = 200) -> DataFrame:
@@ -118,12 +124,17 @@ def flatten_all_keys(raw: DataFrame, max_columns: int = 200) -> DataFrame:
     typed = raw_claims(raw).withColumn("tokens", F.map_from_entries("entries")).select("*", *values)
 
     placed = F.array(*(F.when(F.isnotnull(f"value_{i}"), MARK + key).otherwise("") for i, key in enumerate(types)))
-    left_over = F.filter("entries", lambda entry: ~F.array_contains("placed", entry["key"]) & has_content(entry["value"]))
-    as_text = F.transform(left_over, lambda entry: F.struct(unmarked(entry["key"]), token_text(entry["value"])))
+
+    def is_left_over(entry: Column) -> Column:
+        return ~F.array_contains("placed", entry["key"]) & has_content(entry["value"])
+
+    def as_text(entry: Column) -> Column:
+        return F.struct(unmarked(entry["key"]), token_text(entry["value"]))
+
     return with_computed_once(typed, "placed", placed.cast("array<string>")).select(
         *_ROW_COLUMNS,
         *(F.col(f"value_{i}").alias(name) for i, name in enumerate(names)),
-        F.map_from_entries(as_text).alias(_OTHER_VALUES),
+        F.map_from_entries(F.transform(F.filter("entries", is_left_over), as_text)).alias(_OTHER_VALUES),
     )
 
 

@@ -1,6 +1,8 @@
 """From raw applications, whose ``application_date`` and ``contracts`` are text, to typed ones and their claims."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.claims import CLAIM_FIELDS, ClaimFields, typed_claims, why_bad
@@ -20,7 +22,7 @@ def parse_times(raw: DataFrame) -> DataFrame:
 
 def parse_histories(raw: DataFrame, fields: ClaimFields = CLAIM_FIELDS) -> DataFrame:
     """Make ``contracts`` a list of claims with ``fields``, null if the cell is blank or bad."""
-    return with_computed_once(raw, "contracts", typed_claims(F.col("contracts"), fields))
+    return with_computed_once(raw, "contracts", _typed_contracts(tuple(fields.items())))
 
 
 def parse_applications(raw: DataFrame, fields: ClaimFields = CLAIM_FIELDS) -> DataFrame:
@@ -85,3 +87,9 @@ def first_claims(raw: DataFrame, count: int = 10) -> DataFrame:
     filled = raw.where(has_content(F.col("contracts")))
     early = checkpoint(head(filled.orderBy("line_no").limit(2 * count)))
     return early.orderBy("line_no", "claim_pos") if early.count() == count else head(filled)
+
+
+@lru_cache
+def _typed_contracts(fields: tuple) -> Column:
+    # Building this expression takes a thousand calls to the JVM, and a stream needs it for every batch.
+    return typed_claims(F.col("contracts"), dict(fields))

@@ -1,7 +1,6 @@
 """Tests on raw text."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def has_content(text: Column) -> Column:

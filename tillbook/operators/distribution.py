@@ -22,7 +22,8 @@ def frequency_table(
     """How often each non-null value occurs in each named series, counted apart for the groups ``by``."""
     values = records({"series": name, "value": value.cast(value_type)} for name, value in series.items())
     filled = rows.select(*by, F.inline(values)).where(F.isnotnull("value"))
-    return cut_into_slices(filled.groupBy("series", "value", *by).agg(F.count("*").alias("weight")), ["series", "value"])
+    counts = filled.groupBy("series", "value", *by).agg(F.count("*").alias("weight"))
+    return cut_into_slices(counts, ["series", "value"])
 
 
 def ranked(frequencies: DataFrame) -> DataFrame:

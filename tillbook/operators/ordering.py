@@ -39,7 +39,9 @@ def with_running_total(
     return sliced.join(carried, part).withColumn(name, F.col(_CARRIED) + F.sum(amount).over(so_far)).drop(_CARRIED)
 
 
-def with_previous(sliced: DataFrame, name: str, value: Column, order: Sequence[str], within: Sequence[str]) -> DataFrame:
+def with_previous(
+    sliced: DataFrame, name: str, value: Column, order: Sequence[str], within: Sequence[str]
+) -> DataFrame:
     """Add ``value`` of the group's previous row in the ascending, unique ``order``; null for its first row."""
     return _with_neighbour(sliced, name, value, order, within, step=-1)
 
@@ -58,7 +60,8 @@ def with_row_number(
     """
     counted = F.lit(True) if where is None else where
     in_order = (rows.repartitionByRange(*order) if order else rows).sortWithinPartitions(counted, *order)
-    placed = checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+    place = {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    placed = checkpoint(in_order.withColumns(place))
     earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.zeroifnull(F.sum(F.count("*")).over(earlier_slices))
     # One row per shuffle partition, whatever the size of the data.

@@ -42,7 +42,9 @@ def parse_claims_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form and length of each claim history, from the stored table of applications with nested claims."""
     parsed = parsing.parse_with_status(raw_applications(spark, data_dir)).drop("bad_cells")
     stored = VersionedFolder(spark, scratch_folder(spark, "applications")).replace(parsed)
-    return stored.selectExpr("line_no", "id", "contracts_status AS parse_status", "array_size(contracts) AS claim_count")
+    return stored.select(
+        "line_no", "id", F.col("contracts_status").alias("parse_status"), F.array_size("contracts").alias("claim_count")
+    )
 
 
 def parse_error_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: placed_facts
-SELECT table_name, partition_name, count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after
+SELECT table_name, partition_name,
+       count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after
 FROM (
     SELECT table_name, partition_name, false AS is_after FROM placed_facts
     UNION ALL

@@ -3,7 +3,8 @@ WITH marked AS (
     SELECT *, application_month = min(application_month) OVER () AS in_baseline FROM scoring_values
 ), deciles AS (
     SELECT feature_name, [sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)] AS cuts
-    FROM (SELECT feature_name, list(value ORDER BY value) AS sorted FROM marked WHERE in_baseline AND value >= 0 GROUP BY ALL)
+    FROM (SELECT feature_name, list(value ORDER BY value) AS sorted
+          FROM marked WHERE in_baseline AND value >= 0 GROUP BY ALL)
 ), banded AS (
     SELECT feature_name, application_month, in_baseline,
            CASE WHEN value = -3 THEN -3 WHEN value < 0 THEN -1

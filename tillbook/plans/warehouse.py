@@ -153,7 +153,7 @@ def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         sales.store(batch)
 
     def file_counts(name: str) -> DataFrame:
-        return maintenance.partition_files(sales).select(PARTITION, F.col("files").alias(name))
+        return maintenance.folder_sizes(sales).groupBy(PARTITION).agg(F.sum("files").cast("int").alias(name))
 
     before = checkpoint(file_counts("files_before"))
     maintenance.compact(sales)

@@ -62,20 +62,21 @@ def daily_backlog(sales: DataFrame, shipping: DataFrame) -> DataFrame:
 def delay_by_destination(sales: DataFrame, shipping: DataFrame, window_days: int = SHIPPING_WINDOW_DAYS) -> DataFrame:
     """Days from an id's earliest purchase to each of its shipments, summarised per country and city."""
     purchases = sales.groupBy("transaction_id").agg(F.min("purchase_date").alias("purchase_date"))
-    delay = F.col("delay")
+    delay, shipments = F.col("delay"), F.col("with_delay")
     return (
         lookup_join(shipping, purchases, "transaction_id", "inner")
-        .withColumn("delay", F.datediff("shipping_date", "purchase_date"))
+        .groupBy("country", "city", F.datediff("shipping_date", "purchase_date").alias("delay"))
+        .agg(F.count("*").alias("with_delay"))
         .where(delay.isNotNull())
+        # A destination is down to one row per distinct number of days, so its exact median is cheap.
         .groupBy("country", "city")
         .agg(
-            F.count("*").alias("shipments"),
-            (F.sum(delay) / F.count("*")).alias("mean_delay"),
-            # The median keeps one counter per distinct number of days, not one entry per shipment.
-            F.median(delay).alias("median_delay"),
+            F.sum(shipments).alias("shipments"),
+            (F.sum(delay * shipments) / F.sum(shipments)).alias("mean_delay"),
+            F.percentile(delay, 0.5, shipments).alias("median_delay"),
             F.max(delay).alias("max_delay"),
-            F.count_if(delay > window_days).alias("late_shipments"),
-            F.count_if(delay < 0).alias("early_shipments"),
+            F.sum(F.when(delay > window_days, shipments).otherwise(0)).alias("late_shipments"),
+            F.sum(F.when(delay < 0, shipments).otherwise(0)).alias("early_shipments"),
         )
     )
 

@@ -12,18 +12,25 @@ from tillbook.session import run_together
 from tillbook.sources.versions import MessageLog, Version, VersionedFolder
 from tillbook.streaming.sinks import for_each_batch, publish_aggregate, publish_batches
 from tillbook.warehouse.dimensions import DimensionUpdater
+from tillbook.warehouse.maintenance import compact
 from tillbook.warehouse.staging import SalesIntake
 
 
 def ingest_sales(
-    staged: DataFrame, intake: SalesIntake, checkpoint_dir: str, every: str | None = None
+    staged: DataFrame, intake: SalesIntake, checkpoint_dir: str, every: str | None = None, compact_after: int = 100
 ) -> StreamingQuery:
-    """Append staged sales to the fact table.
+    """Append staged sales to the fact table, and merge its small files after each ``compact_after`` batches.
 
     Repeated messages are recognised by the table's receipts. ``dropDuplicates`` would have to hold every id in the
     state store for ever, because a message may come again at any time.
     """
-    return for_each_batch(staged, checkpoint_dir, lambda batch, _: intake.append(batch), every)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        intake.append(batch)
+        if (batch_id + 1) % compact_after == 0:
+            compact(intake.sales)
+
+    return for_each_batch(staged, checkpoint_dir, append, every)
 
 
 def update_dimension(

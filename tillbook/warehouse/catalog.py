@@ -1,6 +1,7 @@
-"""Quoting for the DDL statements that cannot take parameters."""
+"""The warehouse's database in the catalog, and quoting for DDL statements, which cannot take parameters."""
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,4 +20,7 @@ def ensure_database(spark: SparkSession, location: str, name: str | None = None)
     """Create the catalog database for a folder if need be and return its name, by default derived from the folder."""
     name = name or f"tillbook_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(location)}")
+    found = spark.catalog.getDatabase(name).locationUri
+    if location not in (found, unquote(found)):
+        raise ValueError(f"the database {name} belongs to {found}, not to the warehouse in {location}")
     return name

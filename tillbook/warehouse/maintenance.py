@@ -1,14 +1,14 @@
 """Upkeep of the partitioned facts. Each operation takes effect in one step and does nothing when repeated."""
 
-import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizing import MIB
+from tillbook.sources.versions import ROWS
 from tillbook.warehouse.partitions import DEFAULT_PARTITION, PARTITION, checked_month
-from tillbook.warehouse.tables import Fact
+from tillbook.warehouse.tables import LOAD, Fact
 
 TARGET_FILE_BYTES = 128 * MIB
 
@@ -24,7 +24,7 @@ def drop_months_before(fact: Fact, cutoff: str) -> list[str]:
     expired = [name for name in fact.partition_names() if name != DEFAULT_PARTITION and name < cutoff]
     with fact.change() as draft:
         draft.note["months"] = [cutoff, months.last]
-        fact.retire_partitions(draft, expired)
+        fact.retire(draft, lambda name, _: name in expired)
     return expired
 
 
@@ -36,48 +36,59 @@ def extend_months(fact: Fact, through: str) -> None:
     unplaced = fact.read().where(F.col(PARTITION) == DEFAULT_PARTITION)
     with fact.change() as draft:
         draft.note["months"] = [months.first, through]
-        fact.retire_partitions(draft, [DEFAULT_PARTITION])
+        fact.retire(draft, lambda name, _: name == DEFAULT_PARTITION)
         fact.add_rows(draft, unplaced)
 
 
-def partition_files(fact: Fact) -> DataFrame:
-    """The number of data ``files`` in each partition and their ``bytes``. Files are listed but not opened."""
+def folder_sizes(fact: Fact) -> DataFrame:
+    """The number of data ``files`` and their ``bytes`` per partition and load. Files are listed but not opened."""
     listing = fact.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(fact.partition_folders())
-    partition = F.regexp_extract("path", f"/{PARTITION}=([^/]+)/[^/]+$", 1).alias(PARTITION)
-    return listing.groupBy(partition).agg(F.count("*").cast("int").alias("files"), F.sum("length").alias("bytes"))
+    load, name = (F.regexp_extract("path", f"([0-9]+)/{ROWS}/{PARTITION}=([^/]+)/[^/]+$", group) for group in (1, 2))
+    return listing.groupBy(name.alias(PARTITION), load.cast("int").alias(LOAD)).agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes")
+    )
 
 
 def compact(fact: Fact, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite each partition that has more files than its size needs, with zstd, and return their names."""
-    needed = {
-        partition[PARTITION]: file_count
-        for partition in partition_files(fact).orderBy(PARTITION).collect()
-        if partition["files"] > (file_count := math.ceil(partition["bytes"] / target_bytes))
-    }
-    if not needed:
+    """Merge the small files of each partition into zstd files of about ``target_bytes``, and return those changed.
+
+    A load whose files average half the target or more stays as it is, so the cost follows what has been appended
+    since the last compaction and not the size of the table.
+    """
+    one_row_per_partition = (
+        folder_sizes(fact)
+        .where(F.expr("bytes / files") < target_bytes / 2)
+        .groupBy(PARTITION)
+        .agg(F.collect_set(LOAD), F.ceil(F.sum("bytes") / target_bytes).alias("needed"), F.sum("files").alias("files"))
+        .where("needed < files")
+        .orderBy(PARTITION)
+        .collect()
+    )
+    if not one_row_per_partition:
         return []
+    names, small_loads, needed_files, _ = map(list, zip(*one_row_per_partition))
 
-    def per_partition(numbers: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(needed)), F.lit(numbers))[F.col(PARTITION)]
+    def per_partition(values: list) -> Column:
+        return F.map_from_arrays(F.lit(names), F.lit(values))[F.col(PARTITION)]
 
     # Each task writes exactly one file. The rows of an old file are dealt out to its partition's tasks in turn,
     # which separates identical rows and is the same on a retry.
-    *first_tasks, task_count = accumulate(needed.values(), initial=0)
+    *first_tasks, task_count = accumulate(needed_files, initial=0)
     place = F.col("_metadata.row_index") + F.col("_metadata.file_size")
-    task = per_partition(first_tasks) + F.pmod(place, per_partition(list(needed.values()))).cast("int")
     rewritten = (
-        fact.read()
-        .withColumn("task", task)
-        .where(F.col(PARTITION).isin(list(needed)))
+        fact.read_with_loads()
+        .where(F.col(PARTITION).isin(names) & F.array_contains(per_partition(small_loads), F.col(LOAD)))
+        .withColumn("task", per_partition(first_tasks) + F.pmod(place, per_partition(needed_files)).cast("int"))
         .repartitionById(task_count, "task")
-        .drop("task")
+        .drop("task", LOAD)
         .sortWithinPartitions(PARTITION, fact.spec.key)
     )
+    merged = dict(zip(names, small_loads))
     with fact.change() as draft:
         rewritten.write.partitionBy(PARTITION).parquet(draft.path(), compression="zstd")
-        fact.retire_partitions(draft, needed)
+        fact.retire(draft, lambda name, load: load in merged.get(name, []))
         fact.add_written_partitions(draft)
-    return list(needed)
+    return names
 
 
 def retired_folders(fact: Fact) -> list[str]:

@@ -6,7 +6,7 @@ registers it on first use. The tables are external, so dropping one or a partiti
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 
@@ -52,11 +52,10 @@ class Table(ABC):
         return self.read().isEmpty()
 
     def rejected(self) -> DataFrame:
-        """The rows that loads have quarantined since the table was created, each with its reason."""
-        parts = self.folder.current().note.get(_REJECTED, [])
-        if not parts:
-            return self.read().limit(0).select(*self.spec.columns, F.lit("").alias(REASON))
-        return union_all(self.spark.read.parquet(self.folder.path(number, _REJECTED)) for number in parts)
+        """The rows that loads have quarantined since the table was created, as text, each with its reason."""
+        parts = [self.folder.path(number, _REJECTED) for number in self.folder.current().note.get(_REJECTED, [])]
+        columns = ", ".join(f"{name} string" for name in [*self.spec.columns, REASON])
+        return self.spark.read.schema(columns).parquet(*parts)
 
     def describe(self) -> DataFrame:
         """One row per column as the catalog declares it, with the table's row count."""
@@ -87,7 +86,8 @@ class Table(ABC):
         self._register(draft)
 
     def _quarantine(self, draft: Version, rejected: DataFrame) -> None:
-        rejected.select(*self.spec.columns, REASON).hint("rebalance").write.parquet(draft.path(_REJECTED))
+        as_text = rejected.select(*(F.col(name).cast("string") for name in self.spec.columns), REASON)
+        as_text.hint("rebalance").write.parquet(draft.path(_REJECTED))
         draft.note.setdefault(_REJECTED, []).append(draft.number)
 
     def _register(self, version: Version) -> None:
@@ -181,11 +181,11 @@ class Fact(Table):
 
     def read(self) -> DataFrame:
         """The table's current rows, with their ``partition_name``."""
-        return super().read().drop(LOAD)
+        return self.read_with_loads().drop(LOAD)
 
-    def read_loads_after(self, version_number: int) -> DataFrame:
-        """The current rows that later versions than this one wrote."""
-        return super().read().where(F.col(LOAD) > version_number).drop(LOAD)
+    def read_with_loads(self) -> DataFrame:
+        """Like :meth:`read`, with each row's ``load_no`` too."""
+        return super().read()
 
     def read_period(self, start: date, end: date) -> DataFrame:
         """The rows dated from ``start`` through ``end``. Only partitions that can hold such rows are opened."""
@@ -218,12 +218,9 @@ class Fact(Table):
         written = [name for name in self.folder.files.names_in(draft.path()) if name.startswith(prefix)]
         draft.note["partitions"] += [[name.removeprefix(prefix), draft.number] for name in written]
 
-    def retire_partitions(self, draft: Version, names: Iterable[str]) -> None:
-        """Leave what earlier versions wrote to these partitions out of an open change."""
-        retired = set(names)
-        draft.note["partitions"] = [
-            [name, load] for name, load in draft.note["partitions"] if name not in retired or load == draft.number
-        ]
+    def retire(self, draft: Version, is_retired: Callable[[str, int], bool]) -> None:
+        """Leave the folders that ``is_retired(partition_name, load_no)`` picks out of an open change."""
+        draft.note["partitions"] = [folder for folder in draft.note["partitions"] if not is_retired(*folder)]
 
     def partition_names(self) -> list[str]:
         """The partitions that hold rows."""
@@ -283,8 +280,7 @@ class Warehouse:
         """Drop the tables, facts first, and create them empty."""
         for table in reversed(self.tables):
             table.drop()
-        for table in self.tables:
-            table.create()
+        run_together(self.spark, *(table.create for table in self.tables))
 
     def use(self) -> None:
         """Bring the catalog up to date and make this the session's current database, for queries in SQL."""
