@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # A zone with daylight saving time exposes any wall-clock value that passes through a zoned one.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.support import bag, run_sql, tuples
-from tillbook.cli import main, named_queries
+from tests.support import assert_same_table, bag, run_sql, tuples
+from tillbook.cli import main
 from tillbook.credit.feature_job import read_export
 from tillbook.credit.features import FEATURES
 from tillbook.plans import sql
+from tillbook.plans.registry import named_queries
 from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse.tables import Warehouse
 
@@ -72,10 +73,35 @@ def test_the_commands_on_a_csv_delivery(spark, tillbook, tmp_path):
     assert tuples(streamed.select(*FEATURES)) == [(-3, -1, -1)]
 
 
-def test_a_named_query_can_be_published(spark, tillbook, awkward_dir, tmp_path):
-    tillbook("query", awkward_dir, "monthly_sales", "--output", tmp_path)
+@pytest.mark.parametrize(
+    ("command", "same_as"),
+    [
+        ("query {source} monthly_sales --output {output}", "monthly_sales"),
+        ("refresh-report {source} {output} --rebuild", "monthly_sales_refresh"),
+        ("stream-report {source} {output}", "monthly_sales"),
+        ("stream-matches {source} {output}", "stream_sales_shipping_match"),
+        ("stream-quality {source} {output}", "stream_application_quality"),
+        ("feature-table {source} {output} 2024-07-01", "feature_table_upsert"),
+    ],
+)
+def test_commands_publish_what_their_query_returns(spark, tillbook, awkward_dir, tmp_path, command, same_as):
+    tillbook(*(word.format(source=awkward_dir, output=tmp_path) for word in command.split()))
     published = VersionedFolder(spark, str(tmp_path)).read()
-    assert bag(published) == bag(run_sql(awkward_dir, sql.statement("monthly_sales")))
+    assert_same_table(published.toArrow(), run_sql(awkward_dir, sql.statement(same_as)))
+
+
+def test_snapshots_and_models_cover_all_applications(spark, tillbook, awkward_dir, tmp_path):
+    tillbook("backfill", awkward_dir, tmp_path / "snapshots", "2024-01-01", "2024-02-01")
+    assert "auc" in tillbook("train-risk", awkward_dir, tmp_path / "risk", "2024-05-01")
+    tillbook("segments", awkward_dir, tmp_path / "segments", "--count", 3)
+
+    def published(name, table="rows"):
+        return VersionedFolder(spark, str(tmp_path / name)).read(table).count()
+
+    times = run_sql(awkward_dir, sql.statement("parse_application_ts"))["application_date"]
+    assert published("snapshots") == 2 * len(times)
+    assert published("risk/scores") == published("segments/members") == len(times.drop_null())
+    assert published("segments/model", "centres") == 3
 
 
 def test_every_named_query_says_what_it_returns():

@@ -71,6 +71,12 @@ def test_loaded_column_types(spark, awkward_dir):
     ]
 
 
+@pytest.mark.parametrize("header", [["id", "contracts"], [*HEADER, "Reason"]])
+def test_a_header_that_cannot_be_loaded_is_refused(spark, csv_dir, header):
+    with pytest.raises(ValueError, match="header"):
+        load_delivery(read_lines(spark, csv_dir), header)
+
+
 def test_further_columns_and_line_breaks_reach_the_export(spark, tmp_path):
     header = ["branch", *HEADER]
     (tmp_path / "in.csv").write_text(

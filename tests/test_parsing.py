@@ -94,7 +94,7 @@ def test_times_keep_their_wall_clock(spark):
         **dict.fromkeys(awkward_tables.BAD_TIMES),
     }
     rows = frame(spark, [(0, 0, text, None) for text in expected], "applications")
-    assert dict(tuples(parsing.parse_times_with_status(rows)["raw_time", "application_date"])) == expected
+    assert dict(tuples(parsing.parse_times_with_status(rows)["_raw_time", "application_date"])) == expected
 
 
 def test_wall_clock_arithmetic_ignores_daylight_saving_time(spark):
@@ -139,7 +139,7 @@ def test_columns_are_inferred_and_no_value_is_lost(spark):
     flat = census.flatten_all_keys(cells, max_columns=8)
 
     assert dict(flat.dtypes) == {
-        **{"line_no": "bigint", "claim_pos": "int", "id": "bigint", "other_values": "map<string,string>"},
+        **{"line_no": "bigint", "claim_pos": "int", "id": "bigint", "other_values": "string"},
         **{"n_": "bigint", "owed": "double", "day": "date", "flag": "boolean"},
         **dict.fromkeys(["code", "N", "id_", "a.b"], "string"),
     }
@@ -148,10 +148,11 @@ def test_columns_are_inferred_and_no_value_is_lost(spark):
     assert json.loads(first["a.b"]) == usual["a.b"]
     assert numeric_text.owed == -2.5
     assert (misfit.code, misfit.owed, misfit.day) == ("R-1", None, None)
-    assert json.loads(misfit.other_values.pop("rare")) == odd["rare"]
-    assert misfit.other_values == {"owed": "n/a", "day": "2024-02-01"}
-    assert first.other_values == empty.other_values == {}
+    left_over = json.loads(misfit.other_values)
+    assert json.loads(left_over.pop("rare")) == odd["rare"]
+    assert left_over == {"owed": "n/a", "day": "2024-02-01"}
+    assert first.other_values is None and empty.other_values is None
 
 
 def test_claims_without_any_key_still_flatten(spark):
-    assert tuples(census.flatten_all_keys(raw(spark, ["{}", None]))) == [(0, 0, 0, [])]
+    assert tuples(census.flatten_all_keys(raw(spark, ["{}", None]))) == [(0, 0, 0, None)]

@@ -3,8 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from tests.support import assert_same_table, run_sql
-from tillbook.cli import named_queries
 from tillbook.plans import sql
+from tillbook.plans.registry import named_queries
 
 
 def check_queries(spark, data_dir, subtests):

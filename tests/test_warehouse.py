@@ -20,6 +20,7 @@ from tillbook.sources.tables import read_table, read_tables
 from tillbook.warehouse import maintenance
 from tillbook.warehouse.buckets import BucketedCopy
 from tillbook.warehouse.dimensions import DimensionUpdater
+from tillbook.warehouse.load import load_warehouse
 from tillbook.warehouse.partitions import PARTITION
 from tillbook.warehouse.serial import insert_with_new_ids
 from tillbook.warehouse.staging import SalesIntake
@@ -82,6 +83,17 @@ def test_a_catalog_that_has_never_seen_the_warehouse_finds_it(spark, warehouse,
     assert placement(elsewhere) == placement(sales)
 
 
+def test_a_change_loses_no_row_to_a_wrong_catalog_entry(spark, sales):
+    spark.sql(f"ALTER TABLE {sales.sql_name} DROP PARTITION ({PARTITION} = 'extra', load_no = 2)")
+    maintenance.extend_months(sales, "2024-12")
+    assert sales.read().count() == 6
+
+
+def test_a_filled_warehouse_is_not_loaded_again(warehouse, sales, awkward_dir):
+    with pytest.raises(ValueError, match="not empty"):
+        load_warehouse(warehouse, awkward_dir)
+
+
 def test_a_database_of_something_else_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="belongs to"):
         Warehouse(spark, str(tmp_path), database="default")

@@ -114,8 +114,8 @@ def flatten_all_keys(raw: DataFrame, max_columns: int = 200) -> DataFrame:
     """One row per claim and one typed column per key found in the data; nested values are JSON text.
 
     No value is lost. One that does not fit its column's type, or whose key is too rare to be among the
-    ``max_columns``, is kept as text in the map ``other_values``. A key that differs from another column's name only
-    by case gets trailing underscores.
+    ``max_columns``, is kept as text in the JSON object ``other_values``. A key that differs from another column's
+    name only by case gets trailing underscores.
     """
     types = infer_columns(raw, max_columns)
     names = _distinct_names(list(types), taken=[*_ROW_COLUMNS, _OTHER_VALUES])
@@ -131,10 +131,11 @@ def flatten_all_keys(raw: DataFrame, max_columns: int = 200) -> DataFrame:
     def as_text(entry: Column) -> Column:
         return F.struct(unmarked(entry["key"]), token_text(entry["value"]))
 
+    left_over = F.to_json(F.map_from_entries(F.transform(F.filter("entries", is_left_over), as_text)))
     return with_computed_once(typed, "placed", placed.cast("array<string>")).select(
         *_ROW_COLUMNS,
         *(F.col(f"value_{i}").alias(name) for i, name in enumerate(names)),
-        F.map_from_entries(F.transform(F.filter("entries", is_left_over), as_text)).alias(_OTHER_VALUES),
+        F.nullif(left_over, F.lit("{}")).alias(_OTHER_VALUES),
     )
 
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tillbook.credit.parsing import parse_applications, parse_times
 from tillbook.functions import credit
 from tillbook.operators.features import add_feature
+from tillbook.operators.joins import is_broadcastable, lookup_join
 from tillbook.operators.ordering import cut_into_slices, with_running_total
 from tillbook.operators.reshape import records, with_computed_once
+from tillbook.sources.scratch import checkpoint
 
 RECENT_CLAIMS = "tot_claim_cnt_l180"
 EXPOSURE = "disb_bank_loan_wo_tbc"
@@ -59,6 +61,13 @@ def scoring_rows(applications: DataFrame) -> DataFrame:
     return with_point_in_time_features(dated).select("line_no", "id", "application_date", *FEATURES)
 
 
+def with_labels(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add ``defaulted`` to scoring rows: 1 or 0, or null for a loan without an outcome."""
+    known = outcomes.where("defaulted IN (0, 1)")
+    # A join by shuffle first searches the rows for hot ids, which must not parse the cells a second time.
+    return lookup_join(rows if is_broadcastable(known) else checkpoint(rows), known, "id")
+
+
 def recent_claim_snapshots(applications: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each application's recent-claim count as it would have been on each of ``dates``."""
     as_of = F.col("as_of")

@@ -52,16 +52,16 @@ def load_delivery(lines: DataFrame, header: Sequence[str] = HEADER) -> Delivery:
             }
         )
         .sortWithinPartitions("outcome", "block", "line_no")
-        .withColumn("position", F.monotonically_increasing_id())
+        .withColumn("_position", F.monotonically_increasing_id())
     )
     records = materialize(parse_with_status(records))
     loaded = records.where(F.col("outcome") == LOADED)
 
-    blocks = loaded.groupBy("block").agg(F.count("*").alias("records"), F.max("position").alias("last_position"))
+    blocks = loaded.groupBy("block").agg(F.count("*").alias("records"), F.max("_position").alias("last_position"))
     blocks = with_running_total(cut_into_slices(blocks, ["block"]), "reached", "records", ["block"])
-    shifts = materialize(blocks.selectExpr("block", "reached - 1 - last_position AS shift"))
+    shifts = materialize(blocks.selectExpr("block", "reached - 1 - last_position AS _shift"))
     shifted = loaded.join(F.broadcast(shifts) if is_broadcastable(shifts) else shifts, "block")
-    numbered = shifted.withColumn("row_idx", F.expr("position + shift"))
+    numbered = shifted.withColumn("row_idx", F.expr("_position + _shift"))
     return Delivery(
         applications=numbered.select("row_idx", "file_name", *header),
         rejected_lines=records.where(F.col("outcome") == REJECTED).select("file_name", "line_text", "reason"),

@@ -7,11 +7,10 @@ own, and all other negative values share one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.credit.features import comparable_values
+from tillbook.credit.features import comparable_values, with_labels
 from tillbook.functions.credit import NO_CLAIMS, NO_QUALIFYING_CLAIM
 from tillbook.functions.months import month_start
 from tillbook.operators.distribution import frequency_table, ranked, value_at
-from tillbook.operators.joins import lookup_join
 
 _BANDS = (NO_CLAIMS, NO_QUALIFYING_CLAIM, *range(10))
 # Both keep the logarithm of an empty band finite.
@@ -41,7 +40,7 @@ def population_stability(scoring_rows: DataFrame) -> DataFrame:
 
 def information_value(scoring_rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The weight of evidence of each band and the information value of each feature, over the labelled rows."""
-    labelled = lookup_join(scoring_rows, outcomes.where("defaulted IN (0, 1)"), "id", "inner")
+    labelled = with_labels(scoring_rows, outcomes).where(F.isnotnull("defaulted"))
     frequencies = frequency_table(labelled, comparable_values(), by=["defaulted"])
     feature = Window.partitionBy("feature_name")
 

@@ -31,9 +31,9 @@ def parse_applications(raw: DataFrame, fields: ClaimFields = CLAIM_FIELDS) -> Da
 
 
 def parse_times_with_status(raw: DataFrame) -> DataFrame:
-    """Like :func:`parse_times`, adding the text as ``raw_time`` and ``time_status``: ok, blank or bad."""
-    status = F.when(F.isnotnull("application_date"), "ok").when(is_blank(F.col("raw_time")), BLANK).otherwise(BAD)
-    return parse_times(raw.withColumn("raw_time", F.col("application_date"))).withColumn("time_status", status)
+    """Like :func:`parse_times`, adding the text as ``_raw_time`` and ``time_status``: ok, blank or bad."""
+    status = F.when(F.isnotnull("application_date"), "ok").when(is_blank(F.col("_raw_time")), BLANK).otherwise(BAD)
+    return parse_times(raw.withColumn("_raw_time", F.col("application_date"))).withColumn("time_status", status)
 
 
 def parse_with_status(raw: DataFrame, fields: ClaimFields = CLAIM_FIELDS) -> DataFrame:
@@ -42,7 +42,7 @@ def parse_with_status(raw: DataFrame, fields: ClaimFields = CLAIM_FIELDS) -> Dat
     ``time_status`` is ok, blank or bad. ``contracts_status`` is array, object, blank or bad. ``bad_cells`` lists the
     row's bad cells with their raw text and a reason.
     """
-    text = F.col("raw_contracts")
+    text = F.col("_raw_contracts")
     contracts_status = (
         F.when(F.isnotnull("contracts"), F.when(is_bare_object(text), "object").otherwise("array"))
         .when(is_blank(text), BLANK)
@@ -51,15 +51,15 @@ def parse_with_status(raw: DataFrame, fields: ClaimFields = CLAIM_FIELDS) -> Dat
     cells = records(
         {"column_name": name, "raw_value": raw_value, "reason": F.when(F.col(status) == BAD, reason)}
         for name, raw_value, status, reason in (
-            ("application_date", F.col("raw_time"), "time_status", "not a possible ISO date or time"),
+            ("application_date", F.col("_raw_time"), "time_status", "not a possible ISO date or time"),
             ("contracts", text, "contracts_status", why_bad(text)),
         )
     )
     return (
-        parse_histories(parse_times_with_status(raw).withColumn("raw_contracts", F.col("contracts")), fields)
+        parse_histories(parse_times_with_status(raw).withColumn("_raw_contracts", F.col("contracts")), fields)
         .withColumn("contracts_status", contracts_status)
         .withColumn("bad_cells", F.filter(cells, lambda cell: cell["reason"].isNotNull()))
-        .drop("raw_time", "raw_contracts")
+        .drop("_raw_time", "_raw_contracts")
     )
 
 

@@ -7,10 +7,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.credit.features import FEATURES, RECENT_CLAIMS
+from tillbook.credit.features import FEATURES, RECENT_CLAIMS, with_labels
 from tillbook.functions.credit import NO_CLAIMS, NO_QUALIFYING_CLAIM
 from tillbook.operators.distribution import frequency_table
-from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordering import SLICE, with_running_total
 from tillbook.sources.scratch import checkpoint
 from tillbook.sources.versions import VersionedFolder
@@ -37,7 +36,7 @@ def with_split(scoring_rows: DataFrame, outcomes: DataFrame, test_from: date) ->
         .when(F.to_date("application_date") < test_from, "train")
         .otherwise("test")
     )
-    return lookup_join(scoring_rows, outcomes.where("defaulted IN (0, 1)"), "id").withColumn("data_split", split)
+    return with_labels(scoring_rows, outcomes).withColumn("data_split", split)
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:

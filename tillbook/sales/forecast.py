@@ -8,6 +8,8 @@ A month in which nothing at all was sold is taken for an outage, and a product's
 for a bulk order. Neither shapes the forecast.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def forecast_year(sales: DataFrame, products: DataFrame, year: int, training_yea
     # Step 0 is January of the forecast year, and training months have negative steps.
     step = F.col("step")
     counts = checkpoint(
-        sales.where(F.year("purchase_date").between(year - training_years, year))
+        sales.where(F.col("purchase_date").between(date(year - training_years, 1, 1), date(year, 12, 31)))
         .groupBy("product_id", ((F.year("purchase_date") - year) * 12 + F.month("purchase_date") - 1).alias("step"))
         .agg(F.count("*").alias("sold"))
         .join(products, "product_id", "left_semi")

@@ -40,5 +40,7 @@ class MonthlyReport:
                     total("total_sales_amount").alias("total_sales_amount"),
                     F.sum("added_transactions").alias("added_transactions"),
                 )
+                .coalesce(1)
+                .orderBy(F.asc_nulls_last(MONTH))
                 .write.parquet(draft.path())
             )

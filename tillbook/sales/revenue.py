@@ -20,12 +20,14 @@ def purchase_month() -> Column:
     return month_start("purchase_date").alias(MONTH)
 
 
-def priced_sales(sales: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Each sale with its product and ``line_amount``. With ``how="left"`` sales of unknown products are kept."""
-    line_amount = (F.col("price") * F.col("quantity_purchased")).alias("line_amount")
-    return lookup_join(sales, products, "product_id", how).select(
-        *sales.columns, "product_name", "category", "price", line_amount
-    )
+def line_amount() -> Column:
+    return F.expr("price * quantity_purchased").alias("line_amount")
+
+
+def priced_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sale of a known product, with that product and the ``line_amount``."""
+    with_product = lookup_join(sales, products, "product_id", "inner")
+    return with_product.select(*sales.columns, "product_name", "category", "price", line_amount())
 
 
 def product_totals(sales: DataFrame, products: DataFrame, *keys: Column | str) -> DataFrame:

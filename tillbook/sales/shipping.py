@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
-from tillbook.sales.revenue import priced_sales
+from tillbook.sales.revenue import line_amount
 
 SHIPPING_WINDOW_DAYS = 10
 
@@ -118,13 +118,13 @@ def sales_details(sales: DataFrame, customers: DataFrame, products: DataFrame, s
     # The shuffled joins come first, while the rows are still narrow.
     details = lookup_join(sales, first_shipments(shipping), "transaction_id")
     details = lookup_join(details, buyers, "customer_id", keys_from=sales)
-    return priced_sales(details, products, "left").select(
+    return lookup_join(details, products, "product_id", keys_from=sales).select(
         *sales.columns,
         "customer_name",
         "customer_country",
         "product_name",
         "category",
-        "line_amount",
+        line_amount(),
         F.zeroifnull("shipment_rows").alias("shipment_rows"),
         "shipping_date",
         "shipping_city",

@@ -15,8 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A whole job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A class loader per session makes every task, and every new stream, compile its generated code again.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation takes longer than many short jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

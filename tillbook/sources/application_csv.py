@@ -19,6 +19,11 @@ HEADER = ("id", "application_date", "contracts")
 
 LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 
+# The columns that loading puts beside a record's own.
+_RESERVED = (
+    *("file_name", "block", "line_no", "line_text", "outcome", "reason"),
+    *("row_idx", "time_status", "contracts_status", "bad_cells"),
+)
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0+)?\z"
 _LINE_NUMBERS_PER_BLOCK = 128
@@ -66,11 +71,13 @@ def split_lines(lines: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
     Blank lines and header lines are skipped. Broken quoting, too many fields, or an ``id`` that is no 64-bit whole
     number rejects a line; ``5.0`` is one. Missing last fields are null, and all fields but the id stay text.
     """
+    if not set(HEADER) <= set(header) or any(name.lower() in _RESERVED or name.startswith("_") for name in header):
+        raise ValueError(f"a header needs the names {HEADER}, and none of {_RESERVED} or with a leading underscore")
     text = F.col("line_text")
     fits = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(header) - 1}}}\z")
-    split = with_computed_once(lines, "record", F.when(fits, F.from_csv(text, _text_schema(header), _DIALECT)))
+    split = with_computed_once(lines, "_record", F.when(fits, F.from_csv(text, _text_schema(header), _DIALECT)))
 
-    record = F.col("record")
+    record = F.col("_record")
     whole_id = F.regexp_extract(record["id"], _WHOLE_NUMBER, 1).try_cast("bigint")
     outcome = (
         F.when(whole_id.isNotNull(), LOADED)
@@ -86,7 +93,7 @@ def split_lines(lines: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
     return (
         split.withColumn("outcome", outcome)
         .withColumns({"reason": F.when(F.col("outcome") == REJECTED, reason), **fields})
-        .drop("record")
+        .drop("_record")
     )
 
 

@@ -1,5 +1,7 @@
 """The constraints of the star schema. Parquet enforces none of them, so rows are checked before they are written."""
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,10 +40,11 @@ def validate(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """
     rules = row_rules(rows, spec)
     reasons = [F.when(rule.broken, f"{rule.column}: {rule.name}") for rule in rules]
-    fits = F.coalesce(*reasons).isNull()
+    # A plain disjunction reaches the scan, so the search for null keys skips every row group that has none.
+    broken = reduce(or_, (rule.broken for rule in rules))
     undeclared = [name for name in rows.columns if name not in spec.columns]
-    accepted = rows.where(fits).select(*spec.converted_columns(), *undeclared)
-    return accepted, rows.where(~fits).withColumn(REASON, F.concat_ws("; ", *reasons))
+    accepted = rows.where(~broken.eqNullSafe(True)).select(*spec.converted_columns(), *undeclared)
+    return accepted, rows.where(broken).withColumn(REASON, F.concat_ws("; ", *reasons))
 
 
 def count_violations(rows: DataFrame, rules: list[Rule]) -> DataFrame:

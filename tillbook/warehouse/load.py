@@ -15,6 +15,8 @@ from tillbook.warehouse.tables import Table, Warehouse
 def load_warehouse(warehouse: Warehouse, source_dir: str) -> None:
     """Validate and load the four tables side by side. Rows that do not fit are quarantined with their reason."""
     spark = warehouse.spark
+    if any(fact.partition_names() for fact in warehouse.facts):
+        raise ValueError(f"the warehouse in {warehouse.location} is not empty; reset it first")
     loads = [partial(table.load, read_table(spark, source_dir, table.spec.name)) for table in warehouse.tables]
     run_together(spark, *loads)
 

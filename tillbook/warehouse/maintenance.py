@@ -33,11 +33,14 @@ def extend_months(fact: Fact, through: str) -> None:
     months = fact.months
     if checked_month(through) <= months.last:
         return
-    unplaced = fact.read().where(F.col(PARTITION) == DEFAULT_PARTITION)
+
+    def is_default(name: str, _load: int) -> bool:
+        return name == DEFAULT_PARTITION
+
     with fact.change() as draft:
         draft.note["months"] = [months.first, through]
-        fact.retire(draft, lambda name, _: name == DEFAULT_PARTITION)
-        fact.add_rows(draft, unplaced)
+        fact.retire(draft, is_default)
+        fact.add_rows(draft, fact.read_folders(is_default))
 
 
 def folder_sizes(fact: Fact) -> DataFrame:
@@ -68,25 +71,26 @@ def compact(fact: Fact, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         return []
     names, small_loads, needed_files, _ = map(list, zip(*one_row_per_partition))
 
-    def per_partition(values: list) -> Column:
-        return F.map_from_arrays(F.lit(names), F.lit(values))[F.col(PARTITION)]
+    def is_merged(name: str, load: int) -> bool:
+        return name in names and load in small_loads[names.index(name)]
+
+    def per_partition(numbers: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(names), F.lit(numbers))[F.col(PARTITION)]
 
     # Each task writes exactly one file. The rows of an old file are dealt out to its partition's tasks in turn,
     # which separates identical rows and is the same on a retry.
     *first_tasks, task_count = accumulate(needed_files, initial=0)
     place = F.col("_metadata.row_index") + F.col("_metadata.file_size")
     rewritten = (
-        fact.read_with_loads()
-        .where(F.col(PARTITION).isin(names) & F.array_contains(per_partition(small_loads), F.col(LOAD)))
+        fact.read_folders(is_merged)
         .withColumn("task", per_partition(first_tasks) + F.pmod(place, per_partition(needed_files)).cast("int"))
         .repartitionById(task_count, "task")
-        .drop("task", LOAD)
+        .drop("task")
         .sortWithinPartitions(PARTITION, fact.spec.key)
     )
-    merged = dict(zip(names, small_loads))
     with fact.change() as draft:
         rewritten.write.partitionBy(PARTITION).parquet(draft.path(), compression="zstd")
-        fact.retire(draft, lambda name, load: load in merged.get(name, []))
+        fact.retire(draft, is_merged)
         fact.add_written_partitions(draft)
     return names
 

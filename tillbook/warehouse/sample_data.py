@@ -10,6 +10,9 @@ from tillbook.functions.draws import Draws
 from tillbook.session import run_together
 from tillbook.warehouse.tables import Warehouse
 
+DEFAULT_CUSTOMERS = 5000
+DEFAULT_PRODUCTS = 500
+DEFAULT_SALES = 10000
 DEFAULT_SEED = 42
 
 # Customers and products take these labels in turn, by the remainder of their id.
@@ -75,7 +78,11 @@ def sample_shipments(sales: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def populate(
-    warehouse: Warehouse, customers: int = 5000, products: int = 500, sales: int = 10000, seed: int = DEFAULT_SEED
+    warehouse: Warehouse,
+    customers: int = DEFAULT_CUSTOMERS,
+    products: int = DEFAULT_PRODUCTS,
+    sales: int = DEFAULT_SALES,
+    seed: int = DEFAULT_SEED,
 ) -> None:
     """Fill a warehouse that was just reset. Shipments are drawn for the sales as stored."""
     spark = warehouse.spark

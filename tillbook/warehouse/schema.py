@@ -34,9 +34,13 @@ class TableSpec:
         declared = {name: re.fullmatch(r"varchar\((\d+)\)", sql_type) for name, sql_type in self.columns.items()}
         return {name: int(match[1]) for name, match in declared.items() if match}
 
+    def stored_type(self, name: str) -> str:
+        """A column's type in the files, which know no length limits."""
+        return "string" if name in self.max_lengths else self.columns[name]
+
     def converted(self, name: str) -> Column:
         """An incoming column as this table stores it; null if the type cannot hold its value."""
-        return F.col(name).try_cast("string" if name in self.max_lengths else self.columns[name]).alias(name)
+        return F.col(name).try_cast(self.stored_type(name)).alias(name)
 
     def converted_columns(self) -> list[Column]:
         return [self.converted(name) for name in self.columns]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ordering import with_row_number
 from tillbook.sources.versions import Version
-from tillbook.warehouse.tables import LOAD, Fact
+from tillbook.warehouse.tables import Fact
 
 
 def with_next_ids(
@@ -23,7 +23,7 @@ def with_next_ids(
         return table.agg(F.greatest(F.max(key), F.lit(known))).first()[0]
 
     known, searched_through = draft.note.get("serial", (None, 0))
-    highest = highest_in(fact.read_with_loads().where(F.col(LOAD) > searched_through), known)
+    highest = highest_in(fact.read_folders(lambda _, load: load > searched_through), known)
     numbered = with_row_number(rows, key, order, start=(highest or 0) + 1, where=where)
     draft.note["serial"] = (highest_in(numbered, highest), draft.number)
     return numbered

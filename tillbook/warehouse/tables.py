@@ -25,6 +25,9 @@ from tillbook.warehouse.partitions import DEFAULT_PARTITION, PARTITION, MonthRan
 # A fact's second partition column: the number of the version that wrote the rows.
 LOAD = "load_no"
 
+# Picks folders of a fact by their partition name and load number.
+FolderFilter = Callable[[str, int], bool]
+
 _REJECTED = "rejected"
 # Spark reads a varchar column as a string, and keeps its declared type under this key of the field's metadata.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
@@ -52,7 +55,7 @@ class Table(ABC):
         return self.read().isEmpty()
 
     def rejected(self) -> DataFrame:
-        """The rows that loads have quarantined since the table was created, as text, each with its reason."""
+        """The rows quarantined by the loads that make up the table, as text, each with its reason."""
         parts = [self.folder.path(number, _REJECTED) for number in self.folder.current().note.get(_REJECTED, [])]
         columns = ", ".join(f"{name} string" for name in [*self.spec.columns, REASON])
         return self.spark.read.schema(columns).parquet(*parts)
@@ -91,12 +94,12 @@ class Table(ABC):
         draft.note.setdefault(_REJECTED, []).append(draft.number)
 
     def _register(self, version: Version) -> None:
-        """Make the catalog show ``version``. Safe to repeat, and to resume after a stop."""
+        """Bring the catalog forward to ``version``. Safe to repeat, and to resume after a stop."""
         if not self.spark.catalog.tableExists(self.sql_name):
             self._declare()
-        elif self._properties().get("shows") == version.folder:
+        elif int(self._properties().get("shown_version", 0)) >= version.number:
             return
-        properties = {**self._point_at(version), "shows": version.folder}
+        properties = {**self._point_at(version), "shown_version": str(version.number)}
         self._alter(f"SET TBLPROPERTIES ({_assignments(properties)})")
         self.spark.catalog.refreshTable(self.sql_name)
 
@@ -137,6 +140,7 @@ class Dimension(Table):
         """Replace the table by those of ``rows`` that fit its columns, and quarantine the others."""
         accepted, rejected = validate(rows.select(*self.spec.columns), self.spec)
         with self.change() as draft:
+            draft.note.clear()
             run_together(
                 self.spark,
                 lambda: accepted.write.parquet(draft.path()),
@@ -151,9 +155,9 @@ class Dimension(Table):
 
     def _require_unique_keys(self, rows: DataFrame) -> None:
         key = self.spec.key
-        repeated = rows.groupBy(key).count().where("count > 1").agg(F.count("*"), F.min(key)).first()
-        if repeated[0]:
-            raise ValueError(f"{self.spec.name}: {repeated[0]} values of {key} repeat, such as {repeated[1]}")
+        repeated, example = rows.groupBy(key).count().where("count > 1").agg(F.count("*"), F.min(key)).first()
+        if repeated:
+            raise ValueError(f"{self.spec.name}: {repeated} values of {key} repeat, such as {example}")
 
     def _declare(self) -> None:
         self._create_table({}, {"primary_key": self.spec.key})
@@ -181,11 +185,17 @@ class Fact(Table):
 
     def read(self) -> DataFrame:
         """The table's current rows, with their ``partition_name``."""
-        return self.read_with_loads().drop(LOAD)
+        return super().read().drop(LOAD)
+
+    def read_folders(self, is_wanted: FolderFilter) -> DataFrame:
+        """The rows of some of the table's folders.
 
-    def read_with_loads(self) -> DataFrame:
-        """Like :meth:`read`, with each row's ``load_no`` too."""
-        return super().read()
+        Changes read their input this way, so that no row depends on a catalog that other sessions also update.
+        """
+        columns = ", ".join(f"{name} {self.spec.stored_type(name)}" for name in self.spec.columns)
+        # These options make Spark take the partition name from folders that have different parents.
+        reader = self.spark.read.options(basePath=self.folder.location, ignoreInvalidPartitionPaths=True)
+        return reader.schema(f"{columns}, {PARTITION} string").parquet(*self.partition_folders(is_wanted))
 
     def read_period(self, start: date, end: date) -> DataFrame:
         """The rows dated from ``start`` through ``end``. Only partitions that can hold such rows are opened."""
@@ -218,17 +228,18 @@ class Fact(Table):
         written = [name for name in self.folder.files.names_in(draft.path()) if name.startswith(prefix)]
         draft.note["partitions"] += [[name.removeprefix(prefix), draft.number] for name in written]
 
-    def retire(self, draft: Version, is_retired: Callable[[str, int], bool]) -> None:
-        """Leave the folders that ``is_retired(partition_name, load_no)`` picks out of an open change."""
+    def retire(self, draft: Version, is_retired: FolderFilter) -> None:
+        """Take some folders out of the table as part of an open change."""
         draft.note["partitions"] = [folder for folder in draft.note["partitions"] if not is_retired(*folder)]
 
     def partition_names(self) -> list[str]:
         """The partitions that hold rows."""
         return sorted({name for name, _ in self.folder.current().note["partitions"]})
 
-    def partition_folders(self) -> list[str]:
+    def partition_folders(self, is_wanted: FolderFilter = lambda name, load: True) -> list[str]:
         """The folders that hold the table's rows: one per partition and load."""
-        return [self._partition_folder(name, load) for name, load in self.folder.current().note["partitions"]]
+        folders = self.folder.current().note["partitions"]
+        return [self._partition_folder(name, load) for name, load in folders if is_wanted(name, load)]
 
     def _partition_folder(self, name: str, load: int) -> str:
         return f"{self.folder.path(load)}/{PARTITION}={name}"
