@@ -1,6 +1,7 @@
 """The jobs that start from real CSV files."""
 
 import csv
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from pathlib import Path
@@ -8,14 +9,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, bag, run_sql, settings, stopped, tuples
+from tests.awkward_tables import WIDE, csv_line
+from tests.support import assert_same_table, bag, frame, run_sql, settings, stopped, tuples
 from tillbook.credit.feature_job import read_export, run_feature_job
 from tillbook.credit.features import FEATURES
 from tillbook.credit.loading import load_delivery, publish_delivery
 from tillbook.credit.profile_job import run_profile_job
 from tillbook.plans import applications, sql
 from tillbook.plans.inputs import AS_OF
-from tillbook.sources.application_csv import HEADER, read_lines, read_multiline_records
+from tillbook.sources.application_csv import HEADER, read_lines, read_multiline_records, split_lines
 from tillbook.sources.tables import read_table
 from tillbook.sources.versions import VersionedFolder
 
@@ -41,6 +43,17 @@ def test_file_order_survives_any_split_of_the_files(spark, csv_dir, awkward_dir,
     assert_same_table(actual.toArrow(), expected)
 
 
+def test_fields_of_any_characters_come_back_unchanged(spark):
+    rng = random.Random(7)
+
+    def field():
+        return "".join(rng.choices(['"', ",", "\\", " ", "\t", "\r", "\0", "#", "a", "é", WIDE], k=rng.randrange(6)))
+
+    records = [(n, field(), field()) for n in range(5000)]
+    lines = frame(spark, [(csv_line(*record),) for record in records], "line_text string")
+    assert tuples(split_lines(lines).select(*HEADER).fillna("")) == records
+
+
 def test_problems_and_column_types_are_published_with_the_table(spark, tmp_path):
     # The broken lines are made up for the test.
     lines = ["id,application_date,contracts", "1.0,yesterday,[", "", "x,,", "2,,,", '3,,"[', "4,2024-01-01,[]"]
@@ -129,6 +142,7 @@ def test_the_profile_report_holds_every_profile(spark, awkward_dir, tmp_path):
         "histograms": report.read("application_histograms").union(report.read("claim_histograms")),
         "json_key_types": report.read("claim_key_types"),
         "json_value_types": report.read("claim_value_types"),
+        "json_key_null_counts": report.read("claim_key_fill_counts"),
     }
     for name, table in stored.items():
         assert_same_table(table.toArrow(), run_sql(awkward_dir, sql.statement(name)))

@@ -49,6 +49,17 @@ def test_row_numbers_have_no_gaps_and_skip_uncounted_rows(spark, as_if_large):
     assert dict(tuples(numbered)) == dict.fromkeys(keys) | {key: 2**40 + n for n, key in enumerate(in_order)}
 
 
+def test_row_numbers_are_the_same_after_all_shuffle_output_is_lost(spark, as_if_large):
+    numbered = ordering.with_row_number(spark.range(2000).repartition(5), "n", order=[]).repartition("id")
+    before = numbered.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert sorted(numbered.collect()) == sorted(before)
+    assert sorted(row.n for row in before) == list(range(1, 2001))
+
+
 def test_ties_share_a_rank_across_slices(spark, as_if_large):
     rng = random.Random(3)
     scores = [rng.choice([5, 5, None, rng.randrange(12)]) for _ in range(500)]

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, bag, frame, physical_plan, run_sql, stopped, tuples
+from tests.support import assert_same_table, bag, frame, physical_plan, run_sql, settings, stopped, tuples
 from tillbook.operators.reshape import arrival_batches
 from tillbook.plans import sql
 from tillbook.plans import warehouse as queries
@@ -76,6 +76,21 @@ def test_dates_outside_the_range_go_to_the_default_partition(sales):
     assert placement(sales) == [(1, "extra"), (2, "2020-01"), (3, "2023-12"), (4, "extra"), (5, "extra"), (6, "extra")]
 
 
+def test_a_hot_month_is_written_by_many_tasks_and_a_quiet_one_by_one(spark, warehouse):
+    rows = spark.range(40_000, numPartitions=16).selectExpr(
+        "7 AS transaction_id",
+        "1 AS customer_id",
+        "1 AS product_id",
+        "if(id = 0, date'2021-01-01', date'2021-02-01') AS purchase_date",
+        "1 AS quantity_purchased",
+    )
+    warehouse.sales.create()
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
+        warehouse.sales.store(rows)
+    files = dict(tuples(maintenance.folder_sizes(warehouse.sales)[PARTITION, "files"]))
+    assert files["2021-01"] == 1 and files["2021-02"] >= 4
+
+
 def test_a_catalog_that_has_never_seen_the_warehouse_finds_it(spark, warehouse, sales):
     elsewhere = Warehouse(spark, warehouse.location, database="another_catalog_entry").sales
     assert placement(elsewhere) == placement(sales)

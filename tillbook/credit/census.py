@@ -52,7 +52,7 @@ def clean_values(raw: DataFrame) -> DataFrame:
 
 def key_types(raw: DataFrame) -> DataFrame:
     """How many claims hold each key with each type of value."""
-    return _typed_entries(raw_claims(raw)).groupBy("claim_key", "value_type").agg(F.count("*").alias("occurrences"))
+    return _count_key_types(raw_claims(raw))
 
 
 def value_types(counted_key_types: DataFrame) -> DataFrame:
@@ -64,20 +64,23 @@ def value_types(counted_key_types: DataFrame) -> DataFrame:
     )
 
 
+def fill_counts(counted_key_types: DataFrame, all_claims: Column) -> DataFrame:
+    """From :func:`key_types`, the number of claims in which each key is filled, empty and absent."""
+    empty = F.sum(F.when(F.col("value_type") == "null", F.col("occurrences")).otherwise(0))
+    return (
+        counted_key_types.groupBy("claim_key")
+        .agg((F.sum("occurrences") - empty).alias("filled_count"), empty.alias("empty_count"))
+        .withColumn("absent_count", all_claims - F.col("filled_count") - F.col("empty_count"))
+    )
+
+
 def key_fill_counts(raw: DataFrame) -> DataFrame:
-    """For each key, the number of claims in which it is filled, empty and absent."""
+    """:func:`fill_counts` straight from raw applications."""
     # An added entry with a null key counts the claims themselves, empty ones too, in the same pass.
     tally = F.expr("named_struct('key', string(null), 'value', string(null))")
-    entries = _typed_entries(raw_claims(raw).withColumn("entries", F.array_append("entries", tally)))
-    is_empty = F.col("value_type") == "null"
-    counts = checkpoint(
-        entries.groupBy("claim_key").agg(
-            F.count_if(~is_empty).alias("filled_count"), F.count_if(is_empty).alias("empty_count")
-        )
-    )
-    all_claims = counts.where(F.isnull("claim_key")).agg(F.sum("empty_count")).scalar()
-    absent = all_claims - F.col("filled_count") - F.col("empty_count")
-    return counts.where(F.isnotnull("claim_key")).withColumn("absent_count", absent)
+    counts = checkpoint(_count_key_types(raw_claims(raw).withColumn("entries", F.array_append("entries", tally))))
+    all_claims = counts.where(F.isnull("claim_key")).agg(F.sum("occurrences")).scalar()
+    return fill_counts(counts.where(F.isnotnull("claim_key")), all_claims)
 
 
 def infer_columns(raw: DataFrame, max_columns: int) -> dict[str, str]:
@@ -149,6 +152,10 @@ def _typed_entries(claims: DataFrame) -> DataFrame:
     )
 
 
+def _count_key_types(claims: DataFrame) -> DataFrame:
+    return _typed_entries(claims).groupBy("claim_key", "value_type").agg(F.count("*").alias("occurrences"))
+
+
 def _distinct_names(keys: list[str], taken: list[str]) -> list[str]:
     used = {"", *(name.lower() for name in taken)}
     names = []

@@ -1,50 +1,54 @@
 """The whole profiling job."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillbook.credit import census, profile
 from tillbook.credit.parsing import flatten, parse_applications
 from tillbook.operators.distribution import histogram
 from tillbook.session import run_together
-from tillbook.sources.scratch import materialize
-from tillbook.sources.versions import Version, VersionedFolder
+from tillbook.sources.scratch import checkpoint, materialize
+from tillbook.sources.versions import VersionedFolder
 
 
 def run_profile_job(raw: DataFrame, report_dir: str) -> DataFrame:
-    """Publish all profile tables of raw applications as one report, and return its one-row ``summary``."""
-    spark = raw.sparkSession
+    """Publish all :func:`profile_tables` of raw applications as one report, and return its one-row ``summary``."""
+    spark, tables = raw.sparkSession, profile_tables(raw)
     with VersionedFolder(spark, report_dir).publish() as report:
-        summary, _ = run_together(spark, lambda: _write_profiles(raw, report), lambda: _write_census(raw, report))
-    return summary
-
-
-def _write_census(raw: DataFrame, report: Version) -> None:
-    key_types = materialize(census.key_types(raw), report.path("claim_key_types"))
-    census.value_types(key_types).write.parquet(report.path("claim_value_types"))
-
-
-def _write_profiles(raw: DataFrame, report: Version) -> DataFrame:
-    # The cells are parsed once. Each profile then reads only its own columns of the typed table.
-    applications = materialize(parse_applications(raw))
-
-    def write_application_distributions() -> None:
-        bins = profile.TIME_BINS | profile.CLAIM_COUNT_BINS
-        frequencies = profile.application_frequencies(applications, list(bins))
-        profile.describe_claim_counts(frequencies).write.parquet(report.path("claim_count_statistics"))
-        histogram(frequencies, bins).write.parquet(report.path("application_histograms"))
-
-    def write_claim_distributions() -> None:
-        bins = profile.AMOUNT_BINS | profile.YEAR_BINS
-        frequencies = profile.claim_frequencies(flatten(applications), [*bins, *profile.DATE_FIELDS])
-        profile.describe_claims(frequencies).write.parquet(report.path("claim_statistics"))
-        histogram(frequencies, bins).write.parquet(report.path("claim_histograms"))
-
-    summary, *_ = run_together(
-        raw.sparkSession,
-        lambda: materialize(profile.summary(applications), report.path("summary")),
-        lambda: profile.completeness(applications).write.parquet(report.path("column_completeness")),
-        lambda: profile.describe_times(applications).write.parquet(report.path("time_statistics")),
-        write_application_distributions,
-        write_claim_distributions,
+        stored = run_together(spark, *(partial(materialize, rows, report.path(name)) for name, rows in tables.items()))
+    return dict(zip(tables, stored))["summary"]
+
+
+def profile_tables(raw: DataFrame) -> Mapping[str, DataFrame]:
+    """Every table of the report, by name.
+
+    The cells are decoded twice in all: into a typed table, of which each profile reads only its own columns, and
+    without a schema for the census of keys.
+    """
+    spark = raw.sparkSession
+    applications, key_types = run_together(
+        spark, lambda: materialize(parse_applications(raw)), lambda: checkpoint(census.key_types(raw))
+    )
+    application_bins = profile.TIME_BINS | profile.CLAIM_COUNT_BINS
+    claim_bins = profile.AMOUNT_BINS | profile.YEAR_BINS
+    summary, time_statistics, application_values, claim_values = run_together(
+        spark,
+        lambda: checkpoint(profile.summary(applications)),
+        lambda: profile.describe_times(applications),
+        lambda: profile.application_frequencies(applications, list(application_bins)),
+        lambda: profile.claim_frequencies(flatten(applications), [*claim_bins, *profile.DATE_FIELDS]),
     )
-    return summary
+    return {
+        "summary": summary,
+        "column_completeness": profile.completeness(applications),
+        "time_statistics": time_statistics,
+        "claim_count_statistics": profile.describe_claim_counts(application_values),
+        "claim_statistics": profile.describe_claims(claim_values),
+        "application_histograms": histogram(application_values, application_bins),
+        "claim_histograms": histogram(claim_values, claim_bins),
+        "claim_key_types": key_types,
+        "claim_value_types": census.value_types(key_types),
+        "claim_key_fill_counts": census.fill_counts(key_types, summary.select("total_claims").scalar()),
+    }

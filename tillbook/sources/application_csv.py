@@ -30,6 +30,8 @@ _LINE_NUMBERS_PER_BLOCK = 128
 _MISSHAPEN = "_misshapen_record"
 _DIALECT = {
     "escape": '"',
+    # This defaults to the NUL character, which the parser would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

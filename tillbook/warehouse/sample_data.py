@@ -65,8 +65,8 @@ def sample_sales(spark: SparkSession, count: int, customers: int, products: int,
 
 
 def sample_shipments(sales: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One shipment per row of ``sales``, with the ``purchase_date`` it follows. Rows of one id share their draws."""
-    draws = Draws(seed, F.col("transaction_id"))
+    """One shipment per row of ``sales``, with the ``purchase_date`` it follows. Copies share their draws."""
+    draws = Draws(seed, F.struct("transaction_id", "purchase_date"))
     return sales.select(
         "transaction_id",
         "purchase_date",
