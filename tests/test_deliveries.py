@@ -15,6 +15,7 @@ from tillbook.credit.feature_job import read_export, run_feature_job
 from tillbook.credit.features import FEATURES
 from tillbook.credit.loading import load_delivery, publish_delivery
 from tillbook.credit.profile_job import run_profile_job
+from tillbook.functions.claims import CLAIM_FIELDS, as_amount
 from tillbook.plans import applications, sql
 from tillbook.plans.inputs import AS_OF
 from tillbook.sources.application_csv import HEADER, read_lines, read_multiline_records, split_lines
@@ -90,17 +91,17 @@ def test_a_header_that_cannot_be_loaded_is_refused(spark, csv_dir, header):
         load_delivery(read_lines(spark, csv_dir), header)
 
 
-def test_further_columns_and_line_breaks_reach_the_export(spark, tmp_path):
-    header = ["branch", *HEADER]
+def test_further_columns_claim_keys_and_line_breaks_reach_the_export(spark, tmp_path):
+    header, fields = ["branch", *HEADER], {**CLAIM_FIELDS, "rate": as_amount}
     (tmp_path / "in.csv").write_text(
-        'branch,id,application_date,contracts\n" up, ""town""\nEast",1,2024-01-01,"[\n{""summa"": 5}\n]"\nWest,2\n'
+        'branch,id,application_date,contracts\n" up, ""town""\nEast",1,2024-01-01,"[\n{""rate"": 5}\n]"\nWest,2\n'
     )
     records = read_multiline_records(spark, str(tmp_path / "in.csv"), header)
-    run_feature_job(records, str(tmp_path / "out"), AS_OF, header)
+    run_feature_job(records, str(tmp_path / "out"), AS_OF, header, fields)
 
-    export = read_export(spark, str(tmp_path / "out"))
+    export = read_export(spark, str(tmp_path / "out"), fields)
     assert export.columns == ["row_idx", *header, *FEATURES]
-    assert sorted(tuples(export["row_idx", "branch", "contracts.summa"])) == [
+    assert sorted(tuples(export["row_idx", "branch", "contracts.rate"])) == [
         (0, ' up, "town"\nEast', [5.0]),
         (1, "West", None),
     ]

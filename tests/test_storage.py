@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import bag, stopped, tuples
+from tillbook.sources.message_log import MessageLog
 from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tillbook.sources.versions import MessageLog, VersionedFolder
+from tillbook.sources.versions import VersionedFolder
 
 
 def test_readers_see_only_published_versions_and_nothing_is_removed(spark, tmp_path):
@@ -43,13 +44,25 @@ def test_a_message_log_opens_only_the_parts_that_overlap(spark, tmp_path):
         with folder.publish() as draft:
             log.add(draft, spark.range(start, start + 10))
 
-    unseen = log.unseen(spark.range(108, 112))
+    batch = spark.range(108, 112)
 
-    assert sorted(tuples(unseen)) == [(110,), (111,)]
-    assert {path.split("/")[-3] for path in unseen.inputFiles()} == {"v00000002"}
+    assert sorted(tuples(log.unseen(batch.union(batch)))) == [(110,), (111,)]
+    assert {path.split("/")[-3] for path in log.near(batch).inputFiles()} == {"v00000002"}
     assert log.read().count() == 30
 
 
+def test_a_long_message_log_keeps_all_rows_in_few_parts(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    log = MessageLog(folder, "seen", "id", parts_per_merge=2)
+    for n in range(9):
+        with folder.publish() as draft:
+            log.add(draft, spark.range(n, n + 1, numPartitions=1))
+
+    assert bag(log.read()) == bag(spark.range(9))
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 2
+    assert sorted(tuples(log.unseen(spark.range(-1, 10)))) == [(-1,), (9,)]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -16,13 +16,16 @@ from tillbook.sources.application_csv import HEADER, read_csv, write_csv
 from tillbook.sources.versions import VersionedFolder
 
 
-def run_feature_job(lines: DataFrame, output_dir: str, as_of: date, header: Sequence[str] = HEADER) -> str:
+def run_feature_job(
+    lines: DataFrame, output_dir: str, as_of: date, header: Sequence[str] = HEADER, fields: ClaimFields = CLAIM_FIELDS
+) -> str:
     """Publish the export, with ``rejected_lines`` and ``bad_cells`` beside it, and return its folder of CSV files.
 
-    The export has ``row_idx``, the input columns and the features. Claim lists are JSON that loads again unchanged.
+    The export has ``row_idx``, the input columns and the features. Claim lists are JSON that loads again unchanged;
+    to keep more of a claim than the usual keys, add them to ``fields``.
     """
     spark = lines.sparkSession
-    delivery = load_delivery(lines, header)
+    delivery = load_delivery(lines, header, fields)
     applications = delivery.applications.drop("file_name")
     with_features = with_export_features(applications, as_of, first_application_time(applications, "row_idx"))
     export = with_features.withColumn("contracts", claims_to_json(F.col("contracts")))

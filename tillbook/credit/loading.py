@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.credit.parsing import BAD, bad_cells, parse_with_status
+from tillbook.functions.claims import CLAIM_FIELDS, ClaimFields
 from tillbook.operators.joins import is_broadcastable
 from tillbook.operators.ordering import cut_into_slices, with_running_total
 from tillbook.operators.reshape import aggregate_to_rows
@@ -36,7 +37,7 @@ class Delivery:
         )
 
 
-def load_delivery(lines: DataFrame, header: Sequence[str] = HEADER) -> Delivery:
+def load_delivery(lines: DataFrame, header: Sequence[str] = HEADER, fields: ClaimFields = CLAIM_FIELDS) -> Delivery:
     """Parse lines that are arranged in blocks, in one pass. Further columns of ``header`` pass through as text.
 
     Numbering needs no sort of the records across tasks: each task numbers its own, and a table with one row per
@@ -54,7 +55,7 @@ def load_delivery(lines: DataFrame, header: Sequence[str] = HEADER) -> Delivery:
         .sortWithinPartitions("outcome", "block", "line_no")
         .withColumn("_position", F.monotonically_increasing_id())
     )
-    records = materialize(parse_with_status(records))
+    records = materialize(parse_with_status(records, fields))
     loaded = records.where(F.col("outcome") == LOADED)
 
     blocks = loaded.groupBy("block").agg(F.count("*").alias("records"), F.max("_position").alias("last_position"))
@@ -69,10 +70,12 @@ def load_delivery(lines: DataFrame, header: Sequence[str] = HEADER) -> Delivery:
     )
 
 
-def publish_delivery(lines: DataFrame, output_dir: str, header: Sequence[str] = HEADER) -> DataFrame:
+def publish_delivery(
+    lines: DataFrame, output_dir: str, header: Sequence[str] = HEADER, fields: ClaimFields = CLAIM_FIELDS
+) -> DataFrame:
     """Publish the loaded table with its ``column_types``, ``rejected_lines`` and ``bad_cells``, and return it."""
     spark = lines.sparkSession
-    delivery = load_delivery(lines, header)
+    delivery = load_delivery(lines, header, fields)
     with VersionedFolder(spark, output_dir).publish() as draft:
         stored, _ = run_together(
             spark, lambda: materialize(delivery.applications, draft.path()), lambda: delivery.write_problems(draft)

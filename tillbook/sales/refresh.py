@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.sales.revenue import MONTH, monthly_totals
-from tillbook.sources.versions import MessageLog, VersionedFolder
+from tillbook.sources.message_log import MessageLog
+from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse.staging import as_sales, has_bad_quantity
 
 
@@ -29,7 +30,7 @@ class MonthlyReport:
     def merge(self, staged: DataFrame, products: DataFrame) -> None:
         """Add staged sales to their months. A message counts once, in however many batches it comes."""
         stored = self.read()
-        unseen = self._merged.unseen(staged.where(~has_bad_quantity())).distinct()
+        unseen = self._merged.unseen(staged.where(~has_bad_quantity()))
         with self._folder.publish() as draft:
             added = monthly_totals(as_sales(self._merged.add(draft, unseen)), products)
             (

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.sources.files import Files
 from tillbook.sources.scratch import materialize
@@ -115,54 +114,3 @@ class VersionedFolder:
             number += 1
         self._highest_seen = number
         return number
-
-
-@dataclass(frozen=True)
-class MessageLog:
-    """Numbered messages that earlier versions have dealt with, kept to recognise one that is delivered again.
-
-    A part of the log is published in the same version as the change it records, so neither exists without the
-    other. The note lists each part's range of ``key``, and a lookup opens only the parts that overlap its batch.
-    """
-
-    folder: VersionedFolder
-    name: str
-    key: str
-
-    def read(self) -> DataFrame | None:
-        """The whole log, or None while it is empty."""
-        return self._read(self._parts())
-
-    def near(self, messages: DataFrame) -> DataFrame | None:
-        """The logged rows within the key range of ``messages``, or None if no part reaches into it."""
-        parts = self._parts()
-        span = self._span(messages) if parts else None
-        if span is None:
-            return None
-        low, high = span
-        logged = self._read([part for part in parts if part["low"] <= high and part["high"] >= low])
-        return None if logged is None else logged.where(F.col(self.key).between(low, high))
-
-    def unseen(self, messages: DataFrame) -> DataFrame:
-        """The messages whose key is not in the log."""
-        seen = self.near(messages)
-        return messages if seen is None else messages.join(seen, self.key, "left_anti")
-
-    def add(self, draft: Version, messages: DataFrame) -> DataFrame:
-        """Record messages as a part of ``draft`` and return them as stored."""
-        stored = materialize(messages, draft.path(self.name))
-        if span := self._span(stored):
-            draft.note.setdefault(self.name, []).append({"version": draft.number, "low": span[0], "high": span[1]})
-        return stored
-
-    def _parts(self) -> list[dict[str, int]]:
-        latest = self.folder.latest()
-        return latest.note.get(self.name, []) if latest else []
-
-    def _read(self, parts: list[dict[str, int]]) -> DataFrame | None:
-        paths = [self.folder.path(part["version"], self.name) for part in parts]
-        return self.folder.spark.read.parquet(*paths) if paths else None
-
-    def _span(self, messages: DataFrame) -> tuple[int, int] | None:
-        low, high = messages.agg(F.min(self.key), F.max(self.key)).first()
-        return None if low is None else (low, high)

@@ -9,7 +9,8 @@ from tillbook.operators.reshape import union_all
 from tillbook.sales.revenue import purchase_month
 from tillbook.sales.shipping import on_time_pairs
 from tillbook.session import run_together
-from tillbook.sources.versions import MessageLog, Version, VersionedFolder
+from tillbook.sources.message_log import MessageLog
+from tillbook.sources.versions import Version, VersionedFolder
 from tillbook.streaming.sinks import for_each_batch, publish_aggregate, publish_batches
 from tillbook.warehouse.dimensions import DimensionUpdater
 from tillbook.warehouse.maintenance import compact

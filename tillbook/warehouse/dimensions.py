@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.latest import latest_per_key, merge_latest
 from tillbook.operators.ordering import cut_into_slices, with_next, with_previous, with_running_total
 from tillbook.session import run_together
+from tillbook.sources.message_log import MessageLog
 from tillbook.sources.scratch import checkpoint
-from tillbook.sources.versions import MessageLog
 from tillbook.warehouse.constraints import validate
 from tillbook.warehouse.schema import TableSpec
 from tillbook.warehouse.tables import Dimension
@@ -46,7 +46,7 @@ class DimensionUpdater:
             run_together(
                 self.dimension.spark,
                 lambda: merged.write.parquet(draft.path()),
-                lambda: self.quarantine.add(draft, self.quarantine.unseen(rejected).distinct()),
+                lambda: self.quarantine.add(draft, self.quarantine.unseen(rejected)),
             )
 
     def _stored(self) -> DataFrame:

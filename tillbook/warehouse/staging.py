@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import fit_quantity
 from tillbook.operators.joins import lookup_join
 from tillbook.session import run_together
-from tillbook.sources.versions import MessageLog
+from tillbook.sources.message_log import MessageLog
 from tillbook.warehouse.constraints import Rule
 from tillbook.warehouse.serial import with_next_ids
 from tillbook.warehouse.tables import Fact
@@ -67,7 +67,7 @@ class SalesIntake:
         the foreign keys. A message that was held back is judged afresh when it comes again.
         """
         sales = self.sales
-        judged = with_outcome(self.receipts.unseen(staged).distinct(), customers, products)
+        judged = with_outcome(self.receipts.unseen(staged), customers, products)
         passes = F.col("outcome") == APPENDED
         with sales.change() as draft:
             numbered = with_next_ids(sales, draft, judged, order=["staging_id"], where=passes)
