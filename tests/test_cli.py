@@ -5,8 +5,10 @@ import pytest
 from tests.support import assert_same_table, bag, run_sql, tuples
 from tillbook.cli import main
 from tillbook.credit.feature_job import read_export
+from tillbook.credit.feature_store import FeatureTable
 from tillbook.credit.features import FEATURES
 from tillbook.plans import sql
+from tillbook.plans.inputs import AS_OF
 from tillbook.plans.registry import named_queries
 from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse.tables import Warehouse
@@ -81,7 +83,6 @@ def test_the_commands_on_a_csv_delivery(spark, tillbook, tmp_path):
         ("stream-report {source} {output}", "monthly_sales"),
         ("stream-matches {source} {output}", "stream_sales_shipping_match"),
         ("stream-quality {source} {output}", "stream_application_quality"),
-        ("feature-table {source} {output} 2024-07-01", "feature_table_upsert"),
     ],
 )
 def test_commands_publish_what_their_query_returns(spark, tillbook, awkward_dir, tmp_path, command, same_as):
@@ -90,6 +91,12 @@ def test_commands_publish_what_their_query_returns(spark, tillbook, awkward_dir,
     assert_same_table(published.toArrow(), run_sql(awkward_dir, sql.statement(same_as)))
 
 
+def test_the_feature_table_command(spark, tillbook, awkward_dir, tmp_path):
+    tillbook("feature-table", awkward_dir, tmp_path, AS_OF)
+    stored = FeatureTable(spark, str(tmp_path), AS_OF).read()
+    assert_same_table(stored.toArrow(), run_sql(awkward_dir, sql.statement("feature_table_upsert")))
+
+
 def test_snapshots_and_models_cover_all_applications(spark, tillbook, awkward_dir, tmp_path):
     tillbook("backfill", awkward_dir, tmp_path / "snapshots", "2024-01-01", "2024-02-01")
     assert "auc" in tillbook("train-risk", awkward_dir, tmp_path / "risk", "2024-05-01")

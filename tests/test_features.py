@@ -103,9 +103,10 @@ def test_a_plain_function_must_be_wrapped(spark):
         add_feature(spark.range(1), "is_missing", "id", lambda value: value is None)
 
 
-def test_feature_table_does_not_depend_on_batches_or_stops(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(("rewrite_at", "bases_written"), [(0, 4), (100, 1)])
+def test_feature_table_does_not_depend_on_batches_or_stops(spark, awkward_dir, tmp_path, rewrite_at, bases_written):
     rows = parse_applications(read_table(spark, awkward_dir, "applications"))
-    at_once, piecemeal = (FeatureTable(spark, str(tmp_path / name), TODAY) for name in "ab")
+    at_once, piecemeal = (FeatureTable(spark, str(tmp_path / name), TODAY, rewrite_at) for name in "ab")
     at_once.merge(rows)
     early, late = arrival_batches(rows, "line_no", 2)
 
@@ -118,6 +119,7 @@ def test_feature_table_does_not_depend_on_batches_or_stops(spark, awkward_dir, t
     piecemeal.merge(late)
 
     assert bag(piecemeal.read()) == bag(at_once.read())
+    assert len(list(tmp_path.glob("b/*/base"))) == bases_written
     with pytest.raises(ValueError, match="as of"):
         FeatureTable(spark, str(tmp_path / "a"), date(2024, 3, 1)).merge(rows)
 

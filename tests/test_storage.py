@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bag, stopped, tuples
+from tests.support import bag, physical_plan, stopped, tuples
 from tillbook.sources.message_log import MessageLog
 from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tillbook.sources.versions import VersionedFolder
@@ -51,6 +51,14 @@ def test_a_message_log_opens_only_the_parts_that_overlap(spark, tmp_path):
     assert log.read().count() == 30
 
 
+def test_a_flood_of_copies_is_reduced_before_it_meets_the_log(spark, tmp_path, as_if_large):
+    log = MessageLog(VersionedFolder(spark, str(tmp_path)), "seen", "id")
+    with log.folder.publish() as draft:
+        log.add(draft, spark.range(5))
+    plan = physical_plan(log.unseen(spark.range(1000).selectExpr("least(id, 7) AS id")))
+    assert plan.index("LeftAnti") < plan.index("HashAggregate")
+
+
 def test_a_long_message_log_keeps_all_rows_in_few_parts(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     log = MessageLog(folder, "seen", "id", parts_per_merge=2)

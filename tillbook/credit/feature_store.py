@@ -9,34 +9,51 @@ from pyspark.sql import functions as F
 from tillbook.credit.features import FEATURES, RECENT_CLAIMS, recent_claim_snapshots, with_current_features
 from tillbook.operators.latest import latest_per_key, merge_latest
 from tillbook.operators.reshape import union_all
-from tillbook.sources.scratch import checkpoint
-from tillbook.sources.versions import VersionedFolder
+from tillbook.operators.sizing import estimated_bytes
+from tillbook.sources.scratch import materialize
+from tillbook.sources.versions import Version, VersionedFolder
 
 _RECENCY = ["application_date", "line_no"]
+_BASE, _RECENT = "base", "recent"
 
 
 class FeatureTable:
-    """One row per application id: its latest submission by time and then by line, with the current features."""
+    """One row per application id: its latest submission by time and then by line, with the current features.
 
-    def __init__(self, spark: SparkSession, location: str, as_of: date):
+    It is stored as a base and the rows that have come in since, which :meth:`read` lays over it. The base is
+    rewritten only when those reach ``rewrite_at`` of its size, so a small batch does not cost a pass over the table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, as_of: date, rewrite_at: float = 0.05):
         self._folder = VersionedFolder(spark, location)
         self._as_of = as_of
+        self._rewrite_at = rewrite_at
 
     def read(self) -> DataFrame:
-        return self._folder.read()
+        base, recent = self._parts(self._folder.current())
+        return base if recent is None else merge_latest(base, recent, "id", _RECENCY)
 
     def merge(self, applications: DataFrame) -> None:
         """Take in a batch of parsed applications. Batches may come in any order and more than once."""
         stored = self._folder.latest()
         if stored and stored.note["as_of"] != self._as_of.isoformat():
             raise ValueError(f"{self._folder.location} holds features as of {stored.note['as_of']}, not {self._as_of}")
-        rows = with_current_features(applications, self._as_of).select("id", "line_no", "application_date", *FEATURES)
-        rows = latest_per_key(rows, ["id"], _RECENCY)
-        if stored:
-            rows = merge_latest(self.read(), checkpoint(rows), "id", _RECENCY)
+        base, recent = self._parts(stored) if stored else (None, None)
+        batch = with_current_features(applications, self._as_of).select("id", "line_no", "application_date", *FEATURES)
+        rows = latest_per_key(batch if recent is None else batch.union(recent), ["id"], _RECENCY)
+
         with self._folder.publish() as draft:
-            draft.note["as_of"] = self._as_of.isoformat()
-            rows.write.parquet(draft.path())
+            if base is not None:
+                recent = materialize(rows, draft.path(_RECENT))
+                rows = merge_latest(base, recent, "id", _RECENCY)
+            if base is None or estimated_bytes(recent) >= self._rewrite_at * estimated_bytes(base):
+                rows.write.parquet(draft.path(_BASE))
+                draft.note.update(as_of=self._as_of.isoformat(), base_version=draft.number)
+
+    def _parts(self, version: Version) -> tuple[DataFrame, DataFrame | None]:
+        reader, base_version = self._folder.spark.read, version.note["base_version"]
+        recent = None if base_version == version.number else reader.parquet(version.path(_RECENT))
+        return reader.parquet(self._folder.path(base_version, _BASE)), recent
 
 
 class RecentClaimSnapshots:

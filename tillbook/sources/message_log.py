@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import checkpoint, materialize
+from tillbook.sources.scratch import materialize
 from tillbook.sources.versions import Version, VersionedFolder
 
 
@@ -51,8 +51,7 @@ class MessageLog:
     def unseen(self, messages: DataFrame) -> DataFrame:
         """The messages whose key is not in the log, each once however many copies of it there are."""
         seen, once_each = self.near(messages), messages.distinct()
-        # Without the checkpoint Spark may move the join below the distinct, where a flood of copies would skew it.
-        return once_each if seen is None else checkpoint(once_each).join(seen, self.key, "left_anti")
+        return once_each if seen is None else once_each.join(seen, self.key, "left_anti")
 
     def add(self, draft: Version, messages: DataFrame) -> DataFrame:
         """Record messages as a part of ``draft`` and return them as stored."""
