@@ -28,6 +28,13 @@ def test_readers_see_only_published_versions_and_nothing_is_removed(spark, tmp_p
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tmp_path):
+    slow, fast = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
+    with pytest.raises(RuntimeError, match="another job"), slow.publish():
+        fast.replace(spark.range(1))
+    assert tuples(slow.read()) == [(0,)]
+
+
 def test_a_run_discards_only_its_own_outdated_rows(spark, tmp_path):
     VersionedFolder(spark, str(tmp_path)).replace(spark.range(1))
     this_run = VersionedFolder(spark, str(tmp_path))

@@ -35,14 +35,13 @@ class FeatureTable:
 
     def merge(self, applications: DataFrame) -> None:
         """Take in a batch of parsed applications. Batches may come in any order and more than once."""
-        stored = self._folder.latest()
-        if stored and stored.note["as_of"] != self._as_of.isoformat():
-            raise ValueError(f"{self._folder.location} holds features as of {stored.note['as_of']}, not {self._as_of}")
-        base, recent = self._parts(stored) if stored else (None, None)
         batch = with_current_features(applications, self._as_of).select("id", "line_no", "application_date", *FEATURES)
-        rows = latest_per_key(batch if recent is None else batch.union(recent), ["id"], _RECENCY)
-
         with self._folder.publish() as draft:
+            stored = self._folder.latest()
+            if stored and stored.note["as_of"] != self._as_of.isoformat():
+                raise ValueError(f"the stored features are as of {stored.note['as_of']}, not {self._as_of}")
+            base, recent = self._parts(stored) if stored else (None, None)
+            rows = latest_per_key(batch if recent is None else batch.union(recent), ["id"], _RECENCY)
             if base is not None:
                 recent = materialize(rows, draft.path(_RECENT))
                 rows = merge_latest(base, recent, "id", _RECENCY)

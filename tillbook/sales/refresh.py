@@ -29,9 +29,8 @@ class MonthlyReport:
 
     def merge(self, staged: DataFrame, products: DataFrame) -> None:
         """Add staged sales to their months. A message counts once, in however many batches it comes."""
-        stored = self.read()
-        unseen = self._merged.unseen(staged.where(~has_bad_quantity()))
         with self._folder.publish() as draft:
+            stored, unseen = self.read(), self._merged.unseen(staged.where(~has_bad_quantity()))
             added = monthly_totals(as_sales(self._merged.add(draft, unseen)), products)
             (
                 stored.unionByName(added.withColumn("added_transactions", F.col("total_transactions")))

@@ -6,13 +6,14 @@ behind. So each run writes a new numbered subfolder and then publishes it by cre
     report/v00000001/rows/...        report/v00000001/_published.json
     report/v00000002/rows/...        (no note: the run was stopped, and readers ignore the folder)
 
-What an earlier run wrote is never changed or deleted. One writer at a time may publish to a folder.
+What an earlier run wrote is never changed or deleted.
 """
 
 import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 from typing import Any
 
@@ -72,13 +73,16 @@ class VersionedFolder:
     def publish(self) -> Iterator[Version]:
         """Open a new version, which is published if the block ends without an error.
 
-        Its note starts as a copy of the latest one.
+        Its note starts as a copy of the latest one. If another job publishes in the meantime, this one fails and
+        can be run again, because publishing it would undo the other's change.
         """
         latest = self.latest()
         number = self._highest_number() + 1
-        draft = Version(number, self._folder(number), latest.note if latest else {})
+        draft = Version(number, self._folder(number), deepcopy(latest.note) if latest else {})
         self.files.make_folder(draft.folder)
         yield draft
+        if self.latest() != latest:
+            raise RuntimeError(f"another job published to {self.location} while this one was writing")
         self.files.create_text(draft.path(_NOTE), json.dumps(draft.note))
 
     def replace(self, rows: DataFrame) -> DataFrame:

@@ -37,12 +37,12 @@ class DimensionUpdater:
 
     def merge(self, updates: DataFrame) -> None:
         """Update and insert rows, and quarantine the updates that do not fit."""
-        spec, stored = self.dimension.spec, self._stored()
+        spec = self.dimension.spec
         valid, rejected = validate(updates, spec)
         winners = latest_per_key(valid.withColumnRenamed("update_id", "last_update_id"), [spec.key], RECENCY)
         changes = checkpoint(winners.select(*spec.columns, *RECENCY, F.lit(True).alias("is_new")))
-        merged = merge_latest(stored, changes, spec.key, RECENCY, is_new=F.expr("every(is_new IS TRUE)"))
         with self.dimension.change() as draft:
+            merged = merge_latest(self._stored(), changes, spec.key, RECENCY, is_new=F.expr("every(is_new IS TRUE)"))
             run_together(
                 self.dimension.spark,
                 lambda: merged.write.parquet(draft.path()),
