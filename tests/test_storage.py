@@ -1,6 +1,6 @@
 """Versioned outputs and the shared scratch folder."""
 
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -78,11 +78,16 @@ def test_a_long_message_log_keeps_all_rows_in_few_parts(spark, tmp_path):
     assert sorted(tuples(log.unseen(spark.range(-1, 10)))) == [(-1,), (9,)]
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
+def session_on(master, settings):
+    return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    assert shared_folder(session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///scratch/"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster)
+        shared_folder(session_on("yarn", {}))

@@ -257,6 +257,18 @@ def test_retention_drops_whole_months_and_rewrites_nothing(sales, when):
         maintenance.drop_months_before(sales, "2024-1")
 
 
+def test_only_the_run_that_wrote_a_retired_folder_deletes_it(spark, warehouse, sales):
+    later_run = Warehouse(spark, warehouse.location).sales
+    later_run.store(sales.read())
+    maintenance.drop_months_before(later_run, "2021-01")
+    from_the_earlier_run, _ = maintenance.retired_folders(later_run)
+
+    maintenance.discard_own_retired_folders(later_run)
+
+    assert maintenance.retired_folders(later_run) == [from_the_earlier_run]
+    assert later_run.read().count() == 10
+
+
 @either_side_of_publishing
 def test_extending_the_range_rewrites_only_the_default_partition(sales, when):
     monthly_files = {file for file in data_files(sales) if "extra" not in file.parent.name}

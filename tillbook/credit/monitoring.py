@@ -11,6 +11,7 @@ from tillbook.credit.features import comparable_values, with_labels
 from tillbook.functions.credit import NO_CLAIMS, NO_QUALIFYING_CLAIM
 from tillbook.functions.months import month_start
 from tillbook.operators.distribution import frequency_table, ranked, value_at
+from tillbook.sources.scratch import checkpoint
 
 _BANDS = (NO_CLAIMS, NO_QUALIFYING_CLAIM, *range(10))
 # Both keep the logarithm of an empty band finite.
@@ -22,7 +23,7 @@ def population_stability(scoring_rows: DataFrame) -> DataFrame:
     """Each feature's population stability index per application month, against the earliest month."""
     month = "application_month"
     rows = scoring_rows.withColumn(month, month_start(F.to_date("application_date")))
-    frequencies = frequency_table(rows, comparable_values(), by=[month])
+    frequencies = checkpoint(frequency_table(rows, comparable_values(), by=[month]))
     baseline = frequencies.where(F.col(month) == frequencies.agg(F.min(month)).scalar())
 
     def share(band: int) -> Column:
@@ -41,7 +42,7 @@ def population_stability(scoring_rows: DataFrame) -> DataFrame:
 def information_value(scoring_rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The weight of evidence of each band and the information value of each feature, over the labelled rows."""
     labelled = with_labels(scoring_rows, outcomes).where(F.isnotnull("defaulted"))
-    frequencies = frequency_table(labelled, comparable_values(), by=["defaulted"])
+    frequencies = checkpoint(frequency_table(labelled, comparable_values(), by=["defaulted"]))
     feature = Window.partitionBy("feature_name")
 
     def share(rows: str) -> Column:

@@ -1,6 +1,6 @@
 """The whole profiling job."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,15 +14,19 @@ from tillbook.sources.versions import VersionedFolder
 
 
 def run_profile_job(raw: DataFrame, report_dir: str) -> DataFrame:
-    """Publish all :func:`profile_tables` of raw applications as one report, and return its one-row ``summary``."""
-    spark, tables = raw.sparkSession, profile_tables(raw)
+    """Publish all profile tables of raw applications as one report, and return its one-row ``summary``."""
+    spark, tables = raw.sparkSession, _report_tables(raw)
     with VersionedFolder(spark, report_dir).publish() as report:
-        stored = run_together(spark, *(partial(materialize, rows, report.path(name)) for name, rows in tables.items()))
+
+        def store(name: str) -> DataFrame:
+            return materialize(tables[name](), report.path(name))
+
+        stored = run_together(spark, *(partial(store, name) for name in tables))
     return dict(zip(tables, stored))["summary"]
 
 
-def profile_tables(raw: DataFrame) -> Mapping[str, DataFrame]:
-    """Every table of the report, by name.
+def _report_tables(raw: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Compute what the report's tables share, and return the function that finishes each.
 
     The cells are decoded twice in all: into a typed table, of which each profile reads only its own columns, and
     without a schema for the census of keys.
@@ -33,22 +37,21 @@ def profile_tables(raw: DataFrame) -> Mapping[str, DataFrame]:
     )
     application_bins = profile.TIME_BINS | profile.CLAIM_COUNT_BINS
     claim_bins = profile.AMOUNT_BINS | profile.YEAR_BINS
-    summary, time_statistics, application_values, claim_values = run_together(
+    summary, application_values, claim_values = run_together(
         spark,
         lambda: checkpoint(profile.summary(applications)),
-        lambda: profile.describe_times(applications),
-        lambda: profile.application_frequencies(applications, list(application_bins)),
-        lambda: profile.claim_frequencies(flatten(applications), [*claim_bins, *profile.DATE_FIELDS]),
+        lambda: checkpoint(profile.application_frequencies(applications, list(application_bins))),
+        lambda: checkpoint(profile.claim_frequencies(flatten(applications), [*claim_bins, *profile.DATE_FIELDS])),
     )
     return {
-        "summary": summary,
-        "column_completeness": profile.completeness(applications),
-        "time_statistics": time_statistics,
-        "claim_count_statistics": profile.describe_claim_counts(application_values),
-        "claim_statistics": profile.describe_claims(claim_values),
-        "application_histograms": histogram(application_values, application_bins),
-        "claim_histograms": histogram(claim_values, claim_bins),
-        "claim_key_types": key_types,
-        "claim_value_types": census.value_types(key_types),
-        "claim_key_fill_counts": census.fill_counts(key_types, summary.select("total_claims").scalar()),
+        "summary": lambda: summary,
+        "column_completeness": lambda: profile.completeness(applications),
+        "time_statistics": lambda: profile.describe_times(applications),
+        "claim_count_statistics": lambda: profile.describe_claim_counts(application_values),
+        "claim_statistics": lambda: profile.describe_claims(claim_values),
+        "application_histograms": lambda: histogram(application_values, application_bins),
+        "claim_histograms": lambda: histogram(claim_values, claim_bins),
+        "claim_key_types": lambda: key_types,
+        "claim_value_types": lambda: census.value_types(key_types),
+        "claim_key_fill_counts": lambda: census.fill_counts(key_types, summary.select("total_claims").scalar()),
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.credit.features import FEATURES, RECENT_CLAIMS, with_labels
 from tillbook.functions.credit import NO_CLAIMS, NO_QUALIFYING_CLAIM
 from tillbook.operators.distribution import frequency_table
-from tillbook.operators.ordering import SLICE, with_running_total
+from tillbook.operators.ordering import cut_into_slices, with_running_total
 from tillbook.sources.scratch import checkpoint
 from tillbook.sources.versions import VersionedFolder
 
@@ -64,10 +64,11 @@ def score(rows: DataFrame, model_path: str) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of the risk and, as a yardstick, of the recent-claim count alone."""
     frequencies = frequency_table(scored, {name: F.col(name) for name in ("risk", RECENT_CLAIMS)}, by=["defaulted"])
-    per_score = frequencies.groupBy("series", SLICE, "value").agg(
+    per_score = frequencies.groupBy("series", "value").agg(
         F.expr("sum(weight * (1 - defaulted))").alias("repaid"), F.expr("sum(weight * defaulted)").alias("defaults")
     )
-    ordered = with_running_total(per_score, "repaid_so_far", "repaid", ["value"], within=["series"])
+    sliced = cut_into_slices(per_score, ["series", "value"])
+    ordered = with_running_total(sliced, "repaid_so_far", "repaid", ["value"], within=["series"])
     rightly_ordered_pairs = F.expr("sum(defaults * (repaid_so_far - repaid / 2))")
     return ordered.groupBy(F.col("series").alias("score")).agg(
         F.sum("repaid").alias("repaid_rows"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ordering import cut_into_slices, with_running_total
 from tillbook.operators.reshape import records
+from tillbook.sources.scratch import checkpoint
 
 # The quartile columns, each with its number of quarters.
 QUARTILES = {"q25": 1, "q50": 2, "q75": 3}
@@ -22,8 +23,7 @@ def frequency_table(
     """How often each non-null value occurs in each named series, counted apart for the groups ``by``."""
     values = records({"series": name, "value": value.cast(value_type)} for name, value in series.items())
     filled = rows.select(*by, F.inline(values)).where(F.isnotnull("value"))
-    counts = filled.groupBy("series", "value", *by).agg(F.count("*").alias("weight"))
-    return cut_into_slices(counts, ["series", "value"])
+    return filled.groupBy("series", "value", *by).agg(F.count("*").alias("weight"))
 
 
 def ranked(frequencies: DataFrame) -> DataFrame:
@@ -31,9 +31,10 @@ def ranked(frequencies: DataFrame) -> DataFrame:
 
     This sorts across the cluster. ``percentile`` would gather all distinct values of a series in one task's memory.
     """
+    sliced = cut_into_slices(frequencies, ["series", "value"])
     mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")
-    one_row_per_series = frequencies.groupBy("series").agg(F.sum("weight").alias("size"), mean.alias("mean"))
-    running = with_running_total(frequencies, "reached", "weight", ["value"], within=["series"])
+    one_row_per_series = sliced.groupBy("series").agg(F.sum("weight").alias("size"), mean.alias("mean"))
+    running = with_running_total(sliced, "reached", "weight", ["value"], within=["series"])
     return running.join(F.broadcast(one_row_per_series), "series")
 
 
@@ -81,7 +82,7 @@ def histogram(frequencies: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     The bins span the series' extremes, widened by 0.5 each way if these are equal. A bin holds ``lo <= value < hi``,
     and the last one also the maximum. Both broadcasts are bounded by the number of bins.
     """
-    frequencies = frequencies.where(F.col("series").isin(list(bins)))
+    frequencies = checkpoint(frequencies.where(F.col("series").isin(list(bins))))
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     spans = frequencies.groupBy("series").agg(
         (F.min("value") - margin).alias("start"),

@@ -157,6 +157,7 @@ def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before = checkpoint(file_counts("files_before"))
     maintenance.compact(sales)
+    maintenance.discard_own_retired_folders(sales)
     return (
         sales.read()
         .groupBy(PARTITION)
@@ -198,6 +199,7 @@ def _rows_before_and_after(spark: SparkSession, data_dir: str, operation: Callab
         stored_copy(fact, data_dir)
         before = checkpoint(row_counts("rows_before"))
         operation(fact)
+        maintenance.discard_own_retired_folders(fact)
         compared = before.join(row_counts("rows_after"), PARTITION, "full").fillna(0)
         return compared.select(F.lit(fact.spec.name).alias("table_name"), "*")
 

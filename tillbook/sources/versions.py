@@ -103,9 +103,12 @@ class VersionedFolder:
 
         Removes the rows of the version ``keep`` steps back, if this object wrote it.
         """
-        outdated = self._folder(self.current().number - max(keep, 1))
-        if self.files.made(outdated):
-            self.files.remove_from_own_folder(outdated, ROWS)
+        self.discard_own(self.current().number - max(keep, 1), ROWS)
+
+    def discard_own(self, number: int, entry: str) -> None:
+        """Remove an entry of version ``number`` if this object wrote that version. Any other stays."""
+        if self.files.made(self._folder(number)):
+            self.files.remove_from_own_folder(self._folder(number), entry)
 
     def _folder(self, number: int) -> str:
         return f"{self.location}/v{number:08d}"

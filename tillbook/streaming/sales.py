@@ -13,7 +13,7 @@ from tillbook.sources.message_log import MessageLog
 from tillbook.sources.versions import Version, VersionedFolder
 from tillbook.streaming.sinks import for_each_batch, publish_aggregate, publish_batches
 from tillbook.warehouse.dimensions import DimensionUpdater
-from tillbook.warehouse.maintenance import compact
+from tillbook.warehouse.maintenance import compact, discard_own_retired_folders
 from tillbook.warehouse.staging import SalesIntake
 
 
@@ -29,6 +29,8 @@ def ingest_sales(
     def append(batch: DataFrame, batch_id: int) -> None:
         intake.append(batch)
         if (batch_id + 1) % compact_after == 0:
+            # What the previous compaction retired has had time to lose its last reader.
+            discard_own_retired_folders(intake.sales)
             compact(intake.sales)
 
     return for_each_batch(staged, checkpoint_dir, append, every)

@@ -101,12 +101,22 @@ def retired_folders(fact: Fact) -> list[str]:
     They are safe to delete once no query that began before their retirement is still running. That is left to
     whoever operates the storage.
     """
+    return [fact.folder.path(number, entry) for number, entry in _retired_entries(fact)]
+
+
+def discard_own_retired_folders(fact: Fact) -> None:
+    """Delete those of the :func:`retired_folders` that were written through this very ``fact`` object."""
+    for number, entry in _retired_entries(fact):
+        fact.folder.discard_own(number, entry)
+
+
+def _retired_entries(fact: Fact) -> list[tuple[int, str]]:
     folder, current = fact.folder, fact.folder.current()
     in_use = set(fact.partition_folders())
     written = (
-        f"{folder.path(number)}/{name}"
+        (number, f"{ROWS}/{name}")
         for number in range(1, current.number)
         for name in folder.files.names_in(folder.path(number))
         if name.startswith(f"{PARTITION}=")
     )
-    return [path for path in written if path not in in_use]
+    return [entry for entry in written if folder.path(*entry) not in in_use]
