@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
+        context.setCheckpointDir(configured or _folder_of_this_run(spark, f"file://{tempfile.gettempdir()}"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -26,6 +28,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_folder_of_this_run(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path inside the shared folder that is removed when the block ends, for bulky passing results."""
+    folder = scratch_folder(spark, label)
+    files = Files(spark, folder)
+    files.make_folder(folder)
+    try:
+        yield f"{folder}/{label}"
+    finally:
+        files.remove_from_own_folder(folder, label)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Best for narrow rows that are then read whole."""
     shared_folder(rows.sparkSession)
