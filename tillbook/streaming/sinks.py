@@ -37,7 +37,11 @@ def publish_aggregate(aggregate: DataFrame, output_dir: str, every: str | None =
 
 
 def publish_batches(
-    stream: DataFrame, folder: VersionedFolder, write: Callable[[DataFrame, Version], object], every: str | None = None
+    stream: DataFrame,
+    folder: VersionedFolder,
+    write: Callable[[DataFrame, Version], object],
+    every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Publish what ``write`` makes of each batch as one version, skipping a batch that is already published."""
 
@@ -51,4 +55,4 @@ def publish_batches(
             write(batch, draft)
             draft.note["batch_id"] = batch_id
 
-    return for_each_batch(stream, f"{folder.location}/checkpoint", publish_once, every)
+    return for_each_batch(stream, f"{folder.location}/checkpoint", publish_once, every, output_mode)
