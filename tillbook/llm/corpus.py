@@ -39,12 +39,26 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """A ``semi`` or ``anti`` join on a table of one integer column, which is broadcast up to ``BROADCAST_KEYS``."""
-    keys = materialize(keys.toDF("_listed_key"))
+    """A ``semi`` or ``anti`` join on one stored integer column, which is broadcast up to ``BROADCAST_KEYS``."""
+    keys = keys.toDF("_listed_key")
     listed = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.hint("shuffle_hash")
     return rows.join(listed, key == keys["_listed_key"], how)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``ids``."""
-    return filter_by_keys(docs, F.col("doc_id"), ids.select("doc_id"), "anti")
+    return filter_by_keys(docs, F.col("doc_id"), materialize(ids.select("doc_id")), "anti")
+
+
+def sample_by_id(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
+    """The rows of at most ``size`` ids, chosen by hash so that every run picks the same. Only ids are shuffled."""
+    chosen = rows.select(key).orderBy(F.xxhash64(key)).limit(size)
+    return rows.join(F.broadcast(chosen), key, "semi")
+
+
+def with_new_text(docs: DataFrame, new_text: Column) -> DataFrame:
+    """Replace ``text`` wherever ``new_text`` is not null, and there bring any ``n_chars`` column up to date."""
+    changes = {"text": F.coalesce(new_text, "text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.coalesce(F.length(new_text).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return docs.withColumns(changes)

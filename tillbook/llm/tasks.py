@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import cache
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bytes_of, slices
 from tillbook.operators.joins import lookup_join
+from tillbook.session import changed_settings
 from tillbook.sources.files import Files
 from tillbook.sources.scratch import materialize, scratch_folder
 
@@ -36,6 +38,11 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(files.absolute(path))
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a chain of steps that each store their result: a step's shuffle files are removed as soon as it ends."""
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def map_text_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -82,4 +89,6 @@ def meet_in_blocks(
     residents = lookup_join(residents, lanes, "block", "left" if unvisited else "inner")
     residents = residents.withColumn("lane", F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)))
     visitors = lookup_join(visitors, lanes, "block").withColumn("lane", F.pmod(F.xxhash64(visitor_id), "lanes"))
-    return residents.groupBy("block", "lane").cogroup(visitors.groupBy("block", "lane")).applyInArrow(meet, schema)
+    # Both sides may stem from one table. Naming the columns anew keeps Spark from taking that for a self-join.
+    left, right = (side.toDF(*side.columns).groupBy("block", "lane") for side in (residents, visitors))
+    return left.cogroup(right).applyInArrow(meet, schema)
