@@ -4,31 +4,128 @@ A data folder holds ``documents.parquet`` (``doc_id``, ``text`` and any other co
 (``doc_id``, ``toxic``) and ``embeddings.parquet`` (``vec_id``, ``embedding``).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.llm.corpus import ids_and_texts, on_all_cores
+from tillbook.llm.exact_dedup import StreamingDeduplicator
+from tillbook.llm.jaccard import near_duplicate_groups
+from tillbook.llm.license_templates import FAMILY_NAMES
+from tillbook.llm.licenses import find_licenses
+from tillbook.llm.neighbours import nearest_neighbours
 from tillbook.llm.packing import packing_manifest
+from tillbook.llm.pseudonymize import pseudonymize
+from tillbook.llm.secret_scan import RANDOM, RULES, SecretScanner
+from tillbook.llm.segmentation import sample_segmentations
 from tillbook.llm.token_store import TokenStore
 from tillbook.llm.tokens import tokenizer_file
+from tillbook.llm.toxicity import THRESHOLD, train_toxicity_model
 from tillbook.sources.scratch import scratch_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
 
+SURROGATE_KEY_SETTING = "spark.tillbook.surrogates.secret"
+# Without the setting, results can be reproduced by anyone, who can then also test guesses at the originals.
+_PUBLIC_SURROGATE_KEY = "tillbook"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def is_held_out() -> Column:
+    """True for the fifth of all ids whose labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials: how many each rule finds, a digest of those finds, and all spans."""
+    docs = ids_and_texts(read(spark, data_dir, "documents"))
+
+    def number_of(kind: str) -> Column:
+        return F.array_size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return SecretScanner.for_corpus(docs).find(on_all_cores(docs)).select(
+        "doc_id",
+        *map(number_of, RULES),
+        F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        number_of(RANDOM),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses: where it names one of the four common families, and all labels with the best score."""
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    found = find_licenses(read(spark, data_dir, "documents"))
+    return found.withColumn("named", F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))).select(
+        "doc_id",
+        "n_words",
+        F.array_size("named").cast("bigint").alias("n_base"),
+        F.array_min("named.first_word").alias("first_word"),
+        F.array_max("named.first_word").alias("last_word"),
+        labels("named").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     docs = read(spark, data_dir, "documents")
     return packing_manifest(docs, tokenizer_file(BYTE_BPE), SEQUENCE_TOKENS, SEQUENCE_END_ID)
 
 
+def tree_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours, among all vectors, of each vector whose id is divisible by 50."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.85 on four-word shingles."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def orc_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from a newly written store of token ids."""
     store = TokenStore(spark, scratch_folder(spark, "tokens"))
     store.write(read(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE), end_id=0)
     return store.manifest()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out labels."""
+    docs = ids_and_texts(read(spark, data_dir, "documents"))
+    model = train_toxicity_model(docs, read(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts and the member that stays, after all files have streamed in."""
+    deduplicator = StreamingDeduplicator(spark, scratch_folder(spark, "dedup"))
+    deduplicator.start(f"{data_dir}/documents.parquet").awaitTermination()
+    return deduplicator.groups().withColumnRenamed("digest", "text_sha256")
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, keyed by ``spark.tillbook.surrogates.secret``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _PUBLIC_SURROGATE_KEY).encode()
+    rewritten = pseudonymize(read(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return rewritten.select("doc_id", "text", F.array_size("entities").cast("bigint").alias("n_entities"), "entities")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct random SentencePiece encodings of each text, with their scores, each checked by decoding it."""
+    return sample_segmentations(read(spark, data_dir, "documents"), tokenizer_file(SENTENCEPIECE_MODEL))
