@@ -2,7 +2,9 @@
 
 import random
 
-from tests.support import frame
+import pyarrow.parquet as pq
+
+from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -40,3 +42,17 @@ def invented_words(count, seed=0):
 def prose(draw, length, words=tuple(invented_words(3000))):
     """``length`` random words."""
     return " ".join(draw.choices(words, k=length))
+
+
+def write_corpus(folder, texts, files=2, toxic=None):
+    """A data folder whose documents have ``texts``, and whose labels map ids to ``toxic``."""
+    rows = [(number, text, "xx", "test", len(text or "")) for number, text in enumerate(texts)]
+    tables = {
+        "documents": (rows, f"{DOCUMENTS}, lang string, source string, n_chars bigint"),
+        "labels": (list((toxic or {}).items()), "doc_id bigint, toxic int"),
+    }
+    for name, (content, schema) in tables.items():
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in range(files):
+            pq.write_table(arrow_table(content[part::files], schema), folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)

@@ -31,6 +31,14 @@ SURROGATE_KEY_SETTING = "spark.tillbook.surrogates.secret"
 # Without the setting, results can be reproduced by anyone, who can then also test guesses at the originals.
 _PUBLIC_SURROGATE_KEY = "tillbook"
 
+# What :func:`exact_duplicates` returns, in DuckDB SQL.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table."""
