@@ -18,7 +18,9 @@ from tillbook.llm.arrays import offsets_of
 TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 
 _START = "^"
-_ALPHABET = _START + string.ascii_letters + string.digits + "+/_-"
+_CLASSES = (_START, string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+_CLASS_SHARE = 0.3
+_ALPHABET = "".join(_CLASSES)
 _SYMBOL = np.array([max(_ALPHABET.find(chr(byte)), 0) for byte in range(256)], np.uint8)
 
 
@@ -48,7 +50,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     counts = np.zeros((2, *[len(_ALPHABET)] * 3))
     symbols = _symbols("".join(counted["triple"].to_pylist())).reshape(-1, 3)
     counts[(counted["is_random"].to_numpy().astype(int), *symbols.T)] = counted["count"].to_numpy()
-    log_ratios = np.log(_smoothed(counts[1]) / _smoothed(counts[0])).astype(np.float32)
+    log_ratios = np.log(_probabilities(counts[1]) / _probabilities(counts[0])).astype(np.float32)
     log_ratios[:, :, _ALPHABET.index(_START)] = 0
     return RandomnessModel(log_ratios)
 
@@ -57,8 +59,17 @@ def _symbols(text: str) -> np.ndarray:
     return _SYMBOL[np.frombuffer(text.encode("ascii"), np.uint8)]
 
 
+def _probabilities(counts: np.ndarray) -> np.ndarray:
+    """The chain of characters mixed with that of their classes, so that a word of another language is no secret."""
+    class_of = np.repeat(np.arange(len(_CLASSES)), [len(members) for members in _CLASSES])
+    triples, class_counts = np.ix_(class_of, class_of, class_of), np.zeros([len(_CLASSES)] * 3)
+    np.add.at(class_counts, triples, counts)
+    by_class = _smoothed(class_counts)[triples] / np.bincount(class_of)[class_of]
+    return (1 - _CLASS_SHARE) * _smoothed(counts) + _CLASS_SHARE * by_class
+
+
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """Probabilities of the last symbol given the others, interpolated with shorter contexts after Witten and Bell."""
-    shorter = _smoothed(counts.sum(axis=0)) if counts.ndim > 1 else 1 / len(_ALPHABET)
+    shorter = _smoothed(counts.sum(axis=0)) if counts.ndim > 1 else 1 / len(counts)
     variety = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1)
     return (counts + variety * shorter) / (counts.sum(axis=-1, keepdims=True) + variety)
