@@ -62,7 +62,11 @@ def test_names_keep_gender_script_case_and_coreference():
     assert him.isupper() and him.title() in GIVEN_NAMES["LATIN", MALE]
     assert family == same_family.title() == title_only != "Quillfeather"
     assert replaced("Ms. Zyxa Quillfeather")[0].endswith("na")
-    assert len(set(replaced("+1 (202) 555-0143 or 202-555-0143 or +12025550143"))) == 1
+
+
+def test_one_number_in_three_spellings_gets_the_same_digits():
+    first, second, third = replaced("+1 (202) 555-0143 or 202-555-0143 or +12025550143")
+    assert re.sub(r"\D", "", first) == second.replace("-", "") == third
 
 
 def test_rewriting_odd_rows(spark):

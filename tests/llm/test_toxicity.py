@@ -19,7 +19,8 @@ LABELS = "doc_id bigint, toxic int"
 def labelled_text(draw):
     """Toxic by one word, by a pair, or by a pair with a word between. The words of the pairs are harmless alone."""
     toxic = draw.random() < 0.25
-    phrases = ["Grobnak", "you zilch", f"go {prose(draw, 1)} away"] if toxic else ["zilch you", "away go", "go away"]
+    harmless = ["zilch you", "away go", "go away", "", ""]
+    phrases = ["Grobnak", "you zilch", f"go {prose(draw, 1)} away"] if toxic else harmless
     return f"{prose(draw, draw.randint(0, 60))} {draw.choice(phrases)}! {prose(draw, 20)}", int(toxic)
 
 

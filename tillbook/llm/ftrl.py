@@ -22,26 +22,27 @@ from tillbook.llm.tasks import ship_package
 class Ftrl:
     """``alpha`` and ``beta`` set the learning rates. ``l1`` and ``l2`` weigh against one pass's summed log loss."""
 
-    alpha: float = 0.3
+    alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 1.0
-    l2: float = 0.0
+    l1: float = 2.0
+    l2: float = 1.0
     shards: int = 4
     rounds: int = 5
     passes_per_round: int = 3
 
-    def fit(self, examples: DataFrame, values: np.ndarray) -> np.ndarray:
+    def fit(self, examples: DataFrame, values: np.ndarray, positive_weight: float = 1.0) -> np.ndarray:
         """Weights from rows of a unique ``example_id``, a ``label`` of 0 or 1, and distinct ``coordinates``.
 
         Where coordinate j is listed, it has the value ``values[j]``. Coordinate 0 is the intercept, which every
-        example lists and no penalty touches. A shard must fit in a task's memory.
+        example lists and no penalty touches. An example of label 1 counts ``positive_weight`` times. A shard must
+        fit in a task's memory.
         """
         spark = examples.sparkSession
         ship_package(spark)
         shards = examples.groupBy(F.pmod(F.xxhash64("example_id"), F.lit(self.shards)).alias("shard"))
         z, n = np.zeros((2, len(values)))
         for round_number in range(self.rounds):
-            state = spark.sparkContext.broadcast((z, n, values))
+            state = spark.sparkContext.broadcast((z, n, values, np.array([1.0, positive_weight])))
             train = partial(self._train_shard, state, round_number * self.passes_per_round)
             states = shards.applyInArrow(lambda shard: train(shard), "coordinate bigint, z double, n double")
             mean = states.groupBy("coordinate").agg(F.avg("z").alias("z"), F.avg("n").alias("n"))
@@ -59,7 +60,7 @@ class Ftrl:
         return -pull / ((self.beta + np.sqrt(n)) / self.alpha + self.l2 * share)
 
     def _train_shard(self, state: Broadcast, passes_done: int, shard: pa.Table) -> pa.Table:
-        z, n, values = (array.copy() for array in state.value)
+        z, n, values, importance = (array.copy() for array in state.value)
         shard = shard.sort_by("example_id")
         coordinates, offsets = values_of(shard["coordinates"])
         labels = shard["label"].to_numpy()
@@ -68,7 +69,7 @@ class Ftrl:
                 own = coordinates[offsets[row] : offsets[row + 1]]
                 x, squares = values[own], n[own]
                 weights = self.weights(z[own], squares, number + step / len(shard))
-                gradient = (sigmoid(weights @ x) - labels[row]) * x
+                gradient = importance[labels[row]] * (sigmoid(weights @ x) - labels[row]) * x
                 n[own] = grown = squares + gradient**2
                 z[own] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
         return pa.table({"coordinate": np.arange(len(z)), "z": z, "n": n})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import distinct_within, find, list_array, mix, offsets_of, ranges, runs, values_of
 from tillbook.llm.tasks import map_text_slices
-from tillbook.llm.words import gram_hashes, word_hashes
+from tillbook.llm.words import gram_hashes, split_words
 from tillbook.sources.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -37,10 +37,10 @@ _SETS = "doc_id bigint, size bigint, n_shared bigint, shared array<bigint>, anch
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingles of each text, with A-Z lower-cased. Fewer words than a shingle make one shingle."""
-    words, offsets = word_hashes(pc.ascii_lower(texts), WHITE_SPACE)
-    lengths = np.diff(offsets)
+    words = split_words(pc.ascii_lower(texts), WHITE_SPACE)
+    lengths = np.diff(words.offsets)
     counts = np.maximum(lengths - shingle_words + 1, np.minimum(lengths, 1))
-    grams = gram_hashes(words, offsets, range(shingle_words))[ranges(offsets[:-1], counts)]
+    grams = gram_hashes(words.hashes(), words.offsets, range(shingle_words))[ranges(words.offsets[:-1], counts)]
     return distinct_within((mix(grams) >> np.uint64(64 - _HASH_BITS)).view(np.int64), offsets_of(counts))
 
 

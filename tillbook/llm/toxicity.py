@@ -19,24 +19,29 @@ from tillbook.llm.arrays import distinct_within, find, list_array, mix
 from tillbook.llm.corpus import ids_and_texts, on_all_cores, whole_text
 from tillbook.llm.ftrl import Ftrl, sigmoid
 from tillbook.llm.tasks import map_text_slices, releasing_shuffles, text_function
-from tillbook.llm.words import gram_hashes, word_hashes
+from tillbook.llm.words import gram_hashes, split_words
 from tillbook.operators.reshape import union_all
 from tillbook.sources.scratch import materialize, short_lived_folder
 from tillbook.sources.versions import VersionedFolder
 
 # The places of a feature's words after its first: single words, pairs, and pairs that skip a word.
 GRAMS = ((0,), (0, 1), (0, 2))
+# Each word also counts by its stem, so that what is learned about it carries over to its other forms.
+STEM_BYTES = 6
 THRESHOLD = 0.5
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
 _FILTER_SIZE = 2**22
+# Every feature is taken to have this many more documents of the usual mix, so that a few cannot make it telling.
+_SMOOTHING_DOCUMENTS = 20
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of each text's lower-cased ``GRAMS``, repeats included, and the texts' offsets in them."""
-    words, offsets = word_hashes(pc.utf8_lower(texts), _SEPARATORS)
-    grams = np.column_stack([mix(gram_hashes(words, offsets, steps)).astype(np.int32) for steps in GRAMS])
-    return grams.ravel(), offsets * len(GRAMS)
+    """The 32-bit hashes of each text's lower-cased grams and stems, repeats included, and the texts' offsets."""
+    words = split_words(pc.utf8_lower(texts), _SEPARATORS)
+    hashes = words.hashes()
+    kinds = [*(mix(gram_hashes(hashes, words.offsets, steps)) for steps in GRAMS), words.stem_hashes(STEM_BYTES)]
+    return np.column_stack([kind.astype(np.int32) for kind in kinds]).ravel(), words.offsets * len(kinds)
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,7 @@ class ToxicityModel:
         return pa.array(sigmoid(self.intercept + np.bincount(owner, self.weights[places], minlength=len(texts))))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``score``, the probability that the whole text is toxic. A null text scores as empty."""
+        """Add or replace ``score``, from 0 for a clean text to 1 for a toxic one. A null text scores as empty."""
         return on_all_cores(docs).withColumn("score", self._score(docs.sparkSession))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -108,8 +113,8 @@ def train_toxicity_model(
     """Learn from the texts of ``docs`` that ``labels`` marks with ``toxic`` 0 or 1.
 
     At most ``max_per_label`` documents of each label are used, chosen by a hash of their id. Equal texts count once,
-    as toxic if any of their labels says so. Null labels and ids are ignored, and without any labelled text every
-    score is just under a half, so that nothing is rejected.
+    as toxic if any of their labels says so. Both labels weigh the same in all, however rare one is. Null labels and
+    ids are ignored, and without any labelled text every score is just under a half, so that nothing is rejected.
 
     A feature gets a coordinate if ``min_documents`` have it and it is among the ``max_features`` that are most
     unevenly spread over the labels. Its value is its log-count ratio (Wang and Manning, 2012), which lets a rare
@@ -119,7 +124,8 @@ def train_toxicity_model(
     with short_lived_folder(spark, "training") as work, releasing_shuffles(spark):
         sample = materialize(_labelled_sample(docs, labels, max_per_label), f"{work}/sample")
         toxic, clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-        features, values = _admit_features(sample, toxic, clean, max_features, min_documents)
+        prior = (toxic + 1) / (toxic + clean + 2)
+        features, values = _admit_features(sample, prior, max_features, min_documents)
 
         def as_examples(batch: pa.RecordBatch) -> pa.RecordBatch:
             places, offsets = features.found_in(batch["text"])
@@ -128,7 +134,7 @@ def train_toxicity_model(
 
         examples = map_text_slices(sample, as_examples, "example_id bigint, label int, coordinates array<bigint>")
         values = np.append(1.0, values)
-        weights = values * learner.fit(materialize(examples, f"{work}/examples"), values)
+        weights = values * learner.fit(materialize(examples, f"{work}/examples"), values, (1 - prior) / prior)
     used = np.flatnonzero(weights[1:])
     intercept = float(weights[0]) if toxic + clean else -1e-9
     return ToxicityModel(FeatureSet(features.hashes[used]), weights[1:][used], intercept)
@@ -144,9 +150,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_per_label: int) ->
 
 
 def _admit_features(
-    sample: DataFrame, toxic: int, clean: int, max_features: int, min_documents: int
+    sample: DataFrame, prior: float, max_features: int, min_documents: int
 ) -> tuple[FeatureSet, np.ndarray]:
-    """The features that get a coordinate, and their values."""
+    """The features that get a coordinate, and their values. ``prior`` is the share of toxic documents."""
 
     def distinct_features(batch: pa.RecordBatch) -> pa.RecordBatch:
         features = list_array(*distinct_within(*hashed_features(batch["text"])))
@@ -156,9 +162,8 @@ def _admit_features(
     counts = listed.select("label", F.explode("features").alias("feature")).groupBy("feature")
     counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
 
-    # The log odds of the label among a feature's documents against those among all, drawn towards 0 by one document.
-    prior = (toxic + 1) / (toxic + clean + 2)
-    odds = (F.col("toxic") + prior) / (F.col("documents") - F.col("toxic") + 1 - prior)
+    share = (F.col("toxic") + _SMOOTHING_DOCUMENTS * prior) / (F.col("documents") + _SMOOTHING_DOCUMENTS)
+    odds = share / (1 - share)
     valued = counts.where(F.col("documents") >= min_documents).withColumn("value", F.log(odds * (1 - prior) / prior))
     chi_square = F.pow(F.col("toxic") - prior * F.col("documents"), 2) / F.col("documents")
     best = valued.orderBy(chi_square.desc(), "feature").limit(max_features).toArrow().sort_by("feature")

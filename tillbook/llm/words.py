@@ -1,6 +1,7 @@
 """Words and word n-grams of many texts at once, as 64-bit hashes."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,24 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def word_hashes(texts: pa.Array, separators: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every maximal run without the ASCII ``separators``, and each text's offset in the hashes."""
+class Words(NamedTuple):
+    """Where words lie in the bytes ``data``, and each text's offset among the words."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        return _span_hashes(self.data, self.starts, self.lengths)
+
+    def stem_hashes(self, stem_bytes: int) -> np.ndarray:
+        """Hashes that are equal for words that begin alike."""
+        return _span_hashes(self.data, self.starts, np.minimum(self.lengths, stem_bytes))
+
+
+def split_words(texts: pa.Array, separators: str) -> Words:
+    """The maximal runs without any of the ASCII ``separators``."""
     data, offsets = bytes_of(texts)
     word_bytes = bytes(chr(byte) not in separators for byte in range(256))
     inside = np.frombuffer(data.tobytes().translate(word_bytes) + b"\0", bool)
@@ -20,10 +37,21 @@ def word_hashes(texts: pa.Array, separators: str) -> tuple[np.ndarray, np.ndarra
     continues = inside & follows_word
     continues[offsets] = False
     starts, ends = np.flatnonzero(inside & ~continues), np.flatnonzero(follows_word & ~continues)
-    return span_hashes(data, starts, ends - starts), np.searchsorted(starts, offsets)
+    return Words(data, starts, ends - starts, np.searchsorted(starts, offsets))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def gram_hashes(words: np.ndarray, offsets: np.ndarray, steps: Sequence[int]) -> np.ndarray:
+    """For each word, the hash of the words that lie ``steps`` after it. Places beyond a text's end count as blank."""
+    words_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
+    padded = np.append(words, np.zeros(max(steps), np.uint64))
+    hashes = np.zeros(len(words), np.uint64)
+    for step in steps:
+        hashes += (padded[step : step + len(words)] + np.uint64(step)) * (step < words_left)
+        hashes *= _MULTIPLIER
+    return hashes
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The hash of each non-empty span of bytes, which is read eight bytes at a time."""
     eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
 
@@ -38,14 +66,3 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     further = hash_eights(starts[span] + skipped, lengths[span] - skipped)
     hashes[longer] += np.add.reduceat(further, offsets_of(counts)[:-1])
     return hashes
-
-
-def gram_hashes(words: np.ndarray, offsets: np.ndarray, steps: Sequence[int]) -> np.ndarray:
-    """For each word, the hash of the words that lie ``steps`` after it. Places beyond a text's end count as blank."""
-    words_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
-    padded = np.append(words, np.zeros(max(steps), np.uint64))
-    hashes = np.zeros(len(words), np.uint64)
-    for step in steps:
-        hashes += (padded[step : step + len(words)] + np.uint64(step)) * (step < words_left)
-        hashes *= _MULTIPLIER
-    return hashes
