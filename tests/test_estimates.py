@@ -11,7 +11,6 @@ from tests.support import bag, frame, run_sql, tuples
 from tillbook.credit import risk, segments
 from tillbook.credit.features import FEATURES, scoring_rows
 from tillbook.functions.claims import CLAIM_FIELDS
-from tillbook.operators import kmeans
 from tillbook.plans import features, profile, sales, sql
 from tillbook.plans.inputs import parsed_applications
 from tillbook.sales import forecast, sketches
@@ -183,9 +182,7 @@ def least_cost_found(points, restarts=150):
     return min(costs)
 
 
-@pytest.mark.parametrize("most_points", [10**5, 300], ids=["exact", "grid"])
-def test_segments_are_close_to_the_best(spark, sample_dir, monkeypatch, most_points):
-    monkeypatch.setattr(kmeans, "MOST_WEIGHTED_POINTS", most_points)
+def test_segments_are_close_to_the_best(spark, sample_dir):
     known = run_sql(sample_dir, sql.statement("point_in_time_features")).to_pandas().dropna()
     rows = known.merge(features.applicant_segments(spark, sample_dir).toPandas(), "outer", validate="1:1")
     logarithms = np.log1p(rows[list(FEATURES)].clip(lower=0))
@@ -205,3 +202,13 @@ def test_few_distinct_points_each_get_a_segment(spark, tmp_path, distinct):
     assert rows.segment.nunique() == distinct and rows.distance.max() < 1e-9
     saved = VersionedFolder(spark, str(tmp_path))
     assert (saved.read("scaling").count(), saved.read("centres").count()) == (3, distinct)
+
+
+def test_many_tightly_grouped_points_still_get_five_good_segments(spark, tmp_path):
+    points = [(-3, -3.0, -3)] * 11_000 + [(1, 10_000 + n / 100, -1) for n in range(11_000)]
+    rows = segments.run_segment_job(scoring_frame(spark, points), str(tmp_path)).toPandas()
+
+    balances = np.log1p(np.maximum([balance for _, balance, _ in points], 0))
+    four_equal_parts = (balances[11_000:] / balances.std()).reshape(4, -1)
+    assert rows.segment.nunique() == 5
+    assert (rows.distance**2).sum() <= 1.05 * four_equal_parts.var(axis=1).sum() * 2750

@@ -1,79 +1,59 @@
-"""K-means for points with few dimensions, in one pass over the data.
+"""K-means for points with few dimensions, with many restarts in each pass over the data.
 
-Iterating over all rows costs a scan per step and restart, and with few restarts k-means often ends far from its
-best solution. So Spark first reduces the rows to a bounded number of weighted points, the means of the cells of a
-grid, and many restarts then run side by side on those.
+From few starts k-means often ends far from its best solution, and running the starts one after another would cost a
+scan per start and step. So every scan advances all restarts at once. Equal points are counted beforehand, and a scan
+returns one row per restart and centre however many points there are.
 """
 
+import json
 from functools import reduce
+from operator import add
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import checkpoint
 
-MOST_WEIGHTED_POINTS = 10_000
+Centres = list[list[float]]
 
-_FINEST_CELL = 1 / 32
-_TASKS = 8
-_RESTARTS_PER_TASK = 8
+_RESTARTS = 48
 _MOST_STEPS = 100
+# The fit ends when a step lowers the best cost by less than this share.
+_TOLERANCE = 0.002
 
 
-def find_centres(points: DataFrame, dimensions: int, count: int) -> list[list[float]]:
-    """``count`` centres for the array column ``point``, whose coordinates should have about unit deviation.
+def find_centres(points: DataFrame, dimensions: int, count: int) -> Centres:
+    """``count`` centres for the array column ``point``, each of which is the nearest one for some point.
 
     There are fewer centres only if there are fewer distinct points.
     """
-
-    # A nested function is shipped with the job, so executors need not have this package installed.
-    def restarts(task: pd.DataFrame) -> pd.DataFrame:
-        positions, weights = np.stack(task["point"]), task["weight"].to_numpy(float)
-        order = np.lexsort(positions.T)
-        positions, weights = positions[order], weights[order]
-        rng = np.random.default_rng(task["seed"].iloc[0])
-
-        def squares(centres: np.ndarray) -> np.ndarray:
-            return sum(np.subtract.outer(centres[:, axis], positions[:, axis]) ** 2 for axis in range(dimensions))
-
-        def run() -> tuple[int, float, list[list[float]]]:
-            centres, chances = positions[:0], weights
-            while len(centres) < count and chances.any():
-                centres = np.vstack([centres, rng.choice(positions, p=chances / chances.sum())])
-                chances = weights * squares(centres).min(axis=0)
-            for _ in range(_MOST_STEPS):
-                nearest = squares(centres).argmin(axis=0)
-                members = weights * (nearest == np.unique(nearest)[:, None])
-                before, centres = centres, members @ positions / members.sum(axis=1, keepdims=True)
-                if np.array_equal(before, centres):
-                    break
-            return count - len(centres), weights @ squares(centres).min(axis=0), sorted(centres.tolist())
-
-        return pd.DataFrame([run() for _ in range(_RESTARTS_PER_TASK)], columns=["unused", "cost", "centres"])
-
-    best = (
-        _weighted_points(points, dimensions)
-        .withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(_TASKS - 1))))
-        .repartitionById(_TASKS, "seed")
-        .groupBy("seed")
-        .applyInPandas(restarts, "unused int, cost double, centres array<array<double>>")
-        .orderBy("unused", "cost", "centres")
-        .first()
-    )
-    return best["centres"] if best else []
+    weighted = checkpoint(points.groupBy("point").agg(F.count("*").alias("weight")))
+    count = min(count, weighted.count())
+    if not count:
+        return []
+    squares = _squares(F.col("centres"), dimensions, count)
+    restarts: list[Centres] = [[] for _ in range(_RESTARTS)]
+    best_cost, best = float("inf"), []
+    for _ in range(_MOST_STEPS):
+        for _ in range(count - min(map(len, restarts))):
+            restarts = _add_centres(weighted, restarts, squares, count)
+        costs, moved = _move_centres(weighted, restarts, squares, dimensions)
+        complete = [(cost, centres) for cost, centres, means in zip(costs, restarts, moved) if len(means) == count]
+        cost_before, (best_cost, best) = best_cost, min([(best_cost, best), *complete])
+        if best_cost >= cost_before * (1 - _TOLERANCE):
+            break
+        restarts = moved
+    return sorted(best)
 
 
 def distance_to(centre: Column, dimensions: int) -> Column:
     """The Euclidean distance from ``point`` to a centre."""
-    return reduce(F.hypot, (F.get("point", axis) - F.get(centre, axis) for axis in range(dimensions)), F.lit(0.0))
+    return F.sqrt(_square(centre, dimensions))
 
 
-def nearest_centre(centres: list[list[float]]) -> Column:
+def nearest_centre(centres: Centres) -> Column:
     """The position in ``centres`` of the one nearest to ``point``."""
-    distances = F.transform(F.lit(centres), lambda centre: distance_to(centre, len(centres[0])))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return _position_of_least(_squares(F.lit(centres), len(centres[0]), len(centres)))
 
 
 def mean_point(weight: Column, dimensions: int) -> Column:
@@ -81,11 +61,51 @@ def mean_point(weight: Column, dimensions: int) -> Column:
     return F.array(*(F.sum(F.get("point", axis) * weight) / F.sum(weight) for axis in range(dimensions)))
 
 
-def _weighted_points(points: DataFrame, dimensions: int) -> DataFrame:
-    """The distinct points with their counts, merged on an ever coarser grid until few enough are left."""
-    weighted, side = checkpoint(points.groupBy("point").agg(F.count("*").alias("weight"))), _FINEST_CELL
-    while weighted.count() > MOST_WEIGHTED_POINTS:
-        cells = weighted.groupBy(*(F.floor(F.get("point", axis) / side) for axis in range(dimensions)))
-        merged = cells.agg(mean_point(F.col("weight"), dimensions).alias("point"), F.sum("weight").alias("weight"))
-        weighted, side = checkpoint(merged.select("point", "weight")), 2 * side
-    return weighted
+def _add_centres(weighted: DataFrame, restarts: list[Centres], squares: Column, count: int) -> list[Centres]:
+    """Give each restart that is short of centres one more, drawn by weight times squared distance as in k-means++."""
+    chance = F.col("weight") * F.coalesce(F.array_min("squares"), F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64("restart", F.array_size("centres"), "point"), 12) + 0.5) / 2**52
+    # The smallest of exponential draws, each divided by its point's chance, is a draw in proportion to the chances.
+    drawn = dict(
+        _for_each_restart(weighted, restarts, squares)
+        .where(F.array_size("centres") < count)
+        .groupBy("restart")
+        .agg(F.min_by("point", F.try_divide(-F.log(uniform), chance)))
+        .collect()
+    )
+    return [[*centres, drawn[number]] if drawn.get(number) else centres for number, centres in enumerate(restarts)]
+
+
+def _move_centres(
+    weighted: DataFrame, restarts: list[Centres], squares: Column, dimensions: int
+) -> tuple[list[float], list[Centres]]:
+    """Each restart's cost, and the means of those of its clusters that are not empty."""
+    clusters = (
+        _for_each_restart(weighted, restarts, squares)
+        .groupBy("restart", _position_of_least(F.col("squares")))
+        .agg(mean_point(F.col("weight"), dimensions), F.sum(F.col("weight") * F.array_min("squares")))
+    )
+    costs, moved = [0.0] * len(restarts), [[] for _ in restarts]
+    for restart, _, mean, cost in sorted(clusters.collect()):
+        costs[restart] += cost
+        moved[restart].append(mean)
+    return costs, moved
+
+
+def _for_each_restart(weighted: DataFrame, restarts: list[Centres], squares: Column) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(restarts)), "array<array<array<double>>>")
+    return weighted.select("*", F.posexplode(listed).alias("restart", "centres")).withColumn("squares", squares)
+
+
+def _square(centre: Column, dimensions: int) -> Column:
+    gaps = (F.get("point", axis) - F.get(centre, axis) for axis in range(dimensions))
+    return reduce(add, (gap * gap for gap in gaps))
+
+
+def _squares(centres: Column, dimensions: int, count: int) -> Column:
+    """The squared distances to ``count`` centres; null for one that is missing."""
+    return F.array(*(_square(F.get(centres, number), dimensions) for number in range(count)))
+
+
+def _position_of_least(values: Column) -> Column:
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
