@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook.session import changed_settings
 from tillbook.sources.files import Files
 from tillbook.sources.tables import SCHEMAS
 
@@ -83,20 +84,25 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
+def plan_metrics(rows, name):
+    """The values of one metric over all steps of the plan that Spark ran for a DataFrame."""
+    rows.collect()
+    values, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        else:
+            waiting += [step.children().apply(place) for place in range(step.children().size())]
+            values += [step.metrics().apply(name).value()] if step.metrics().contains(name) else []
+    return values
+
+
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return changed_settings(spark, values)
 
 
 @contextmanager

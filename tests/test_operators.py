@@ -50,7 +50,8 @@ def test_row_numbers_have_no_gaps_and_skip_uncounted_rows(spark, as_if_large):
 
 
 def test_row_numbers_are_the_same_after_all_shuffle_output_is_lost(spark, as_if_large):
-    numbered = ordering.with_row_number(spark.range(2000).repartition(5), "n", order=[]).repartition("id")
+    tied = spark.range(2000).repartition(5).withColumn("key", F.col("id") % 3)
+    numbered = ordering.with_row_number(tied, "n", ["key"]).drop("key").repartition("id")
     before = numbered.collect()
 
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

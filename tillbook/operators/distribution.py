@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordering import cut_into_slices, with_running_total
 from tillbook.operators.reshape import records
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import checkpoint, materialize
 
 # The quartile columns, each with its number of quarters.
 QUARTILES = {"q25": 1, "q50": 2, "q75": 3}
@@ -26,16 +27,19 @@ def frequency_table(
     return filled.groupBy("series", "value", *by).agg(F.count("*").alias("weight"))
 
 
-def ranked(frequencies: DataFrame) -> DataFrame:
+def ranked(frequencies: DataFrame, named_series: bool = True) -> DataFrame:
     """Add ``reached``, the number of values up to and including each one, and the series' ``size`` and ``mean``.
 
     This sorts across the cluster. ``percentile`` would gather all distinct values of a series in one task's memory.
+    Turn ``named_series`` off if the series come from the data, so that their number has no known bound.
     """
     sliced = cut_into_slices(frequencies, ["series", "value"])
     mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")
     one_row_per_series = sliced.groupBy("series").agg(F.sum("weight").alias("size"), mean.alias("mean"))
     running = with_running_total(sliced, "reached", "weight", ["value"], within=["series"])
-    return running.join(F.broadcast(one_row_per_series), "series")
+    if named_series:
+        return running.join(F.broadcast(one_row_per_series), "series")
+    return lookup_join(running, materialize(one_row_per_series), "series", keys_from=sliced)
 
 
 def value_at(position: Column) -> Column:
@@ -54,28 +58,16 @@ def quartile_neighbours(quarters: int) -> tuple[Column, Column, Column]:
 
 def describe(frequencies: DataFrame, series: list[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and linearly interpolated quartiles, also of series without values."""
-
-    def quartile(quarters: int) -> Column:
-        below, above, part = quartile_neighbours(quarters)
-        return below + (above - below) * (part / 4)
-
-    squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("weight"))
-    measured = (
-        ranked(frequencies.where(F.col("series").isin(series)))
-        .groupBy("series")
-        .agg(
-            F.max("size").alias("value_count"),
-            F.max("mean").alias("mean_value"),
-            F.sqrt(F.try_divide(squares, F.max("size") - 1)).alias("std_value"),
-            F.min("value").alias("min_value"),
-            *(quartile(quarters).alias(name) for name, quarters in QUARTILES.items()),
-            F.max("value").alias("max_value"),
-        )
-    )
+    measured = _statistics(ranked(frequencies.where(F.col("series").isin(series))))
     expected = frequencies.sparkSession.tvf.explode(F.lit(series)).toDF("series")
     return expected.join(F.broadcast(measured), "series", "left").fillna({"value_count": 0})
 
 
+def describe_all(frequencies: DataFrame) -> DataFrame:
+    """Like :func:`describe` for whichever series have values, however many they are."""
+    return _statistics(ranked(frequencies, named_series=False))
+
+
 def histogram(frequencies: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Equal-width bins ``(series, bin_no, lo, hi, frequency)`` for each series in ``bins``, empty bins included.
 
@@ -111,3 +103,19 @@ def histogram(frequencies: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         "series", "bin_no", edge(bin_no).alias("lo"), edge(bin_no + 1).alias("hi")
     )
     return all_bins.join(F.broadcast(filled_bins), ["series", "bin_no"], "left").fillna({"frequency": 0})
+
+
+def _statistics(ranked_values: DataFrame) -> DataFrame:
+    def quartile(quarters: int) -> Column:
+        below, above, part = quartile_neighbours(quarters)
+        return below + (above - below) * (part / 4)
+
+    squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("weight"))
+    return ranked_values.groupBy("series").agg(
+        F.max("size").alias("value_count"),
+        F.max("mean").alias("mean_value"),
+        F.sqrt(F.try_divide(squares, F.max("size") - 1)).alias("std_value"),
+        F.min("value").alias("min_value"),
+        *(quartile(quarters).alias(name) for name, quarters in QUARTILES.items()),
+        F.max("value").alias("max_value"),
+    )

@@ -1,5 +1,7 @@
-"""Many-to-one joins that stay balanced when a few keys hold much of the many side."""
+"""Joins that stay balanced when a few keys hold many of the rows."""
 
+import math
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -7,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.sketches import frequent_items
 from tillbook.operators.sizing import MIB, estimated_bytes
+from tillbook.session import run_together
 
 BROADCAST_LIMIT_BYTES = 16 * MIB
 
 _HOT_SHARE = 0.001
+_KEY = "_key"
 _SALT = "_salt"
 
 
@@ -50,3 +54,26 @@ def lookup_join(
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     salted_lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_lookup, [key, _SALT], how).drop(_SALT)
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both.
+
+    The rows of a hot key are dealt over the lines of a grid on one side and over its columns on the other, and each
+    is copied along its line or column. So every pair meets in exactly one cell.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [side.withColumn(_KEY, F.xxhash64(*keys)) for side in (left, right)]
+    found = run_together(left.sparkSession, *(partial(hot_keys, side, _KEY) for side in sides))
+    is_hot = [F.col(_KEY).isin(hot) for hot in found]
+    # Several cells per task even out the chance that two of them are hashed to the same one.
+    cells = 4 * tasks
+    lanes = [F.when(is_hot[0] & is_hot[1], math.isqrt(cells)).when(hot, cells).otherwise(1) for hot in is_hot]
+
+    def dealt(side: int) -> DataFrame:
+        own = F.pmod(F.xxhash64(F.spark_partition_id(), *sides[side].columns), lanes[side]).cast("int")
+        rows = sides[side].withColumn(f"{_SALT}{side}", own)
+        return rows.withColumn(f"{_SALT}{1 - side}", F.explode(F.sequence(F.lit(0), lanes[1 - side] - 1))).drop(_KEY)
+
+    salts = [f"{_SALT}0", f"{_SALT}1"]
+    return dealt(0).join(dealt(1), [*keys, *salts]).drop(*salts)

@@ -2,7 +2,8 @@
 
 A plain window sends each group, or without groups the whole table, through a single task. Here the order is first
 cut into *slices*: consecutive ranges of about equal size, which split a huge group like any other run of rows. The
-window then runs within each slice, and a summary of one row per group and slice carries its state across the cuts.
+window then runs within each slice, and a summary carries its state across the cuts. Only a slice's first and last
+group can cross a cut, so that summary has at most two rows per shuffle partition and is broadcast.
 """
 
 from collections.abc import Sequence
@@ -34,9 +35,10 @@ def with_running_total(
     """Add the sum of the non-null ``amount`` from the start of the row's group through the row itself."""
     part = [*within, SLICE]
     earlier_slices = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(*part).agg(F.zeroifnull(F.sum(F.sum(amount)).over(earlier_slices)).alias(_CARRIED))
+    before = F.sum(F.sum(amount)).over(earlier_slices)
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(carried, part).withColumn(name, F.col(_CARRIED) + F.sum(amount).over(so_far)).drop(_CARRIED)
+    total = F.zeroifnull(_CARRIED) + F.sum(amount).over(so_far)
+    return _with_carried(sliced, within, before).withColumn(name, total).drop(_CARRIED)
 
 
 def with_previous(
@@ -54,12 +56,14 @@ def with_next(sliced: DataFrame, name: str, value: Column, order: Sequence[str],
 def with_row_number(
     rows: DataFrame, name: str, order: Sequence[str], start: int = 1, where: Column | None = None
 ) -> DataFrame:
-    """Number the rows from ``start`` without gaps: in ``order`` with one shuffle, or if that is empty, as they lie.
+    """Number the rows from ``start`` without gaps in ``order``, with one shuffle.
 
     Rows for which the non-null condition ``where`` is false are kept, but get null and use up no number.
     """
     counted = F.lit(True) if where is None else where
-    in_order = (rows.repartitionByRange(*order) if order else rows).sortWithinPartitions(counted, *order)
+    # The task that a row comes from breaks ties, so that a slice can end inside a long run of equal rows.
+    in_order = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order, SLICE)
+    in_order = in_order.sortWithinPartitions(counted, *order)
     place = {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     placed = checkpoint(in_order.withColumns(place))
     earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -91,5 +95,15 @@ def _with_neighbour(
     at_the_cut = (F.min_by if step > 0 else F.max_by)(boxed, F.struct(*order))
     across_the_cut = F.lead(at_the_cut, step).over(Window.partitionBy(*within).orderBy(SLICE))
     in_the_slice = F.lead(boxed, step).over(Window.partitionBy(*part).orderBy(*order))
-    carried = sliced.groupBy(*part).agg(across_the_cut.alias(_CARRIED))
-    return sliced.join(carried, part).withColumn(name, F.coalesce(in_the_slice, _CARRIED)["value"]).drop(_CARRIED)
+    neighbour = F.coalesce(in_the_slice, _CARRIED)["value"]
+    return _with_carried(sliced, within, across_the_cut).withColumn(name, neighbour).drop(_CARRIED)
+
+
+def _with_carried(sliced: DataFrame, within: Sequence[str], summary: Column) -> DataFrame:
+    """Add ``summary``, an aggregate per group and slice, to the rows of each slice's first and last group."""
+    part, at_cuts = [*within, SLICE], sliced
+    if within:
+        group = F.struct(*within)
+        ends = sliced.groupBy(SLICE).agg(F.array(F.min(group), F.max(group)).alias("ends"))
+        at_cuts = sliced.join(F.broadcast(ends.select(SLICE, F.inline("ends"))), part, "left_semi")
+    return sliced.join(F.broadcast(at_cuts.groupBy(*part).agg(summary.alias(_CARRIED))), part, "left")

@@ -24,10 +24,11 @@ def tasks_for_small_input(rows: DataFrame) -> int | None:
     return min(cores, 1 + size // _SMALLEST_USEFUL_TASK_BYTES)
 
 
-def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, key: str | None, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores by ``key``, ahead of costly per-row work. A large one is not shuffled.
 
-    A stream has no size, so it needs a table that it is ``sized_like``.
+    Without a key the rows are dealt in turn, which separates copies. A stream has no size, so it needs a table
+    that it is ``sized_like``.
     """
     tasks = tasks_for_small_input(rows if sized_like is None else sized_like)
-    return rows.repartition(tasks, key) if tasks and tasks > 1 else rows
+    return rows.repartition(tasks, *filter(None, [key])) if tasks and tasks > 1 else rows

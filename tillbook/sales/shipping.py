@@ -7,7 +7,7 @@ repeats never multiply.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import lookup_join, pair_join
 from tillbook.sales.revenue import line_amount
 
 SHIPPING_WINDOW_DAYS = 10
@@ -15,8 +15,10 @@ SHIPPING_WINDOW_DAYS = 10
 
 def fulfilment(sales: DataFrame, shipping: DataFrame) -> DataFrame:
     """Per id that was sold: its earliest ``purchase_date`` and ``shipping_date``, and its ``shipment_rows``."""
-    bought = sales.select("transaction_id", "purchase_date", F.lit(True).alias("is_sale"))
-    shipped = shipping.select("transaction_id", "shipping_date", F.lit(False).alias("is_sale"))
+    # Only under a name without a table's prefix does Spark see that the union of two bucketed facts is bucketed.
+    key = F.col("transaction_id").alias("transaction_id")
+    bought = sales.select(key, "purchase_date", F.lit(True).alias("is_sale"))
+    shipped = shipping.select(key, "shipping_date", F.lit(False).alias("is_sale"))
     return (
         bought.unionByName(shipped, allowMissingColumns=True)
         .groupBy("transaction_id")
@@ -84,17 +86,17 @@ def delay_by_destination(sales: DataFrame, shipping: DataFrame, window_days: int
 def on_time_pairs(sales: DataFrame, shipping: DataFrame, window_days: int = SHIPPING_WINDOW_DAYS) -> DataFrame:
     """Each sale with each of its shipments that left within the window.
 
-    The join key includes a stretch of days, so the rows of a much-used id are spread over many tasks and compared
-    only with those near in time. A sale is entered in each stretch that its window touches.
+    The join key includes a stretch of days, so the rows of a much-used id are compared only with those near in
+    time. A sale is entered in each stretch that its window touches, and a crowded stretch is split over many tasks.
     """
 
     def stretch(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / (3 * (window_days + 1)))
 
     touched = F.sequence(stretch("purchase_date"), stretch(F.date_add("purchase_date", window_days)))
+    sales = sales.withColumn("stretch", F.explode(touched))
     return (
-        sales.withColumn("stretch", F.explode(touched))
-        .join(shipping.withColumn("stretch", stretch("shipping_date")), ["transaction_id", "stretch"])
+        pair_join(sales, shipping.withColumn("stretch", stretch("shipping_date")), ["transaction_id", "stretch"])
         .withColumn("delay_days", F.datediff("shipping_date", "purchase_date"))
         .where(F.col("delay_days").between(0, window_days))
         .select("transaction_id", "customer_id", "purchase_date", "shipping_date", "delay_days", "city", "country")
