@@ -23,7 +23,7 @@ def test_readers_see_only_published_versions_and_nothing_is_removed(spark, tmp_p
     folder.replace(spark.range(2, 3))
 
     assert tuples(folder.read()) == [(2,)]
-    assert bag(folder.read_all()) == {(0,): 1, (2,): 1}
+    assert [version.number for version in folder.published()] == [3, 1]
     assert tuples(first) == [(0,)]
     assert (tmp_path / "notes.txt").exists()
 

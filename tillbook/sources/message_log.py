@@ -1,85 +1,66 @@
 """Remembering numbered messages for ever, to recognise one that is delivered again or awaits its partner."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize
-from tillbook.sources.versions import Version, VersionedFolder
+from tillbook.sources.growing_table import GrowingTable, Part
+from tillbook.sources.versions import Version
 
-
-class _Part(NamedTuple):
-    """A table of one version, the range of its keys, and how often its rows have been merged."""
-
-    version: int
-    table: str
-    low: int
-    high: int
-    merges: int
+_GRID_CELLS = 8192
+_RANGES_PER_PART = 16
+_RANGES_PER_LOOKUP = 128
+_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
-class MessageLog:
+class MessageLog(GrowingTable):
     """Rows with a whole-number ``key`` that the versions of a folder have dealt with.
 
-    A part of the log is published in the same version as the change it records, so neither exists without the
-    other. A lookup opens only the parts whose key range overlaps its batch. Every ``parts_per_merge`` parts of like
-    age become one, so the number of parts grows only with the logarithm of the number of batches.
+    Each part is sorted by key and notes a few ranges that cover its keys. A batch's keys are covered by ranges too,
+    so a late message adds a narrow range of its own and does not stretch the lookup over all history.
     """
 
-    folder: VersionedFolder
-    name: str
-    key: str
-    parts_per_merge: int = 32
-
-    def read(self) -> DataFrame | None:
-        """The whole log, or None while it is empty."""
-        return self._read(self._parts(self.folder.latest()))
+    key: str = "id"
 
     def near(self, messages: DataFrame) -> DataFrame | None:
-        """The logged rows within the key range of ``messages``, or None if no part reaches into it."""
-        parts = self._parts(self.folder.latest())
-        span = self._span(messages) if parts else None
-        if span is None:
+        """Logged rows that include all with a key of ``messages``, or None if no part can hold one."""
+        parts = self.parts(self.folder.latest())
+        wanted, count = self._key_ranges(messages, _RANGES_PER_LOOKUP) if parts else ([], 0)
+
+        def touched(part: Part) -> set[tuple[int, int]]:
+            return {(low, high) for low, high in wanted if any(a <= high and b >= low for a, b in part["ranges"])}
+
+        logged = self._read([part for part in parts if touched(part)])
+        if logged is None:
             return None
-        low, high = span
-        logged = self._read([part for part in parts if part.low <= high and part.high >= low])
-        return None if logged is None else logged.where(F.col(self.key).between(low, high))
+        # Within a part, Parquet's statistics skip the files, row groups and pages that lie between the ranges.
+        ranges = sorted(set().union(*map(touched, parts)))
+        logged = logged.where(" OR ".join(f"{self.key} >= {low}L AND {self.key} <= {high}L" for low, high in ranges))
+        keys = F.broadcast(messages.select(self.key).distinct())
+        return logged.join(keys, self.key, "left_semi").select(logged.columns) if count <= _BROADCAST_KEYS else logged
 
     def unseen(self, messages: DataFrame) -> DataFrame:
         """The messages whose key is not in the log, each once however many copies of it there are."""
         seen, once_each = self.near(messages), messages.distinct()
         return once_each if seen is None else once_each.join(seen, self.key, "left_anti")
 
-    def add(self, draft: Version, messages: DataFrame) -> DataFrame:
-        """Record messages as a part of ``draft`` and return them as stored."""
-        parts = self._merge_small_parts(draft)
-        stored = materialize(messages, draft.path(self.name))
-        if span := self._span(stored):
-            parts.append(_Part(draft.number, self.name, *span, merges=0))
-        draft.note[self.name] = parts
-        return stored
-
-    def _merge_small_parts(self, draft: Version) -> list[_Part]:
-        parts = self._parts(draft)
-        for merges in sorted({part.merges for part in parts}):
-            alike = [part for part in parts if part.merges == merges]
-            if len(alike) >= self.parts_per_merge:
-                low, high = min(part.low for part in alike), max(part.high for part in alike)
-                merged = _Part(draft.number, f"{self.name}_merge_{merges + 1}", low, high, merges + 1)
-                self._read(alike).orderBy(self.key).write.parquet(draft.path(merged.table))
-                parts = [*(part for part in parts if part not in alike), merged]
-        return parts
-
-    def _parts(self, version: Version | None) -> list[_Part]:
-        return [_Part(*fields) for fields in version.note.get(self.name, [])] if version else []
-
-    def _read(self, parts: list[_Part]) -> DataFrame | None:
-        paths = [self.folder.path(part.version, part.table) for part in parts]
-        return self.folder.spark.read.parquet(*paths) if paths else None
-
-    def _span(self, messages: DataFrame) -> tuple[int, int] | None:
-        low, high = messages.agg(F.min(self.key), F.max(self.key)).first()
-        return None if low is None else (low, high)
+    def _arrange(self, rows: DataFrame, is_merge: bool) -> DataFrame:
+        return rows.orderBy(self.key) if is_merge else rows.sortWithinPartitions(self.key)
+
+    def _describe(self, stored: DataFrame, draft: Version, table: str, merges: int) -> Part:
+        ranges, _ = self._key_ranges(stored, _RANGES_PER_PART)
+        return {**super()._describe(stored, draft, table, merges), "ranges": ranges}
+
+    def _key_ranges(self, rows: DataFrame, most: int) -> tuple[list[tuple[int, int]], int]:
+        """At most ``most`` ranges that cover the keys and leave out the widest gaps, and the number of rows."""
+        extremes = F.min(self.key), F.max(self.key)
+        low, high, count = rows.agg(*extremes, F.count(self.key)).first()
+        if not count:
+            return [], 0
+        cell = F.expr(f"{self.key} DIV {(high - low) // _GRID_CELLS + 1}")
+        _, lows, highs = zip(*sorted(rows.groupBy(cell).agg(*extremes).collect()))
+        gaps = sorted((lows[place] - highs[place - 1], place) for place in range(1, len(lows)))
+        cuts = sorted(place for width, place in gaps[1 - most :] if width > 1)
+        return [(lows[first], highs[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(lows)])], count

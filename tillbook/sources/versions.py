@@ -95,8 +95,12 @@ class VersionedFolder:
         return self.spark.read.parquet(self.current().path(table))
 
     def read_all(self, table: str = ROWS) -> DataFrame:
-        """A table that grows by one part per version: all published parts together."""
-        return self.spark.read.parquet(*(version.path(table) for version in self.published()))
+        """A table to which the versions have appended: all the parts that the latest note lists for it."""
+        return self.read_parts(self.current().note[table])
+
+    def read_parts(self, parts: list[dict[str, Any]]) -> DataFrame:
+        """The rows of some tables, each given by its ``version`` and its name ``table``."""
+        return self.spark.read.parquet(*(self.path(part["version"], part["table"]) for part in parts))
 
     def discard_own_outdated_rows(self, keep: int = 10) -> None:
         """Call after each version that replaces all rows, so that a long stream does not keep a copy per batch.
