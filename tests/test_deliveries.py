@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import WIDE, csv_line
-from tests.support import assert_same_table, bag, frame, run_sql, settings, stopped, tuples
+from tests.support import assert_same_table, bag, frame, plan_metrics, run_sql, settings, stopped, tuples
+from tillbook.credit.consolidation import run_consolidation_job
+from tillbook.credit.exports import read_exported_rows
 from tillbook.credit.feature_job import read_export, run_feature_job
 from tillbook.credit.features import FEATURES
 from tillbook.credit.loading import load_delivery, publish_delivery
@@ -25,8 +27,8 @@ from tillbook.sources.versions import VersionedFolder
 
 @pytest.fixture(scope="module")
 def csv_dir(awkward_dir, tmp_path_factory):
-    """The files that the awkward ``application_lines`` table holds."""
-    files = defaultdict(list)
+    """The files that the awkward ``application_lines`` table holds, each under a header."""
+    files = defaultdict(lambda: [",".join(HEADER)])
     for _, name, text in tuples(run_sql(awkward_dir, "FROM application_lines ORDER BY line_no")):
         files[name].append(text)
     folder = tmp_path_factory.mktemp("delivery")
@@ -39,7 +41,7 @@ def csv_dir(awkward_dir, tmp_path_factory):
 def test_file_order_survives_any_split_of_the_files(spark, csv_dir, awkward_dir, split_bytes):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}):
         loaded = load_delivery(read_lines(spark, csv_dir)).applications
-    actual = loaded.withColumn("claim_count", F.array_size("contracts")).drop("contracts")
+    actual = loaded.withColumn("claim_count", F.array_size("contracts")).drop("contracts", "contracts_json")
     expected = run_sql(awkward_dir, sql.statement("csv_load_applications")).drop_columns("last_claim_date")
     assert_same_table(actual.toArrow(), expected)
 
@@ -62,7 +64,10 @@ def test_problems_and_column_types_are_published_with_the_table(spark, tmp_path)
 
     loaded = publish_delivery(read_lines(spark, str(tmp_path / "a+b 1.csv")), str(tmp_path / "out"))
 
-    assert sorted(tuples(loaded)) == [(0, "a+b 1.csv", 1, None, None), (1, "a+b 1.csv", 4, datetime(2024, 1, 1), [])]
+    assert sorted(tuples(loaded)) == [
+        (0, "a+b 1.csv", 1, None, None, None),
+        (1, "a+b 1.csv", 4, datetime(2024, 1, 1), [], "[]"),
+    ]
     published = VersionedFolder(spark, str(tmp_path / "out"))
     assert sorted(tuples(published.read("rejected_lines"))) == [
         ("a+b 1.csv", "2,,,", "too many fields"),
@@ -78,17 +83,43 @@ def test_problems_and_column_types_are_published_with_the_table(spark, tmp_path)
 
 def test_loaded_column_types(spark, awkward_dir):
     claim = "claim_id:string,claim_date:date,contract_date:date,bank:string,summa:double,loan_summa:double"
-    types = ["bigint", "string", "bigint", "timestamp_ntz", f"array<struct<{claim}>>"]
+    types = ["bigint", "string", "bigint", "timestamp_ntz", f"array<struct<{claim}>>", "string"]
+    names = ["row_idx", "file_name", *HEADER, "contracts_json"]
     row_count = run_sql(awkward_dir, sql.statement("csv_load_applications")).num_rows
     assert sorted(tuples(applications.loaded_column_types(spark, awkward_dir))) == [
-        (n, *column, row_count) for n, column in enumerate(zip(["row_idx", "file_name", *HEADER], types), 1)
+        (n, *column, row_count) for n, column in enumerate(zip(names, types), 1)
     ]
 
 
-@pytest.mark.parametrize("header", [["id", "contracts"], [*HEADER, "Reason"]])
-def test_a_header_that_cannot_be_loaded_is_refused(spark, csv_dir, header):
-    with pytest.raises(ValueError, match="header"):
-        load_delivery(read_lines(spark, csv_dir), header)
+@pytest.mark.parametrize(
+    ("header", "problem"),
+    [("id,contracts", "lacks the column application_date"), ("id,application_date,contracts,id", "names a column twice")],
+)
+def test_a_header_that_cannot_be_loaded_is_refused_with_its_file(spark, tmp_path, header, problem):
+    (tmp_path / "good.csv").write_text(",".join(HEADER))
+    (tmp_path / "odd.csv").write_text(f"{header}\n1,[]")
+    with pytest.raises(ValueError, match=f"odd.csv {problem}"):
+        read_lines(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("plans", ["spark", "as_if_large"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, request, plans):
+    request.getfixturevalue(plans)
+    (tmp_path / "a.csv").write_text("id,contracts,application_date\n1,[],2024-01-01\n2,[],2024-01-01,too many")
+    (tmp_path / "b.csv").write_text('\n"a, ""b""",row_idx,application_date,reason,contracts,id\nx,7,2024-01-02,y,,3')
+    (tmp_path / "c.csv").write_text("\n")
+    loaded = load_delivery(read_lines(spark, str(tmp_path))).applications.drop("file_name", "contracts_json")
+    assert loaded.columns == ["row_idx", "id", "contracts", "application_date", 'a, "b"', "row_idx_", "reason"]
+    assert sorted(tuples(loaded)) == [
+        (0, 1, [], datetime(2024, 1, 1), None, None, None),
+        (1, 3, None, datetime(2024, 1, 2), "x", "7", "y"),
+    ]
+
+
+def test_records_from_files_are_never_shuffled(spark, csv_dir):
+    lines = read_lines(spark, csv_dir)
+    for rows in (lines, load_delivery(lines).applications):
+        assert plan_metrics(rows, "shuffleRecordsWritten") == []
 
 
 def test_further_columns_claim_keys_and_line_breaks_reach_the_export(spark, tmp_path):
@@ -96,8 +127,7 @@ def test_further_columns_claim_keys_and_line_breaks_reach_the_export(spark, tmp_
     (tmp_path / "in.csv").write_text(
         'branch,id,application_date,contracts\n" up, ""town""\nEast",1,2024-01-01,"[\n{""rate"": 5}\n]"\nWest,2\n'
     )
-    records = read_multiline_records(spark, str(tmp_path / "in.csv"), header)
-    run_feature_job(records, str(tmp_path / "out"), AS_OF, header, fields)
+    run_feature_job(read_multiline_records(spark, str(tmp_path / "in.csv")), str(tmp_path / "out"), AS_OF)
 
     export = read_export(spark, str(tmp_path / "out"), fields)
     assert export.columns == ["row_idx", *header, *FEATURES]
@@ -107,9 +137,24 @@ def test_further_columns_claim_keys_and_line_breaks_reach_the_export(spark, tmp_
     ]
 
 
+def test_a_consolidated_export_consolidates_to_itself(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    claim = r'{"k": 1, "k": " ", "[n]": {"a": [" b]"]}, "s": "[\"x\"]", "f": 1.0}'
+    (tmp_path / "in" / "a.csv").write_text(f"contracts,id,application_date\n{csv_line(claim, 1, '2024-01-01T10:00Z')}")
+    (tmp_path / "in" / "b.csv").write_text('id,application_date,contracts,note\n2,never,[,"two\nlines"')
+
+    first = run_consolidation_job(spark, str(tmp_path / "in"), str(tmp_path / "first"))
+    run_consolidation_job(spark, first, str(tmp_path / "second"))
+
+    cleaned = r'[{"k":null,"[n]":{"a":[" b]"]},"s":"[\"x\"]","f":1.0}]'
+    expected = {(cleaned, 1, datetime(2024, 1, 1, 10), None): 1, (None, 2, None, "two\nlines"): 1}
+    assert [bag(read_exported_rows(spark, str(tmp_path / name))) for name in ("first", "second")] == [expected] * 2
+    assert VersionedFolder(spark, str(tmp_path / "first")).read("bad_cells").count() == 2
+
+
 def test_the_export_is_plain_csv_that_loads_again_and_is_replaced_whole(spark, csv_dir, tmp_path):
     lines, output = read_lines(spark, csv_dir), str(tmp_path)
-    loaded = tuples(load_delivery(lines).applications.drop("file_name").orderBy("row_idx"))
+    loaded = tuples(load_delivery(lines).applications.drop("file_name", "contracts_json").orderBy("row_idx"))
 
     def recent_counts():
         return bag(read_export(spark, output).select(FEATURES[0]))
@@ -129,10 +174,21 @@ def test_the_export_is_plain_csv_that_loads_again_and_is_replaced_whole(spark, c
         assert header == ["row_idx", *HEADER, *FEATURES]
         widths.update(map(len, records))
     assert widths == {7: len(loaded)}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        in_splits = read_exported_rows(spark, output)
+        assert in_splits.select(F.spark_partition_id()).distinct().count() > 2 * len(in_splits.inputFiles())
 
 
 def test_the_profile_report_holds_every_profile(spark, awkward_dir, tmp_path):
-    run_profile_job(read_table(spark, awkward_dir, "applications"), str(tmp_path))
+    raw, cells_read = read_table(spark, awkward_dir, "applications"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            cells_read.add(len(batch))
+            yield batch
+
+    run_profile_job(raw.mapInArrow(counting, raw.schema), str(tmp_path))
+    assert cells_read.value == raw.count()
     report = VersionedFolder(spark, str(tmp_path))
     stored = {
         "application_profile_job": report.read("summary"),
@@ -140,6 +196,7 @@ def test_the_profile_report_holds_every_profile(spark, awkward_dir, tmp_path):
         "describe_timestamp": report.read("time_statistics"),
         "describe_claim_counts": report.read("claim_count_statistics"),
         "describe_claims": report.read("claim_statistics"),
+        "describe_claims_all_keys": report.read("claim_key_statistics"),
         "histograms": report.read("application_histograms").union(report.read("claim_histograms")),
         "json_key_types": report.read("claim_key_types"),
         "json_value_types": report.read("claim_value_types"),

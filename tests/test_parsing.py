@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_tables
-from tests.support import frame, physical_plan, tuples
+from tests.support import add_file, frame, physical_plan, tuples
 from tillbook.credit import census, parsing
 from tillbook.functions.claims import CLAIM_FIELDS, as_date, claims_to_json
 from tillbook.functions.timestamps import from_micros, hour_start, to_micros
+from tillbook.plans import applications
 
 
 def raw(spark, cells, time=None):
@@ -136,23 +137,39 @@ def test_columns_are_inferred_and_no_value_is_lost(spark):
     odd = {"code": "R-1", "owed": "n/a", "day": "2024-02-01", "rare": {"k": 'say "hi" '}}
     cells = raw(spark, [json.dumps([usual] * 30 + [{"owed": "-2.50"}, odd, {}])])
 
-    flat = census.flatten_all_keys(cells, max_columns=8)
+    flat = census.flatten_all_keys(cells)
 
     assert dict(flat.dtypes) == {
         **{"line_no": "bigint", "claim_pos": "int", "id": "bigint", "other_values": "string"},
         **{"n_": "bigint", "owed": "double", "day": "date", "flag": "boolean"},
-        **dict.fromkeys(["code", "N", "id_", "a.b"], "string"),
+        **dict.fromkeys(["code", "N", "id_", "a.b", "rare"], "string"),
     }
     first, *_, numeric_text, misfit, empty = flat.orderBy("claim_pos").collect()
     assert (first.n_, first.code, first.day, first.flag, first.id_) == (1, "7", date(2024, 2, 1), True, None)
     assert json.loads(first["a.b"]) == usual["a.b"]
     assert numeric_text.owed == -2.5
     assert (misfit.code, misfit.owed, misfit.day) == ("R-1", None, None)
-    left_over = json.loads(misfit.other_values)
-    assert json.loads(left_over.pop("rare")) == odd["rare"]
-    assert left_over == {"owed": "n/a", "day": "2024-02-01"}
+    assert json.loads(misfit.rare) == odd["rare"]
+    assert json.loads(misfit.other_values) == {"owed": "n/a", "day": "2024-02-01"}
     assert first.other_values is None and empty.other_values is None
 
 
 def test_claims_without_any_key_still_flatten(spark):
     assert tuples(census.flatten_all_keys(raw(spark, ["{}", None]))) == [(0, 0, 0, None)]
+
+
+def test_every_key_gets_a_typed_column_however_many_there_are(spark, tmp_path):
+    claims = [{f"key_{number}": number} for number in range(250)]
+    add_file(tmp_path, "applications", [(1, 1, None, json.dumps(claims))])
+    flat = applications.flatten_claims_all_keys(spark, str(tmp_path))
+    assert {name for name, kind in flat.dtypes[3:] if kind == "bigint"} == {key for claim in claims for key in claim}
+    assert all(row[f"key_{row.claim_pos}"] == row.claim_pos and not row.other_values for row in flat.collect())
+
+
+def test_a_key_is_described_only_by_the_kinds_of_value_that_it_holds(spark):
+    cell = '[{"a:b": 1, "code": "7", "far": 1e400}, {"a:b": "003", "far": "2"}, {"a:b": "02.01.1970"}, {"a:b": "1e3"}]'
+    described = census.key_statistics(census.count_tokens(census.raw_claims(raw(spark, [cell]))))
+    assert sorted(tuples(described["claim_key", "value_kind", "value_count", "q50"])) == [
+        ("a:b", "date", 1, 1.0),
+        ("a:b", "number", 2, 2.0),
+    ]

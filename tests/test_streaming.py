@@ -9,7 +9,7 @@ from tests.support import add_file, assert_same_table, bag, run_sql, stopped, tu
 from tillbook.plans import sql
 from tillbook.plans import streams as queries
 from tillbook.plans.inputs import AS_OF, stored_copy
-from tillbook.sources.application_csv import stream_lines
+from tillbook.sources.application_csv import HEADER, stream_lines
 from tillbook.sources.tables import read_table, stream_table
 from tillbook.sources.versions import VersionedFolder
 from tillbook.streaming import applications, sales
@@ -121,7 +121,7 @@ def test_features_of_landing_csv_files(spark, awkward_dir, inbox, output):
 
     def deliver(n):
         lines = [text for _, name, text in TABLES["application_lines"] if name == names[n]]
-        (inbox / names[n]).write_text("\n".join(lines), encoding="utf-8")
+        (inbox / names[n]).write_text("\n".join([",".join(HEADER), *lines]), encoding="utf-8")
 
     def start():
         return applications.append_features(stream_lines(spark, str(inbox)), output.location, AS_OF)
@@ -132,3 +132,18 @@ def test_features_of_landing_csv_files(spark, awkward_dir, inbox, output):
     lines = run_sql(awkward_dir, sql.statement("csv_lines")).to_pylist()
     rejected = Counter((line["file_name"],) for line in lines if line["outcome"] == "rejected")
     assert bag(output.read_all("rejected_lines").select("file_name")) == rejected
+
+
+def test_a_restarted_feature_stream_keeps_its_date_and_reads_each_file_by_its_header(spark, inbox, output):
+    inbox.mkdir()
+    claim = '"{""claim_id"": 1, ""claim_date"": ""01.06.2024""}"'
+
+    def run(name, content, as_of):
+        (inbox / name).write_text(content)
+        applications.append_features(stream_lines(spark, str(inbox)), output.location, as_of).awaitTermination()
+
+    run("a.csv", f"id,application_date,contracts\n1,,{claim}", AS_OF)
+    run("b.csv", f"contracts,desk,id,application_date\n{claim},x,2,", None)
+    with pytest.raises(ValueError, match="as of 2024-07-01"):
+        run("c.csv", "", AS_OF.replace(year=2030))
+    assert sorted(tuples(output.read_all()["id", "tot_claim_cnt_l180"])) == [(1, 1), (2, 1)]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cli.commands import EVERY, OUTPUT, SOURCE, Commands, argument, show
+from tillbook.credit.consolidation import run_consolidation_job
 from tillbook.credit.feature_job import run_feature_job
 from tillbook.credit.feature_store import FeatureTable, RecentClaimSnapshots
 from tillbook.credit.features import scoring_rows
@@ -23,36 +24,39 @@ from tillbook.sources.versions import VersionedFolder
 from tillbook.streaming import applications as streams
 
 INPUT = argument("input", help="CSV file or folder of CSV files")
-LAYOUT = (
-    argument("--header", type=lambda text: text.split(","), default=",".join(HEADER), help="default: %(default)s"),
-    argument("--multiline", action="store_true", help="allow line breaks in fields, at one task per file"),
-)
-AS_OF = argument("--as-of", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd (default: today)")
+MULTILINE = argument("--multiline", action="store_true", help="allow line breaks in fields, at one task per file")
+AS_OF = argument("--as-of", type=date.fromisoformat, help="yyyy-mm-dd (default: today, or a stream's first day)")
 
 commands = Commands()
 
 
-@commands.add(INPUT, OUTPUT, *LAYOUT)
+@commands.add(INPUT, OUTPUT, MULTILINE)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files of applications into a typed table."""
-    publish_delivery(_lines(spark, args), args.output, args.header)
+    publish_delivery(_lines(spark, args), args.output)
 
 
-@commands.add(argument("input", help="CSV file, folder of them, or an applications.parquet table"), OUTPUT, *LAYOUT)
+@commands.add(INPUT, OUTPUT, argument("--one-line-records", action="store_true", help="let tasks share large files"))
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Export CSV files of any layouts as one cleaned dataset with all their columns and claim keys."""
+    print(run_consolidation_job(spark, args.input, args.output, multiline=not args.one_line_records))
+
+
+@commands.add(argument("input", help="CSV file, folder of them, or an applications.parquet table"), OUTPUT, MULTILINE)
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Publish all profile tables of the applications."""
     if args.input.rstrip("/").endswith(".parquet"):
         raw = spread(spark.read.schema(SCHEMAS["applications"]).parquet(args.input), "line_no")
     else:
-        lines = application_csv.split_lines(_lines(spark, args), args.header)
+        lines = application_csv.split_lines(_lines(spark, args))
         raw = lines.where(F.col("outcome") == LOADED).select("line_no", *HEADER)
     run_profile_job(raw, args.output).show(vertical=True, truncate=False)
 
 
-@commands.add(INPUT, OUTPUT, AS_OF, *LAYOUT)
+@commands.add(INPUT, OUTPUT, AS_OF, MULTILINE)
 def features(spark: SparkSession, args: Namespace) -> None:
     """Export CSV files of applications again with the three credit features."""
-    print(run_feature_job(_lines(spark, args), args.output, args.as_of, args.header))
+    print(run_feature_job(_lines(spark, args), args.output, args.as_of or date.today()))
 
 
 @commands.add(SOURCE, OUTPUT, argument("as_of", type=date.fromisoformat, help="yyyy-mm-dd, the same in every run"))
@@ -98,7 +102,7 @@ def stream_quality(spark: SparkSession, args: Namespace) -> None:
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.multiline:
-        return application_csv.read_multiline_records(spark, args.input, args.header)
+        return application_csv.read_multiline_records(spark, args.input)
     return application_csv.read_lines(spark, args.input)
 
 

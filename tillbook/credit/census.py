@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.claims import as_amount, as_date, claim_entries, value_type
 from tillbook.functions.strict_json import MARK, token_text, unmarked
-from tillbook.functions.text import has_content
+from tillbook.functions.text import distinct_names, has_content
+from tillbook.operators.distribution import describe_all
 from tillbook.operators.reshape import with_computed_once
 from tillbook.sources.scratch import checkpoint
 
 # The share of a key's values that a type must hold to become the type of the key's column.
 DOMINANT_SHARE = 0.95
 
+# Planning a table takes Spark minutes and gigabytes from about this width on.
+_IMPOSSIBLE_WIDTH = 20_000
 _OTHER_VALUES = "other_values"
+_DECIMAL_TEXT = rf"\A{MARK}-?[0-9]++(?:\.[0-9]++)?\z"
 _ROW_COLUMNS = ("line_no", "claim_pos", "id")
 
 # How a token is read into a column of each type. A value that the type cannot hold reads as null.
@@ -52,7 +56,40 @@ def clean_values(raw: DataFrame) -> DataFrame:
 
 def key_types(raw: DataFrame) -> DataFrame:
     """How many claims hold each key with each type of value."""
-    return _count_key_types(raw_claims(raw))
+    return count_key_types(_single_tokens(raw_claims(raw)))
+
+
+def count_tokens(claims: DataFrame) -> DataFrame:
+    """The distinct ``(key, value)`` tokens of the claims' ``entries``, each with its number of claims as ``weight``."""
+    return _single_tokens(claims).groupBy("key", "value").agg(F.sum("weight").alias("weight"))
+
+
+def count_key_types(tokens: DataFrame) -> DataFrame:
+    """:func:`key_types` from :func:`count_tokens`."""
+    return _with_types(tokens).groupBy("claim_key", "value_type").agg(F.sum("weight").alias("occurrences"))
+
+
+def key_statistics(tokens: DataFrame) -> DataFrame:
+    """From :func:`count_tokens`, statistics of each key's dates, in days since 1970-01-01, and of its numbers.
+
+    Plain decimal text counts among a key's numbers, but only a key that also holds a JSON number has any.
+    Numbers beyond the range of a double count nowhere.
+    """
+    token, kind = F.col("value"), F.col("value_type")
+    series = F.concat(F.when(kind == "date", "date:").otherwise("number:"), "claim_key").alias("series")
+    measure = F.when(kind == "date", F.unix_date(as_date(token))).otherwise(
+        F.when(kind.isin("integer", "float") | token.rlike(_DECIMAL_TEXT), token.try_cast("double"))
+    )
+    measured = checkpoint(
+        _with_types(tokens)
+        .select(series, measure.alias("value"), "weight", kind.isin("date", "integer", "float").alias("is_typed"))
+        .where(F.abs("value") < float("inf"))
+    )
+    typed_series = measured.where("is_typed").select("series").distinct()
+    described = describe_all(measured).join(typed_series, "series")
+    value_kind, claim_key = (F.split("series", ":", 2)[part] for part in (0, 1))
+    described = described.withColumn("std_value", F.when(value_kind == "number", F.col("std_value")))
+    return described.select(claim_key.alias("claim_key"), value_kind.alias("value_kind"), "*").drop("series")
 
 
 def value_types(counted_key_types: DataFrame) -> DataFrame:
@@ -78,13 +115,14 @@ def key_fill_counts(raw: DataFrame) -> DataFrame:
     """:func:`fill_counts` straight from raw applications."""
     # An added entry with a null key counts the claims themselves, empty ones too, in the same pass.
     tally = F.expr("named_struct('key', string(null), 'value', string(null))")
-    counts = checkpoint(_count_key_types(raw_claims(raw).withColumn("entries", F.array_append("entries", tally))))
+    tallied = raw_claims(raw).withColumn("entries", F.array_append("entries", tally))
+    counts = checkpoint(count_key_types(_single_tokens(tallied)))
     all_claims = counts.where(F.isnull("claim_key")).agg(F.sum("occurrences")).scalar()
     return fill_counts(counts.where(F.isnotnull("claim_key")), all_claims)
 
 
-def infer_columns(raw: DataFrame, max_columns: int) -> dict[str, str]:
-    """The ``max_columns`` most frequent keys, most frequent first, each with the type for its column.
+def infer_columns(raw: DataFrame) -> dict[str, str]:
+    """All keys, most frequent first, each with the type for its column.
 
     Whole numbers mixed with text are taken for identifiers and stay text. A key is a measure, and its numeric text
     counts as numbers, only if some value under it has a fraction.
@@ -103,25 +141,21 @@ def infer_columns(raw: DataFrame, max_columns: int) -> dict[str, str]:
         .when(holds(kind == "boolean"), "boolean")
         .otherwise("string")
     )
-    commonest = (
-        _typed_entries(raw_claims(raw))
-        .groupBy("claim_key")
-        .agg(F.count("*").alias("claims"), column_type.alias("type"))
-        .orderBy(F.desc("claims"), "claim_key")
-        .limit(max_columns)
-    )
-    return dict(commonest.drop("claims").collect())
+    keys = _typed_entries(raw_claims(raw)).groupBy("claim_key")
+    keys = checkpoint(keys.agg(F.count("*").alias("claims"), column_type.alias("type")))
+    if (width := keys.count()) >= _IMPOSSIBLE_WIDTH:
+        raise ValueError(f"no table can have a column for each of {width} keys; clean_values gives a row for each")
+    return dict(keys.orderBy(F.desc("claims"), "claim_key").drop("claims").collect())
 
 
-def flatten_all_keys(raw: DataFrame, max_columns: int = 200) -> DataFrame:
-    """One row per claim and one typed column per key found in the data; nested values are JSON text.
+def flatten_all_keys(raw: DataFrame) -> DataFrame:
+    """One row per claim and one typed column for every key found in the data; nested values are JSON text.
 
-    No value is lost. One that does not fit its column's type, or whose key is too rare to be among the
-    ``max_columns``, is kept as text in the JSON object ``other_values``. A key that differs from another column's
-    name only by case gets trailing underscores.
+    No value is lost: one that does not fit its column's type is kept as text in the JSON object ``other_values``.
+    A key that differs from another column's name only by case gets trailing underscores.
     """
-    types = infer_columns(raw, max_columns)
-    names = _distinct_names(list(types), taken=[*_ROW_COLUMNS, _OTHER_VALUES])
+    types = infer_columns(raw)
+    names = distinct_names(types, taken=[*_ROW_COLUMNS, _OTHER_VALUES])
     tokens = F.col("tokens")
     values = [_READERS[kind](tokens[MARK + key]).alias(f"value_{i}") for i, (key, kind) in enumerate(types.items())]
     typed = raw_claims(raw).withColumn("tokens", F.map_from_entries("entries")).select("*", *values)
@@ -142,26 +176,14 @@ def flatten_all_keys(raw: DataFrame, max_columns: int = 200) -> DataFrame:
     )
 
 
-def _typed_entries(claims: DataFrame) -> DataFrame:
-    return claims.select("line_no", "claim_pos", F.inline("entries")).select(
-        "line_no",
-        "claim_pos",
-        unmarked(F.col("key")).alias("claim_key"),
-        value_type(F.col("value")).alias("value_type"),
-        "value",
-    )
+def _single_tokens(claims: DataFrame) -> DataFrame:
+    return claims.select(F.inline("entries"), F.lit(1).alias("weight"))
 
 
-def _count_key_types(claims: DataFrame) -> DataFrame:
-    return _typed_entries(claims).groupBy("claim_key", "value_type").agg(F.count("*").alias("occurrences"))
+def _typed_entries(claims: DataFrame) -> DataFrame:
+    return _with_types(claims.select(*claims.drop("id", "entries").columns, F.inline("entries")))
 
 
-def _distinct_names(keys: list[str], taken: list[str]) -> list[str]:
-    used = {"", *(name.lower() for name in taken)}
-    names = []
-    for name in keys:
-        while name.lower() in used:
-            name += "_"
-        used.add(name.lower())
-        names.append(name)
-    return names
+def _with_types(entries: DataFrame) -> DataFrame:
+    typed = {"claim_key": unmarked(F.col("key")), "value_type": value_type(F.col("value"))}
+    return entries.withColumns(typed).drop("key")

@@ -1,41 +1,29 @@
 """The whole feature job: CSV files of applications in, the same with three credit features out."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillbook.credit.features import first_application_time, with_export_features
+from tillbook.credit.exports import publish_export, read_exported_rows
+from tillbook.credit.features import with_export_features
 from tillbook.credit.loading import load_delivery
 from tillbook.credit.parsing import parse_histories
-from tillbook.functions.claims import CLAIM_FIELDS, ClaimFields, claims_to_json
-from tillbook.session import run_together
-from tillbook.sources.application_csv import HEADER, read_csv, write_csv
-from tillbook.sources.versions import VersionedFolder
+from tillbook.functions.claims import CLAIM_FIELDS, ClaimFields
 
 
-def run_feature_job(
-    lines: DataFrame, output_dir: str, as_of: date, header: Sequence[str] = HEADER, fields: ClaimFields = CLAIM_FIELDS
-) -> str:
+def run_feature_job(lines: DataFrame, output_dir: str, as_of: date) -> str:
     """Publish the export, with ``rejected_lines`` and ``bad_cells`` beside it, and return its folder of CSV files.
 
-    The export has ``row_idx``, the input columns and the features. Claim lists are JSON that loads again unchanged;
-    to keep more of a claim than the usual keys, add them to ``fields``.
+    The export has ``row_idx``, all input columns and the features. Claim lists are JSON with all their keys, and
+    load again unchanged.
     """
-    spark = lines.sparkSession
-    delivery = load_delivery(lines, header, fields)
-    applications = delivery.applications.drop("file_name")
-    with_features = with_export_features(applications, as_of, first_application_time(applications, "row_idx"))
-    export = with_features.withColumn("contracts", claims_to_json(F.col("contracts")))
-    with VersionedFolder(spark, output_dir).publish() as draft:
-        draft.note["schema"] = export.schema.jsonValue()
-        run_together(spark, lambda: write_csv(export, draft.path()), lambda: delivery.write_problems(draft))
-    return draft.path()
+    delivery = load_delivery(lines)
+    export = with_export_features(delivery.applications.drop("file_name"), as_of, delivery.first_time())
+    export = export.withColumn("contracts", F.col("contracts_json")).drop("contracts_json")
+    return publish_export(export, delivery, output_dir)
 
 
 def read_export(spark: SparkSession, output_dir: str, fields: ClaimFields = CLAIM_FIELDS) -> DataFrame:
-    """The latest export, typed, with its claim lists parsed."""
-    version = VersionedFolder(spark, output_dir).current()
-    return parse_histories(read_csv(spark, version.path(), StructType.fromJson(version.note["schema"])), fields)
+    """The latest export, typed, with ``fields`` of its claim lists parsed."""
+    return parse_histories(read_exported_rows(spark, output_dir), fields)

@@ -3,17 +3,19 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.credit.parsing import BAD, bad_cells, parse_with_status
 from tillbook.functions.claims import CLAIM_FIELDS, ClaimFields
+from tillbook.functions.strict_json import as_one_line_list
+from tillbook.functions.text import distinct_names
 from tillbook.operators.joins import is_broadcastable
-from tillbook.operators.ordering import cut_into_slices, with_running_total
 from tillbook.operators.reshape import aggregate_to_rows
 from tillbook.session import run_together
-from tillbook.sources.application_csv import HEADER, LOADED, REJECTED, SKIPPED, split_lines
+from tillbook.sources.application_csv import HEADER, LOADED, REJECTED, SKIPPED, column_names, split_lines
 from tillbook.sources.scratch import materialize
 from tillbook.sources.versions import Version, VersionedFolder
 
@@ -22,63 +24,86 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivery:
-    """A parsed delivery. ``applications`` are typed and numbered by ``row_idx`` from 0, in file order."""
+    """A parsed delivery: its ``parsed`` lines, and the ``columns`` that its files have."""
 
-    applications: DataFrame
-    rejected_lines: DataFrame
-    bad_cells: DataFrame
+    parsed: DataFrame
+    columns: Sequence[str]
+
+    @property
+    def records(self) -> DataFrame:
+        """The typed records with their ``file_name``. ``contracts_json`` is the claim list with all its keys.
+
+        Further columns pass through as text, null where a file lacks them.
+        """
+        return self._loaded.select("file_name", *self._own_columns(), "contracts_json")
+
+    @property
+    def applications(self) -> DataFrame:
+        """The :attr:`records`, numbered by ``row_idx`` from 0 in file order."""
+        return self._numbered.select("row_idx", "file_name", *self._own_columns(), "contracts_json")
+
+    def first_time(self) -> Column:
+        """The time of the first record in file order, as a value that every row can use."""
+        return self._loaded.agg(F.min_by("application_date", F.struct("block", "_position"))).scalar()
+
+    def has_line_breaks(self) -> bool:
+        """True if a further column holds one. No other column can."""
+        with_break = F.exists("further", lambda value: value.rlike(r"[\r\n]"))
+        return len(self.columns) > len(HEADER) and not self._loaded.where(with_break).isEmpty()
 
     def write_problems(self, draft: Version) -> None:
         """Store the quarantined lines and the cells that could not be parsed beside a job's main output."""
+        rejected = self.parsed.where(F.col("outcome") == REJECTED).select("file_name", "line_text", "reason")
         run_together(
-            self.applications.sparkSession,
-            lambda: self.rejected_lines.hint("rebalance").write.parquet(draft.path("rejected_lines")),
-            lambda: self.bad_cells.hint("rebalance").write.parquet(draft.path("bad_cells")),
+            self.parsed.sparkSession,
+            lambda: rejected.hint("rebalance").write.parquet(draft.path("rejected_lines")),
+            lambda: bad_cells(self._numbered, "row_idx").hint("rebalance").write.parquet(draft.path("bad_cells")),
         )
 
+    @property
+    def _loaded(self) -> DataFrame:
+        return self.parsed.where(F.col("outcome") == LOADED)
 
-def load_delivery(lines: DataFrame, header: Sequence[str] = HEADER, fields: ClaimFields = CLAIM_FIELDS) -> Delivery:
-    """Parse lines that are arranged in blocks, in one pass. Further columns of ``header`` pass through as text.
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        """Each task has numbered its own records, and a table says how far to shift the numbers of each block.
 
-    Numbering needs no sort of the records across tasks: each task numbers its own, and a table with one row per
-    block says how far to shift those numbers.
-    """
+        A block is a file split or a shuffle partition, so that table is as long as the list of tasks.
+        """
+        reached = F.sum(F.count("*")).over(Window.orderBy("block"))
+        shifts = materialize(self._loaded.groupBy("block").agg((reached - 1 - F.max("_position")).alias("_shift")))
+        shifted = self._loaded.join(F.broadcast(shifts) if is_broadcastable(shifts) else shifts, "block")
+        return shifted.withColumn("row_idx", F.expr("_position + _shift"))
+
+    def _own_columns(self) -> list[Column | str]:
+        further = [name for name in self.columns if name not in HEADER]
+        names = distinct_names(further, taken=["row_idx", "file_name", "contracts_json", *HEADER])
+        placed = {old: F.get("further", place).alias(new) for place, (old, new) in enumerate(zip(further, names))}
+        return [placed.get(name, name) for name in self.columns]
+
+
+def load_delivery(lines: DataFrame, fields: ClaimFields = CLAIM_FIELDS) -> Delivery:
+    """Parse lines that are arranged in blocks, in one pass and without a shuffle."""
     records = (
-        split_lines(lines, header)
+        split_lines(lines)
         .where(F.col("outcome") != SKIPPED)
-        .withColumns(
-            {
-                "line_text": F.when(F.col("outcome") == REJECTED, F.col("line_text")),
-                "block": F.struct("file_name", "block"),
-            }
-        )
-        .sortWithinPartitions("outcome", "block", "line_no")
-        .withColumn("_position", F.monotonically_increasing_id())
-    )
-    records = materialize(parse_with_status(records, fields))
-    loaded = records.where(F.col("outcome") == LOADED)
-
-    blocks = loaded.groupBy("block").agg(F.count("*").alias("records"), F.max("_position").alias("last_position"))
-    blocks = with_running_total(cut_into_slices(blocks, ["block"]), "reached", "records", ["block"])
-    shifts = materialize(blocks.selectExpr("block", "reached - 1 - last_position AS _shift"))
-    shifted = loaded.join(F.broadcast(shifts) if is_broadcastable(shifts) else shifts, "block")
-    numbered = shifted.withColumn("row_idx", F.expr("_position + _shift"))
-    return Delivery(
-        applications=numbered.select("row_idx", "file_name", *header),
-        rejected_lines=records.where(F.col("outcome") == REJECTED).select("file_name", "line_text", "reason"),
-        bad_cells=bad_cells(numbered, "row_idx"),
+        .withColumn("line_text", F.when(F.col("outcome") == REJECTED, F.col("line_text")))
+        .sortWithinPartitions("outcome", "block", "file_name", "line_no")
+        .withColumns({"_position": F.monotonically_increasing_id(), "contracts_json": F.col("contracts")})
     )
+    accepted_text = F.when(F.isnotnull("contracts"), as_one_line_list(F.col("contracts_json")))
+    parsed = parse_with_status(records, fields).withColumn("contracts_json", accepted_text)
+    return Delivery(materialize(parsed), column_names(lines))
 
 
-def publish_delivery(
-    lines: DataFrame, output_dir: str, header: Sequence[str] = HEADER, fields: ClaimFields = CLAIM_FIELDS
-) -> DataFrame:
+def publish_delivery(lines: DataFrame, output_dir: str, fields: ClaimFields = CLAIM_FIELDS) -> DataFrame:
     """Publish the loaded table with its ``column_types``, ``rejected_lines`` and ``bad_cells``, and return it."""
     spark = lines.sparkSession
-    delivery = load_delivery(lines, header, fields)
+    delivery = load_delivery(lines, fields)
+    applications = delivery.applications
     with VersionedFolder(spark, output_dir).publish() as draft:
         stored, _ = run_together(
-            spark, lambda: materialize(delivery.applications, draft.path()), lambda: delivery.write_problems(draft)
+            spark, lambda: materialize(applications, draft.path()), lambda: delivery.write_problems(draft)
         )
         column_types(stored).write.parquet(draft.path("column_types"))
     if logger.isEnabledFor(logging.INFO):
@@ -97,11 +122,11 @@ def column_types(table: DataFrame) -> DataFrame:
     )
 
 
-def line_accounts(lines: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
+def line_accounts(lines: DataFrame) -> DataFrame:
     """Per file, what became of its lines, and how many bad cells and claims the loaded ones hold."""
     outcome = F.col("outcome")
     return (
-        parse_with_status(split_lines(lines, header), fields={})
+        parse_with_status(split_lines(lines), fields={})
         .groupBy("file_name")
         .agg(
             F.count("*").alias("total_lines"),

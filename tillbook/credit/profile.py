@@ -9,7 +9,7 @@ from tillbook.functions.claims import CLAIM_FIELDS
 from tillbook.functions.sketches import distinct_sketch
 from tillbook.functions.timestamps import from_micros, to_micros
 from tillbook.operators.distribution import QUARTILES, describe, frequency_table, quartile_neighbours, ranked
-from tillbook.operators.reshape import aggregate_to_rows
+from tillbook.operators.reshape import aggregate_to_rows, records
 
 CLAIM_COUNT = "number_of_contracts"
 AMOUNT_FIELDS = ("summa", "loan_summa")
@@ -53,19 +53,21 @@ def claim_frequencies(claims: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def completeness(applications: DataFrame) -> DataFrame:
     """The total, filled and distinct values of each column. Claim lists are not compared."""
-    distinct_values = {
-        "id": F.count_distinct("id"),
-        "application_date": F.count_distinct("application_date"),
-        "contracts": None,
+    return completeness_from(totals(applications))
+
+
+def completeness_from(counted: DataFrame) -> DataFrame:
+    """:func:`completeness` from the row of :func:`totals`."""
+    columns = {
+        "id": (F.col("filled_ids"), F.col("distinct_ids")),
+        "application_date": (F.col("dated_rows"), F.col("distinct_times")),
+        "contracts": (F.col("rows_with_list"), None),
     }
-    filled = F.when(F.isnotnull("contracts"), True)
-    return aggregate_to_rows(
-        applications.withColumn("contracts", filled),
-        (
-            {"column_name": name, "total_rows": F.count("*"), "filled_rows": F.count(name), "distinct_values": distinct}
-            for name, distinct in distinct_values.items()
-        ),
+    rows = records(
+        {"column_name": name, "total_rows": F.col("total_rows"), "filled_rows": filled, "distinct_values": distinct}
+        for name, (filled, distinct) in columns.items()
     )
+    return counted.select(F.inline(rows))
 
 
 def describe_times(applications: DataFrame) -> DataFrame:
@@ -107,8 +109,13 @@ def describe_claims(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def summary(applications: DataFrame) -> DataFrame:
-    """The dataset in one row: its size, the period it covers, and the number and dates of its claims."""
+def summary_from(counted: DataFrame) -> DataFrame:
+    """From :func:`totals`, the dataset in one row: its size, its period, and the number and dates of its claims."""
+    return counted.drop("filled_ids", "distinct_times")
+
+
+def totals(applications: DataFrame) -> DataFrame:
+    """One row with all the counts and extremes that the summary and the completeness report need."""
     date_ranges = [
         extreme(of_row(f"contracts.{field}")).alias(f"{end}_{field}")
         for field in DATE_FIELDS
@@ -125,6 +132,8 @@ def summary(applications: DataFrame) -> DataFrame:
         F.avg(claim_count()).alias("mean_claims"),
         F.max(claim_count()).alias("max_claims"),
         *date_ranges,
+        F.count("id").alias("filled_ids"),
+        F.count_distinct("application_date").alias("distinct_times"),
     )
 
 

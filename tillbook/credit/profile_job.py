@@ -4,10 +4,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.credit import census, profile
-from tillbook.credit.parsing import flatten, parse_applications
+from tillbook.credit.parsing import flatten, parse_times
+from tillbook.functions.claims import claim_entries, typed_entries
 from tillbook.operators.distribution import histogram
+from tillbook.operators.reshape import with_computed_once
 from tillbook.session import run_together
 from tillbook.sources.scratch import checkpoint, materialize
 from tillbook.sources.versions import VersionedFolder
@@ -28,30 +31,33 @@ def run_profile_job(raw: DataFrame, report_dir: str) -> DataFrame:
 def _report_tables(raw: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Compute what the report's tables share, and return the function that finishes each.
 
-    The cells are decoded twice in all: into a typed table, of which each profile reads only its own columns, and
-    without a schema for the census of keys.
+    Each cell is decoded once, without a schema. Its entries and the typed fields taken from them are stored, and
+    each profile reads only its own columns of that table.
     """
     spark = raw.sparkSession
-    applications, key_types = run_together(
-        spark, lambda: materialize(parse_applications(raw)), lambda: checkpoint(census.key_types(raw))
-    )
+    decoded = with_computed_once(parse_times(raw), "claims", claim_entries(F.col("contracts")))
+    applications = materialize(decoded.withColumn("contracts", typed_entries(F.col("claims"))))
+    claims = applications.select(F.explode("claims").alias("entries"))
     application_bins = profile.TIME_BINS | profile.CLAIM_COUNT_BINS
     claim_bins = profile.AMOUNT_BINS | profile.YEAR_BINS
-    summary, application_values, claim_values = run_together(
+    totals, tokens, application_values, claim_values = run_together(
         spark,
-        lambda: checkpoint(profile.summary(applications)),
+        lambda: checkpoint(profile.totals(applications)),
+        lambda: checkpoint(census.count_tokens(claims)),
         lambda: checkpoint(profile.application_frequencies(applications, list(application_bins))),
         lambda: checkpoint(profile.claim_frequencies(flatten(applications), [*claim_bins, *profile.DATE_FIELDS])),
     )
+    key_types = census.count_key_types(tokens)
     return {
-        "summary": lambda: summary,
-        "column_completeness": lambda: profile.completeness(applications),
+        "summary": lambda: profile.summary_from(totals),
+        "column_completeness": lambda: profile.completeness_from(totals),
         "time_statistics": lambda: profile.describe_times(applications),
         "claim_count_statistics": lambda: profile.describe_claim_counts(application_values),
         "claim_statistics": lambda: profile.describe_claims(claim_values),
+        "claim_key_statistics": lambda: census.key_statistics(tokens),
         "application_histograms": lambda: histogram(application_values, application_bins),
         "claim_histograms": lambda: histogram(claim_values, claim_bins),
         "claim_key_types": lambda: key_types,
         "claim_value_types": lambda: census.value_types(key_types),
-        "claim_key_fill_counts": lambda: census.fill_counts(key_types, summary.select("total_claims").scalar()),
+        "claim_key_fill_counts": lambda: census.fill_counts(key_types, totals.select("total_claims").scalar()),
     }

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions import strict_json
-from tillbook.functions.strict_json import MARK, is_string, let, unmarked
+from tillbook.functions.strict_json import MARK, is_string, let, token_json, unmarked
 from tillbook.functions.text import has_content, is_blank
 
 DATE_FORMAT = "dd.MM.yyyy"
@@ -63,15 +63,11 @@ def claim_fields(*names: str) -> ClaimFields:
 
 def typed_claims(cell: Column, fields: ClaimFields = CLAIM_FIELDS) -> Column:
     """The cell's claims as an array of structs with ``fields``; null for a blank or bad cell."""
-
-    def typed(claim: Column) -> Column:
-        return F.struct(*(read(strict_json.token_at(claim, key)).alias(key) for key, read in fields.items()))
-
     # Decoding every key is only worth it for the few cells whose raw text could spell an impossible date,
     # plainly or through escaped digits and dots.
     doubtful = cell.rlike(_DOUBTFUL_DATE) | cell.contains("\\u002") | cell.contains("\\u003")
     void = is_blank(cell) | (doubtful & _has_impossible_date(strict_json.objects_as_entries(cell)))
-    return F.when(~void, F.transform(strict_json.objects_as_structs(cell, fields), typed))
+    return F.when(~void, F.transform(strict_json.objects_as_structs(cell, fields), lambda c: _typed(c, fields)))
 
 
 def claim_entries(cell: Column) -> Column:
@@ -80,6 +76,24 @@ def claim_entries(cell: Column) -> Column:
     return F.when(has_content(cell), checked)
 
 
+def typed_entries(claims: Column, fields: ClaimFields = CLAIM_FIELDS) -> Column:
+    """What :func:`typed_claims` gives, from :func:`claim_entries`, for a job that needs both."""
+    return F.transform(F.transform(claims, F.map_from_entries), lambda claim: _typed(claim, fields))
+
+
+def cleaned_json(claims: Column) -> Column:
+    """:func:`claim_entries` as one line of JSON. Every value keeps its type, except that blank strings are null."""
+
+    def member(entry: Column) -> Column:
+        value = F.when(has_content(entry["value"]), token_json(entry["value"])).otherwise("null")
+        return F.concat(token_json(entry["key"]), F.lit(":"), value)
+
+    def enclosed(opening: str, parts: Column, closing: str) -> Column:
+        return F.concat(F.lit(opening), F.array_join(parts, ","), F.lit(closing))
+
+    return enclosed("[", F.transform(claims, lambda entries: enclosed("{", F.transform(entries, member), "}")), "]")
+
+
 def why_bad(cell: Column) -> Column:
     """What is wrong with a cell that is known to be bad."""
     malformed = strict_json.objects_as_structs(cell, []).isNull()
@@ -107,6 +121,10 @@ def claims_to_json(claims: Column) -> Column:
     return F.to_json(claims, {"dateFormat": DATE_FORMAT})
 
 
+def _typed(claim: Column, fields: ClaimFields) -> Column:
+    return F.struct(*(read(strict_json.token_at(claim, key)).alias(key) for key, read in fields.items()))
+
+
 def _is_date_shaped(token: Column) -> Column:
     return (F.octet_length(token) == len(MARK + DATE_FORMAT)) & token.rlike(_DATE_TOKEN)
 

@@ -32,6 +32,12 @@ def is_bare_object(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+\{")
 
 
+def as_one_line_list(text: Column) -> Column:
+    """Valid JSON of one object or an array, as an array on one line. Its line breaks can only be white space."""
+    listed = F.when(is_bare_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    return F.replace(F.replace(listed, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+
+
 def objects_as_structs(text: Column, keys: Iterable[str]) -> Column:
     """The objects in ``text`` with a token for each of ``keys``, to be read with :func:`token_at`.
 
@@ -67,6 +73,12 @@ def token_text(token: Column) -> Column:
     return F.when(is_string(token), unmarked(token)).otherwise(without_inner_marks)
 
 
+def token_json(token: Column) -> Column:
+    """A non-null token or a key as JSON."""
+    in_a_list = F.to_json(F.array(unmarked(token)))
+    return F.when(is_string(token), F.btrim(in_a_list, F.lit("[]"))).otherwise(token_text(token))
+
+
 def _mark_strings(text: Column) -> Column:
     # With escaped backslashes and quotes respelled, every quote left opens or closes a string. The mark lands
     # inside the string after an opening quote and is plain white space after a closing one.

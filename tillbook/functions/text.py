@@ -1,4 +1,6 @@
-"""Tests on raw text."""
+"""Tests on raw text, and column names made from it."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 
@@ -11,3 +13,15 @@ def has_content(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for null, the empty string and text made only of Unicode white space."""
     return text.isNull() | ~has_content(text)
+
+
+def distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """Names that Spark can tell apart: one that is empty, or is in use in any case, gets trailing underscores."""
+    used = {"", *(name.lower() for name in taken)}
+    names = []
+    for name in wanted:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names

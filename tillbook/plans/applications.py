@@ -17,7 +17,7 @@ def csv_load_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = loading.publish_delivery(delivered_lines(spark, data_dir), scratch_folder(spark, "delivery"))
     return loaded.withColumns(
         {"claim_count": F.array_size("contracts"), "last_claim_date": F.array_max("contracts.claim_date")}
-    ).drop("contracts")
+    ).drop("contracts", "contracts_json")
 
 
 def loaded_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def describe_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_claims(profile.claim_frequencies(_claims(spark, data_dir, *fields), fields))
 
 
+def describe_claims_all_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every key of the claims that holds numbers or dates."""
+    return census.key_statistics(census.count_tokens(census.raw_claims(raw_applications(spark, data_dir))))
+
+
 def approx_claim_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and 99th percentiles of the claims' amounts."""
     return profile.approximate_percentiles(_claims(spark, data_dir, *profile.AMOUNT_FIELDS))

@@ -1,32 +1,28 @@
-"""Deliveries of loan applications as CSV files with a header and one record per line.
+"""Deliveries of loan applications as CSV files, each with a header of its own.
 
 Files are read as lines of text and checked before they are split, because Spark's CSV reader repairs broken quoting
-without saying so. Lines come in *blocks*: runs of consecutive lines of one file that a single task holds. File order
-is the order of ``(file_name, block, line_no)``.
+without saying so and takes one layout for all files. Lines come in *blocks*: runs of consecutive lines that a single
+task holds. File order is the order of ``(block, file_name, line_no)``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.text import is_blank
-from tillbook.operators.reshape import with_computed_once
+from tillbook.operators.joins import is_broadcastable
+from tillbook.operators.reshape import union_all, with_computed_once
 from tillbook.operators.sizing import tasks_for_small_input
+from tillbook.sources.files import path_of
+from tillbook.sources.scratch import materialize
 
+# The columns that every file must have, and the layout of lines that come without a ``header``.
 HEADER = ("id", "application_date", "contracts")
 
 LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 
-# The columns that loading puts beside a record's own.
-_RESERVED = (
-    *("file_name", "block", "line_no", "line_text", "outcome", "reason"),
-    *("row_idx", "time_status", "contracts_status", "bad_cells"),
-)
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0+)?\z"
-_LINE_NUMBERS_PER_BLOCK = 128
 _MISSHAPEN = "_misshapen_record"
 _DIALECT = {
     "escape": '"',
@@ -40,62 +36,82 @@ _DIALECT = {
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or of the files in a folder. Each split of a file is a block, so nothing is shuffled."""
-    return _in_file_order(spark.read.text(path), F.col("value"))
+    lines = _numbered(_located(spark.read.text(path), F.col("value")))
+    return _with_headers(lines, _headers(lines))
 
 
-def read_multiline_records(spark: SparkSession, path: str, header: Sequence[str] = HEADER) -> DataFrame:
+def read_multiline_records(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines` for files whose quoted fields hold line breaks, giving each record as one line.
 
     Such a file cannot be split, so one task reads it, and an unclosed quote takes the records after it along.
     """
-    schema = _text_schema([*header, _MISSHAPEN])
-    records = spark.read.options(multiLine=True, columnNameOfCorruptRecord=_MISSHAPEN, **_DIALECT).csv(path, schema)
-    fields = F.struct(*(records[position] for position in range(len(header))))
-    return _in_file_order(records, F.coalesce(_MISSHAPEN, F.to_csv(fields, _DIALECT)))
+    lines = _numbered(_located(spark.read.text(path), F.col("value")))
+    headers = _headers(lines)
+
+    def records(width: int, files: list[str]) -> DataFrame:
+        reader = spark.read.options(multiLine=True, columnNameOfCorruptRecord=_MISSHAPEN, **_DIALECT)
+        scan = reader.csv([path_of(file) for file in files], f"{_text_schema(width)}, {_MISSHAPEN} string")
+        return _numbered(_located(scan, F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*scan.columns[:-1]), _DIALECT))))
+
+    by_width = headers.groupBy(F.array_size("header")).agg(F.collect_list("file_path")).collect()
+    return _with_headers(union_all([records(*group) for group in by_width] or [lines]), headers)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """``(file_name, line_text)`` of the files that are in a folder and that land there later."""
-    files = spark.readStream.schema("line_text string").option("maxFilesPerTrigger", files_per_batch).text(folder)
-    return files.select(_file_name(), "line_text")
+    """The lines of the files that are in a folder and that land there later. See :func:`lines_of_batch`."""
+    files = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return _located(files, F.col("value"))
+
+
+def lines_of_batch(batch: DataFrame) -> DataFrame:
+    """A micro-batch of :func:`stream_lines` with its files' headers. Lines from a table stay as they are."""
+    return _with_headers(batch, _headers(_numbered(batch))) if "block" in batch.columns else batch
 
 
 def lines_from_table(table: DataFrame) -> DataFrame:
     """Arrange in blocks the files that a table holds as ``(file_name, line_no, line_text)`` rows in any order."""
-    lines = table.withColumn("block", F.expr(f"line_no div {_LINE_NUMBERS_PER_BLOCK}"))
-    tasks = tasks_for_small_input(table)
-    return lines.repartition(tasks, "file_name", "block") if tasks else lines.repartition("file_name", "block")
+    tasks = filter(None, [tasks_for_small_input(table)])
+    return table.repartitionByRange(*tasks, "file_name", "line_no").withColumn("block", F.spark_partition_id())
 
 
-def split_lines(lines: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
+def column_names(lines: DataFrame) -> list[str]:
+    """Every column that any of the files has, in order of first appearance."""
+    return lines.schema["header"].metadata["columns"] if "header" in lines.columns else list(HEADER)
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``outcome``, the ``reason`` of a rejected line, and the fields of a loaded one.
 
     Blank lines and header lines are skipped. Broken quoting, too many fields, or an ``id`` that is no 64-bit whole
-    number rejects a line; ``5.0`` is one. Missing last fields are null, and all fields but the id stay text.
+    number rejects a line; ``5.0`` is one. Missing last fields are null, and all fields but the id stay text. The array
+    ``further`` holds those of the :func:`column_names` that are not in ``HEADER``.
     """
-    if not set(HEADER) <= set(header) or any(name.lower() in _RESERVED or name.startswith("_") for name in header):
-        raise ValueError(f"a header needs the names {HEADER}, and none of {_RESERVED} or with a leading underscore")
-    text = F.col("line_text")
-    fits = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(header) - 1}}}\z")
-    split = with_computed_once(lines, "_record", F.when(fits, F.from_csv(text, _text_schema(header), _DIALECT)))
-
+    text, names = F.col("line_text"), column_names(lines)
+    header = F.col("header") if "header" in lines.columns else F.lit(list(HEADER))
+    header_line = F.col("header_line") if "header" in lines.columns else ",".join(HEADER)
+    most_commas = F.zeroifnull(F.array_size(header) - 1)
+    fits = F.rlike(text, F.format_string(rf"\A{_FIELD}(?:,{_FIELD}){{0,%d}}\z", most_commas))
+    split = with_computed_once(lines, "_record", F.when(fits, F.from_csv(text, _text_schema(len(names)), _DIALECT)))
     record = F.col("_record")
-    whole_id = F.regexp_extract(record["id"], _WHOLE_NUMBER, 1).try_cast("bigint")
+
+    def field(name: str) -> Column:
+        return F.get(_as_array(record, len(names)), F.array_position(header, name).cast("int") - 1)
+
+    whole_id = F.regexp_extract(field("id"), _WHOLE_NUMBER, 1).try_cast("bigint")
     outcome = (
-        F.when(whole_id.isNotNull(), LOADED)
-        .when(is_blank(text) | (text == ",".join(header)), SKIPPED)
-        .otherwise(REJECTED)
+        F.when(whole_id.isNotNull(), LOADED).when(is_blank(text) | (text == header_line), SKIPPED).otherwise(REJECTED)
     )
     reason = (
         F.when(record.isNotNull(), "id is no whole number")
         .when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "too many fields")
         .otherwise("broken quoting")
     )
-    fields = {name: F.when(F.col("outcome") == LOADED, record[name]) for name in header} | {"id": whole_id}
+    fields = {name: F.when(F.col("outcome") == LOADED, field(name)) for name in HEADER} | {"id": whole_id}
+    further = F.array(*(field(name) for name in names if name not in HEADER)).cast("array<string>")
     return (
         split.withColumn("outcome", outcome)
-        .withColumns({"reason": F.when(F.col("outcome") == REJECTED, reason), **fields})
-        .drop("_record")
+        .withColumns({"reason": F.when(F.col("outcome") == REJECTED, reason), **fields, "further": further})
+        .drop("_record", "header", "header_line")
     )
 
 
@@ -104,25 +120,53 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(header=True, **_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote, failing on anything else."""
-    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, mode="FAILFAST", **_DIALECT)
+def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:
+    """Read what :func:`write_csv` wrote, failing on anything else. ``multiline`` files take one task each."""
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=multiline, mode="FAILFAST", **_DIALECT)
     return reader.csv(path, schema)
 
 
-def _text_schema(names: Sequence[str]) -> str:
-    return ", ".join("`{}` string".format(name.replace("`", "``")) for name in names)
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per ``file_path``, its first line that is not blank: ``header_line``, and as an array of names ``header``."""
+    first = F.min_by("line_text", "line_no").alias("header_line")
+    openings = lines.where((F.col("block.file_block_start") == 0) & ~is_blank(F.col("line_text")))
+    fields = F.regexp_extract_all(F.concat("header_line", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    names = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
+    headers = materialize(openings.groupBy("block.file_path", "file_name").agg(first).withColumn("header", names))
 
+    missing = F.array_except(F.lit(list(HEADER)), "header").alias("missing")
+    is_faulty = (F.array_size(missing) > 0) | (F.array_distinct("header") != F.col("header"))
+    if fault := headers.where(is_faulty).select("file_path", missing).orderBy("file_path").first():
+        problem = f"lacks the column {', '.join(fault.missing)}" if fault.missing else "names a column twice"
+        raise ValueError(f"the header of {fault.file_path} {problem}")
+    return headers
 
-def _in_file_order(scan: DataFrame, line_text: Column) -> DataFrame:
-    return scan.select(
-        _file_name(),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line_text.alias("line_text"),
-    )
+
+def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    layouts = headers.groupBy("header").agg(F.min("file_name").alias("first_file")).select("first_file", "header")
+    columns = list(dict.fromkeys([*(name for _, names in sorted(layouts.collect()) for name in names), *HEADER]))
+    headers = headers.drop("file_name").withMetadata("header", {"columns": columns})
+    lines = lines.withColumn("file_path", F.col("block.file_path"))
+    if is_broadcastable(headers):
+        return lines.join(F.broadcast(headers), "file_path", "left").drop("file_path")
+    blocks = lines.select("file_path", "block").distinct().join(headers, "file_path").drop("file_path")
+    return lines.drop("file_path").repartition("block").join(blocks, "block", "left")
+
+
+def _text_schema(width: int) -> str:
+    return ", ".join(f"field_{position} string" for position in range(width))
 
 
-def _file_name() -> Column:
+def _as_array(record: Column, width: int) -> Column:
+    return F.array(*(record[f"field_{position}"] for position in range(width)))
+
+
+def _located(scan: DataFrame, line_text: Column) -> DataFrame:
     # Spark gives the name as in a URI, where a plus sign is not the space that url_decode takes it for.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    block = F.struct(file_name, "_metadata.file_path", "_metadata.file_block_start")
+    return scan.select(file_name, block.alias("block"), line_text.alias("line_text"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_no", F.monotonically_increasing_id())

@@ -1,8 +1,16 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
+def path_of(uri: str) -> str:
+    """What a reader must be given to open just the file that ``_metadata.file_path`` shows as ``uri``."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 class Files:
     """The Hadoop file system that holds ``location``. PySpark has no API of its own for this."""
 

@@ -11,27 +11,39 @@ from tillbook.credit.parsing import parse_applications, parse_with_status
 from tillbook.credit.quality import hourly_quality
 from tillbook.operators.sizing import spread
 from tillbook.session import run_together
-from tillbook.sources.application_csv import LOADED, REJECTED, split_lines
+from tillbook.sources.application_csv import LOADED, REJECTED, lines_of_batch, split_lines
+from tillbook.sources.growing_table import GrowingTable
 from tillbook.sources.versions import Version, VersionedFolder
 from tillbook.streaming.sinks import publish_aggregate, publish_batches
 
 
-def append_features(lines: DataFrame, output_dir: str, as_of: date, every: str | None = None) -> StreamingQuery:
-    """Append the current features of each record in a stream of CSV lines, and quarantine the ``rejected_lines``."""
+def append_features(
+    lines: DataFrame, output_dir: str, as_of: date | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Append the current features of each record in a stream of CSV lines, and quarantine the ``rejected_lines``.
+
+    The first run fixes ``as_of``, by default to its own day. Later runs keep that date and refuse another.
+    """
     spark = lines.sparkSession
+    folder = VersionedFolder(spark, output_dir)
+    published = folder.latest()
+    fixed = date.fromisoformat(published.note["as_of"]) if published else as_of or date.today()
+    if as_of not in (None, fixed):
+        raise ValueError(f"the stored features are as of {fixed}, not {as_of}")
 
     def write_features(batch: DataFrame, draft: Version) -> None:
-        split = split_lines(spread(batch, "line_text"))
+        draft.note["as_of"] = fixed.isoformat()
+        split = split_lines(spread(lines_of_batch(batch), key=None))
         applications = parse_applications(split.where(F.col("outcome") == LOADED))
-        features = with_current_features(applications, as_of).select("file_name", "id", "application_date", *FEATURES)
+        features = with_current_features(applications, fixed).select("file_name", "id", "application_date", *FEATURES)
         rejected = split.where(F.col("outcome") == REJECTED).select("file_name", "line_text", "reason")
         run_together(
             spark,
-            lambda: features.write.parquet(draft.path()),
-            lambda: rejected.hint("rebalance").write.parquet(draft.path("rejected_lines")),
+            lambda: GrowingTable(folder).add(draft, features),
+            lambda: GrowingTable(folder, "rejected_lines").add(draft, rejected.hint("rebalance")),
         )
 
-    return publish_batches(lines, VersionedFolder(spark, output_dir), write_features, every)
+    return publish_batches(lines, folder, write_features, every)
 
 
 def report_quality(raw: DataFrame, report_dir: str, every: str | None = None) -> StreamingQuery:
