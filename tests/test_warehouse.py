@@ -263,7 +263,7 @@ def test_only_the_run_that_wrote_a_retired_folder_deletes_it(spark, warehouse, s
     maintenance.drop_months_before(later_run, "2021-01")
     from_the_earlier_run, _ = maintenance.retired_folders(later_run)
 
-    maintenance.discard_own_retired_folders(later_run)
+    later_run.discard_own_retired_folders()
 
     assert maintenance.retired_folders(later_run) == [from_the_earlier_run]
     assert later_run.read().count() == 10

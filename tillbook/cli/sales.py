@@ -5,13 +5,17 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tillbook.cli.commands import EVERY, OUTPUT, SOURCE, Commands, argument, show
+from tillbook.sales.cycle import run_cycle
 from tillbook.sales.job import publish_monthly_reports, run_sales_job
 from tillbook.sales.refresh import MonthlyReport
+from tillbook.sources.files import Files
 from tillbook.sources.tables import read_table, stream_table
 from tillbook.streaming import sales as streams
 from tillbook.warehouse import maintenance, sample_data
 from tillbook.warehouse.dimensions import DimensionUpdater
+from tillbook.warehouse.insert import insert_select, run_query
 from tillbook.warehouse.partitions import checked_month
+from tillbook.warehouse.schema import TABLES
 from tillbook.warehouse.staging import SalesIntake
 from tillbook.warehouse.tables import Warehouse
 
@@ -33,11 +37,11 @@ def sales_job(spark: SparkSession, args: Namespace) -> None:
     show(run_sales_job(spark, args.source, args.warehouse, args.database))
 
 
-@commands.add(*WAREHOUSE)
+@commands.add(*WAREHOUSE, argument("--buckets", type=int, help="divide both facts by transaction id into this many"))
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Drop the four warehouse tables and create them empty."""
     warehouse = _warehouse(spark, args)
-    warehouse.reset()
+    warehouse.reset(args.buckets)
     show(warehouse.describe())
 
 
@@ -61,9 +65,31 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(*WAREHOUSE, argument("statement"))
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL query on the warehouse tables."""
-    _warehouse(spark, args).use()
-    show(spark.sql(args.statement))
+    """Run a Spark SQL query on the warehouse tables. Statements that write are refused."""
+    show(run_query(_warehouse(spark, args), args.statement))
+
+
+@commands.add(
+    *WAREHOUSE,
+    argument("table", choices=[spec.name for spec in TABLES]),
+    argument("columns", type=lambda text: text.split(","), help="the columns that the query fills, such as a,b"),
+    argument("query"),
+)
+def insert(spark: SparkSession, args: Namespace) -> None:
+    """Insert the rows of a Spark SQL query into a table, unless one of them breaks a constraint."""
+    outcome = insert_select(_warehouse(spark, args), args.table, args.columns, args.query)
+    if outcome.bad_rows:
+        raise SystemExit(f"refused: {outcome.bad_rows} of {outcome.selected_rows} rows break {outcome.violations}")
+    print(f"inserted {outcome.inserted_rows} rows")
+
+
+@commands.add(SOURCE, *WAREHOUSE, argument("cycle_no", type=int, help="higher than that of every finished cycle"))
+def cycle(spark: SparkSession, args: Namespace) -> None:
+    """Take in whichever of the staged sales and the two change logs the source holds, and publish the report."""
+    delivered = Files(spark, args.source).names_in(args.source)
+    names = [name for name in ("sales_staging", *CHANGE_LOGS.values()) if f"{name}.parquet" in delivered]
+    feeds = {name: read_table(spark, args.source, name) for name in names}
+    show(run_cycle(_warehouse(spark, args), args.cycle_no, **feeds))
 
 
 @commands.add(

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.reshape import arrival_batches, union_all
 from tillbook.plans.inputs import new_warehouse, stored_copy
+from tillbook.sales.cycle import run_cycle
 from tillbook.sales.job import run_sales_job
 from tillbook.session import run_together
 from tillbook.sources.scratch import checkpoint, scratch_folder
-from tillbook.sources.tables import read_table, read_tables
+from tillbook.sources.tables import SCHEMAS, read_table, read_tables
 from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse import buckets, constraints, load, maintenance, sample_data, schema
+from tillbook.warehouse.catalog import identifier
 from tillbook.warehouse.dimensions import DimensionUpdater, version_history
+from tillbook.warehouse.insert import insert_select
 from tillbook.warehouse.partitions import PARTITION
 from tillbook.warehouse.serial import insert_with_new_ids
 from tillbook.warehouse.staging import SalesIntake, staging_rules
@@ -25,6 +28,32 @@ REPORT_PERIOD = (date(2023, 11, 15), date(2024, 1, 15))
 RETENTION_CUTOFF = "2021-01"
 EXTENDED_THROUGH = "2024-12"
 APPENDS_BEFORE_COMPACTION = 4
+APPENDS_TO_BUCKETS = 2
+
+_SALE_COLUMNS = ("customer_id", "product_id", "purchase_date", "quantity_purchased")
+_STAGED_SALES = "SELECT customer_id, product_id, purchased_at, quantity FROM {sales_staging}"
+# Each statement's table, columns and query. A name in braces is an input table.
+INSERT_STATEMENTS = (
+    (
+        "customers",
+        tuple(schema.CUSTOMERS.columns),
+        "SELECT customer_id, customer_name, email_address, country FROM {customer_updates}",
+    ),
+    (
+        "customers",
+        ("customer_id",),
+        "SELECT customer_id FROM (SELECT DISTINCT customer_id FROM sales_transactions WHERE customer_id IS NOT NULL)"
+        " ANTI JOIN customers USING (customer_id)",
+    ),
+    ("sales_transactions", _SALE_COLUMNS, _STAGED_SALES),
+    ("sales_transactions", _SALE_COLUMNS, f"{_STAGED_SALES} WHERE quantity BETWEEN 1 AND 11"),
+    (
+        "shipping_details",
+        ("transaction_id",),
+        "SELECT transaction_id FROM (SELECT transaction_id, false AS shipped FROM sales_transactions"
+        " UNION ALL SELECT transaction_id, true FROM shipping_details) GROUP BY transaction_id HAVING NOT any(shipped)",
+    ),
+)
 
 
 def star_schema_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +186,7 @@ def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before = checkpoint(file_counts("files_before"))
     maintenance.compact(sales)
-    maintenance.discard_own_retired_folders(sales)
+    sales.discard_own_retired_folders()
     return (
         sales.read()
         .groupBy(PARTITION)
@@ -184,6 +213,56 @@ def hash_bucketed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.placement(sale=sales, shipment=shipping)
 
 
+def colocated_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales matched to shipments, from facts that were appended to monthly partitions with buckets by their id."""
+    warehouse = new_warehouse(spark)
+
+    def fill(fact: Fact) -> None:
+        fact.create(buckets=buckets.BUCKETS)
+        for batch in arrival_batches(read_table(spark, data_dir, fact.spec.name), fact.spec.key, APPENDS_TO_BUCKETS):
+            fact.store(batch)
+
+    run_together(spark, *(partial(fill, fact) for fact in warehouse.facts))
+    return buckets.colocated_matches(warehouse)
+
+
+def warehouse_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly reports of two cycles: the first brings the staged sales, the second both change logs."""
+    warehouse = _stored_warehouse(spark, data_dir, "customers", "products", "sales_transactions")
+    staged, *changes = read_tables(spark, data_dir, "sales_staging", "customer_updates", "product_updates")
+    return run_cycle(warehouse, 1, staged).union(run_cycle(warehouse, 2, None, *changes))
+
+
+def sql_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five checked ``INSERT ... SELECT`` statements did, and its stored table just afterwards."""
+    warehouse = _stored_warehouse(spark, data_dir, "customers", "sales_transactions", "shipping_details")
+    feeds = {name: identifier("parquet", f"{data_dir}/{name}.parquet") for name in SCHEMAS}
+
+    def run(number: int, name: str, columns: tuple[str, ...], query: str) -> DataFrame:
+        outcome, table = insert_select(warehouse, name, columns, query.format(**feeds)), warehouse.table(name)
+        counts = {name: getattr(outcome, name) for name in ("selected_rows", "bad_rows", "inserted_rows")}
+        quantity = F.col("quantity_purchased") if table is warehouse.sales else F.lit(None).cast("int")
+        afterwards = table.read().agg(
+            F.lit(number).alias("statement_no"),
+            *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+            F.count("*").alias("rows_after"),
+            F.count_distinct(table.spec.key).alias("distinct_ids"),
+            F.max(table.spec.key).alias("max_id"),
+            F.sum(quantity).alias("quantity_total"),
+        )
+        return checkpoint(afterwards)
+
+    return union_all([run(number, *statement) for number, statement in enumerate(INSERT_STATEMENTS, start=1)])
+
+
+def _stored_warehouse(spark: SparkSession, data_dir: str, *filled: str) -> Warehouse:
+    """A warehouse whose named tables hold all rows of their input tables, unchecked. The others are empty."""
+    warehouse = new_warehouse(spark)
+    steps = (partial(stored_copy, t, data_dir) if t.spec.name in filled else t.create for t in warehouse.tables)
+    run_together(spark, *steps)
+    return warehouse
+
+
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.reset()
@@ -199,7 +278,7 @@ def _rows_before_and_after(spark: SparkSession, data_dir: str, operation: Callab
         stored_copy(fact, data_dir)
         before = checkpoint(row_counts("rows_before"))
         operation(fact)
-        maintenance.discard_own_retired_folders(fact)
+        fact.discard_own_retired_folders()
         compared = before.join(row_counts("rows_after"), PARTITION, "full").fillna(0)
         return compared.select(F.lit(fact.spec.name).alias("table_name"), "*")
 

@@ -6,7 +6,7 @@ from tillbook.sales.revenue import monthly_totals, with_moving_average
 from tillbook.sources.scratch import materialize
 from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse.load import load_warehouse
-from tillbook.warehouse.partitions import MonthRange, write_by_month
+from tillbook.warehouse.partitions import own_month, write_by_month
 from tillbook.warehouse.tables import Warehouse
 
 
@@ -29,9 +29,9 @@ def publish_monthly_reports(warehouse: Warehouse) -> DataFrame:
         return materialize(with_moving_average(totals, "total_sales_amount"), draft.path("moving_average"))
 
 
-def publish_sales_details(details: DataFrame, location: str, months: MonthRange = MonthRange()) -> DataFrame:
-    """Publish the wide reporting table, partitioned by purchase month, and return it as stored."""
+def publish_sales_details(details: DataFrame, location: str) -> DataFrame:
+    """Publish the wide reporting table, with a partition for every purchase month, and return it as stored."""
     spark = details.sparkSession
     with VersionedFolder(spark, location).publish() as draft:
-        write_by_month(details, draft.path(), "purchase_date", "transaction_id", months)
+        write_by_month(details, draft.path(), own_month("purchase_date"), "transaction_id")
     return spark.read.schema(details.schema).parquet(draft.path()).select(*details.columns)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
-from tillbook.sales.revenue import MONTH, monthly_totals
+from tillbook.sales.revenue import add_up_months, monthly_totals
 from tillbook.sources.message_log import MessageLog
 from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse.staging import as_sales, has_bad_quantity
@@ -32,15 +31,5 @@ class MonthlyReport:
         with self._folder.publish() as draft:
             stored, unseen = self.read(), self._merged.unseen(staged.where(~has_bad_quantity()))
             added = monthly_totals(as_sales(self._merged.add(draft, unseen)), products)
-            (
-                stored.unionByName(added.withColumn("added_transactions", F.col("total_transactions")))
-                .groupBy(MONTH)
-                .agg(
-                    F.sum("total_transactions").alias("total_transactions"),
-                    total("total_sales_amount").alias("total_sales_amount"),
-                    F.sum("added_transactions").alias("added_transactions"),
-                )
-                .coalesce(1)
-                .orderBy(F.asc_nulls_last(MONTH))
-                .write.parquet(draft.path())
-            )
+            added = added.withColumn("added_transactions", F.col("total_transactions"))
+            add_up_months(stored.unionByName(added)).write.parquet(draft.path())

@@ -54,6 +54,13 @@ def monthly_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def add_up_months(reports: DataFrame) -> DataFrame:
+    """One row per month from several :func:`monthly_totals`. Any further columns are counts and are added up too."""
+    measures = reports.drop(MONTH).columns
+    sums = ((total if name == "total_sales_amount" else F.sum)(name).alias(name) for name in measures)
+    return reports.groupBy(MONTH).agg(*sums).coalesce(1).orderBy(F.asc_nulls_last(MONTH))
+
+
 def with_moving_average(monthly: DataFrame, amount: str, rows: int = 3) -> DataFrame:
     """Add the mean of the last ``rows`` monthly amounts, reaching across months that have no row."""
     frame = Window.orderBy(F.asc_nulls_last(MONTH)).rowsBetween(1 - rows, 0)

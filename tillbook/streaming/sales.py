@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.money import total
 from tillbook.operators.reshape import union_all
-from tillbook.sales.revenue import purchase_month
+from tillbook.sales.revenue import add_up_months, monthly_totals
 from tillbook.sales.shipping import on_time_pairs
 from tillbook.session import run_together
+from tillbook.sources.growing_table import GrowingTable
 from tillbook.sources.message_log import MessageLog
 from tillbook.sources.versions import Version, VersionedFolder
-from tillbook.streaming.sinks import for_each_batch, publish_aggregate, publish_batches
+from tillbook.streaming.sinks import for_each_batch, publish_batches
 from tillbook.warehouse.dimensions import DimensionUpdater
-from tillbook.warehouse.maintenance import compact, discard_own_retired_folders
+from tillbook.warehouse.maintenance import compact
 from tillbook.warehouse.staging import SalesIntake
 
 
@@ -30,7 +30,7 @@ def ingest_sales(
         intake.append(batch)
         if (batch_id + 1) % compact_after == 0:
             # What the previous compaction retired has had time to lose its last reader.
-            discard_own_retired_folders(intake.sales)
+            intake.sales.discard_own_retired_folders()
             compact(intake.sales)
 
     return for_each_batch(staged, checkpoint_dir, append, every)
@@ -40,34 +40,33 @@ def update_dimension(
     updates: DataFrame, updater: DimensionUpdater, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of changes, which may come late or twice, into a stored dimension."""
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        updater.merge(batch)
-        updater.dimension.folder.discard_own_outdated_rows()
-
-    return for_each_batch(updates, checkpoint_dir, merge, every)
+    return for_each_batch(updates, checkpoint_dir, lambda batch, _batch_id: updater.merge(batch), every)
 
 
 def report_monthly_sales(
     sales: DataFrame, products: DataFrame, report_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the monthly totals published. The state is one row per month, so it needs no watermark."""
-    totals = (
-        sales.join(products.select("product_id", "price"), "product_id")
-        .groupBy(purchase_month())
-        .agg(
-            F.count("*").alias("total_transactions"),
-            total(F.expr("price * quantity_purchased")).alias("total_sales_amount"),
-        )
-    )
-    return publish_aggregate(totals, report_dir, every)
+    """Keep the monthly totals published. The report itself is the state, so no watermark is needed.
+
+    A batch is reduced by product and month before it meets the products, so a best seller cannot skew that join.
+    """
+    folder = VersionedFolder(sales.sparkSession, report_dir)
+
+    def add_batch(batch: DataFrame, draft: Version) -> None:
+        totals = monthly_totals(batch, products)
+        if folder.latest():
+            folder.discard_own_outdated_rows()
+            totals = add_up_months(totals.unionByName(folder.read()))
+        totals.write.parquet(draft.path())
+
+    return publish_batches(sales, folder, add_batch, every)
 
 
 def match_shipments(sales: DataFrame, shipping: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each pair of a sale and its timely shipment as soon as both have arrived.
 
     Either side may be any time late, so a stream-stream join could never evict its state. Arrivals are kept in
-    Parquet logs instead, and a batch reads only the parts that overlap its transaction ids.
+    Parquet logs instead, and a batch reads only the ranges of transaction ids that it touches.
     """
     spark = sales.sparkSession
     folder = VersionedFolder(spark, output_dir)
@@ -81,13 +80,13 @@ def match_shipments(sales: DataFrame, shipping: DataFrame, output_dir: str, ever
             lambda: sale_log.add(draft, batch.where(F.isnotnull("purchase_date")).select(*sale_columns)),
             lambda: shipment_log.add(draft, batch.where(F.isnotnull("shipping_date")).select(*shipment_columns)),
         )
-        meetings = [
-            (new_sales, new_shipments),
-            (new_sales, shipment_log.near(new_sales)),
-            (sale_log.near(new_shipments), new_shipments),
-        ]
-        pairs = (on_time_pairs(sold, sent) for sold, sent in meetings if sold is not None and sent is not None)
-        union_all(pairs).write.parquet(draft.path())
+        old_sales, old_shipments = run_together(
+            spark, lambda: sale_log.near(new_shipments), lambda: shipment_log.near(new_sales)
+        )
+        pairs = on_time_pairs(new_sales, union_all(rows for rows in (new_shipments, old_shipments) if rows is not None))
+        if old_sales is not None:
+            pairs = pairs.union(on_time_pairs(old_sales, new_shipments))
+        GrowingTable(folder).add(draft, pairs)
 
     arrivals = sales.select(*sale_columns).unionByName(shipping.select(*shipment_columns), allowMissingColumns=True)
     return publish_batches(arrivals, folder, write_matches, every)

@@ -1,60 +1,93 @@
-"""Copies of the facts bucketed by key, which Spark joins and groups on that key without a shuffle."""
+"""Facts bucketed by their key, which Spark joins and groups on that key without a shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.reshape import union_all
 from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse.catalog import identifier, literal
-from tillbook.warehouse.tables import Warehouse
+from tillbook.warehouse.partitions import PARTITION, Buckets, rebalance, write_files
+from tillbook.warehouse.tables import Fact, Warehouse
 
 BUCKETS = 16
+KEY = "transaction_id"
 
 
 class BucketedCopy:
-    """The catalog table ``<name>_bucketed``, spread over buckets by ``transaction_id``."""
-
-    KEY = "transaction_id"
+    """The catalog table ``<name>_bucketed``, spread over buckets by ``transaction_id`` and not partitioned."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._spark = warehouse.spark
+        self._database = warehouse.database
         self._sql_name = identifier(warehouse.database, f"{name}_bucketed")
         self._folder = VersionedFolder(warehouse.spark, f"{warehouse.location}/{name}_bucketed")
 
     def write(self, rows: DataFrame, buckets: int = BUCKETS) -> None:
-        """Replace the table by ``rows``.
-
-        Every scan task writes its own file per bucket. Shuffling to one task per bucket would make fewer files, but
-        would cap the write at ``buckets`` tasks and send a hot key through one of them.
-        """
+        """Replace the table by ``rows``. A small bucket gets one file, and a large or hot one is split over tasks."""
+        layout = Buckets(KEY, buckets, self._database)
         with self._folder.publish() as draft:
             draft.note.update(columns=rows.schema.toDDL(), buckets=buckets)
-            self._spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
-            writer = rows.write.bucketBy(buckets, self.KEY).sortBy(self.KEY)
-            writer.saveAsTable(self._sql_name, "parquet", path=draft.path())
+            write_files(rebalance(rows, [], layout), draft.path(), [], layout)
+        self.read()
 
     def read(self) -> DataFrame:
-        """The table with its bucketing known to Spark, which then reads it with one task per bucket."""
-        version = self._folder.current()
-        self._spark.sql(
+        """The published table with its bucketing known to Spark, which then reads it with one task per bucket."""
+        version, sql = self._folder.current(), self._spark.sql
+        if self._spark.catalog.tableExists(self._sql_name):
+            shown = sql(f"SHOW TBLPROPERTIES {self._sql_name} ('shown_version')").first().value
+            if shown != str(version.number):
+                sql(f"DROP TABLE {self._sql_name}")
+        sql(
             f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({version.note['columns']}) USING parquet"
-            f" CLUSTERED BY ({self.KEY}) SORTED BY ({self.KEY}) INTO {version.note['buckets']} BUCKETS"
-            f" LOCATION {literal(version.path())}"
+            f" {Buckets(KEY, version.note['buckets'], self._database).clause()} LOCATION {literal(version.path())}"
+            f" TBLPROPERTIES ('shown_version' = '{version.number}')"
         )
         return self._spark.table(self._sql_name)
 
     def keys_and_buckets(self) -> DataFrame:
-        """Each row's key and the ``bucket`` in its file's name, read in ordinary splits however large a bucket is."""
-        files = self._spark.read.schema(f"{self.KEY} bigint").parquet(self._folder.current().path())
-        bucket = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c[0-9]+\.", 1).cast("int")
-        return files.select(self.KEY, bucket.alias("bucket"))
+        """Each row's key and its ``bucket``, read in ordinary splits however large a bucket is."""
+        files = self._spark.read.schema(f"{KEY} bigint").parquet(self._folder.current().path())
+        return files.select(KEY, stored_bucket().alias("bucket"))
+
+
+def stored_bucket() -> Column:
+    """The bucket that the name of a row's file shows."""
+    return F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c[0-9]+\.", 1).cast("int")
 
 
 def placement(**tables: BucketedCopy) -> DataFrame:
     """Per key, ``<name>_rows`` and ``<name>_bucket`` of each named table; 0 and null where a table lacks the key."""
     keys = union_all(table.keys_and_buckets().withColumn("side", F.lit(name)) for name, table in tables.items())
     buckets = {name: F.when(F.col("side") == name, F.col("bucket")) for name in tables}
-    return keys.groupBy(BucketedCopy.KEY).agg(
+    return keys.groupBy(KEY).agg(
         *(F.count(bucket).alias(f"{name}_rows") for name, bucket in buckets.items()),
         *(F.max(bucket).alias(f"{name}_bucket") for name, bucket in buckets.items()),
     )
+
+
+def colocated_matches(warehouse: Warehouse) -> DataFrame:
+    """From facts with buckets: each id with every pair of a partition that has its sales and one that has its parcels.
+
+    Both facts are reduced to one row per id and partition and then joined, all within their buckets.
+    """
+
+    def per_partition(fact: Fact, side: str) -> DataFrame:
+        return (
+            fact.read()
+            .groupBy(KEY, F.col(PARTITION).alias(f"{side}_partition"))
+            .agg(
+                F.count("*").alias(f"{side}_rows"),
+                F.min(fact.spec.date_column).alias(f"{side}_date"),
+                F.max(stored_bucket()).alias(f"{side}_bucket"),
+            )
+        )
+
+    matched = per_partition(warehouse.sales, "sale").join(per_partition(warehouse.shipping, "shipment"), KEY, "full")
+    return matched.select(
+        KEY,
+        "sale_partition",
+        "shipment_partition",
+        *(F.zeroifnull(name).alias(name) for name in ("sale_rows", "shipment_rows")),
+        F.datediff("shipment_date", "sale_date").alias("delay_days"),
+        F.coalesce("sale_bucket", "shipment_bucket").alias("bucket_no"),
+    )

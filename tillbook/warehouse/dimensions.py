@@ -7,7 +7,7 @@ going to the highest ``update_id``. An update that does not fit the table's colu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.latest import latest_per_key, merge_latest
+from tillbook.operators.latest import latest_per_key
 from tillbook.operators.ordering import cut_into_slices, with_next, with_previous, with_running_total
 from tillbook.session import run_together
 from tillbook.sources.message_log import MessageLog
@@ -23,7 +23,7 @@ class DimensionUpdater:
     """Merges change logs into a stored dimension, in any order and any number of times, with the same result.
 
     The table's files carry the id and time of the update behind each row, so that a late update cannot overwrite a
-    newer one. The catalog shows only the declared columns.
+    newer one. Its view shows only the declared columns.
     """
 
     def __init__(self, dimension: Dimension):
@@ -33,27 +33,20 @@ class DimensionUpdater:
     def read(self) -> DataFrame:
         """The dimension with each row's ``last_update_id`` and what has happened to it since the table was loaded."""
         action = F.when(F.isnull("last_update_id"), "kept").when(F.col("is_new"), "inserted").otherwise("updated")
-        return self._stored().withColumn("merge_action", action).drop("changed_at", "is_new")
+        return self.dimension.read_tracked().withColumn("merge_action", action).drop("changed_at", "is_new")
 
     def merge(self, updates: DataFrame) -> None:
         """Update and insert rows, and quarantine the updates that do not fit."""
         spec = self.dimension.spec
         valid, rejected = validate(updates, spec)
         winners = latest_per_key(valid.withColumnRenamed("update_id", "last_update_id"), [spec.key], RECENCY)
-        changes = checkpoint(winners.select(*spec.columns, *RECENCY, F.lit(True).alias("is_new")))
         with self.dimension.change() as draft:
-            merged = merge_latest(self._stored(), changes, spec.key, RECENCY, is_new=F.expr("every(is_new IS TRUE)"))
             run_together(
                 self.dimension.spark,
-                lambda: merged.write.parquet(draft.path()),
+                lambda: self.dimension.add_rows(draft, winners.withColumn("is_new", F.lit(True))),
                 lambda: self.quarantine.add(draft, self.quarantine.unseen(rejected)),
             )
 
-    def _stored(self) -> DataFrame:
-        declared = ", ".join(f"{name} {kind}" for name, kind in self.dimension.read().dtypes)
-        columns = f"{declared}, changed_at timestamp_ntz, last_update_id bigint, is_new boolean"
-        return self.dimension.spark.read.schema(columns).parquet(self.dimension.folder.current().path())
-
 
 def version_history(original: DataFrame, updates: DataFrame, spec: TableSpec) -> DataFrame:
     """Every state that each key has had, numbered, with the period ``[valid_from, valid_to)`` in which it held.

@@ -2,15 +2,16 @@
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizing import MIB
 from tillbook.sources.versions import ROWS
-from tillbook.warehouse.partitions import DEFAULT_PARTITION, PARTITION, checked_month
+from tillbook.warehouse.partitions import DEFAULT_PARTITION, PARTITION, checked_month, write_files
 from tillbook.warehouse.tables import LOAD, Fact
 
 TARGET_FILE_BYTES = 128 * MIB
+LOADS_PER_MERGE = 16
 
 
 def drop_months_before(fact: Fact, cutoff: str) -> list[str]:
@@ -56,40 +57,50 @@ def compact(fact: Fact, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Merge the small files of each partition into zstd files of about ``target_bytes``, and return those changed.
 
     A load whose files average half the target or more stays as it is, so the cost follows what has been appended
-    since the last compaction and not the size of the table.
+    since the last compaction and not the size of the table. Only once a partition has ``LOADS_PER_MERGE`` loads of
+    like size do those become one, which keeps the catalog's list of folders short.
     """
+    buckets = fact.buckets(fact.folder.current())
+    files_per_task = buckets.count if buckets else 1
+    like_size = Window.partitionBy(PARTITION, F.floor(F.log(float(LOADS_PER_MERGE), "bytes")))
     one_row_per_partition = (
         folder_sizes(fact)
-        .where(F.expr("bytes / files") < target_bytes / 2)
+        .withColumn("crowded", F.count("*").over(like_size) >= LOADS_PER_MERGE)
+        .where((F.expr("bytes / files") < target_bytes / 2) | F.col("crowded"))
         .groupBy(PARTITION)
-        .agg(F.collect_set(LOAD), F.ceil(F.sum("bytes") / target_bytes).alias("needed"), F.sum("files").alias("files"))
-        .where("needed < files")
+        .agg(
+            F.collect_set(LOAD),
+            F.ceil(F.sum("bytes") / target_bytes / files_per_task).alias("tasks"),
+            F.sum("files").alias("files"),
+            F.bool_or("crowded").alias("crowded"),
+        )
+        .where(f"tasks * {files_per_task} < files OR crowded")
         .orderBy(PARTITION)
         .collect()
     )
     if not one_row_per_partition:
         return []
-    names, small_loads, needed_files, _ = map(list, zip(*one_row_per_partition))
+    names, merged_loads, tasks, *_ = map(list, zip(*one_row_per_partition))
 
     def is_merged(name: str, load: int) -> bool:
-        return name in names and load in small_loads[names.index(name)]
+        return name in names and load in merged_loads[names.index(name)]
 
     def per_partition(numbers: list[int]) -> Column:
         return F.map_from_arrays(F.lit(names), F.lit(numbers))[F.col(PARTITION)]
 
-    # Each task writes exactly one file. The rows of an old file are dealt out to its partition's tasks in turn,
-    # which separates identical rows and is the same on a retry.
-    *first_tasks, task_count = accumulate(needed_files, initial=0)
+    # Each task writes one file, or one per bucket. The rows of an old file are dealt out to its partition's tasks
+    # in turn, which separates identical rows and is the same on a retry.
+    *first_tasks, task_count = accumulate(tasks, initial=0)
     place = F.col("_metadata.row_index") + F.col("_metadata.file_size")
     rewritten = (
         fact.read_folders(is_merged)
-        .withColumn("task", per_partition(first_tasks) + F.pmod(place, per_partition(needed_files)).cast("int"))
+        .withColumn("task", per_partition(first_tasks) + F.pmod(place, per_partition(tasks)).cast("int"))
         .repartitionById(task_count, "task")
         .drop("task")
         .sortWithinPartitions(PARTITION, fact.spec.key)
     )
     with fact.change() as draft:
-        rewritten.write.partitionBy(PARTITION).parquet(draft.path(), compression="zstd")
+        write_files(rewritten, draft.path(), [PARTITION], buckets, compression="zstd")
         fact.retire(draft, is_merged)
         fact.add_written_partitions(draft)
     return names
@@ -101,22 +112,11 @@ def retired_folders(fact: Fact) -> list[str]:
     They are safe to delete once no query that began before their retirement is still running. That is left to
     whoever operates the storage.
     """
-    return [fact.folder.path(number, entry) for number, entry in _retired_entries(fact)]
-
-
-def discard_own_retired_folders(fact: Fact) -> None:
-    """Delete those of the :func:`retired_folders` that were written through this very ``fact`` object."""
-    for number, entry in _retired_entries(fact):
-        fact.folder.discard_own(number, entry)
-
-
-def _retired_entries(fact: Fact) -> list[tuple[int, str]]:
-    folder, current = fact.folder, fact.folder.current()
-    in_use = set(fact.partition_folders())
+    folder, in_use = fact.folder, set(fact.partition_folders())
     written = (
-        (number, f"{ROWS}/{name}")
-        for number in range(1, current.number)
+        f"{folder.path(number)}/{name}"
+        for number in range(1, folder.current().number)
         for name in folder.files.names_in(folder.path(number))
         if name.startswith(f"{PARTITION}=")
     )
-    return [entry for entry in written if folder.path(*entry) not in in_use]
+    return [path for path in written if path not in in_use]

@@ -1,12 +1,16 @@
-"""Monthly partitions, with a default partition for every date outside the declared range."""
+"""Monthly partitions, with a default partition for every date outside the declared range, and buckets in them."""
 
 import re
+import uuid
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.warehouse.catalog import identifier
+
 PARTITION = "partition_name"
 DEFAULT_PARTITION = "extra"
 
@@ -18,6 +22,12 @@ def checked_month(month: str) -> str:
     return month
 
 
+def own_month(date_column: str) -> Column:
+    """The partition of a date where every month has one. Only null goes to the default partition."""
+    day = F.col(date_column).cast("string")
+    return F.coalesce(F.left(day, F.length(day) - len("-dd")), F.lit(DEFAULT_PARTITION))
+
+
 @dataclass(frozen=True)
 class MonthRange:
     """The months that have a partition of their own, both ends included."""
@@ -33,7 +43,7 @@ class MonthRange:
         """The partition that a date belongs in: its month, or the default one for null and all other dates."""
         last_day = F.last_day(F.lit(date.fromisoformat(f"{self.last}-01")))
         in_range = F.col(date_column).between(date.fromisoformat(f"{self.first}-01"), last_day)
-        return F.when(in_range, F.substring(F.col(date_column).cast("string"), 1, 7)).otherwise(DEFAULT_PARTITION)
+        return F.when(in_range, own_month(date_column)).otherwise(DEFAULT_PARTITION)
 
     def may_hold(self, start: date, end: date) -> Column:
         """A filter on the partition column that keeps just the partitions in which days of a period can lie."""
@@ -43,16 +53,43 @@ class MonthRange:
         return monthly | (F.col(PARTITION) == DEFAULT_PARTITION) if reaches_outside else monthly
 
 
-def write_by_month(rows: DataFrame, path: str, date_column: str, sort_key: str, months: MonthRange) -> None:
-    """Write ``rows`` to a new folder with a subfolder per partition.
+class Buckets(NamedTuple):
+    """A division into ``count`` buckets by the hash of ``key``, for tables of a catalog ``database``."""
+
+    key: str
+    count: int
+    database: str
+
+    def clause(self) -> str:
+        return f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS"
+
 
-    Rebalancing gives a small month one file and splits a huge one over many tasks. The sort lets Parquet's
-    statistics skip most of a file in a search by ``sort_key``, as an index would.
+def write_by_month(rows: DataFrame, path: str, month: Column, sort_key: str, buckets: Buckets | None = None) -> None:
+    """Write ``rows`` to a new folder with a subfolder per value of ``month``.
+
+    The sort lets Parquet's statistics skip most of a file in a search by ``sort_key``, as an index would.
     """
-    (
-        rows.withColumn(PARTITION, months.partition_of(date_column))
-        .hint("rebalance", PARTITION)
-        .sortWithinPartitions(PARTITION, sort_key)
-        .write.partitionBy(PARTITION)
-        .parquet(path)
-    )
+    placed = rebalance(rows.withColumn(PARTITION, month), [PARTITION], buckets)
+    write_files(placed.sortWithinPartitions(PARTITION, sort_key), path, [PARTITION], buckets)
+
+
+def rebalance(rows: DataFrame, partition_by: list[str], buckets: Buckets | None) -> DataFrame:
+    """Bring each partition or bucket together, so that a small one gets one file and a huge one many tasks."""
+    if buckets is None:
+        return rows.hint("rebalance", *partition_by)
+    bucket = F.pmod(F.hash(buckets.key), F.lit(buckets.count))
+    return rows.withColumn("_bucket", bucket).hint("rebalance", *partition_by, "_bucket").drop("_bucket")
+
+
+def write_files(rows: DataFrame, path: str, partition_by: list[str], buckets: Buckets | None, **options: str) -> None:
+    """Write Parquet to a new folder: from each task one file per partition and bucket."""
+    writer = rows.write.options(**options).partitionBy(*partition_by)
+    if buckets is None:
+        writer.parquet(path)
+        return
+    # Spark writes buckets only for a catalog table. This one is external, so dropping it leaves the files.
+    name = identifier(buckets.database, f"writing_{uuid.uuid4().hex}")
+    try:
+        writer.bucketBy(buckets.count, buckets.key).sortBy(buckets.key).saveAsTable(name, "parquet", path=path)
+    finally:
+        rows.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")

@@ -86,3 +86,4 @@ SHIPPING = TableSpec(
     },
     date_column="shipping_date",
 )
+TABLES = (CUSTOMERS, PRODUCTS, SALES, SHIPPING)

@@ -15,6 +15,7 @@ def with_next_ids(
 ) -> DataFrame:
     """Give ``rows`` the ids after the table's highest, as part of an open change. See :func:`with_row_number`.
 
+    Without an ``order`` the ids follow all columns, so they never depend on how the rows are split over tasks.
     The table's note remembers the highest id up to some load, so only the loads made since then are searched.
     """
     key = fact.spec.key
@@ -24,7 +25,7 @@ def with_next_ids(
 
     known, searched_through = draft.note.get("serial", (None, 0))
     highest = highest_in(fact.read_folders(lambda _, load: load > searched_through), known)
-    numbered = with_row_number(rows, key, order, start=(highest or 0) + 1, where=where)
+    numbered = with_row_number(rows, key, order or rows.columns, start=(highest or 0) + 1, where=where)
     draft.note["serial"] = (highest_in(numbered, highest), draft.number)
     return numbered
 

@@ -9,7 +9,7 @@ from tillbook.session import run_together
 from tillbook.sources.message_log import MessageLog
 from tillbook.warehouse.constraints import Rule
 from tillbook.warehouse.serial import with_next_ids
-from tillbook.warehouse.tables import Fact
+from tillbook.warehouse.tables import LOAD, Fact
 
 APPENDED = "appended"
 
@@ -59,30 +59,49 @@ class SalesIntake:
         self.held_back = MessageLog(sales.folder, "held_back", "staging_id")
 
     def append(
-        self, staged: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None
+        self,
+        staged: DataFrame,
+        customers: DataFrame | None = None,
+        products: DataFrame | None = None,
+        retry_held: bool = False,
+        cycle_no: int | None = None,
     ) -> DataFrame:
         """Append the messages not appended before, and return each with its ``outcome`` and ``transaction_id``.
 
         Ids follow the highest one in the table, without gaps and in ``staging_id`` order. Pass dimensions to enforce
-        the foreign keys. A message that was held back is judged afresh when it comes again.
+        the foreign keys. A message that was held back is judged afresh when it comes again, or with ``retry_held``
+        in any case. ``cycle_no`` is put on the receipts.
         """
         sales = self.sales
         passes = F.col("outcome") == APPENDED
         with sales.change() as draft:
+            held = self.held_back.read() if retry_held else None
+            if held is not None:
+                staged = staged.unionByName(held.drop("outcome"))
+                self.held_back.clear(draft)
             judged = with_outcome(self.receipts.unseen(staged), customers, products)
             numbered = with_next_ids(sales, draft, judged, order=["staging_id"], where=passes)
             accepted, refused = numbered.where(passes), numbered.where(~passes).drop("transaction_id")
+            stamps = {LOAD: F.lit(draft.number), "cycle_no": F.lit(cycle_no).cast("int")}
             run_together(
                 sales.spark,
                 lambda: sales.add_rows(draft, as_sales(accepted)),
-                lambda: self.receipts.add(draft, accepted.select("staging_id", "transaction_id")),
-                lambda: self.held_back.add(draft, self.held_back.unseen(refused)),
+                lambda: self.receipts.add(draft, accepted.select("staging_id", "transaction_id").withColumns(stamps)),
+                lambda: self.held_back.add(draft, self.held_back.unseen(refused) if held is None else refused),
             )
         return numbered
 
-    def appended(self) -> DataFrame:
-        """The stored sales that came from the staging area, each with its ``staging_id``."""
-        stored, receipts = self.sales.read(), self.receipts.read()
+    def appended(self, cycle_no: int | None = None) -> DataFrame:
+        """The stored sales that came from the staging area, in one cycle or ever, each with its ``staging_id``.
+
+        Loads from before the first of them are not opened, and older sales in later loads are skipped in the scan.
+        """
+        receipts = self.receipts.read()
         if receipts is None:
-            receipts = stored.limit(0).select(F.col("transaction_id").alias("staging_id"), "transaction_id")
-        return receipts.join(stored, "transaction_id")
+            return self.sales.read().limit(0).withColumn("staging_id", F.col("transaction_id"))
+        if cycle_no is not None:
+            receipts = receipts.where(F.col("cycle_no") == cycle_no)
+        first_load, first_id = receipts.agg(F.min(LOAD), F.min("transaction_id")).first()
+        stored = self.sales.read_folders(lambda _, load: first_load is not None and load >= first_load)
+        stored = stored.where(F.col("transaction_id") >= first_id)
+        return receipts.select("staging_id", "transaction_id").join(stored, "transaction_id")

@@ -1,4 +1,4 @@
-"""The four warehouse tables, as external Parquet tables in Spark's catalog.
+"""The four warehouse tables, as external Parquet tables and views in Spark's catalog.
 
 Every change is written to a new version folder, published, and then shown to the catalog with ``ALTER TABLE``. A
 stopped job therefore leaves the old table or the new one, and a session whose catalog has never seen the warehouse
@@ -9,18 +9,21 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.reshape import aggregate_to_rows, union_all
+from tillbook.operators.sizing import estimated_bytes
 from tillbook.session import run_together
 from tillbook.sources.files import Files
-from tillbook.sources.versions import Version, VersionedFolder
+from tillbook.sources.growing_table import GrowingTable
+from tillbook.sources.versions import ROWS, Version, VersionedFolder
 from tillbook.warehouse import schema
 from tillbook.warehouse.catalog import ensure_database, identifier, literal
 from tillbook.warehouse.constraints import REASON, validate
-from tillbook.warehouse.partitions import DEFAULT_PARTITION, PARTITION, MonthRange, write_by_month
+from tillbook.warehouse.partitions import DEFAULT_PARTITION, PARTITION, Buckets, MonthRange, write_by_month
 
 # A fact's second partition column: the number of the version that wrote the rows.
 LOAD = "load_no"
@@ -28,6 +31,9 @@ LOAD = "load_no"
 # Picks folders of a fact by their partition name and load number.
 FolderFilter = Callable[[str, int], bool]
 
+# What a dimension's files hold beside the declared columns: the update behind a row, and whether one added its key.
+TRACKING = {"changed_at": "timestamp_ntz", "last_update_id": "bigint", "is_new": "boolean"}
+
 _REJECTED = "rejected"
 # Spark reads a varchar column as a string, and keeps its declared type under this key of the field's metadata.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
@@ -39,12 +45,13 @@ class Table(ABC):
     def __init__(self, spark: SparkSession, spec: schema.TableSpec, location: str, database: str):
         self.spark = spark
         self.spec = spec
-        self.sql_name = identifier(database, spec.name)
+        self.database = database
+        self.sql_name = self._files_name = identifier(database, spec.name)
         self.folder = VersionedFolder(spark, f"{location}/{spec.name}")
 
     def drop(self) -> None:
         """Take the table out of the catalog. An absent table is no error."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._files_name}")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -63,7 +70,8 @@ class Table(ABC):
     def describe(self) -> DataFrame:
         """One row per column as the catalog declares it, with the table's row count."""
         rows = self.read()
-        types = {field.name: field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString()) for field in rows.schema}
+        declared = self.spark.table(self._files_name).schema
+        types = {field.name: field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString()) for field in declared}
         properties = self._properties()
         return aggregate_to_rows(
             rows,
@@ -95,52 +103,73 @@ class Table(ABC):
 
     def _register(self, version: Version) -> None:
         """Bring the catalog forward to ``version``. Safe to repeat, and to resume after a stop."""
-        if not self.spark.catalog.tableExists(self.sql_name):
-            self._declare()
-        elif int(self._properties().get("shown_version", 0)) >= version.number:
+        shown = self._properties() if self.spark.catalog.tableExists(self._files_name) else {}
+        if int(shown.get("shown_version", 0)) >= version.number:
             return
-        properties = {**self._point_at(version), "shown_version": str(version.number)}
+        buckets = str(version.note.get("buckets"))
+        if shown.get("buckets") != buckets:
+            if shown:
+                self.drop()
+            self._declare(version, {"required": self.spec.key, "buckets": buckets})
+        properties = {**self._point_at(version, shown), "shown_version": str(version.number)}
         self._alter(f"SET TBLPROPERTIES ({_assignments(properties)})")
-        self.spark.catalog.refreshTable(self.sql_name)
+        self.spark.catalog.refreshTable(self._files_name)
 
-    def _create_table(self, partition_columns: Mapping[str, str], properties: Mapping[str, str]) -> None:
-        columns = ", ".join(f"{name} {kind}" for name, kind in {**self.spec.columns, **partition_columns}.items())
-        partitioning = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
+    def _create_table(self, further_columns: Mapping[str, str], layout: str, properties: Mapping[str, str]) -> None:
+        columns = ", ".join(f"{name} {kind}" for name, kind in {**self.spec.columns, **further_columns}.items())
         self.spark.sql(
-            f"CREATE TABLE {self.sql_name} ({columns}) USING parquet {partitioning}"
-            f" LOCATION {literal(self.folder.location)}"
-            f" TBLPROPERTIES ({_assignments({'required': self.spec.key, **properties})})"
+            f"CREATE TABLE {self._files_name} ({columns}) USING parquet {layout}"
+            f" LOCATION {literal(self.folder.location)} TBLPROPERTIES ({_assignments(properties)})"
         )
 
     def _alter(self, clause: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.sql_name} {clause}")
+        self.spark.sql(f"ALTER TABLE {self._files_name} {clause}")
 
     def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._files_name}").collect())
 
     @abstractmethod
-    def _declare(self) -> None:
+    def _declare(self, version: Version, properties: Mapping[str, str]) -> None:
         """Create the catalog entry."""
 
     @abstractmethod
-    def _point_at(self, version: Version) -> Mapping[str, str]:
-        """Point the catalog entry at a version's files and return the table properties that go with it."""
+    def _point_at(self, version: Version, shown: Mapping[str, str]) -> Mapping[str, str]:
+        """Point the catalog entry, whose properties are ``shown``, at a version's files, and return its new ones."""
 
 
 class Dimension(Table):
-    """A table with a primary key that is replaced as a whole."""
+    """A table with a primary key, stored as a base and the changes that have come in since.
+
+    SQL sees a view that lays the changes over the base. The base is rewritten only when they reach ``rewrite_at`` of
+    its size, so a small change neither reads nor writes the rest of the table.
+    """
+
+    rewrite_at = 0.1
+
+    def __init__(self, spark: SparkSession, spec: schema.TableSpec, location: str, database: str):
+        super().__init__(spark, spec, location, database)
+        self._files_name = identifier(database, f"{spec.name}_base")
+        self._changes = GrowingTable(self.folder, "changes")
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name}")
+        super().drop()
+
+    def read_tracked(self) -> DataFrame:
+        """The table's current rows with the ``TRACKING`` columns."""
+        return self._merged(self.folder.current())
 
     def create(self) -> None:
         """Start the table empty, whatever it held."""
         with self.change() as draft:
-            draft.note.clear()
+            self._start_afresh(draft)
             self.folder.files.make_folder(draft.path())
 
     def load(self, rows: DataFrame) -> None:
         """Replace the table by those of ``rows`` that fit its columns, and quarantine the others."""
         accepted, rejected = validate(rows.select(*self.spec.columns), self.spec)
         with self.change() as draft:
-            draft.note.clear()
+            self._start_afresh(draft)
             run_together(
                 self.spark,
                 lambda: accepted.write.parquet(draft.path()),
@@ -151,37 +180,96 @@ class Dimension(Table):
     def store(self, rows: DataFrame) -> None:
         """Replace the table by ``rows`` without checking them."""
         with self.change() as draft:
+            self._start_afresh(draft)
             rows.select(*self.spec.converted_columns()).write.parquet(draft.path())
 
+    def add_rows(self, draft: Version, rows: DataFrame) -> None:
+        """Lay rows over the table as part of an open change. The latest by any ``TRACKING`` columns wins its key."""
+        untracked = {name: F.lit(None).cast(kind) for name, kind in TRACKING.items() if name not in rows.columns}
+        self._changes.add(draft, rows.withColumns(untracked).select(*self.spec.columns, *TRACKING))
+        pending_bytes = sum(part["bytes"] for part in self._changes.parts(draft))
+        if pending_bytes >= self.rewrite_at * estimated_bytes(self._base(draft)):
+            self._merged(draft).write.parquet(draft.path())
+            # What the previous rewrite replaced has had time to lose its last reader.
+            for version, table in draft.note.get("replaced", []):
+                self.folder.discard_own(version, table)
+            replaced = [(part["version"], part["table"]) for part in self._changes.parts(draft)]
+            draft.note.update(base=draft.number, replaced=[(draft.note["base"], ROWS), *replaced])
+            self._changes.clear(draft)
+
+    def _start_afresh(self, draft: Version) -> None:
+        draft.note.clear()
+        draft.note["base"] = draft.number
+
+    def _base(self, version: Version) -> DataFrame:
+        types = {name: self.spec.stored_type(name) for name in self.spec.columns} | TRACKING
+        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
+        return reader.parquet(self.folder.path(version.note["base"]))
+
+    def _merged(self, version: Version) -> DataFrame:
+        base, parts = self._base(version), self._changes.parts(version)
+        if not parts:
+            return base
+        return self.spark.sql(self._overlay("{base}", "{changes}"), base=base, changes=self.folder.read_parts(parts))
+
+    def _overlay(self, base: str, changes: str) -> str:
+        """SQL for the latest row of each key. Of the base only the rows of changed keys are grouped."""
+        key, *others = self.spec.columns
+        return f"""
+            SELECT * FROM {base} ANTI JOIN {changes} USING ({key})
+            UNION ALL
+            SELECT {key}, latest.*, is_new FROM (
+                SELECT {key}, every(is_new IS TRUE) AS is_new, max_by(
+                    struct({", ".join(others)}, changed_at, last_update_id), struct(changed_at, last_update_id)
+                ) AS latest
+                FROM (SELECT * FROM {base} SEMI JOIN {changes} USING ({key}) UNION ALL SELECT * FROM {changes})
+                GROUP BY {key}
+            )"""
+
     def _require_unique_keys(self, rows: DataFrame) -> None:
         key = self.spec.key
         repeated, example = rows.groupBy(key).count().where("count > 1").agg(F.count("*"), F.min(key)).first()
         if repeated:
             raise ValueError(f"{self.spec.name}: {repeated} values of {key} repeat, such as {example}")
 
-    def _declare(self) -> None:
-        self._create_table({}, {"primary_key": self.spec.key})
+    def _declare(self, version: Version, properties: Mapping[str, str]) -> None:
+        self._create_table(TRACKING, "", {**properties, "primary_key": self.spec.key})
 
-    def _point_at(self, version: Version) -> Mapping[str, str]:
-        self._alter(f"SET LOCATION {literal(version.path())}")
-        return {}
+    def _point_at(self, version: Version, shown: Mapping[str, str]) -> Mapping[str, str]:
+        self._alter(f"SET LOCATION {literal(self.folder.path(version.note['base']))}")
+        self.spark.catalog.refreshTable(self._files_name)
+        location, parts = self.folder.location, self._changes.parts(version)
+        if parts or shown.get("pending_parts") != "0":
+            folders = ",".join(self.folder.path(p["version"], p["table"]).removeprefix(f"{location}/") for p in parts)
+            changes = identifier("parquet", f"{location}/{{{folders}}}")
+            source = f"({self._overlay(self._files_name, changes)})" if parts else self._files_name
+            columns = ", ".join(self.spec.columns)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS SELECT {columns} FROM {source}")
+        return {"pending_parts": str(len(parts))}
 
 
 class Fact(Table):
-    """An append-only table in monthly partitions.
+    """An append-only table in monthly partitions, which may be divided further into buckets by its key.
 
-    A version's note holds the month range and the ``[partition_name, load_no]`` pairs that make up the table.
+    A version's note holds that layout and the ``[partition_name, load_no]`` pairs that make up the table.
     """
 
+    def __init__(self, spark: SparkSession, spec: schema.TableSpec, location: str, database: str):
+        super().__init__(spark, spec, location, database)
+        self._retired: list[list] = []
+
     @property
     def months(self) -> MonthRange:
         return MonthRange(*self.folder.current().note["months"])
 
-    def create(self, months: MonthRange = MonthRange()) -> None:
-        """Start the table empty, whatever it held."""
+    def buckets(self, version: Version) -> Buckets | None:
+        return version.note.get("buckets") and Buckets(self.spec.key, version.note["buckets"], self.database)
+
+    def create(self, months: MonthRange = MonthRange(), buckets: int | None = None) -> None:
+        """Start the table empty, whatever it held. Facts with as many ``buckets`` are joined without a shuffle."""
         with self.change() as draft:
             draft.note.clear()
-            draft.note.update(months=[months.first, months.last], partitions=[])
+            draft.note.update(months=[months.first, months.last], buckets=buckets or None, partitions=[])
 
     def read(self) -> DataFrame:
         """The table's current rows, with their ``partition_name``."""
@@ -219,7 +307,8 @@ class Fact(Table):
     def add_rows(self, draft: Version, rows: DataFrame) -> None:
         """:meth:`store` as part of an open change."""
         rows = rows.select(*self.spec.converted_columns())
-        write_by_month(rows, draft.path(), self.spec.date_column, self.spec.key, MonthRange(*draft.note["months"]))
+        month = MonthRange(*draft.note["months"]).partition_of(self.spec.date_column)
+        write_by_month(rows, draft.path(), month, self.spec.key, self.buckets(draft))
         self.add_written_partitions(draft)
 
     def add_written_partitions(self, draft: Version) -> None:
@@ -230,8 +319,15 @@ class Fact(Table):
 
     def retire(self, draft: Version, is_retired: FolderFilter) -> None:
         """Take some folders out of the table as part of an open change."""
+        self._retired += [folder for folder in draft.note["partitions"] if is_retired(*folder)]
         draft.note["partitions"] = [folder for folder in draft.note["partitions"] if not is_retired(*folder)]
 
+    def discard_own_retired_folders(self) -> None:
+        """Delete the folders that this very object has both written and retired."""
+        in_use, retired, self._retired = self.folder.current().note["partitions"], self._retired, []
+        for name, load in (folder for folder in retired if folder not in in_use):
+            self.folder.discard_own(load, f"{ROWS}/{PARTITION}={name}")
+
     def partition_names(self) -> list[str]:
         """The partitions that hold rows."""
         return sorted({name for name, _ in self.folder.current().note["partitions"]})
@@ -244,11 +340,15 @@ class Fact(Table):
     def _partition_folder(self, name: str, load: int) -> str:
         return f"{self.folder.path(load)}/{PARTITION}={name}"
 
-    def _declare(self) -> None:
-        layout = {"partitioned_by_month_of": self.spec.date_column, "default_partition": DEFAULT_PARTITION}
-        self._create_table({PARTITION: "string", LOAD: "int"}, layout)
+    def _declare(self, version: Version, properties: Mapping[str, str]) -> None:
+        buckets = self.buckets(version)
+        self._create_table(
+            {PARTITION: "string", LOAD: "int"},
+            f"PARTITIONED BY ({PARTITION}, {LOAD}) {buckets.clause() if buckets else ''}",
+            {**properties, "partitioned_by_month_of": self.spec.date_column, "default_partition": DEFAULT_PARTITION},
+        )
 
-    def _point_at(self, version: Version) -> Mapping[str, str]:
+    def _point_at(self, version: Version, _shown: Mapping[str, str]) -> Mapping[str, str]:
         listed = (row.partition.split("/") for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect())
         shown = {(name.partition("=")[2], int(load.partition("=")[2])) for name, load in listed}
         wanted = {(name, load) for name, load in version.note["partitions"]}
@@ -287,11 +387,16 @@ class Warehouse:
         """All four tables, each after those that its foreign keys point to."""
         return [self.customers, self.products, *self.facts]
 
-    def reset(self) -> None:
-        """Drop the tables, facts first, and create them empty."""
+    def table(self, name: str) -> Dimension | Fact:
+        """The table that SQL knows by ``name``."""
+        return {table.spec.name: table for table in self.tables}[name]
+
+    def reset(self, buckets: int | None = None) -> None:
+        """Drop the tables, facts first, and create them empty. See :meth:`Fact.create` for ``buckets``."""
         for table in reversed(self.tables):
             table.drop()
-        run_together(self.spark, *(table.create for table in self.tables))
+        facts = (partial(fact.create, buckets=buckets) for fact in self.facts)
+        run_together(self.spark, self.customers.create, self.products.create, *facts)
 
     def use(self) -> None:
         """Bring the catalog up to date and make this the session's current database, for queries in SQL."""
