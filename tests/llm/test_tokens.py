@@ -40,7 +40,7 @@ def test_cuts_between_words_never_change_the_ids(encoders, texts):
 
 def test_sample_and_odd_texts(encoders, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
-    assert_same_ids(encoders, [*texts[:300], *filter(None, ODD_TEXTS), "x" * 20_000, " " * 20_000 + "x"])
+    assert_same_ids(encoders, [*texts[:300], *filter(None, ODD_TEXTS), "x" * 300_000, " " * 1_100_000 + "x"])
 
 
 def test_every_row_ends_with_the_end_id(spark):

@@ -6,11 +6,11 @@ distinct word is merged once per worker, and the ids are gathered with Arrow. Th
 """
 
 import json
-import math
 import os
+import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ from tillbook.llm.tasks import map_text_slices
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 48
+_LONGEST_CACHED_WORD = 64
 
 # The words into which the byte-level pre-tokenizer splits a text.
 _BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,9 +68,11 @@ class WordCachingEncoder:
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
-        self._known: dict[bytes, bytes] = {}
         self.cuts_words = _is_plain_byte_level_bpe(parsed)
-        self._encode = _word_encoder(parsed) if self.cuts_words else _text_encoder(definition)
+        self._definition = definition
+        self._merge = _merge_loop(parsed) if self.cuts_words else None
+        self._added = re.compile("|".join(re.escape(token["content"]) for token in parsed["added_tokens"]) or "(?!)")
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and each text's offset in them."""
@@ -85,43 +87,40 @@ class WordCachingEncoder:
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _learn(self, word: bytes) -> bytes:
-        ids = self._encode(word.decode())
+        text, is_short = word.decode(), len(word) <= _LONGEST_CACHED_WORD
+        if self._merge and is_short and not self._added.search(text):
+            ids = self._merge(text)
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _LONGEST_CACHED_WORD and len(self._known) < _CACHED_WORDS:
+        if is_short and len(self._known) < _CACHED_WORDS:
             self._known[word] = packed
         return packed
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordCachingEncoder:
     return WordCachingEncoder(definition)
 
 
-def _text_encoder(definition: str) -> Callable[[str], list[int]]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
-def _word_encoder(definition: dict) -> Callable[[str], list[int]]:
-    """The definition's vocabulary in tiktoken's merge loop, which tracks no offsets and is several times faster."""
+def _merge_loop(definition: dict) -> Callable[[str], list[int]]:
+    """The definition's vocabulary in tiktoken's merge loop, which is several times faster on short words."""
     # Byte-level vocabularies write a printable byte as itself, and the others in their order from U+0100 on.
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     shifted = sorted(set(range(256)) - set(printable))
     as_latin1 = {256 + place: byte for place, byte in enumerate(shifted)}
-    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    added = {token["content"] for token in definition["added_tokens"]}
     vocabulary = definition["model"]["vocab"].items()
     ranks = {token.translate(as_latin1).encode("latin-1"): rank for token, rank in vocabulary if token not in added}
-    encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=added)
-    shortest_added = min(map(len, added), default=math.inf)
-
-    def encode(word: str) -> list[int]:
-        if len(word) >= shortest_added and any(token in word for token in added):
-            return encoding.encode(word, allowed_special="all")
-        return encoding.encode_ordinary(word)
-
-    return encode
+    encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def _is_plain_byte_level_bpe(definition: dict) -> bool:
