@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, write_corpus
 from tests.support import frame, physical_plan, tuples
 from tillbook.llm import queries
+from tillbook.llm.__main__ import main
 from tillbook.llm.license_templates import NOTICES, Template
 from tillbook.llm.licenses import WORD, find_licenses
+from tillbook.sources.versions import VersionedFolder
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -73,3 +75,8 @@ def test_the_plan_has_one_scan_one_shuffle_and_no_python(spark, tmp_path):
     plan = physical_plan(queries.license_scan(spark, write_corpus(tmp_path, ["MIT License"] * 64, files=64)))
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == plan.count("regexp_extract_all") == 1
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan)
+
+
+def test_the_command_line_publishes_a_query(spark, tmp_path):
+    main(["license_scan", write_corpus(tmp_path, ["under CC BY-SA 4.0"]), str(tmp_path / "out")])
+    assert tuples(VersionedFolder(spark, str(tmp_path / "out")).read().select("labels")) == [("cc-by,cc-by-sa",)]

@@ -72,11 +72,16 @@ def _numbers(text: str) -> Iterator[Mention]:
         written = match[match.lastgroup]
         kind = match.lastgroup.removesuffix("_abroad")
         value = "".join(str(unicodedata.digit(sign, sign)) for sign in written if sign.isalnum() or kind == IP)
-        if kind == IP and max(map(int, value.split("."))) > 255:
-            continue
-        if (kind == IBAN and iban_remainder(value) != 1) or (kind == CARD and len(value) != 16 and luhn_remainder(value)):
-            continue
-        yield Mention(*match.span(match.lastgroup), f"{kind}:{value}")
+        if _is_possible(kind, value):
+            yield Mention(*match.span(match.lastgroup), f"{kind}:{value}")
+
+
+def _is_possible(kind: str, value: str) -> bool:
+    if kind == IP:
+        return max(map(int, value.split("."))) <= 255
+    if kind == CARD:
+        return len(value) == 16 or luhn_remainder(value) == 0
+    return kind != IBAN or iban_remainder(value) == 1
 
 
 def _names(text: str) -> Iterator[Mention]:

@@ -5,7 +5,7 @@ entities get different surrogates, and no surrogate is itself a real entity of t
 
 Spark checks this on the table of distinct entities, in which the most frequent one is a single row. Nearly all keep
 their first proposal, which any task can derive from the key. So only the few that had to draw again are joined back
-to the documents that mention them.
+to the documents that mention them. The tables of real entities stay in the scratch folder until the application ends.
 """
 
 import pyarrow as pa
@@ -55,7 +55,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), whole_text().alias("whole"), row_key)
     rewritten = text_function(spark, rewrite, result_type)("whole", "attempts")
     rows = lookup_join(rows, exceptions, "row_key").select(F.col("row").withField("entities", rewritten).alias("row"))
-    return with_new_text(rows.select("row.*"), F.col("entities.text")).withColumn("entities", F.col("entities.entities"))
+    rows = with_new_text(rows.select("row.*"), F.col("entities.text"))
+    return rows.withColumn("entities", F.col("entities.entities"))
 
 
 def assign_surrogates(entities: DataFrame, generator: SurrogateGenerator) -> DataFrame:

@@ -137,3 +137,17 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three distinct random SentencePiece encodings of each text, with their scores, each checked by decoding it."""
     return sample_segmentations(read(spark, data_dir, "documents"), tokenizer_file(SENTENCEPIECE_MODEL))
+
+
+NAMED_QUERIES = (
+    secret_scan,
+    license_scan,
+    best_fit_packing,
+    tree_neighbours,
+    jaccard_groups,
+    orc_token_store,
+    toxicity_scores,
+    exact_duplicates,
+    pii_surrogates,
+    sampled_segmentations,
+)
