@@ -93,7 +93,10 @@ def test_loaded_column_types(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("header", "problem"),
-    [("id,contracts", "lacks the column application_date"), ("id,application_date,contracts,id", "names a column twice")],
+    [
+        ("id,contracts", "lacks the column application_date"),
+        ("id,application_date,contracts,id", "names a column twice"),
+    ],
 )
 def test_a_header_that_cannot_be_loaded_is_refused_with_its_file(spark, tmp_path, header, problem):
     (tmp_path / "good.csv").write_text(",".join(HEADER))

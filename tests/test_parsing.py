@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import awkward_tables
 from tests.support import add_file, frame, physical_plan, tuples
 from tillbook.credit import census, parsing
-from tillbook.functions.claims import CLAIM_FIELDS, as_date, claims_to_json
+from tillbook.functions.claims import CLAIM_FIELDS, as_date, claim_entries, cleaned_json, typed_entries
 from tillbook.functions.timestamps import from_micros, hour_start, to_micros
 from tillbook.plans import applications
 
@@ -109,8 +109,10 @@ def test_typed_claims_survive_a_trip_through_json(spark):
     rng = random.Random(6)
     cells = [awkward_tables.random_cell(rng) for _ in range(300)] + [None, "[]", "{}", r'{"bank": "a\"\\\n,"}']
     parsed = parsing.parse_applications(raw(spark, cells))
-    again = parsing.parse_histories(parsed.withColumn("contracts", claims_to_json(F.col("contracts"))))
+    entries = claim_entries(F.col("contracts"))
+    again = parsing.parse_applications(raw(spark, cells).withColumn("contracts", cleaned_json(entries)))
     assert tuples(again) == tuples(parsed)
+    assert tuples(raw(spark, cells).select(typed_entries(entries))) == tuples(parsed.select("contracts"))
 
 
 def test_further_keys_can_be_declared(spark):

@@ -116,11 +116,6 @@ def value_type(token: Column) -> Column:
     )
 
 
-def claims_to_json(claims: Column) -> Column:
-    """Typed claims as one line of JSON that :func:`typed_claims` reads back unchanged."""
-    return F.to_json(claims, {"dateFormat": DATE_FORMAT})
-
-
 def _typed(claim: Column, fields: ClaimFields) -> Column:
     return F.struct(*(read(strict_json.token_at(claim, key)).alias(key) for key, read in fields.items()))
 

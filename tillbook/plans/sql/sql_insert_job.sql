@@ -18,7 +18,8 @@ WITH offered_customers AS (
     SELECT 0 AS added_by, transaction_id, quantity_purchased FROM sales_transactions
     UNION ALL
     SELECT statement_no,
-           (SELECT coalesce(max(transaction_id), 0) FROM sales_transactions) + row_number() OVER (ORDER BY statement_no),
+           (SELECT coalesce(max(transaction_id), 0) FROM sales_transactions)
+               + row_number() OVER (ORDER BY statement_no),
            units
     FROM (FROM offered_sales QUALIFY NOT bool_or(bad) OVER (PARTITION BY statement_no))
 ), unshipped AS (

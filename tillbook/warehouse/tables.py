@@ -34,7 +34,6 @@ FolderFilter = Callable[[str, int], bool]
 # What a dimension's files hold beside the declared columns: the update behind a row, and whether one added its key.
 TRACKING = {"changed_at": "timestamp_ntz", "last_update_id": "bigint", "is_new": "boolean"}
 
-_REJECTED = "rejected"
 # Spark reads a varchar column as a string, and keeps its declared type under this key of the field's metadata.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
@@ -48,6 +47,7 @@ class Table(ABC):
         self.database = database
         self.sql_name = self._files_name = identifier(database, spec.name)
         self.folder = VersionedFolder(spark, f"{location}/{spec.name}")
+        self._rejected = GrowingTable(self.folder, "rejected")
 
     def drop(self) -> None:
         """Take the table out of the catalog. An absent table is no error."""
@@ -63,9 +63,9 @@ class Table(ABC):
 
     def rejected(self) -> DataFrame:
         """The rows quarantined by the loads that make up the table, as text, each with its reason."""
-        parts = [self.folder.path(number, _REJECTED) for number in self.folder.current().note.get(_REJECTED, [])]
+        rejected = self._rejected.read()
         columns = ", ".join(f"{name} string" for name in [*self.spec.columns, REASON])
-        return self.spark.read.schema(columns).parquet(*parts)
+        return self.spark.read.schema(columns).parquet() if rejected is None else rejected
 
     def describe(self) -> DataFrame:
         """One row per column as the catalog declares it, with the table's row count."""
@@ -98,8 +98,7 @@ class Table(ABC):
 
     def _quarantine(self, draft: Version, rejected: DataFrame) -> None:
         as_text = rejected.select(*(F.col(name).cast("string") for name in self.spec.columns), REASON)
-        as_text.hint("rebalance").write.parquet(draft.path(_REJECTED))
-        draft.note.setdefault(_REJECTED, []).append(draft.number)
+        self._rejected.add(draft, as_text.hint("rebalance"))
 
     def _register(self, version: Version) -> None:
         """Bring the catalog forward to ``version``. Safe to repeat, and to resume after a stop."""
