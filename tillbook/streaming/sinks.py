@@ -50,6 +50,8 @@ def publish_batches(
         if latest and latest.note["batch_id"] > batch_id:
             raise RuntimeError(f"the checkpoint in {folder.location} is older than the output that lies there")
         if latest and latest.note["batch_id"] == batch_id:
+            # The batch must still be computed, or a stream's state would not take it in.
+            batch.write.format("noop").mode("append").save()
             return
         with folder.publish() as draft:
             write(batch, draft)
