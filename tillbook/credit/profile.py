@@ -53,7 +53,7 @@ def claim_frequencies(claims: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def completeness(applications: DataFrame) -> DataFrame:
     """The total, filled and distinct values of each column. Claim lists are not compared."""
-    return completeness_from(totals(applications))
+    return completeness_from(totals(applications, date_fields=()))
 
 
 def completeness_from(counted: DataFrame) -> DataFrame:
@@ -114,11 +114,11 @@ def summary_from(counted: DataFrame) -> DataFrame:
     return counted.drop("filled_ids", "distinct_times")
 
 
-def totals(applications: DataFrame) -> DataFrame:
+def totals(applications: DataFrame, date_fields: Sequence[str] = DATE_FIELDS) -> DataFrame:
     """One row with all the counts and extremes that the summary and the completeness report need."""
     date_ranges = [
         extreme(of_row(f"contracts.{field}")).alias(f"{end}_{field}")
-        for field in DATE_FIELDS
+        for field in date_fields
         for end, extreme, of_row in (("first", F.min, F.array_min), ("last", F.max, F.array_max))
     ]
     return applications.agg(
