@@ -9,9 +9,7 @@ then is it a copy. So the result is exact even if digests collide, and only the
 micro-batch appends its verdicts to a ledger, exactly once. Files that were taken in must stay where they are.
 """
 
-import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.llm.corpus import filter_by_keys, one_row_per_id, without_ids
 from tillbook.session import changed_settings
+from tillbook.sources.files import Files, path_of
+from tillbook.sources.growing_table import GrowingTable
 from tillbook.sources.scratch import materialize, short_lived_folder
 from tillbook.sources.versions import Version, VersionedFolder
 from tillbook.streaming.sinks import publish_batches
@@ -54,12 +54,15 @@ class StreamingDeduplicator:
     def __init__(self, spark: SparkSession, location: str, digest: Callable[[Column], Column] = sha256):
         self.spark = spark
         self._versions = VersionedFolder(spark, location)
+        self._ledger = GrowingTable(self._versions)
         self._digest = digest
 
     def start(self, source: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
         """Take in the new files of ``source``: once, or again and again at an interval such as ``"1 minute"``."""
-        folder, _, name = source.rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(_DOCUMENTS).option("maxFilesPerTrigger", files_per_batch)
+        folder, _, name = Files(self.spark, source).absolute(source).rpartition("/")
+        # By default a stream ignores files that were written a week before the newest that it has seen.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(_DOCUMENTS).options(**options)
         # A file stream refuses a plain path to a single file, but takes a pattern that matches only that path.
         arrivals = self._located(reader.parquet(f"{folder}/{{{name}}}"))
 
@@ -75,7 +78,8 @@ class StreamingDeduplicator:
 
         ``colliding_text`` is null unless the row has that digest with a different text.
         """
-        return self._versions.read_all() if self._versions.latest() else self.spark.createDataFrame([], _LEDGER)
+        rows = self._ledger.read()
+        return self.spark.createDataFrame([], _LEDGER) if rows is None else rows
 
     def groups(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, digest)`` for every row so far. Of equal texts the largest id stays.
@@ -105,7 +109,7 @@ class StreamingDeduplicator:
             verdicts = rows.join(materialize(collisions, f"{work}/collisions"), "locator", "left")
             is_copy = F.expr("locator != original AND colliding_text IS NULL").alias("is_copy")
             verdicts = verdicts.select("doc_id", "locator", "digest", "first_id", is_copy, "colliding_text")
-            verdicts.write.parquet(draft.path())
+            self._ledger.add(draft, verdicts)
 
     def _located(self, scan: DataFrame) -> DataFrame:
         text = F.coalesce("text", F.lit(""))
@@ -114,7 +118,7 @@ class StreamingDeduplicator:
 
     def _read(self, files: DataFrame) -> DataFrame:
         """The rows of the files that one column names."""
-        paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)) for (file,) in files.dropna().distinct().collect()]
+        paths = [path_of(file) for (file,) in files.dropna().distinct().collect()]
         return self._located(self.spark.read.schema(_DOCUMENTS).parquet(*paths))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
