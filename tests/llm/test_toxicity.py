@@ -70,8 +70,9 @@ def test_a_stored_model_scores_odd_rows_and_the_end_of_a_long_text(spark, model,
     assert sorted(tuples(stored.drop_toxic(docs)), key=str) == sorted(((*row, "own") for row in rows[:-1]), key=str)
 
 
-def test_without_labelled_texts_nothing_is_rejected(spark):
-    model = train_toxicity_model(documents(spark, []), frame(spark, [], LABELS))
+@pytest.mark.parametrize("labels", [[], [0], [1]])
+def test_without_both_labels_nothing_is_rejected(spark, labels):
+    model = train_toxicity_model(documents(spark, ["any"] * len(labels)), frame(spark, enumerate(labels), LABELS))
     assert model.drop_toxic(documents(spark, ["any text"])).count() == 1
     assert model.score(documents(spark, [])).count() == 0
 

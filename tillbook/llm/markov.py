@@ -40,7 +40,7 @@ class RandomnessModel:
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit both models to rows of ``token`` and boolean ``is_random``. Rows with a null in either are ignored.
 
-    Any number of rows may be given: what reaches the driver is one count per label and triple of the alphabet.
+    Any number of rows may be given: all that is collected is one count per label and triple of the alphabet.
     """
     padded = F.concat(F.lit(2 * _START), F.regexp_replace("token", f"[^{TOKEN_CHARACTER[1:]}", _START))
     triple = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(..{TOKEN_CHARACTER}))")))

@@ -5,6 +5,7 @@ end of a book as in a one-line comment. Training sees a bounded sample of the la
 leaves few weights, and those are all that the executors need to score a corpus of any size without a shuffle.
 """
 
+import math
 import string
 from dataclasses import dataclass
 from functools import cached_property
@@ -114,7 +115,7 @@ def train_toxicity_model(
 
     At most ``max_per_label`` documents of each label are used, chosen by a hash of their id. Equal texts count once,
     as toxic if any of their labels says so. Both labels weigh the same in all, however rare one is. Null labels and
-    ids are ignored, and without any labelled text every score is just under a half, so that nothing is rejected.
+    ids are ignored, and unless both labels occur, all texts get one score below a half and none is rejected.
 
     A feature gets a coordinate if ``min_documents`` have it and it is among the ``max_features`` that are most
     unevenly spread over the labels. Its value is its log-count ratio (Wang and Manning, 2012), which lets a rare
@@ -124,6 +125,8 @@ def train_toxicity_model(
     with short_lived_folder(spark, "training") as work, releasing_shuffles(spark):
         sample = materialize(_labelled_sample(docs, labels, max_per_label), f"{work}/sample")
         toxic, clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+        if not toxic or not clean:
+            return ToxicityModel(FeatureSet(np.zeros(0, np.int32)), np.zeros(0), -math.log(clean + 2))
         prior = (toxic + 1) / (toxic + clean + 2)
         features, values = _admit_features(sample, prior, max_features, min_documents)
 
@@ -136,8 +139,7 @@ def train_toxicity_model(
         values = np.append(1.0, values)
         weights = values * learner.fit(materialize(examples, f"{work}/examples"), values, (1 - prior) / prior)
     used = np.flatnonzero(weights[1:])
-    intercept = float(weights[0]) if toxic + clean else -1e-9
-    return ToxicityModel(FeatureSet(features.hashes[used]), weights[1:][used], intercept)
+    return ToxicityModel(FeatureSet(features.hashes[used]), weights[1:][used], float(weights[0]))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
