@@ -14,7 +14,14 @@ from tokenizers import Tokenizer
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support import bag, frame
 from tillbook.llm import queries
-from tillbook.llm.packing import assemble_sequences, best_two_fit, cut_into_pieces, pack, packing_manifest
+from tillbook.llm.packing import (
+    assemble_sequences,
+    best_two_fit,
+    cut_into_pieces,
+    pack,
+    packing_manifest,
+    tightest_layouts,
+)
 from tillbook.llm.tokens import tokenizer_file
 
 PIECES = "doc_id bigint, piece int, length bigint"
@@ -62,6 +69,16 @@ def test_the_exchange_saves_sequences_that_a_greedy_fill_wastes():
     assert list(best_two_fit({4: 10**9, 3: 2 * 10**9}, 10)) == [(Counter({4: 1, 3: 2}), 10**9)]
 
 
+def test_tolerating_tiny_gaps_never_costs_a_sequence_and_at_times_saves_one():
+    draw, saved = random.Random(3), []
+    for _ in range(10):
+        histogram = Counter(int(draw.lognormvariate(6.4, 1)) % 1024 + 1 for _ in range(500))
+        plans = best_two_fit(histogram, 1024), tightest_layouts(histogram, 1024)
+        plain, tightest = (sum(layout.sequences for layout in layouts) for layouts in plans)
+        saved.append(plain - tightest)
+    assert min(saved) >= 0 < max(saved)
+
+
 def test_sequences_give_back_every_document(spark):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(draw, draw.randint(1, 90)) for _ in range(100)), prose(draw, 20_000), " a" * 63]
@@ -106,7 +123,7 @@ def test_no_documents_and_impossible_pieces(spark):
 
 def test_the_named_query_is_close_to_the_fewest_possible_sequences(spark, sample_dir):
     rows = queries.best_fit_packing(spark, sample_dir).collect()
-    assert assert_gapless(rows, 1024) <= 1.02 * math.ceil(sum(row.length for row in rows) / 1024)
+    assert assert_gapless(rows, 1024) <= 1.005 * math.ceil(sum(row.length for row in rows) / 1024)
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE))
     docs = queries.read(spark, sample_dir, "documents").collect()
     ids = {doc.doc_id: tokenizer.encode(doc.text, add_special_tokens=False).ids + [2] for doc in docs}

@@ -24,6 +24,7 @@ from tillbook.llm.tokens import ID_TYPE, map_token_ids
 from tillbook.operators.ordering import with_row_number
 from tillbook.sources.scratch import materialize
 
+_TOLERATED_GAPS = (0, 1 / 512, 1 / 128, 1 / 32)
 _PLACES = ("length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -71,8 +72,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     # At most 2 * capacity layouts, each of fewer than sqrt(2 * capacity) different lengths.
-    places = np.array(list(_places(histogram, best_two_fit(histogram, capacity))), np.int64).reshape(-1, len(_PLACES))
-    places = spark.createDataFrame(pa.table(dict(zip(_PLACES, places.T))))
+    places = np.array(list(_places(histogram, tightest_layouts(histogram, capacity))), np.int64)
+    places = spark.createDataFrame(pa.table(dict(zip(_PLACES, places.reshape(-1, len(_PLACES)).T))))
     order = ["length", "doc_id", "piece", "content_hash"]
     boxed = pieces.select(*order[:-1], F.xxhash64("*").alias("content_hash"), F.struct("*").alias("row"))
     placed = with_row_number(boxed, "number", order, start=0).join(F.broadcast(places), "length")
@@ -98,19 +99,31 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", joined.alias("ids"), borders.alias("pieces"))
 
 
-def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[Layout]:
-    """The layouts that pack ``histogram[length]`` pieces of each length. Each is repeated while its pieces last."""
+def tightest_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
+    """:func:`best_two_fit` at whichever of a few tolerances needs the fewest sequences.
+
+    Closing a tiny gap uses up two short pieces, which a small corpus may later lack for its wide gaps.
+    """
+    plans = (list(best_two_fit(histogram, capacity, int(capacity * share))) for share in _TOLERATED_GAPS)
+    return min(plans, key=lambda layouts: sum(layout.sequences for layout in layouts))
+
+
+def best_two_fit(histogram: Mapping[int, int], capacity: int, tolerance: int = 0) -> Iterator[Layout]:
+    """The layouts that pack ``histogram[length]`` pieces of each length. Each is repeated while its pieces last.
+
+    The exchange is tried wherever the greedy fill leaves a gap of more than ``tolerance``.
+    """
     unpacked = np.zeros(capacity + 1, np.int64)
     unpacked[list(histogram)] = list(histogram.values())
     while unpacked.any():
-        pieces = Counter(_fill_one_sequence(unpacked.copy(), capacity))
+        pieces = Counter(_fill_one_sequence(unpacked.copy(), capacity, tolerance))
         sequences = min(int(unpacked[length]) // count for length, count in pieces.items())
         for length, count in pieces.items():
             unpacked[length] -= count * sequences
         yield Layout(pieces, sequences)
 
 
-def _fill_one_sequence(spare: np.ndarray, capacity: int) -> list[int]:
+def _fill_one_sequence(spare: np.ndarray, capacity: int, tolerance: int) -> list[int]:
     chosen, gap = [], capacity
     while len(fitting := np.flatnonzero(spare[: gap + 1])):
         length = int(fitting[-1])
@@ -118,7 +131,7 @@ def _fill_one_sequence(spare: np.ndarray, capacity: int) -> list[int]:
         chosen += [length] * count
         spare[length] -= count
         gap -= length * count
-    if gap and len(chosen) > 1:
+    if gap > tolerance and len(chosen) > 1:
         pair = _tightest_pair(spare, gap + chosen[-1])
         if sum(pair) > chosen[-1]:
             chosen[-1:] = pair
@@ -140,7 +153,7 @@ def _tightest_pair(spare: np.ndarray, room: int) -> list[int]:
     return [int(longer[best]), int(shorter[best])]
 
 
-def _places(histogram: Mapping[int, int], layouts: Iterator[Layout]) -> Iterator[tuple[int, ...]]:
+def _places(histogram: Mapping[int, int], layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
     """For each length of each layout, the range of piece numbers that it takes and where those pieces go."""
     lengths = sorted(histogram)
     next_number = dict(zip(lengths, offsets_of([histogram[length] for length in lengths]).tolist()))
