@@ -36,7 +36,7 @@ def ranked(frequencies: DataFrame, named_series: bool = True) -> DataFrame:
     sliced = cut_into_slices(frequencies, ["series", "value"])
     mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")
     one_row_per_series = sliced.groupBy("series").agg(F.sum("weight").alias("size"), mean.alias("mean"))
-    running = with_running_total(sliced, "reached", "weight", ["value"], within=["series"])
+    running = with_running_total(sliced, "reached", "weight", ["value"], within=["series"], few=named_series)
     if named_series:
         return running.join(F.broadcast(one_row_per_series), "series")
     return lookup_join(running, materialize(one_row_per_series), "series", keys_from=sliced)

@@ -30,15 +30,18 @@ def cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def with_running_total(
-    sliced: DataFrame, name: str, amount: Column | str, order: Order, within: Sequence[str] = ()
+    sliced: DataFrame, name: str, amount: Column | str, order: Order, within: Sequence[str] = (), few: bool = False
 ) -> DataFrame:
-    """Add the sum of the non-null ``amount`` from the start of the row's group through the row itself."""
+    """Add the sum of the non-null ``amount`` from the start of the row's group through the row itself.
+
+    Set ``few`` if the number of groups is bounded, which saves the search for those at the cuts.
+    """
     part = [*within, SLICE]
     earlier_slices = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     before = F.sum(F.sum(amount)).over(earlier_slices)
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.zeroifnull(_CARRIED) + F.sum(amount).over(so_far)
-    return _with_carried(sliced, within, before).withColumn(name, total).drop(_CARRIED)
+    return _with_carried(sliced, within, before, few).withColumn(name, total).drop(_CARRIED)
 
 
 def with_previous(
@@ -99,10 +102,10 @@ def _with_neighbour(
     return _with_carried(sliced, within, across_the_cut).withColumn(name, neighbour).drop(_CARRIED)
 
 
-def _with_carried(sliced: DataFrame, within: Sequence[str], summary: Column) -> DataFrame:
+def _with_carried(sliced: DataFrame, within: Sequence[str], summary: Column, few: bool = False) -> DataFrame:
     """Add ``summary``, an aggregate per group and slice, to the rows of each slice's first and last group."""
     part, at_cuts = [*within, SLICE], sliced
-    if within:
+    if within and not few:
         group = F.struct(*within)
         ends = sliced.groupBy(SLICE).agg(F.array(F.min(group), F.max(group)).alias("ends"))
         at_cuts = sliced.join(F.broadcast(ends.select(SLICE, F.inline("ends"))), part, "left_semi")
