@@ -16,7 +16,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import distinct_within, find, list_array, mix, offsets_of, ranges, runs, values_of
@@ -31,7 +31,7 @@ _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 3
 _MOST_HOT_SHINGLES = 1_000_000
 _FEWEST_HOT_POSTINGS = 32
-_POSTINGS = "bucket bigint, doc_ids array<bigint>, keys array<bigint>"
+_POSTINGS = "bucket int, doc_ids array<bigint>, keys array<bigint>"
 _SETS = "doc_id bigint, size bigint, n_shared bigint, shared array<bigint>, anchor bigint, digest string"
 
 
@@ -81,9 +81,12 @@ def shared_sets(docs: DataFrame, shingle_words: int, least_shared: Fraction) ->
         doc_ids = doc_ids[order[ranges(bounds[kept], counts[kept])]]
         return pa.table(_packed(_spread(doc_ids) % buckets, doc_ids, np.repeat(ranked, counts[kept])))
 
-    shared = map_text_slices(docs, post, _POSTINGS).groupBy("bucket").applyInArrow(keep_shared, _POSTINGS)
-    sizes = census.select(F.inline("sizes")).withColumn("bucket", F.col("spread") % buckets)
-    by_document = sizes.groupBy("bucket").cogroup(shared.groupBy("bucket"))
+    def one_task_each(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    shared = one_task_each(map_text_slices(docs, post, _POSTINGS)).applyInArrow(keep_shared, _POSTINGS)
+    sizes = census.select(F.inline("sizes")).withColumn("bucket", (F.col("spread") % buckets).cast("int"))
+    by_document = one_task_each(sizes).cogroup(one_task_each(shared))
     return materialize(by_document.applyInArrow(lambda left, right: _assemble(left, right, least_shared), _SETS))
 
 
@@ -127,7 +130,7 @@ def _packed(bucket: np.ndarray, doc_ids: np.ndarray, keys: np.ndarray) -> pa.Rec
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     buckets, offsets = runs(bucket[order])
     lists = {"doc_ids": list_array(doc_ids[order], offsets), "keys": list_array(keys[order], offsets)}
-    return pa.record_batch({"bucket": buckets, **lists})
+    return pa.record_batch({"bucket": buckets.astype(np.int32), **lists})
 
 
 def _assemble(documents: pa.Table, postings: pa.Table, least_shared: Fraction) -> pa.Table:
