@@ -113,9 +113,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks with ``toxic`` 0 or 1.
 
-    At most ``max_per_label`` documents of each label are used, chosen by a hash of their id. Equal texts count once,
-    as toxic if any of their labels says so. Both labels weigh the same in all, however rare one is. Null labels and
-    ids are ignored, and unless both labels occur, all texts get one score below a half and none is rejected.
+    At most ``max_per_label`` documents of each label are used, chosen by a hash of their id. Rows that share an id
+    count once (the greatest text), and so do equal texts, as toxic if any of their labels says so. Both labels weigh
+    the same in all, however rare one is. Null labels and ids are ignored, and unless both labels occur, all texts get
+    one score below a half and none is rejected.
 
     A feature gets a coordinate if ``min_documents`` have it and it is among the ``max_features`` that are most
     unevenly spread over the labels. Its value is its log-count ratio (Wang and Manning, 2012), which lets a rare
@@ -147,8 +148,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_per_label: int) ->
     by_label = (labels.where(F.col("label") == label) for label in (0, 1))
     chosen = union_all(rows.orderBy(F.xxhash64("doc_id")).limit(max_per_label) for rows in by_label)
     labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    labelled = labelled.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    return labelled.groupBy("text").agg(F.max("label").alias("label")).withColumn("example_id", F.xxhash64("text"))
+    labelled = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    texts = labelled.groupBy("text").agg(F.max("label").alias("label")).withColumn("example_id", F.xxhash64("text"))
+    return texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "example_id")
 
 
 def _admit_features(
