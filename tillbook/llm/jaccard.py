@@ -9,7 +9,7 @@ A group of near copies may hold a third of the corpus, so pairs are never listed
 3. Each block is joined with itself, and with one pivot from each long inverted list that runs through it. That
    connects even the largest groups with linear work.
 4. Only lists that still span several components matter now. A set visits each block in which such a list holds a
-   possible partner from another component, and is joined with that block. No similar pair is left unconnected.
+   possible partner from a larger component, and is joined with that block. No similar pair is left unconnected.
 """
 
 import math
@@ -69,7 +69,8 @@ def near_duplicate_groups(
 
         alone = placed.withColumn("component", F.col("doc_id"))
         nearby = connected_components(_link(alone, _pivot_visits(alone, rule), rule, among_residents=True))
-        grouped = _with_component(placed, nearby, "component")
+        counted = materialize(nearby.groupBy("component").agg(F.count("*").alias("members")))
+        grouped = lookup_join(_with_component(placed, nearby, "component"), counted, "component").fillna({"members": 1})
         distant = _link(grouped, _open_visits(grouped, rule), rule, among_residents=False)
 
         members = connected_components(nearby.toDF("source", "target").union(distant).union(copies))
@@ -124,9 +125,9 @@ def _deal_into_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
     return materialize(sets.select("doc_id", "size", "n_shared", "shared", "family", "load", block.alias("block")))
 
 
-def _entries(sets: DataFrame, rule: SizeAwareFilter) -> DataFrame:
-    """One row per entry of a set in an inverted list."""
-    carried = ["doc_id", "size", "block", "component"]
+def _entries(sets: DataFrame, rule: SizeAwareFilter, *further: str) -> DataFrame:
+    """One row per entry of a set in an inverted list, with the set's id, size, block and ``further`` numbers."""
+    carried = ["doc_id", "size", "block", *further]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,26 +151,28 @@ def _pivot_visits(sets: DataFrame, rule: SizeAwareFilter) -> DataFrame:
 
 
 def _open_visits(sets: DataFrame, rule: SizeAwareFilter) -> DataFrame:
-    """``(doc_id, block)`` for each other block where a set may have a partner, no larger, in another component."""
-    entries = _entries(sets, rule)
-    leader = F.max_by("component", "count").alias("leader")
-    lists = entries.groupBy("signature", "component").count().groupBy("signature").agg(leader, F.count("*").alias("n"))
-    entries = materialize(lookup_join(entries, materialize(lists.where("n > 1")), "signature", "inner"))
-
-    # The largest component of a list is never matched with itself: its members see only the rest of the list.
-    is_outsider = F.col("component") != F.col("leader")
-    seen_by = F.when(is_outsider, F.lit([True, False])).otherwise(F.lit([True]))
-    hosts = entries.where("reach >= size").withColumn("seen_by_outsiders", F.explode(seen_by))
-    hosts = hosts.groupBy(F.xxhash64("signature", "seen_by_outsiders").alias("view"), F.col("block").alias("host")).agg(
-        F.min("size").alias("smallest"),
-        F.max("reach").alias("farthest"),
-        F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
+    """``(doc_id, block)`` for each other block where a set may have a partner in a component of higher ``rank``.
+
+    Larger components rank higher. So the members of a huge group stay at home, and count here only as one summary
+    per list and block.
+    """
+    entries = _entries(sets, rule, "component", "members")
+    entries = entries.withColumns({"rank": F.struct("members", "component"), "can_be_smaller": F.expr("reach >= size")})
+    hosts = materialize(
+        entries.groupBy("signature", F.col("block").alias("host"), F.col("can_be_smaller").alias("has_smaller")).agg(
+            F.min("size").alias("smallest"),
+            F.max("reach").alias("farthest"),
+            F.min("rank").alias("lowest"),
+            F.max("rank").alias("highest"),
+        )
     )
-    probes = entries.where((F.col("weight") == SUBSET_SIZE) | (F.col("size") > rule.boundary))
-    probes = probes.withColumn("view", F.xxhash64("signature", is_outsider))
-    possible = lookup_join(probes, materialize(hosts), "view", "inner").where(
-        "host != block AND NOT only_component <=> component AND smallest <= reach AND size <= farthest"
-        " AND (smallest < size OR smallest = size AND host < block)"
+    is_open = F.expr("min(lowest) < max(highest) AND min(host) < max(host) AND any(has_smaller)").alias("is_open")
+    lists = materialize(hosts.groupBy("signature").agg(F.max("highest").alias("top"), is_open).where("is_open"))
+    probes = materialize(lookup_join(entries, lists, "signature", "inner").where("rank < top"))
+    open_hosts = materialize(hosts.join(lists, "signature", "semi"))
+    possible = lookup_join(probes, open_hosts, "signature", "inner").where(
+        "host != block AND rank < highest AND smallest <= reach AND size <= farthest"
+        " AND (can_be_smaller OR has_smaller)"
     )
     visits = possible.groupBy("doc_id", "host").agg(F.sum("weight").alias("weight"))
     return visits.where(F.col("weight") >= SUBSET_SIZE).select("doc_id", F.col("host").alias("block"))
