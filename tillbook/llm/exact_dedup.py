@@ -6,7 +6,7 @@ hot text are reduced in every task before the shuffle.
 
 A document whose digest is already known is a *hit*. Its bytes are compared with those at the stored locator, and only
 then is it a copy. So the result is exact even if digests collide, and only the texts of hits are ever shuffled. Each
-micro-batch appends its verdicts to a ledger, exactly once. Files that were taken in must stay where they are.
+micro-batch appends its findings to a ledger, exactly once. Files that were taken in must stay where they are.
 """
 
 from collections.abc import Callable
@@ -31,6 +31,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise the store of every partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _DOCUMENTS = "doc_id bigint, text string"
@@ -71,7 +73,7 @@ class StreamingDeduplicator:
         sighting = F.struct(F.current_timestamp().alias("seen_at"), "doc_id", "locator").alias("sighting")
         state = arrivals.select(keys, sighting).groupBy("digest", "new_file").agg(F.min("sighting").alias("first"))
         with changed_settings(self.spark, STATE_SETTINGS):
-            return publish_batches(state, self._versions, self._judge_batch, every, output_mode="update")
+            return publish_batches(state, self._versions, self._check_batch, every, output_mode="update")
 
     def ledger(self) -> DataFrame:
         """Every row taken in. ``is_copy`` if it equals the text of ``first_id``, which had its digest first.
@@ -93,7 +95,7 @@ class StreamingDeduplicator:
             "doc_id", "last.doc_id AS keep_id", "group_size", "locator = last.locator AS kept", "digest"
         )
 
-    def _judge_batch(self, updates: DataFrame, draft: Version) -> None:
+    def _check_batch(self, updates: DataFrame, draft: Version) -> None:
         with short_lived_folder(self.spark, "batch") as work:
             updates.write.parquet(f"{work}/updates")
             updates = self.spark.read.schema(updates.schema).parquet(f"{work}/updates")
@@ -106,10 +108,10 @@ class StreamingDeduplicator:
             own_texts = self._fetch(hits.select("locator"))
             compared = _lookup_in_lanes(hits, originals, "original").join(own_texts, "locator")
             collisions = compared.where("NOT text <=> original_text").selectExpr("locator", "text AS colliding_text")
-            verdicts = rows.join(materialize(collisions, f"{work}/collisions"), "locator", "left")
+            findings = rows.join(materialize(collisions, f"{work}/collisions"), "locator", "left")
             is_copy = F.expr("locator != original AND colliding_text IS NULL").alias("is_copy")
-            verdicts = verdicts.select("doc_id", "locator", "digest", "first_id", is_copy, "colliding_text")
-            self._ledger.add(draft, verdicts)
+            findings = findings.select("doc_id", "locator", "digest", "first_id", is_copy, "colliding_text")
+            self._ledger.add(draft, findings)
 
     def _located(self, scan: DataFrame) -> DataFrame:
         text = F.coalesce("text", F.lit(""))
