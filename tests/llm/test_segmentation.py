@@ -48,6 +48,15 @@ def all_segmentations(processor, vocabulary, text):
     return dict(zip(listed, weights / weights.sum()))
 
 
+def count_segmentations(processor, text):
+    """A single character can always be written in exactly one way: as its own piece, or as its bytes."""
+    marked, ways = f" {text}".replace(" ", "▁") if text else "", [1]
+    for end in range(1, len(marked) + 1):
+        longer = (start for start in range(end - 1) if processor.piece_to_id(marked[start:end]) != processor.unk_id())
+        ways.append(ways[end - 1] + sum(ways[start] for start in longer))
+    return ways[-1]
+
+
 def draws(vocabulary, text, rows, samples):
     keys = mix(np.arange(rows)).view(np.int64)
     batch = pa.record_batch({"doc_id": np.arange(rows), "text": [f" {text}"] * rows, "key": keys})
@@ -86,8 +95,8 @@ def test_all_samples_of_odd_and_long_texts_decode_to_them(spark, path, processor
         assert row["log_inclusion"] <= 0 and math.isfinite(row["log_inclusion"] + row["log_probability"])
         by_document[row["doc_id"]].append(tuple(row["ids"]))
     assert all(len(set(found)) == len(found) for found in by_document.values())
-    # The blank texts can only join or part their two leading spaces.
-    assert [len(by_document[number]) for number in range(len(texts))] == [1, 1, 2, 2] + [4] * (len(texts) - 4)
+    expected = [min(count_segmentations(processor, text), 4) for text in ODD_TEXTS] + [4, 4, 4]
+    assert [len(by_document[number]) for number in range(len(texts))] == expected
 
 
 def test_draws_follow_the_row_key_and_not_the_partitioning(spark, path):
