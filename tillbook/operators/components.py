@@ -32,11 +32,12 @@ def _contract(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
     ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
     edges = materialize(edges.where("source != target").select(*ends).distinct())
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
-    # Ranges of whole edges, unlike a hash of one end, also split the edges of a hub.
-    stars = materialize(_merge_within_tasks(edges.repartitionByRange(tasks, "source", "target"), level))
     if tasks == 1:
-        return stars.toDF("node", "component")
+        # The roots are final only if a single task has seen all edges, and that needs no shuffle.
+        return materialize(_merge_within_tasks(edges.coalesce(1), level)).toDF("node", "component")
 
+    # Ranges of whole edges, unlike a hash of one end, also split the edges of a hub.
+    stars = materialize(_merge_within_tasks(edges.repartitionByRange(tasks, "source", "target"), level))
     groups = materialize(stars.groupBy("node").agg(F.min_by("root", _priority("root", level)).alias("group")))
     links = lookup_join(stars, groups.toDF("node", "source"), "node")
     links = lookup_join(links, groups.toDF("root", "target"), "root", keys_from=stars)
