@@ -5,6 +5,7 @@ import math
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -50,16 +51,25 @@ class KMeansTree:
         A descent follows the nearest child and puts the others into a priority queue. The next descent starts from
         the queued branch whose centre is nearest to the query.
         """
-        queue = [(0.0, 0)]
+        queue, children, squares = [(0.0, 0)], self._child_list, self._squared_lengths
         while queue:
             _, node = heapq.heappop(queue)
-            while (first := self.children[node]) < (end := self.children[node + 1]):
-                branches = sorted(zip(_distances(query, self.centres[first:end]).tolist(), range(first, end)))
+            while (first := children[node]) < (end := children[node + 1]):
+                distances = squares[first:end] - 2 * (self.centres[first:end] @ query)
+                branches = sorted(zip(distances.tolist(), range(first, end)))
                 _, node = branches[0]
                 for branch in branches[1:]:
                     heapq.heappush(queue, branch)
             yield node
 
+    @cached_property
+    def _child_list(self) -> list[int]:
+        return self.children.tolist()
+
+    @cached_property
+    def _squared_lengths(self) -> np.ndarray:
+        return (self.centres**2).sum(axis=1)
+
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances from unit vectors."""

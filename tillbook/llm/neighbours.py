@@ -134,6 +134,8 @@ class TreeIndex:
                     copies = batch.take(np.full(len(picked), row)).columns
                     yield pa.record_batch([*copies, list(picked), list(picked.values())], _VISITS)
 
+        # A walk costs far more than its query's bytes suggest, so Spark must not merge the tasks.
+        queries = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "vec_id")
         return queries.mapInArrow(walk, "query_id bigint, vector array<double>, block bigint, leaves array<bigint>")
 
 
