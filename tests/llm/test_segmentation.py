@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -86,6 +87,19 @@ def test_samples_follow_drawing_without_replacement_and_their_scores_are_unbiase
         assert estimate[ids] == pytest.approx(p, abs=0.015)
 
 
+def test_scores_that_are_no_ranks_are_taken_as_log_probabilities(path, processor):
+    def entry(score):
+        return "▁the".encode() + b"\x15" + struct.pack("<f", score)
+
+    # One fractional score makes the file look like a unigram model's, with some very unlikely pieces.
+    the, cat = processor.piece_to_id(["▁the", "▁cat"])
+    vocabulary = Vocabulary(Path(path).read_bytes().replace(entry(processor.get_score(the)), entry(-0.5)))
+    assert vocabulary.log_probabilities[[the, cat]].tolist() == [-0.5, processor.get_score(cat)]
+    exact = all_segmentations(processor, vocabulary, "the")
+    found = draws(vocabulary, "the", 1, len(exact))
+    assert {tuple(row["ids"]): math.exp(row["log_probability"]) for row in found} == pytest.approx(exact)
+
+
 def test_all_samples_of_odd_and_long_texts_decode_to_them(spark, path, processor):
     texts = [*ODD_TEXTS, "a literal ▁ mark, <s> and <0x41>", prose(random.Random(1), 200_000), "a" * 3000]
     sampled = sample_segmentations(documents(spark, texts), path, samples=4)

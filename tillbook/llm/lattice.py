@@ -4,13 +4,14 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from tillbook.llm.arrays import binary_array, bytes_of, mix, offsets_of, runs
+from tillbook.llm.arrays import binary_array, bytes_of, mix, offsets_of, ranges, runs
 
 END = -1
 
 _WORD_MARK = "▁"
 _ROOT = 0
 _ZIPF_SHIFT = 10
+_ALL_BUT_CERTAIN = 1 - 1e-6
 
 
 class Vocabulary:
@@ -113,6 +114,10 @@ class Lattice:
         self.step = np.exp(self.log_step)
         with np.errstate(divide="ignore"):
             self.log_other = np.log1p(-self.step)
+        # What such an edge leaves to the others of its node is lost in rounding, so there they are summed.
+        dominant = np.flatnonzero(self.step > _ALL_BUT_CERTAIN)
+        dominant = dominant[degrees[self.source[dominant]] > 1]
+        self.log_other[dominant] = self._log_siblings(dominant, degrees[self.source[dominant]])
 
     def sample(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path of edges through each listed word, decided by its seed, and the words' offsets in them."""
@@ -132,6 +137,12 @@ class Lattice:
             path[offsets[walkers] + step] = edges
         return path, offsets
 
+    def _log_siblings(self, edges: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+        """The log-probability of leaving each edge's node, which has ``degrees`` edges, by any other."""
+        siblings = ranges(self.first_edge[self.source[edges]], degrees)
+        siblings = siblings[siblings != np.repeat(edges, degrees)]
+        return np.logaddexp.reduceat(self.log_step[siblings], offsets_of(degrees - 1)[:-1])
+
     def _draw_edges(self, nodes: np.ndarray, uniform: np.ndarray) -> np.ndarray:
         edges, last = self.first_edge[nodes], self.first_edge[nodes + 1] - 1
         uniform -= self.step[edges]

@@ -131,7 +131,7 @@ def _search(
         if not agenda:
             break
         branch = heapq.heappop(agenda)
-        head, other_share = _finish_word(lattice, branch, draw)
+        head, log_other = _finish_word(lattice, branch, draw)
         words_done = np.count_nonzero(lattice.target[head] == END)
         path = np.concatenate([head, ending[word_offsets[words_done] : word_offsets[-1]]])
         log_prefix = np.concatenate([[0.0], lattice.log_step[path].cumsum()])
@@ -140,7 +140,7 @@ def _search(
         fork = len(branch.prefix)
         masses = log_prefix[fork:-1] + lattice.log_other[path[fork:]]
         if branch.taken:
-            masses[0] = log_prefix[fork] + math.log(other_share) if other_share else -math.inf
+            masses[0] = log_prefix[fork] + log_other
         for step, negated_score in _best_branches(masses, branch.negated_score, len(endings) - rank + 1, draw):
             edge = int(path[fork + step])
             taken = (edge,) if step else (*branch.taken, edge)
@@ -152,15 +152,15 @@ def _search(
 
 
 def _finish_word(lattice: Lattice, branch: _Branch, draw: np.random.Generator) -> tuple[np.ndarray, float]:
-    """A branch's prefix continued at random to the word's end, and the probability of the fork's remaining edges."""
-    node, edges, other_share = branch.node, [], 0.0
+    """A branch's prefix continued at random to the word's end, and the log-probability of the fork's other edges."""
+    node, edges, log_other = branch.node, [], -math.inf
     while node != END:
         options = [edge for edge in range(*lattice.first_edge[node : node + 2]) if edge not in branch.taken]
         edges.append(options.pop((lattice.log_step[options] + draw.gumbel(size=len(options))).argmax()))
         if len(edges) == 1:
-            other_share = lattice.step[options].sum()
+            log_other = np.logaddexp.reduce(lattice.log_step[options])
         node = lattice.target[edges[-1]]
-    return np.concatenate([branch.prefix, np.array(edges, np.int64)]), other_share
+    return np.concatenate([branch.prefix, np.array(edges, np.int64)]), log_other
 
 
 def _best_branches(
