@@ -20,6 +20,9 @@ from tillbook.sources.scratch import materialize, scratch_folder
 # Working arrays take some tens of bytes per byte of text, so this keeps a Python worker near 100 MB.
 SLICE_BYTES = 2 * 1024 * 1024
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 _PACKAGE = Path(__file__).resolve().parent.parent
 
 
@@ -38,6 +41,17 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(files.absolute(path))
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library, and send Python workers batches of ``BATCH_BYTES`` unless the session names its own size.
+
+    A task holds several copies of its batch outside the heap, and rows of whole documents fill Spark's default one.
+    The setting stays, because a plan reads it only when it runs. It changes no result.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """For a chain of steps that each store their result: a step's shuffle files are removed as soon as it ends."""
     return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
@@ -47,7 +61,7 @@ def map_text_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply ``function`` to runs of whole rows that hold about ``slice_bytes`` in their non-null ``text``."""
-    ship_package(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,7 +73,7 @@ def map_text_slices(
 
 def text_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that hands ``function`` slices of a non-null text column and of any further columns."""
-    ship_package(spark)
+    prepare_for_texts(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(bytes_of(columns[0])[1], SLICE_BYTES)
