@@ -1,11 +1,21 @@
 """Decisions that depend on how large a DataFrame is."""
 
-from pyspark.sql import DataFrame
+import math
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.reshape import union_all
 
 MIB = 1024 * 1024
 
+# The narrow rows of one table that a task should group or sort: some tens of megabytes for each such step.
+ROWS_PER_TASK = 500_000
+
 _ROW_GROUP_BYTES = 128 * MIB
 _SMALLEST_USEFUL_TASK_BYTES = 48 * 1024
+_SAMPLED_KEYS_PER_RANGE = 1000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,3 +42,20 @@ def spread(rows: DataFrame, key: str | None, sized_like: DataFrame | None = None
     """
     tasks = tasks_for_small_input(rows if sized_like is None else sized_like)
     return rows.repartition(tasks, *filter(None, [key])) if tasks and tasks > 1 else rows
+
+
+def key_ranges(key: str, tasks: int, *tables: DataFrame) -> list[Column]:
+    """Filters that divide ``tables`` by an integer ``key`` into portions of ``ROWS_PER_TASK`` for each of ``tasks``.
+
+    A sample only places the cuts: every key, null included, passes exactly one filter.
+    """
+    largest = max(table.count() for table in tables)
+    count = math.ceil(largest / (tasks * ROWS_PER_TASK))
+    if count <= 1:
+        return [F.lit(True)]
+    keys = union_all(table.select(key) for table in tables)
+    sample = keys.sample(fraction=min(1.0, count * _SAMPLED_KEYS_PER_RANGE / largest), seed=0)
+    quantiles = F.percentile_approx(key, [place / count for place in range(1, count)])
+    cuts = sorted(set(sample.agg(quantiles).first()[0] or [0]))
+    between = [(F.col(key) >= start) & (F.col(key) < end) for start, end in pairwise(cuts)]
+    return [F.isnull(key) | (F.col(key) < cuts[0]), *between, F.col(key) >= cuts[-1]]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.reshape import union_all
+from tillbook.operators.sizing import key_ranges
 from tillbook.sources.versions import VersionedFolder
 from tillbook.warehouse.catalog import identifier, literal
 from tillbook.warehouse.partitions import PARTITION, Buckets, rebalance, write_files
@@ -68,12 +69,18 @@ def placement(**tables: BucketedCopy) -> DataFrame:
 def colocated_matches(warehouse: Warehouse) -> DataFrame:
     """From facts with buckets: each id with every pair of a partition that has its sales and one that has its parcels.
 
-    Both facts are reduced to one row per id and partition and then joined, all within their buckets.
+    Both facts are reduced to one row per id and partition and then joined, all within their buckets. Spark gives a
+    bucket to one task, so large buckets are matched one range of ids at a time. Their files are sorted by id, which
+    lets Parquet skip the other ranges.
     """
+    sales, shipping = warehouse.facts
+    stored = {fact: fact.read() for fact in warehouse.facts}
+    layout = sales.buckets(sales.folder.current())
 
-    def per_partition(fact: Fact, side: str) -> DataFrame:
+    def per_partition(fact: Fact, side: str, ids: Column) -> DataFrame:
         return (
-            fact.read()
+            stored[fact]
+            .where(ids)
             .groupBy(KEY, F.col(PARTITION).alias(f"{side}_partition"))
             .agg(
                 F.count("*").alias(f"{side}_rows"),
@@ -82,7 +89,10 @@ def colocated_matches(warehouse: Warehouse) -> DataFrame:
             )
         )
 
-    matched = per_partition(warehouse.sales, "sale").join(per_partition(warehouse.shipping, "shipment"), KEY, "full")
+    matched = union_all(
+        per_partition(sales, "sale", ids).join(per_partition(shipping, "shipment", ids), KEY, "full")
+        for ids in key_ranges(KEY, layout.count if layout else BUCKETS, *stored.values())
+    )
     return matched.select(
         KEY,
         "sale_partition",
