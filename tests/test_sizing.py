@@ -5,8 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, physical_plan, tuples
+from tests.support import assert_same_table, bag, frame, physical_plan, run_sql, tuples
 from tillbook.operators import sizing
+from tillbook.plans import sales as queries
+from tillbook.plans import sql
+from tillbook.sources.tables import read_table
 from tillbook.warehouse.buckets import colocated_matches
 from tillbook.warehouse.tables import Warehouse
 
@@ -34,3 +37,23 @@ def test_every_key_lies_in_exactly_one_range(spark, monkeypatch, keys):
     rows = frame(spark, [(key,) for key in keys], "id bigint")
     passed = tuples(rows.select(F.array(*sizing.key_ranges("id", 1, rows))))
     assert [ranges.count(True) for (ranges,) in passed] == [1] * len(keys)
+
+
+def assert_tasks_follow_the_sales(spark, data_dir, monkeypatch, name):
+    """With sales for twenty tasks, a query runs that many, gives the rows of its SQL and restores the session."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", read_table(spark, data_dir, "sales_transactions").count() // 20)
+    tracker, before = spark.sparkContext.statusTracker(), spark.conf.getAll
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        result = getattr(queries, name)(spark, data_dir).toArrow()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) >= 20 and spark.conf.getAll == before
+    assert_same_table(result, run_sql(data_dir, sql.statement(name)))
+
+
+def test_the_search_for_orphans_is_sized_by_its_tables(spark, awkward_dir, monkeypatch):
+    assert_tasks_follow_the_sales(spark, awkward_dir, monkeypatch, "foreign_key_orphans")

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.reshape import union_all
+from tillbook.session import changed_settings
+from tillbook.sources.scratch import materialize
 
 MIB = 1024 * 1024
 
@@ -59,3 +61,24 @@ def key_ranges(key: str, tasks: int, *tables: DataFrame) -> list[Column]:
     cuts = sorted(set(sample.agg(quantiles).first()[0] or [0]))
     between = [(F.col(key) >= start) & (F.col(key) < end) for start, end in pairwise(cuts)]
     return [F.isnull(key) | (F.col(key) < cuts[0]), *between, F.col(key) >= cuts[-1]]
+
+
+def in_bounded_tasks(report: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Compute a ``report`` whose groups multiply with the rows of ``tables``, in one task per ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take tens of times as much in a hash table. Repartitioning
+    them first would send all rows of a hot key to one task. So the plan stays as it is, with more tasks in its scans
+    and shuffles. A plan reads those numbers only when it runs, so the report is stored unless its input is small.
+    """
+    spark = report.sparkSession
+    tasks = math.ceil(max(table.count() for table in tables) / ROWS_PER_TASK)
+    if tasks <= 1:
+        return report
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    sized = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with changed_settings(spark, sized):
+        return materialize(report)

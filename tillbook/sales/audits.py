@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.reshape import union_all
+from tillbook.operators.sizing import in_bounded_tasks
 
 DISTRIBUTION_KEYS = ("transaction_id", "customer_id", "product_id", "purchase_date")
 
@@ -13,7 +14,8 @@ DISTRIBUTION_KEYS = ("transaction_id", "customer_id", "product_id", "purchase_da
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Each non-null ``key`` value that ``parent`` lacks, with the number of child rows that hold it."""
     used = child.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("child_rows"))
-    return used.join(parent.select(key).distinct(), key, "left_anti").withColumnRenamed(key, "missing_id")
+    missing = used.join(parent.select(key).distinct(), key, "left_anti").withColumnRenamed(key, "missing_id")
+    return in_bounded_tasks(missing, child, parent)
 
 
 def star_schema_orphans(customers: DataFrame, products: DataFrame, sales: DataFrame, shipping: DataFrame) -> DataFrame:
