@@ -57,3 +57,7 @@ def assert_tasks_follow_the_sales(spark, data_dir, monkeypatch, name):
 
 def test_the_search_for_orphans_is_sized_by_its_tables(spark, awkward_dir, monkeypatch):
     assert_tasks_follow_the_sales(spark, awkward_dir, monkeypatch, "foreign_key_orphans")
+
+
+def test_the_cube_is_sized_by_its_tables(spark, awkward_dir, monkeypatch):
+    assert_tasks_follow_the_sales(spark, awkward_dir, monkeypatch, "sales_cube")

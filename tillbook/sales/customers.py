@@ -7,6 +7,7 @@ from tillbook.functions.money import average, total
 from tillbook.functions.months import month_number, trailing_months
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordering import with_descending_rank
+from tillbook.operators.sizing import in_bounded_tasks
 from tillbook.sales.revenue import MONTH, MOVING_AVERAGE, priced_sales, purchase_month
 
 
@@ -104,7 +105,7 @@ def cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFra
         .when(by_category, F.sum("in_category"))
         .otherwise(F.sum("in_all"))
     )
-    return (
+    subtotals = (
         finest.cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),
@@ -114,3 +115,4 @@ def cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFra
         )
         .select("grouping_level", *dimensions, "total_transactions", "total_sales_amount", "buyers")
     )
+    return in_bounded_tasks(subtotals, sales, products, customers)
