@@ -61,3 +61,7 @@ def test_the_search_for_orphans_is_sized_by_its_tables(spark, awkward_dir, monke
 
 def test_the_cube_is_sized_by_its_tables(spark, awkward_dir, monkeypatch):
     assert_tasks_follow_the_sales(spark, awkward_dir, monkeypatch, "sales_cube")
+
+
+def test_the_search_for_repeated_ids_is_sized_by_its_table(spark, awkward_dir, monkeypatch):
+    assert_tasks_follow_the_sales(spark, awkward_dir, monkeypatch, "repeated_transactions")

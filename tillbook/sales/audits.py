@@ -33,7 +33,7 @@ def star_schema_orphans(customers: DataFrame, products: DataFrame, sales: DataFr
 
 def repeated_ids(sales: DataFrame) -> DataFrame:
     """Transaction ids that occur more than once: a ``copy`` if all their rows are equal, else a ``conflict``."""
-    return (
+    repeated = (
         sales.groupBy("transaction_id", "customer_id", "product_id", "purchase_date", "quantity_purchased")
         .agg(F.count("*").alias("copies"))
         .groupBy("transaction_id")
@@ -46,6 +46,7 @@ def repeated_ids(sales: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
+    return in_bounded_tasks(repeated, sales)
 
 
 def key_skew(rows: DataFrame, keys: Sequence[str] = DISTRIBUTION_KEYS) -> DataFrame:
