@@ -7,7 +7,7 @@ import pyarrow as pa
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import bag, settings, tuples
 from tillbook.llm.jaccard import near_duplicate_groups
-from tillbook.llm.tasks import BATCH_BYTES, BATCH_SIZE_SETTING, prepare_for_texts
+from tillbook.llm.tasks import BATCH_BYTES, BATCH_SIZE_SETTING, VECTORED_READ_SETTING, prepare_for_texts
 
 
 def test_batches_of_long_texts_are_bounded_and_hold_every_row(spark):
@@ -29,3 +29,11 @@ def test_a_size_named_by_the_session_stays_and_changes_no_result(spark):
         groups = bag(near_duplicate_groups(docs).select("doc_id", "component_id"))
         assert spark.conf.get(BATCH_SIZE_SETTING) == "300"
     assert groups == {(number, number % 30 if number < 60 else number): 1 for number in range(60 + len(ODD_TEXTS))}
+
+
+def test_buffers_outside_the_heap_are_small_unless_the_session_says_otherwise(spark):
+    prepare_for_texts(spark)
+    assert int(spark.conf.get(BATCH_SIZE_SETTING)) <= 2**20 and spark.conf.get(VECTORED_READ_SETTING) == "false"
+    with settings(spark, {VECTORED_READ_SETTING: "true"}):
+        prepare_for_texts(spark)
+        assert spark.conf.get(VECTORED_READ_SETTING) == "true"

@@ -1,5 +1,6 @@
 """The word-caching encoder gives the ids of the tokenizers library."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import tuples
+from tillbook.llm import tokens
 from tillbook.llm.tokens import WordCachingEncoder, encode_documents, tokenizer_file
 
 FRAGMENTS = [*" \n\t\r.,!?'aZ9é_ \u0085   　…©", "'s", "'ll", "  ", "<|endoftext|>"]
@@ -43,6 +45,28 @@ def test_sample_and_odd_texts(encoders, sample_dir):
     assert_same_ids(encoders, [*texts[:300], *filter(None, ODD_TEXTS), "x" * 300_000, " " * 1_100_000 + "x"])
 
 
+def test_an_encoder_that_has_met_many_words_stays_small():
+    encoder = WordCachingEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    encoder.encode(pa.array(["first words"]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for start in range(0, 500_000, 50_000):
+            encoder.encode(pa.array([" ".join(map(str, range(start, start + 50_000)))]))
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 24_000_000
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "span_hashes", lambda data, starts, lengths: lengths.astype(np.uint64))
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoders = WordCachingEncoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+    for text in ("one cat sat here", "two dog ran away", "one dog sat away"):
+        assert_same_ids(encoders, [text])
+
+
 def test_every_row_ends_with_the_end_id(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -21,7 +21,8 @@ from tillbook.sources.scratch import materialize, scratch_folder
 SLICE_BYTES = 2 * 1024 * 1024
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_BYTES = SLICE_BYTES // 2
+VECTORED_READ_SETTING = "parquet.hadoop.vectored.io.enabled"
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 
@@ -42,14 +43,16 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def prepare_for_texts(spark: SparkSession) -> None:
-    """Ship the library, and send Python workers batches of ``BATCH_BYTES`` unless the session names its own size.
+    """Ship the library, and keep the executors' buffers outside the heap small, unless the session says otherwise.
 
-    A task holds several copies of its batch outside the heap, and rows of whole documents fill Spark's default one.
-    The setting stays, because a plan reads it only when it runs. It changes no result.
+    A task holds several copies of the batch for its Python worker there, and rows of whole documents fill Spark's
+    default one. A vectored read of Parquet leaves megabytes there for every thread that took part in it.
+    The settings stay, because a plan reads them only when it runs. They change no result.
     """
     ship_package(spark)
-    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
-        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+    for name, value in {BATCH_SIZE_SETTING: BATCH_BYTES, VECTORED_READ_SETTING: False}.items():
+        if spark.conf.get(name, None) is None and spark.conf.get(f"spark.hadoop.{name}", None) is None:
+            spark.conf.set(name, value)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

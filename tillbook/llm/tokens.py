@@ -15,17 +15,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import binary_array, bytes_of, list_array
+from tillbook.llm.arrays import binary_array, bytes_of, find, list_array
 from tillbook.llm.corpus import ids_and_texts
 from tillbook.llm.tasks import map_text_slices
+from tillbook.llm.words import span_hashes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
+_CACHE_BYTES = 12 * 1024 * 1024
 _LONGEST_CACHED_WORD = 64
 
 # The words into which the byte-level pre-tokenizer splits a text.
@@ -64,7 +66,11 @@ def map_token_ids(
 
 
 class WordCachingEncoder:
-    """A tokenizer that remembers the ids of the first ``_CACHED_WORDS`` words it meets, which hold the common ones."""
+    """A tokenizer that remembers the ids of the first words it meets, which hold the common ones.
+
+    They are kept in ``_CACHE_BYTES`` of Arrow arrays, and found by their sorted hashes. A find counts only if the
+    words' bytes are equal.
+    """
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
@@ -72,7 +78,8 @@ class WordCachingEncoder:
         self._definition = definition
         self._merge = _merge_loop(parsed) if self.cuts_words else None
         self._added = re.compile("|".join(re.escape(token["content"]) for token in parsed["added_tokens"]) or "(?!)")
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch({name: pa.array([], pa.large_binary()) for name in ("word", "ids")})
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and each text's offset in them."""
@@ -81,21 +88,37 @@ class WordCachingEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = [self._known.get(word) or self._learn(word) for word in distinct]
-        ids, id_offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_offsets = bytes_of(self._packed_ids(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _learn(self, word: bytes) -> bytes:
-        text, is_short = word.decode(), len(word) <= _LONGEST_CACHED_WORD
-        if self._merge and is_short and not self._added.search(text):
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(words)
+        hashes = span_hashes(data, offsets[:-1], np.diff(offsets))
+        places = find(self._hashes, hashes)
+        found = self._known.take(pa.array(self._rows).take(pa.array(places, mask=places < 0)))
+        is_new = pc.not_equal(found["word"], words).fill_null(True)
+        new = words.filter(is_new)
+        merged = pa.array([self._merged(word) for word in new.to_numpy(zero_copy_only=False)], pa.large_binary())
+        self._remember(pa.record_batch({"word": new, "ids": merged}), hashes[is_new.to_numpy(zero_copy_only=False)])
+        return pc.replace_with_mask(found["ids"], is_new, merged)
+
+    def _remember(self, new: pa.RecordBatch, hashes: np.ndarray) -> None:
+        if self._known.nbytes >= _CACHE_BYTES:
+            return
+        short = np.flatnonzero(pc.binary_length(new["word"]).to_numpy() <= _LONGEST_CACHED_WORD)
+        short = short[np.argsort(hashes[short])]
+        places = np.searchsorted(self._hashes, hashes[short])
+        self._hashes = np.insert(self._hashes, places, hashes[short])
+        self._rows = np.insert(self._rows, places, len(self._known) + np.arange(len(short)))
+        self._known = pa.concat_batches([self._known, new.take(short)])
+
+    def _merged(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._merge and len(word) <= _LONGEST_CACHED_WORD and not self._added.search(text):
             ids = self._merge(text)
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if is_short and len(self._known) < _CACHED_WORDS:
-            self._known[word] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

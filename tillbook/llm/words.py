@@ -21,11 +21,11 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return _span_hashes(self.data, self.starts, self.lengths)
+        return span_hashes(self.data, self.starts, self.lengths)
 
     def stem_hashes(self, stem_bytes: int) -> np.ndarray:
         """Hashes that are equal for words that begin alike."""
-        return _span_hashes(self.data, self.starts, np.minimum(self.lengths, stem_bytes))
+        return span_hashes(self.data, self.starts, np.minimum(self.lengths, stem_bytes))
 
 
 def split_words(texts: pa.Array, separators: str) -> Words:
@@ -51,7 +51,7 @@ def gram_hashes(words: np.ndarray, offsets: np.ndarray, steps: Sequence[int]) ->
     return hashes
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The hash of each non-empty span of bytes, which is read eight bytes at a time."""
     eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
 
