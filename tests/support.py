@@ -1,6 +1,7 @@
 """Building inputs and comparing results."""
 
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from unittest import mock
@@ -100,6 +101,20 @@ def plan_metrics(rows, name):
     return values
 
 
+def stage_total(spark, action, metric):
+    """The sum of a metric, such as ``inputRecords``, over all stages that ``action`` runs."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    return sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
+
+
 def settings(spark, values):
     """Change session settings for the length of a block."""
     return changed_settings(spark, values)

@@ -1,6 +1,7 @@
 """The jobs that start from real CSV files."""
 
 import csv
+import gzip
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import WIDE, csv_line
-from tests.support import assert_same_table, bag, frame, plan_metrics, run_sql, settings, stopped, tuples
+from tests.support import assert_same_table, bag, frame, plan_metrics, run_sql, settings, stage_total, stopped, tuples
 from tillbook.credit.consolidation import run_consolidation_job
 from tillbook.credit.exports import read_exported_rows
 from tillbook.credit.feature_job import read_export, run_feature_job
@@ -20,6 +21,7 @@ from tillbook.credit.profile_job import run_profile_job
 from tillbook.functions.claims import CLAIM_FIELDS, as_amount
 from tillbook.plans import applications, sql
 from tillbook.plans.inputs import AS_OF
+from tillbook.sources import application_csv
 from tillbook.sources.application_csv import HEADER, read_lines, read_multiline_records, split_lines
 from tillbook.sources.tables import read_table
 from tillbook.sources.versions import VersionedFolder
@@ -119,6 +121,42 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, request, plans):
     ]
 
 
+@pytest.mark.parametrize("read", [read_lines, read_multiline_records])
+def test_headers_are_found_without_a_scan_of_the_files(spark, csv_dir, read):
+    assert stage_total(spark, lambda: read(spark, csv_dir), "inputRecords") == 0
+
+
+@pytest.mark.parametrize("read", [read_lines, read_multiline_records])
+def test_opening_odd_files_finds_the_headers_that_a_scan_finds(spark, tmp_path, monkeypatch, read):
+    # The odd names and the damaged text are made up for the test.
+    header = ",".join(HEADER).encode()
+    files = {
+        "a+b 100%25 [1]#.csv": b"\xef\xbb\xbf" + header + b"\r\n1,,[]\r\n1,,[]\r\n,,\r\n",
+        "blank start.csv": "\n \t\n\u00a0\u3000\n".encode() + header + b",note\n2,,,x\n",
+        "carriage returns.csv": b"contracts,id,application_date\r,3,\r",
+        "latin-1.csv": header + b",r\xe9gion\n4,,,y\n",
+        "long.csv": header + b"\n5,2024-01-01,[]" * 500,
+        "packed.csv.gz": gzip.compress(header + b"\n6,,\n"),
+        "header only.csv": header,
+        "only blanks.csv": b"\n \n",
+        "empty.csv.gz": b"",
+        "_metadata.json": b"{}",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+
+    def loaded():
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+            delivery = load_delivery(read(spark, str(tmp_path)))
+        outcomes = delivery.parsed.select("file_name", "outcome")
+        return delivery.columns, bag(delivery.applications.drop("contracts")), bag(outcomes)
+
+    columns, records, outcomes = loaded()
+    assert Counter(record[2] for record in records) == {1: 2, 2: 1, 3: 1, 4: 1, 5: 500, 6: 1}
+    monkeypatch.setattr(application_csv, "MOST_FILES_TO_OPEN", 0)
+    assert loaded() == (columns, records, outcomes)
+
+
 def test_records_from_files_are_never_shuffled(spark, csv_dir):
     lines = read_lines(spark, csv_dir)
     for rows in (lines, load_delivery(lines).applications):

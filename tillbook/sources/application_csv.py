delivery_consolidation_job: read headers without scanning the files

Symptom: Every CSV file of a delivery was read twice from start to end, the first time only to learn its header.
Evidence: On 131,560 applications the header scan read 146,138 lines (191 MB) to keep 12, which were then stored and scanned four more times.
Fix: Open each file with Spark's line reader and stop at its first line that is not blank. Above 10,000 files, and in streams, the executors still scan for headers, which bounds the submitting process's work.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 870 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 4.64 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 3860 -> 3775 s, shuffle 2.67 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 39.96 -> 27.92 GB, longest task 66 -> 66 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 961 -> 867 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 4.64 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -5,6 +5,11 @@ without saying so and takes one layout for all files. Lines come in *blocks*: ru
 task holds. File order is the order of ``(block, file_name, line_no)``.
 """
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,12 +20,19 @@ from tillbook.operators.reshape import union_all, with_computed_once
 from tillbook.operators.sizing import tasks_for_small_input
 from tillbook.sources.files import path_of
 from tillbook.sources.scratch import materialize
+from tillbook.sources.splits import FileSplit, splits_by_task
 
 # The columns that every file must have, and the layout of lines that come without a ``header``.
 HEADER = ("id", "application_date", "contracts")
 
 LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 
+# The submitting process opens at most this many files for their headers. More are left to a scan on the executors.
+MOST_FILES_TO_OPEN = 10_000
+
+_HEADER_LINES = pa.schema({"file_path": pa.string(), "file_name": pa.string(), "header_line": pa.binary()})
+# Anything but Unicode white space. Python takes four more control characters for white space than ``is_blank`` does.
+_CONTENT = re.compile(r"[\S\x1c-\x1f]")
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0+)?\z"
 _MISSHAPEN = "_misshapen_record"
@@ -36,8 +48,8 @@ _DIALECT = {
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or of the files in a folder. Each split of a file is a block, so nothing is shuffled."""
-    lines = _numbered(_located(spark.read.text(path), F.col("value")))
-    return _with_headers(lines, _headers(lines))
+    text = spark.read.text(path)
+    return _with_headers(_lines(text), _headers(_header_lines(text)))
 
 
 def read_multiline_records(spark: SparkSession, path: str) -> DataFrame:
@@ -45,16 +57,18 @@ def read_multiline_records(spark: SparkSession, path: str) -> DataFrame:
 
     Such a file cannot be split, so one task reads it, and an unclosed quote takes the records after it along.
     """
-    lines = _numbered(_located(spark.read.text(path), F.col("value")))
-    headers = _headers(lines)
+    text = spark.read.text(path)
+    headers = _headers(_header_lines(text))
 
     def records(width: int, files: list[str]) -> DataFrame:
         reader = spark.read.options(multiLine=True, columnNameOfCorruptRecord=_MISSHAPEN, **_DIALECT)
         scan = reader.csv([path_of(file) for file in files], f"{_text_schema(width)}, {_MISSHAPEN} string")
         return _numbered(_located(scan, F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*scan.columns[:-1]), _DIALECT))))
 
-    by_width = headers.groupBy(F.array_size("header")).agg(F.collect_list("file_path")).collect()
-    return _with_headers(union_all([records(*group) for group in by_width] or [lines]), headers)
+    by_width: dict[int, list[str]] = {}
+    for width, file in headers.select(F.array_size("header"), "file_path").collect():
+        by_width.setdefault(width, []).append(file)
+    return _with_headers(union_all([records(*group) for group in by_width.items()] or [_lines(text)]), headers)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -65,7 +79,9 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
 def lines_of_batch(batch: DataFrame) -> DataFrame:
     """A micro-batch of :func:`stream_lines` with its files' headers. Lines from a table stay as they are."""
-    return _with_headers(batch, _headers(_numbered(batch))) if "block" in batch.columns else batch
+    if "block" not in batch.columns:
+        return batch
+    return _with_headers(batch, _headers(_scanned_header_lines(_numbered(batch))))
 
 
 def lines_from_table(table: DataFrame) -> DataFrame:
@@ -126,13 +142,39 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     return reader.csv(path, schema)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per ``file_path``, its first line that is not blank: ``header_line``, and as an array of names ``header``."""
+def _header_lines(text: DataFrame) -> DataFrame:
+    """Per ``file_path`` and ``file_name`` of a text scan, the first line that is not blank: ``header_line``.
+
+    A scan cannot stop after the first line of each file, so the files are opened directly.
+    """
+    tasks = splits_by_task(text) if len(text.inputFiles()) <= MOST_FILES_TO_OPEN else None
+    if tasks is None:
+        return _scanned_header_lines(_lines(text))
+
+    def opening(split: FileSplit) -> dict:
+        path = split.file_path
+        first = split.first_line(lambda line: bool(_CONTENT.search(line.decode(errors="replace"))))
+        return {"file_path": path, "file_name": unquote(path.rpartition("/")[2]), "header_line": first}
+
+    with ThreadPoolExecutor() as pool:
+        openings = list(pool.map(opening, (split for task in tasks for split in task if split.start == 0)))
+    found = text.sparkSession.createDataFrame(pa.Table.from_pylist(openings, _HEADER_LINES))
+    # The cast keeps the bytes, so a header that is not valid UTF-8 still equals its line in the file.
+    return found.where(F.isnotnull("header_line")).withColumn("header_line", F.col("header_line").cast("string"))
+
+
+def _scanned_header_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`_header_lines`, from a pass over all ``lines``."""
     first = F.min_by("line_text", "line_no").alias("header_line")
     openings = lines.where((F.col("block.file_block_start") == 0) & ~is_blank(F.col("line_text")))
+    return materialize(openings.groupBy("block.file_path", "file_name").agg(first))
+
+
+def _headers(header_lines: DataFrame) -> DataFrame:
+    """Add each ``header_line`` as an array of names, ``header``, and refuse a file that cannot be read by it."""
     fields = F.regexp_extract_all(F.concat("header_line", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     names = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
-    headers = materialize(openings.groupBy("block.file_path", "file_name").agg(first).withColumn("header", names))
+    headers = header_lines.withColumn("header", names)
 
     missing = F.array_except(F.lit(list(HEADER)), "header").alias("missing")
     is_faulty = (F.array_size(missing) > 0) | (F.array_distinct("header") != F.col("header"))
@@ -168,5 +210,9 @@ def _located(scan: DataFrame, line_text: Column) -> DataFrame:
     return scan.select(file_name, block.alias("block"), line_text.alias("line_text"))
 
 
+def _lines(text: DataFrame) -> DataFrame:
+    return _numbered(_located(text, F.col("value")))
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.monotonically_increasing_id())
