@@ -178,6 +178,19 @@ def test_further_columns_claim_keys_and_line_breaks_reach_the_export(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize(
+    ("records", "has_breaks"),
+    [("", False), ("1,,,\n1,,,", False), ('1,,"[\n]",x\n,,,"no\nid"', False), ('1,,,\n1,,,"two\nlines"', True)],
+)
+def test_line_breaks_are_found_in_the_pass_that_numbers_the_records(spark, tmp_path, records, has_breaks):
+    (tmp_path / "a.csv").write_text(f"id,application_date,contracts,note\n{records}")
+    (tmp_path / "b.csv").write_text("id,application_date,contracts,note" + "\n2,,,plain" * 100)
+    delivery = load_delivery(read_multiline_records(spark, str(tmp_path)))
+    assert delivery.applications.count() >= 100
+    assert stage_total(spark, delivery.has_line_breaks, "inputRecords") <= 2
+    assert delivery.has_line_breaks() == has_breaks
+
+
 def test_a_consolidated_export_consolidates_to_itself(spark, tmp_path):
     (tmp_path / "in").mkdir()
     claim = r'{"k": 1, "k": " ", "[n]": {"a": [" b]"]}, "s": "[\"x\"]", "f": 1.0}'

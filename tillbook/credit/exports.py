delivery_consolidation_job: find line breaks while numbering records

Symptom: Publishing an export read all parsed records once more, only to learn whether a further column holds a line break.
Evidence: That stage read 131,560 of the job's 1,052,504 rows, beside the stage that reads the same records to count them per block.
Fix: Mark line breaks during parsing and gather the marks in the per-block table that the row numbers already need. has_line_breaks now reads that table, which has one row per block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 870 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 4.64 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 3860 -> 3775 s, shuffle 2.67 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 39.96 -> 27.92 GB, longest task 66 -> 66 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 961 -> 867 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 4.64 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -13,13 +13,8 @@ def publish_export(rows: DataFrame, delivery: Delivery, output_dir: str) -> str:
     """Publish flat rows made from ``delivery``, with its problems beside them, and return the folder of CSV files."""
     spark = rows.sparkSession
     with VersionedFolder(spark, output_dir).publish() as draft:
-        multiline, *_ = run_together(
-            spark,
-            delivery.has_line_breaks,
-            lambda: write_csv(rows, draft.path()),
-            lambda: delivery.write_problems(draft),
-        )
-        draft.note.update(schema=rows.schema.jsonValue(), multiline=multiline)
+        run_together(spark, lambda: write_csv(rows, draft.path()), lambda: delivery.write_problems(draft))
+        draft.note.update(schema=rows.schema.jsonValue(), multiline=delivery.has_line_breaks())
     return draft.path()
 
 

@@ -48,8 +48,7 @@ class Delivery:
 
     def has_line_breaks(self) -> bool:
         """True if a further column holds one. No other column can."""
-        with_break = F.exists("further", lambda value: value.rlike(r"[\r\n]"))
-        return len(self.columns) > len(HEADER) and not self._loaded.where(with_break).isEmpty()
+        return len(self.columns) > len(HEADER) and not self._blocks.where("_line_break").isEmpty()
 
     def write_problems(self, draft: Version) -> None:
         """Store the quarantined lines and the cells that could not be parsed beside a job's main output."""
@@ -65,13 +64,19 @@ class Delivery:
         return self.parsed.where(F.col("outcome") == LOADED)
 
     @cached_property
-    def _numbered(self) -> DataFrame:
-        """Each task has numbered its own records, and a table says how far to shift the numbers of each block.
+    def _blocks(self) -> DataFrame:
+        """Per block, how far to ``_shift`` the numbers of its records, and whether any of them has a ``_line_break``.
 
-        A block is a file split or a shuffle partition, so that table is as long as the list of tasks.
+        A block is a file split or a shuffle partition, so this table is as long as the list of tasks.
         """
         reached = F.sum(F.count("*")).over(Window.orderBy("block"))
-        shifts = materialize(self._loaded.groupBy("block").agg((reached - 1 - F.max("_position")).alias("_shift")))
+        shift = (reached - 1 - F.max("_position")).alias("_shift")
+        return materialize(self._loaded.groupBy("block").agg(shift, F.bool_or("_line_break").alias("_line_break")))
+
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        """Each task has numbered its own records, and the shift of their block makes that a place in file order."""
+        shifts = self._blocks.select("block", "_shift")
         shifted = self._loaded.join(F.broadcast(shifts) if is_broadcastable(shifts) else shifts, "block")
         return shifted.withColumn("row_idx", F.expr("_position + _shift"))
 
@@ -90,6 +95,7 @@ def load_delivery(lines: DataFrame, fields: ClaimFields = CLAIM_FIELDS) -> Deliv
         .withColumn("line_text", F.when(F.col("outcome") == REJECTED, F.col("line_text")))
         .sortWithinPartitions("outcome", "block", "file_name", "line_no")
         .withColumns({"_position": F.monotonically_increasing_id(), "contracts_json": F.col("contracts")})
+        .withColumn("_line_break", F.exists("further", lambda value: value.rlike(r"[\r\n]")))
     )
     accepted_text = F.when(F.isnotnull("contracts"), as_one_line_list(F.col("contracts_json")))
     parsed = parse_with_status(records, fields).withColumn("contracts_json", accepted_text)
