@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, bag, frame, physical_plan, run_sql, stopped, tuples
+from tests.support import assert_same_table, bag, frame, physical_plan, run_sql, settings, stage_total, stopped, tuples
 from tillbook.cli import main
+from tillbook.operators import joins
 from tillbook.plans import sql
 from tillbook.plans import warehouse as queries
+from tillbook.plans.sales import sales_detail_table
 from tillbook.sales.cycle import run_cycle
 from tillbook.sales.job import publish_sales_details
-from tillbook.sales.shipping import exceptions
-from tillbook.sources.tables import read_table
+from tillbook.sales.shipping import exceptions, sales_details
+from tillbook.sources.tables import read_table, read_tables
 from tillbook.warehouse import maintenance
 from tillbook.warehouse.buckets import BucketedCopy, colocated_matches
 from tillbook.warehouse.insert import insert_select, run_query
@@ -23,6 +25,7 @@ from tillbook.warehouse.serial import insert_with_new_ids
 from tillbook.warehouse.staging import SalesIntake
 from tillbook.warehouse.tables import Warehouse
 
+DETAIL_SOURCES = ("sales_transactions", "customers", "products", "shipping_details")
 NOON = datetime(2023, 5, 1, 12)
 
 
@@ -153,6 +156,34 @@ def test_the_detail_table_has_a_partition_for_every_month(spark, tmp_path):
     assert folders == {f"{PARTITION}={name}" for name in ("2019-03", "2024-02", "2032-12", "extra")}
 
 
+def test_broadcast_columns_of_the_detail_table_are_not_shuffled(spark, sample_dir, tmp_path):
+    wide = sales_details(*read_tables(spark, sample_dir, *DETAIL_SOURCES))
+    whole_rows = stage_total(spark, lambda: publish_sales_details(wide, str(tmp_path)), "shuffleWriteBytes")
+    assert stage_total(spark, lambda: sales_detail_table(spark, sample_dir), "shuffleWriteBytes") < 0.7 * whole_rows
+
+
+@pytest.mark.parametrize("small", [[], ["customer_name"], ["product_name"], ["customer_name", "product_name"]])
+def test_gathering_the_details_early_keeps_nulls_and_repeats(spark, awkward_dir, as_if_large, monkeypatch, small):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "estimated_bytes", lambda rows: 0 if set(small) & set(rows.columns) else 1)
+    expected = run_sql(awkward_dir, sql.statement("sales_detail_table"))
+    assert_same_table(sales_detail_table(spark, awkward_dir).toArrow(), expected)
+
+
+def test_a_hot_month_that_is_gathered_early_is_written_in_tasks_no_larger(spark, sample_dir, tmp_path):
+    sales, *others = read_tables(spark, sample_dir, *DETAIL_SOURCES)
+    sales = sales.repartition(40).withColumn("purchase_date", F.expr("make_date(2022, 1, day(purchase_date))"))
+    task_bytes = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def most_rows_in_a_file(by_month):
+        stored = publish_sales_details(sales_details(sales, *others, by_month), str(tmp_path), gathered=by_month)
+        return max(bag(stored.select(F.input_file_name())).values())
+
+    with settings(spark, {task_bytes: "500k"}):
+        assert most_rows_in_a_file(by_month=True) <= most_rows_in_a_file(by_month=False) < sales.count() / 4
+        assert spark.conf.get(task_bytes) == "500k"
+
+
 def test_generated_shipments_are_stored_by_month(spark, warehouse, awkward_dir, monkeypatch):
     monkeypatch.setattr(queries, "new_warehouse", lambda _: warehouse)
     shipments = queries.generate_shipping(spark, awkward_dir).drop("purchase_date")

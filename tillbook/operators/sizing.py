@@ -1,9 +1,10 @@
 """Decisions that depend on how large a DataFrame is."""
 
 import math
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.reshape import union_all
@@ -15,6 +16,7 @@ MIB = 1024 * 1024
 # The narrow rows of one table that a task should group or sort: some tens of megabytes for each such step.
 ROWS_PER_TASK = 500_000
 
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _ROW_GROUP_BYTES = 128 * MIB
 _SMALLEST_USEFUL_TASK_BYTES = 48 * 1024
 _SAMPLED_KEYS_PER_RANGE = 1000
@@ -46,6 +48,12 @@ def spread(rows: DataFrame, key: str | None, sized_like: DataFrame | None = None
     return rows.repartition(tasks, *filter(None, [key])) if tasks and tasks > 1 else rows
 
 
+def smaller_tasks(spark: SparkSession, share: float) -> AbstractContextManager[None]:
+    """For the length of a block, give each task that reads a shuffle only this ``share`` of the usual bytes."""
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_TASK_BYTES_SETTING))
+    return changed_settings(spark, {_TASK_BYTES_SETTING: str(math.ceil(usual * share))})
+
+
 def key_ranges(key: str, tasks: int, *tables: DataFrame) -> list[Column]:
     """Filters that divide ``tables`` by an integer ``key`` into portions of ``ROWS_PER_TASK`` for each of ``tasks``.
 

@@ -83,7 +83,8 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored wide table of sales with their customer, product and first shipment."""
     tables = read_tables(spark, data_dir, "sales_transactions", "customers", "products", "shipping_details")
-    return publish_sales_details(shipping.sales_details(*tables), scratch_folder(spark, "sales-details"))
+    details = shipping.sales_details(*tables, by_month=True)
+    return publish_sales_details(details, scratch_folder(spark, "sales-details"), gathered=True)
 
 
 def shipping_delay_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:

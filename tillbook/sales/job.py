@@ -1,7 +1,10 @@
 """The whole sales job: rebuild the warehouse from source tables and publish the monthly reports."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.sizing import smaller_tasks
 from tillbook.sales.revenue import monthly_totals, with_moving_average
 from tillbook.sources.scratch import materialize
 from tillbook.sources.versions import VersionedFolder
@@ -29,9 +32,14 @@ def publish_monthly_reports(warehouse: Warehouse) -> DataFrame:
         return materialize(with_moving_average(totals, "total_sales_amount"), draft.path("moving_average"))
 
 
-def publish_sales_details(details: DataFrame, location: str) -> DataFrame:
-    """Publish the wide reporting table, with a partition for every purchase month, and return it as stored."""
+def publish_sales_details(details: DataFrame, location: str, gathered: bool = False) -> DataFrame:
+    """Publish the wide reporting table, with a partition for every purchase month, and return it as stored.
+
+    Rows that are already ``gathered`` by month are not shuffled again.
+    """
     spark = details.sparkSession
-    with VersionedFolder(spark, location).publish() as draft:
-        write_by_month(details, draft.path(), own_month("purchase_date"), "transaction_id")
+    # Spark sizes a task by its shuffled bytes, and gathered rows gain up to three times the text columns afterwards.
+    sized = smaller_tasks(spark, 1 / 3) if gathered else nullcontext()
+    with sized, VersionedFolder(spark, location).publish() as draft:
+        write_by_month(details, draft.path(), own_month("purchase_date"), "transaction_id", gathered=gathered)
     return spark.read.schema(details.schema).parquet(draft.path()).select(*details.columns)

@@ -7,8 +7,10 @@ repeats never multiply.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join, pair_join
+from tillbook.functions.months import month_start
+from tillbook.operators.joins import is_broadcastable, lookup_join, pair_join
 from tillbook.sales.revenue import line_amount
+from tillbook.warehouse.partitions import rebalance
 
 SHIPPING_WINDOW_DAYS = 10
 
@@ -114,13 +116,28 @@ def first_shipments(shipping: DataFrame) -> DataFrame:
     )
 
 
-def sales_details(sales: DataFrame, customers: DataFrame, products: DataFrame, shipping: DataFrame) -> DataFrame:
-    """The wide reporting table: every sale once, with whatever is known of its customer, product and shipment."""
+def sales_details(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, shipping: DataFrame, by_month: bool = False
+) -> DataFrame:
+    """The wide reporting table: every sale once, with whatever is known of its customer, product and shipment.
+
+    Ask for it ``by_month`` to store it. The rows of each purchase month are then gathered before the dimensions that
+    are small enough to broadcast are attached, so the columns of those are never shuffled.
+    """
     buyers = customers.select("customer_id", "customer_name", F.col("country").alias("customer_country"))
-    # The shuffled joins come first, while the rows are still narrow.
+    dimensions = {"customer_id": buyers, "product_id": products}
+    small = [key for key, dimension in dimensions.items() if is_broadcastable(dimension)]
+    large = [key for key in dimensions if key not in small]
+
+    # The shuffles come first, while the rows are still narrow.
     details = lookup_join(sales, first_shipments(shipping), "transaction_id")
-    details = lookup_join(details, buyers, "customer_id", keys_from=sales)
-    return lookup_join(details, products, "product_id", keys_from=sales).select(
+    for key in large:
+        details = lookup_join(details, dimensions[key], key, keys_from=sales)
+    if by_month:
+        details = rebalance(details.withColumn("_month", month_start("purchase_date")), ["_month"], buckets=None)
+    for key in small:
+        details = lookup_join(details, dimensions[key], key)
+    return details.select(
         *sales.columns,
         "customer_name",
         "customer_country",

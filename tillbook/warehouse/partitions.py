@@ -64,12 +64,16 @@ class Buckets(NamedTuple):
         return f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS"
 
 
-def write_by_month(rows: DataFrame, path: str, month: Column, sort_key: str, buckets: Buckets | None = None) -> None:
+def write_by_month(
+    rows: DataFrame, path: str, month: Column, sort_key: str, buckets: Buckets | None = None, gathered: bool = False
+) -> None:
     """Write ``rows`` to a new folder with a subfolder per value of ``month``.
 
-    The sort lets Parquet's statistics skip most of a file in a search by ``sort_key``, as an index would.
+    The sort lets Parquet's statistics skip most of a file in a search by ``sort_key``, as an index would. Rows that
+    :func:`rebalance` has already ``gathered`` by month are not shuffled again.
     """
-    placed = rebalance(rows.withColumn(PARTITION, month), [PARTITION], buckets)
+    rows = rows.withColumn(PARTITION, month)
+    placed = rows if gathered else rebalance(rows, [PARTITION], buckets)
     write_files(placed.sortWithinPartitions(PARTITION, sort_key), path, [PARTITION], buckets)
 
 
