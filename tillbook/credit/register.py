@@ -22,10 +22,11 @@ def claim_register(applications: DataFrame) -> DataFrame:
         ["claim_id"],
         ["application_date", "line_no", "claim_pos"],
         report_count=F.count("*"),
-        application_count=F.count_distinct("id"),
+        # A column that an aggregate replaces is left out of the latest report, which is shuffled for every claim.
+        id=F.count_distinct("id"),
     )
     fields = applications.schema["contracts"].dataType.elementType.names
-    return current.select(*fields, "line_no", "report_count", "application_count")
+    return current.select(*fields, "line_no", "report_count", F.col("id").alias("application_count"))
 
 
 def exposure_by_lender(register: DataFrame) -> DataFrame:
